@@ -1,0 +1,110 @@
+"""Boosted trees for a group that fits in one task, where MLlib cannot be called.
+
+The trees follow ``BoostingSettings`` just as MLlib's do. Each is a complete binary tree kept as
+arrays, with the children of node i at 2i + 1 and 2i + 2. A numeric column sends a row right if
+it exceeds the threshold; a code column if it equals it, which is a split on that indicator.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from kilocast.models.settings import BoostingSettings
+
+
+class Trees(NamedTuple):
+    """One row per tree. Leaf values already include the learning rate."""
+
+    columns: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+
+def fit_trees(
+    inputs: np.ndarray, is_code: np.ndarray, target: np.ndarray, settings: BoostingSettings
+) -> Trees:
+    """Fit ``target`` from a matrix whose ``is_code`` columns stand for one indicator per level."""
+    fractions = np.linspace(0, 1, settings.max_bins)
+    edges = [
+        np.unique(values if coded else np.quantile(values, fractions, method="lower"))
+        for values, coded in zip(inputs.T, is_code)
+    ]
+    # All columns' bins are numbered in one sequence; each bin is a candidate split.
+    column_of = np.repeat(np.arange(len(edges)), [len(edge) for edge in edges])
+    first_bin = np.searchsorted(column_of, np.arange(len(edges)))
+    bins = np.column_stack([*map(np.searchsorted, edges, inputs.T)]) + first_bin
+    threshold_of, is_indicator = np.concatenate(edges), is_code[column_of]
+    column_start = first_bin[column_of]
+    input_of = np.cumsum(is_indicator | (column_start == np.arange(len(column_of)))) - 1
+
+    def one_side(cells: np.ndarray, amounts: np.ndarray | None, nodes: int) -> np.ndarray:
+        in_bin = np.bincount(cells, amounts, nodes * len(column_of)).reshape(nodes, -1)
+        running = in_bin.cumsum(axis=1)
+        return np.where(is_indicator, in_bin, running - (running - in_bin)[:, column_start])
+
+    leaf_count = 2**settings.depth
+    trees = Trees(
+        np.zeros((settings.trees, leaf_count - 1), np.int32),
+        np.zeros((settings.trees, leaf_count - 1)),
+        np.zeros((settings.trees, leaf_count)),
+    )
+    random = np.random.default_rng(settings.seed)
+    residual = target.astype(float)
+    for number, (columns, thresholds, leaves) in enumerate(zip(*trees)):
+        node = np.zeros(len(target), int)
+        for nodes in 2 ** np.arange(settings.depth):
+            at = node - (nodes - 1)
+            cells = (bins + (at * len(column_of))[:, None]).ravel()
+            gain = _gain(
+                one_side(cells, None, nodes),
+                one_side(cells, residual.repeat(len(edges)), nodes),
+                np.bincount(at, None, nodes)[:, None],
+                np.bincount(at, residual, nodes)[:, None],
+                settings.min_leaf_rows,
+            )
+            offered = random.random((nodes, input_of[-1] + 1)) < settings.feature_fraction
+            gain *= offered[:, input_of]
+            best, level = gain.argmax(axis=1), slice(nodes - 1, 2 * nodes - 1)
+            columns[level] = column_of[best]
+            thresholds[level] = np.where(gain.max(axis=1) > 0, threshold_of[best], np.inf)
+            node = _descend(inputs, is_code, node, columns, thresholds)
+        leaf = node - (leaf_count - 1)
+        rate = settings.learning_rate if number else 1.0
+        sizes = np.bincount(leaf, None, leaf_count).clip(1)
+        leaves[:] = rate * np.bincount(leaf, residual, leaf_count) / sizes
+        residual -= leaves[leaf]
+    return trees
+
+
+def apply_trees(trees: Trees, inputs: np.ndarray, is_code: np.ndarray) -> np.ndarray:
+    """The prediction for each row of ``inputs``."""
+    total = np.zeros(len(inputs))
+    for columns, thresholds, leaves in zip(*trees):
+        node = np.zeros(len(inputs), int)
+        for _ in range(len(columns).bit_length()):
+            node = _descend(inputs, is_code, node, columns, thresholds)
+        total += leaves[node - len(columns)]
+    return total
+
+
+def _gain(
+    side_rows: np.ndarray, side_sum: np.ndarray, rows: np.ndarray, total: np.ndarray, min_rows: int
+) -> np.ndarray:
+    """The squared error each split removes, or 0 where a side would be too small."""
+    other_rows = (rows - side_rows).astype(float)
+    removed = (side_sum * rows - total * side_rows) ** 2 / (side_rows * other_rows * rows).clip(1)
+    return np.where(np.minimum(side_rows, other_rows) >= min_rows, removed, 0.0)
+
+
+def _descend(
+    inputs: np.ndarray,
+    is_code: np.ndarray,
+    node: np.ndarray,
+    columns: np.ndarray,
+    thresholds: np.ndarray,
+) -> np.ndarray:
+    column, threshold = columns[node], thresholds[node]
+    value = inputs[np.arange(len(inputs)), column]
+    return 2 * node + 1 + np.where(is_code[column], value == threshold, value > threshold)
