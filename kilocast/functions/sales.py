@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ def calendar_features() -> dict[str, Column]:
     return {"dayofweek": F.weekday(DATE), "month": F.month(DATE), "year": F.year(DATE)}
 
 
+@cache
 def level_name(code: str) -> Column:
     """A code in plain notation with one decimal place, such as ``12.0``; null for no code."""
     number = F.col(code).cast("double")

@@ -3,39 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from kilocast.functions.lags import DEPTH
 from kilocast.functions.sales import date_literal
 from kilocast.operators.cleaning import CleaningStats, apply_cleaning, fit_cleaning
 from kilocast.operators.features import with_features
 from kilocast.operators.horizon import future_features
-from kilocast.operators.ordered import last_rows
 from kilocast.operators.splits import HOLDOUT_DAYS, period_start, split_at
-from kilocast.schema import DATE, INPUT_ORDER, SALES_COLUMNS, SERIES, SalesDataError
+from kilocast.schema import INPUT_ORDER, SALES_COLUMNS, SERIES, SalesDataError
 from kilocast.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class SalesHistory:
-    """Cleaned ``rows``, the ``stats`` they were cleaned by, and the columns that order them."""
+    """Cleaned ``rows`` and the ``stats`` they were cleaned by.
+
+    ``order`` names the columns that give a row's input position, and ``series`` those within
+    which lags are taken.
+    """
 
     rows: DataFrame
     stats: CleaningStats
-    order: tuple[str, ...] = INPUT_ORDER
+    order: Sequence[str] = INPUT_ORDER
+    series: Sequence[str] = SERIES
+    stored_features: DataFrame | None = None
 
     @classmethod
-    def clean(cls, sales: DataFrame, order: Sequence[str] = INPUT_ORDER) -> SalesHistory:
-        """Check and clean raw sales. ``order`` identifies a row and gives its input position."""
+    def clean(
+        cls, sales: DataFrame, order: Sequence[str] = INPUT_ORDER, series: Sequence[str] = SERIES
+    ) -> SalesHistory:
+        """Check and clean raw sales."""
         absent = [name for name in order if name not in sales.columns]
         if absent:
             raise SalesDataError(f"The input order is unknown: {', '.join(absent)} is missing")
         stats = fit_cleaning(sales)
-        return cls(apply_cleaning(sales.select(*order, *SALES_COLUMNS), stats), stats, tuple(order))
+        rows = apply_cleaning(sales.select(*order, *SALES_COLUMNS), stats)
+        return cls(rows, stats, order, series)
 
     @property
     def spark(self) -> SparkSession:
@@ -51,28 +57,22 @@ class SalesHistory:
         """The first of the history's last ``days`` calendar days."""
         return period_start(self.stats.last_date, days)
 
-    def features(self, series: Sequence[str] = SERIES, *, drop_warm_up: bool = False) -> DataFrame:
+    def features(self) -> DataFrame:
         """The rows with the model's inputs added."""
-        return with_features(
-            self.rows, series, self.order, drop_warm_up=drop_warm_up, row_count=self.stats.kept_rows
-        )
-
-    def features_from(self, start: date | None) -> DataFrame:
-        """``features`` from ``start`` on, shuffling only the 14 rows before it of each series."""
-        earlier, later = split_at(self.rows, start)
-        lead_in = last_rows(earlier, SERIES, [DATE, *self.order], DEPTH)
-        context = materialize(lead_in.unionByName(later))
-        return split_at(with_features(context, SERIES, self.order), start)[1]
-
-    @cached_property
-    def feature_table(self) -> DataFrame:
-        """``features`` computed once and stored, for the several passes of fitting and scoring."""
-        return materialize(self.features())
+        if self.stored_features is not None:
+            return self.stored_features
+        return with_features(self.rows, self.series, self.order, row_count=self.stats.kept_rows)
 
     def train_and_holdout(self) -> tuple[DataFrame, DataFrame]:
-        """The feature rows before the last 30 days, and those within them."""
-        return split_at(self.feature_table, self.holdout_start())
+        """The ``features`` before the last 30 days, and those within them."""
+        return split_at(self.features(), self.holdout_start())
+
+    def with_stored_features(self) -> SalesHistory:
+        """The same history with its ``features`` computed now, for a job that reads them twice."""
+        if self.stored_features is not None:
+            return self
+        return replace(self, stored_features=materialize(self.features()))
 
     def future(self, days: int) -> DataFrame:
         """Model inputs for every observed combination on each of the next ``days`` days."""
-        return future_features(self.rows, self.last_date, days, self.order)
+        return future_features(self.rows, self.last_date, days, self.order, self.series)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from itertools import product
 
 from pyspark.ml.linalg import VectorUDT
@@ -31,13 +32,13 @@ log = logging.getLogger(__name__)
 
 def fit_before_holdout(history: SalesHistory, settings: BoostingSettings = FULL_FIT) -> SalesModel:
     """A model fitted on all but the history's last 30 days."""
-    earlier, _ = history.train_and_holdout()
-    return SalesModel.fit(earlier, history.stats, settings)
+    return _fit_before(history, history.holdout_start(), [settings])[0]
 
 
 def fit_on_everything(history: SalesHistory, settings: BoostingSettings = FULL_FIT) -> SalesModel:
     """A model fitted on the whole history."""
-    return SalesModel.fit(history.feature_table, history.stats, settings)
+    encoder = FeatureEncoder.fit(history.rows, settings)
+    return SalesModel.fit(history.features(), history.stats, settings, encoder)
 
 
 def export_training_rows(
@@ -61,6 +62,7 @@ def train(
     history: SalesHistory, model_dir: str, settings: BoostingSettings = FULL_FIT
 ) -> DataFrame:
     """Fit and save a model with the last 30 days held out, and say how it does on them."""
+    history = history.with_stored_features()
     model = fit_before_holdout(history, settings)
     save_model(model, model_dir)
     holdout = against_mean(model, history.train_and_holdout()[1])
@@ -85,12 +87,13 @@ def retrain(
     history: SalesHistory, model_dir: str, settings: BoostingSettings = FULL_FIT
 ) -> DataFrame:
     """Replace the saved model by one fitted on everything, and check it as loaded again."""
+    history = history.with_stored_features()
     save_model(fit_on_everything(history, settings), model_dir)
     model = load_model(history.spark, model_dir)
-    fitted = against_mean(model, history.feature_table)
+    fitted = against_mean(model, history.features())
     summary = (
         fitted.row_count,
-        history.feature_table.agg(F.min(DATE)).first()[0],
+        history.rows.agg(F.min(DATE)).first()[0],
         history.stats.last_date,
         model.vocabulary.width,
         model.ensemble.getNumTrees,
@@ -116,22 +119,19 @@ def tune(
 
     The holdout is neither fitted nor scored. Ties go to fewer leaves, then to the lower rate.
     """
-    before_holdout, _ = history.train_and_holdout()
-    fitting, validation = split_at(before_holdout, history.holdout_start(2 * HOLDOUT_DAYS))
-    encoder = FeatureEncoder.fit(fitting)
     candidates = [
         replace(settings, max_leaves=leaves, learning_rate=rate)
         for leaves, rate in product(sorted(leaf_counts), sorted(learning_rates))
     ]
-
-    def validate(tried: BoostingSettings) -> Row:
-        return against_mean(SalesModel.fit(fitting, history.stats, tried, encoder), validation)
-
-    scores = side_by_side(history.spark, validate, candidates)
+    history = history.with_stored_features()
+    validation_start = history.holdout_start(2 * HOLDOUT_DAYS)
+    models = _fit_before(history, validation_start, candidates)
+    _, validation = split_at(history.train_and_holdout()[0], validation_start)
+    scores = side_by_side(history.spark, lambda model: against_mean(model, validation), models)
     errors = [score.rmse or 0.0 for score in scores]
     best = candidates[errors.index(min(errors))]
     save_settings(history.spark, best, settings_dir)
-    train_rows = encoder.vocabulary.train_rows
+    train_rows = models[0].vocabulary.train_rows
     return literal_table(
         history.spark,
         [
@@ -172,3 +172,11 @@ def promote_if_better(features: DataFrame, model_dir: str, test_days: int = 7) -
         "model string, test_start date, train_rows bigint, test_rows bigint, "
         "baseline_rmse double, rmse double, in_use boolean",
     )
+
+
+def _fit_before(
+    history: SalesHistory, cutoff: date | None, candidates: Sequence[BoostingSettings]
+) -> list[SalesModel]:
+    encoder = FeatureEncoder.fit(split_at(history.rows, cutoff)[0], candidates[0])
+    earlier, _ = split_at(history.features(), cutoff)
+    return SalesModel.fit_each(earlier, history.stats, candidates, encoder)

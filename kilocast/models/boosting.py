@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -13,12 +14,13 @@ from kilocast.models.encoding import VECTOR, FeatureEncoder
 from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.operators.cleaning import CleaningStats
 from kilocast.operators.vocabulary import Vocabulary
-from kilocast.schema import PREDICTION, WEIGHT, SalesDataError
-from kilocast.storage.scratch import enable_checkpoints
+from kilocast.schema import PREDICTION, WEIGHT
+from kilocast.session import side_by_side
+from kilocast.storage import scratch
 
 # Every tree level is a pass over all tasks, so they should be neither tiny nor uneven.
-_MIN_TASK_ROWS = 15_000
-_MAX_TASK_ROWS = 500_000
+_MIN_TASK_ROWS = 7_500
+_MAX_TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,25 @@ class SalesModel:
         settings: BoostingSettings = FULL_FIT,
         encoder: FeatureEncoder | None = None,
     ) -> SalesModel:
-        """Fit on feature rows. Several fits on the same rows can share one ``encoder``."""
-        encoder = encoder or FeatureEncoder.fit(train)
-        row_count = encoder.vocabulary.train_rows
-        if not row_count:
-            raise SalesDataError("There are no rows to train on")
-        enable_checkpoints(train.sparkSession)
-        examples = encoder.encode(_deal_evenly(train, row_count)).select(VECTOR, WEIGHT)
-        return cls(_regressor(settings).fit(examples), encoder, cleaning, settings)
+        """Fit on feature rows. Given their ``encoder``, the rows are computed only once."""
+        encoder = encoder or FeatureEncoder.fit(train, settings)
+        return cls.fit_each(train, cleaning, [settings], encoder)[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        train: DataFrame,
+        cleaning: CleaningStats,
+        candidates: Sequence[BoostingSettings],
+        encoder: FeatureEncoder,
+    ) -> list[SalesModel]:
+        """One model for each of several settings, from rows that are encoded once."""
+        spark = train.sparkSession
+        scratch.enable_checkpoints(spark)
+        with scratch.scope(spark):
+            examples = scratch.materialize(_examples(train, encoder))
+            fitted = side_by_side(spark, lambda each: _regressor(each).fit(examples), candidates)
+        return [cls(trees, encoder, cleaning, each) for trees, each in zip(fitted, candidates)]
 
     @property
     def vocabulary(self) -> Vocabulary:
@@ -57,11 +70,11 @@ class SalesModel:
         return self.ensemble.transform(self.encoder.encode(rows)).drop(VECTOR)
 
 
-def _deal_evenly(rows: DataFrame, row_count: int) -> DataFrame:
-    """Lay rows out by a hash of their content, so the fit does not depend on storage order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(row_count / _MAX_TASK_ROWS), min(cores, ceil(row_count / _MIN_TASK_ROWS)))
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+def _examples(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """Labelled vectors, dealt out evenly by a hash of the row so a fit ignores storage order."""
+    rows, cores = encoder.vocabulary.train_rows, train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(rows / _MAX_TASK_ROWS), min(cores, ceil(rows / _MIN_TASK_ROWS)))
+    hashed = encoder.encode(train).select(F.xxhash64(*train.columns).alias("_hash"), VECTOR, WEIGHT)
     return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
 
 

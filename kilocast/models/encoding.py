@@ -1,30 +1,34 @@
 """Turning feature rows into the vectors that MLlib's trees read.
 
-MLlib bins every input of every row, whether it is set or not. With one input per product and
-city its work would grow with the square of the data. A source column with few levels therefore
-gets one input per indicator, while the indicators of a larger one share a single input: a row
-sets at most one of them, so each can be given a value of its own there. That value is how far
-the level's mean sale lies from the overall mean, which puts similar levels on the same side of a
-split. No level is dropped, an unseen level sets nothing, and the vector's width is bounded.
+Every level of the vocabulary is an indicator, and while there are few enough of them each has an
+input of its own. MLlib, however, bins every input of every row whether it is set or not, so with
+an input per product and city its work would grow with the square of the data. In a larger
+vocabulary the indicators of a many-levelled column therefore share one input. A row sets at most
+one of them, so each can have its own value there: how far the level's mean sale lies from the
+overall mean, which puts similar levels on the same side of a split. Either way no level is
+dropped, and an unseen level sets nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.sales import LEVEL_SOURCES, level_names
+from kilocast.functions.sales import LEVEL_SOURCES, prod_city
+from kilocast.models.settings import BoostingSettings
 from kilocast.operators.features import NUMERIC_FEATURES
-from kilocast.operators.vocabulary import Vocabulary
+from kilocast.operators.vocabulary import LEVEL_KEY, Vocabulary
+from kilocast.schema import CODES, SalesDataError
 
+LEVEL_INPUTS = {source: f"{source}_input" for source in LEVEL_SOURCES}
 VECTOR = "_vector"
 
-MAX_SEPARATE_LEVELS = 256
+_FEW_LEVELS = 16
 
 # A level's mean is taken as if it had this many more sales, all of the overall mean.
 _PRIOR_ROWS = 20
@@ -32,73 +36,80 @@ _PRIOR_ROWS = 20
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A vocabulary, and the ``source=level`` names of the indicators with an input each."""
+    """A vocabulary, and by source column the levels that have an input each."""
 
     vocabulary: Vocabulary
-    indicators: Sequence[str]
+    separate: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, max_separate: int = MAX_SEPARATE_LEVELS) -> FeatureEncoder:
-        """Learn the levels of the training rows."""
+    def fit(cls, train: DataFrame, settings: BoostingSettings) -> FeatureEncoder:
+        """Learn the levels of cleaned training rows, which need not have features yet."""
         vocabulary = Vocabulary.fit(train)
-        small = [source for source, size in vocabulary.sizes.items() if size <= max_separate]
-        names = vocabulary.levels.where(F.col("source_column").isin(small)).select(
-            _indicator_name(F.col("source_column"), F.col("level"))
-        )
-        return cls(vocabulary, sorted(name for (name,) in names.collect()))
+        if not vocabulary.train_rows:
+            raise SalesDataError("There are no rows to train on")
+        sizes = vocabulary.sizes
+        all_fit = sum(sizes.values()) <= settings.max_separate_indicators
+        separate: dict[str, list[str]] = {
+            source: [] for source in sizes if all_fit or sizes[source] <= _FEW_LEVELS
+        }
+        listed = vocabulary.levels.where(F.col("source_column").isin(*separate)).select(*LEVEL_KEY)
+        for source, level in sorted(listed.collect()):
+            separate[source].append(level)
+        return cls(vocabulary, separate)
 
     @property
     def input_features(self) -> list[str]:
         """For each position of the vector, the feature or source column it comes from."""
-        return [*NUMERIC_FEATURES, *self._shared_sources, *self._indicator_sources]
-
-    @property
-    def level_columns(self) -> list[str]:
-        """The columns that ``with_levels`` adds."""
-        offsets = [f"{source}_offset" for source in self._shared_sources]
-        return [*offsets, "_indicators"] if self.indicators else offsets
+        indicators = [source for source, levels in self.separate.items() for _ in levels]
+        return [*NUMERIC_FEATURES, *self._shared, *indicators]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR`` to rows that have the five codes and the numeric features."""
-        return self.assemble(self.with_levels(rows)).drop(*self.level_columns)
+        return self.assemble(self.with_levels(rows)).drop(*LEVEL_INPUTS.values())
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
-        """The part of ``encode`` that depends on the codes alone."""
+        """Add ``LEVEL_INPUTS``: the parts of the vector that depend on the codes alone."""
         vocabulary = self.vocabulary
         surplus = F.col("total_kg") - F.col("row_count") * vocabulary.mean_kg
         offset = F.round(surplus / (F.col("row_count") + _PRIOR_ROWS), 6)
-        offsets = vocabulary.levels.withColumn("offset", offset)
-        rows = vocabulary.attach(rows, offsets, "offset", self._shared_sources)
-        rows = rows.fillna(0.0, [f"{source}_offset" for source in self._shared_sources])
-        if not self.indicators:
+        offsets = vocabulary.levels.withColumn("input", offset)
+        rows = vocabulary.attach(rows, offsets, "input", self._shared)
+        rows = rows.fillna(0.0, [LEVEL_INPUTS[source] for source in self._shared])
+        if not self.separate:
             return rows
-        names = [
-            _indicator_name(F.lit(source), level)
-            for source, level in level_names().items()
-            if source not in self._shared_sources
-        ]
-        return self._one_hot.transform(rows.withColumn("_names", F.array(*names))).drop("_names")
+        placed = rows.select("*", *self._places.values())
+        # The place after the last level stands for an unseen one, and is dropped.
+        one_hot = OneHotEncoder(
+            inputCols=list(self._places),
+            outputCols=[LEVEL_INPUTS[source] for source in self.separate],
+            dropLast=True,
+        )
+        return one_hot.fit(placed).transform(placed).drop(*self._places)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR`` to rows that went through ``with_levels``."""
         return self._assembler.transform(rows)
 
-    @cached_property
-    def _indicator_sources(self) -> list[str]:
-        return [name.partition("=")[0] for name in self.indicators]
-
-    @cached_property
-    def _shared_sources(self) -> list[str]:
-        return [source for source in LEVEL_SOURCES if source not in self._indicator_sources]
+    @property
+    def _shared(self) -> list[str]:
+        return [source for source in LEVEL_SOURCES if source not in self.separate]
 
     @cached_property
-    def _one_hot(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_indicators")
+    def _places(self) -> dict[str, Column]:
+        """Each row's index among a column's levels, labelled with their number to save a pass."""
+        places = {}
+        for source, levels in self.separate.items():
+            known = F.split(F.lit(" ".join(levels)), " ")
+            if source in CODES:
+                found = F.array_position(known.cast("array<double>"), F.col(source))
+            else:
+                found = F.array_position(known, prod_city())
+            name, count = f"_{source}_place", len(levels) + 1
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
+            places[name] = F.pmod(found - 1, F.lit(count)).alias(name, metadata=nominal)
+        return places
 
     @cached_property
     def _assembler(self) -> VectorAssembler:
-        return VectorAssembler(inputCols=[*NUMERIC_FEATURES, *self.level_columns], outputCol=VECTOR)
-
-
-def _indicator_name(source: Column, level: Column) -> Column:
-    return F.concat_ws("=", source, level)
+        levels = [LEVEL_INPUTS[source] for source in (*self._shared, *self.separate)]
+        return VectorAssembler(inputCols=[*NUMERIC_FEATURES, *levels], outputCol=VECTOR)

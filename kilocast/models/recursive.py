@@ -9,6 +9,7 @@ from kilocast.functions.lags import DEPTH, LAG_FEATURES, lags_after
 from kilocast.functions.sales import calendar_features
 from kilocast.history import SalesHistory
 from kilocast.models.boosting import SalesModel
+from kilocast.models.encoding import LEVEL_INPUTS
 from kilocast.operators.features import recent_sales
 from kilocast.operators.horizon import check_horizon, each_future_day
 from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, WEIGHT
@@ -25,14 +26,19 @@ def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) ->
     to keep the plan short.
     """
     check_horizon(days)
-    tails = recent_sales(history.rows, CODES, history.order)
-    state = model.encoder.with_levels(tails.select(*CODES, F.col("recent")[WEIGHT].alias("_kg")))
-    carried = [*CODES, *model.encoder.level_columns]
+    tails = recent_sales(history.rows, CODES, history.order).select(
+        *CODES, F.date_add(history.last_date, 1).alias(DATE), F.col("recent")[WEIGHT].alias("_kg")
+    )
+    state = model.encoder.with_levels(tails)
     inputs = {**lags_after("_kg"), **calendar_features()}
+    next_state = [
+        *map(F.col, [*CODES, *LEVEL_INPUTS.values()]),
+        F.date_add(DATE, 1).alias(DATE),
+        F.concat(F.array(PREDICTION), "_kg").alias("_kg"),
+    ]
     for lead_day in range(1, days + 1):
-        today = state.withColumn(DATE, F.date_add(history.last_date, lead_day)).withColumns(inputs)
-        scored = model.ensemble.transform(model.encoder.assemble(today))
-        state = scored.select(*carried, F.concat(F.array(PREDICTION), "_kg").alias("_kg"))
+        today = model.encoder.assemble(state.withColumns(inputs))
+        state = model.ensemble.transform(today).select(next_state)
         if lead_day % _DAYS_PER_STAGE == 0 or lead_day == days:
             state = materialize(state)
 

@@ -11,7 +11,8 @@ class BoostingSettings:
 
     The first tree is fitted to the weights themselves. Each later one is fitted to the remaining
     error and adds ``learning_rate`` of it. Trees grow level by level, and every split considers
-    ``feature_fraction`` of the inputs.
+    ``feature_fraction`` of the inputs. In a vocabulary of more than ``max_separate_indicators``
+    levels the indicators of a large column share an input, as ``models.encoding`` explains.
     """
 
     trees: int = 500
@@ -22,6 +23,7 @@ class BoostingSettings:
     seed: int = 42
     max_bins: int = 255
     min_leaf_rows: int = 20
+    max_separate_indicators: int = 512
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.max_leaves < 2:

@@ -41,6 +41,7 @@ def future_features(
     last_date: Column,
     days: int,
     order: Sequence[str] = INPUT_ORDER,
+    series: Sequence[str] = SERIES,
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """``future_rows`` with the features they get when each counts as a sale of 0 kg.
@@ -51,7 +52,7 @@ def future_features(
     ahead of them, which means that neither the history nor the grid has to be sorted by series.
     Rows that differ in the ``scope`` columns belong to separate histories.
     """
-    series, combination = [*scope, *SERIES], [*scope, *CODES]
+    series, combination = [*scope, *series], [*scope, *CODES]
     # A struct cannot be hash-aggregated, so one is built only for a compound order.
     first_seen = F.min(order[0] if len(order) == 1 else F.struct(*order))
     combinations = sales.groupBy(*combination).agg(first_seen.alias("_first_seen"))

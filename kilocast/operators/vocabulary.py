@@ -109,6 +109,20 @@ class Vocabulary:
         encoded = self.attach(rows, materialize(self.slots()), "slot")
         return encoded.withColumn("width", F.lit(self.width).cast("bigint"))
 
+    def with_indicator_columns(self, rows: DataFrame, max_width: int = 2_000) -> DataFrame:
+        """Replace the source columns by a 0/1 column ``<source>_<level>`` for every level.
+
+        This wide form suits spreadsheets and small assortments; ``with_slots`` has no such limit.
+        """
+        if self.width > max_width:
+            raise ValueError(f"{self.width} columns are too many for a wide table; use with_slots")
+        names = level_names()
+        indicators = [
+            (names[source] == level).cast("int").alias(f"{source}_{level}")
+            for source, level in self.slots().orderBy("slot").select(*LEVEL_KEY).collect()
+        ]
+        return rows.select("*", *indicators).drop(*LEVEL_SOURCES)
+
     def with_unseen_flag(self, rows: DataFrame) -> DataFrame:
         """Add ``has_unseen_level``: whether the training rows lacked any of the row's levels."""
         counts = [f"{source}_row_count" for source in LEVEL_SOURCES]

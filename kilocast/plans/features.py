@@ -8,7 +8,7 @@ from kilocast.functions.sales import LEVEL_SOURCES
 from kilocast.history import SalesHistory
 from kilocast.jobs.training import export_training_rows
 from kilocast.operators.cleaning import fit_cleaning, usable_sales
-from kilocast.operators.features import daily_panel
+from kilocast.operators.features import daily_panel, with_features
 from kilocast.operators.horizon import LONG_HORIZON, future_rows
 from kilocast.operators.requests import record_features
 from kilocast.operators.splits import split_at
@@ -27,12 +27,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table without each series' first 14 rows, whose features are partly zeros."""
-    return cleaned_history(spark, data_dir).features(drop_warm_up=True)
+    history = cleaned_history(spark, data_dir)
+    return with_features(history.rows, drop_warm_up=True, row_count=history.stats.kept_rows)
 
 
 def combination_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with all five codes as the series, so lags never mix groups or store formats."""
-    return cleaned_history(spark, data_dir).features(CODES)
+    return SalesHistory.clean(raw_history(spark, data_dir), series=CODES).features()
 
 
 def daily_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
