@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,14 +43,14 @@ def calendar_features() -> dict[str, Column]:
     return {"dayofweek": F.weekday(DATE), "month": F.month(DATE), "year": F.year(DATE)}
 
 
-@cache
 def level_name(code: str) -> Column:
     """A code in plain notation with one decimal place, such as ``12.0``; null for no code."""
-    number = F.col(code).cast("double")
-    whole = number.try_cast("bigint")
+    number = f"CAST({code} AS DOUBLE)"
+    whole = f"TRY_CAST({number} AS BIGINT)"
     # Nearly all codes are whole, and printing an integer is far cheaper than formatting a double.
-    return F.when(number == whole, F.concat(whole.cast("string"), F.lit(".0"))).when(
-        number.isNotNull(), F.format_string("%.1f", number)
+    return F.expr(
+        f"CASE WHEN {number} = {whole} THEN concat(CAST({whole} AS STRING), '.0') "
+        f"WHEN {code} IS NOT NULL THEN format_string('%.1f', {number}) END"
     )
 
 

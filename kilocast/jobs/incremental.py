@@ -128,7 +128,7 @@ class FeatureTable:
     def refresh(self, feed: DataFrame, cleaning: CleaningStats) -> DataFrame:
         """Add the feed records that are new, and return the rows that were inserted or updated."""
         cleaned = from_source(once_per_feed_id(apply_cleaning(feed, cleaning)), "feed")
-        stored = self.table.read()
+        stored = self.table.read_for_update()
         known = stored.where(F.col("source") == "feed")
         new = materialize(cleaned.join(known, "source_id", "left_anti"))
         changes = materialize(affected_features(stored, new))

@@ -22,7 +22,7 @@ from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.models.task_trees import Trees, apply_trees, fit_trees
 from kilocast.operators.cleaning import CleaningStats
 from kilocast.operators.features import NUMERIC_FEATURES
-from kilocast.operators.skew import lookup
+from kilocast.operators.skew import lookup, task_count
 from kilocast.schema import CODES, PREDICTION, WEIGHT, SalesDataError
 from kilocast.session import side_by_side
 from kilocast.storage import files
@@ -30,6 +30,9 @@ from kilocast.storage.scratch import materialize
 
 MIN_PRODUCT_ROWS = 200
 
+# With fewer rows one task is quicker than the many small jobs of a distributed fit.
+_MIN_MLLIB_ROWS = 100_000
+
 # Within one product its own indicator is constant, and those of prod_city repeat those of city.
 _INPUTS = [*NUMERIC_FEATURES, *(code for code in CODES if code != "product")]
 _IS_CODE = np.array([name in CODES for name in _INPUTS])
@@ -68,7 +71,7 @@ class ProductModels:
                 F.count("*").alias("train_rows"), F.avg(WEIGHT).alias("mean_kg")
             )
         )
-        has_model, is_large = size >= min_rows, size > MEMORY_ROWS.of(spark)
+        has_model, is_large = size >= min_rows, size > _task_limit(spark, cleaning.kept_rows)
         mean_kg, large = products.agg(
             F.sum(size * F.col("mean_kg")) / F.sum(size),
             F.collect_list(F.when(has_model & is_large, F.col("product"))),
@@ -79,7 +82,7 @@ class ProductModels:
         small = products.where(has_model & ~is_large).select("product")
         trees = (
             lookup(train.select("product", *_INPUTS, WEIGHT), small, ["product"], "inner")
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "product")
+            .repartition(task_count(spark), "product")
             .groupBy("product")
             .applyInArrow(lambda rows: _fit_product(rows, settings), _TREES_SCHEMA)
         )
@@ -165,6 +168,12 @@ class ProductModels:
         return paired.applyInArrow(_score_product, scored.schema).drop("_shard")
 
 
+def _task_limit(spark: SparkSession, total_rows: int) -> int:
+    """The most rows to fit in a task: they must fit in memory and not hold up all other tasks."""
+    fair_share = max(_MIN_MLLIB_ROWS, total_rows // spark.sparkContext.defaultParallelism)
+    return min(MEMORY_ROWS.of(spark), fair_share)
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in _INPUTS]).astype(float)
 

@@ -15,6 +15,7 @@ QUANTILE_ACCURACY = 10_000
 """An estimated percentile is off by about one row in this many."""
 
 _SKETCH_BITS = 15
+_MERGERS = 1_000
 
 _COUNTED_ITEMS = {
     **{code: (code,) for code in CODES},
@@ -39,26 +40,34 @@ def estimate_percentiles(
 def mark_outliers(usable: DataFrame) -> DataFrame:
     """Add estimated trim bounds, and ``kept`` for the rows within them.
 
-    The estimate depends on the order in which sketches merge, so it is taken once and fixed.
+    The tasks' sketches are merged as a tree. The result depends on the order in which that
+    happens, so it is taken once and fixed.
     """
-    bounds = estimate_percentiles(usable, [], F.col(WEIGHT), TRIM_FRACTIONS).first()
-    bounded = usable.withColumns(
-        {name: F.lit(bounds[name]).cast("double") for name in TRIM_FRACTIONS}
-    )
-    return bounded.withColumn("kept", F.col(WEIGHT).between(F.col("low_kg"), F.col("high_kg")))
+    found = usable.approxQuantile(WEIGHT, list(TRIM_FRACTIONS.values()), 1 / QUANTILE_ACCURACY)
+    low_kg, high_kg = (F.lit(bound).cast("double") for bound in found or (None, None))
+    is_kept = F.col(WEIGHT).between(low_kg, high_kg)
+    return usable.withColumns({"low_kg": low_kg, "high_kg": high_kg, "kept": is_kept})
 
 
 def estimate_distinct_items(sales: DataFrame) -> DataFrame:
-    """Numbers of levels, series, combinations and row keys, typically within 1%."""
-    estimates = []
+    """Numbers of levels, series, combinations and row keys, typically within 1%.
+
+    Sketches are merged in two steps, so that no one task receives those of all the others.
+    """
+    sketches, estimates = [], []
     for item, columns in _COUNTED_ITEMS.items():
         is_known = all_of(F.col(name).isNotNull() for name in columns)
-        sketch = F.hll_sketch_agg(F.when(is_known, F.xxhash64(*columns)), _SKETCH_BITS)
+        sketches += [
+            F.count_if(is_known).alias(f"{item}_rows"),
+            F.hll_sketch_agg(F.when(is_known, F.xxhash64(*columns)), _SKETCH_BITS).alias(item),
+        ]
         estimates.append(
             F.struct(
                 F.lit(item).alias("item"),
-                F.count_if(is_known).alias("row_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+                F.coalesce(F.sum(f"{item}_rows"), F.lit(0)).alias("row_count"),
+                F.hll_sketch_estimate(F.hll_union_agg(item, True)).alias("distinct_estimate"),
             )
         )
-    return sales.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    by_merger = sales.withColumn("_merger", F.spark_partition_id() % _MERGERS).groupBy("_merger")
+    merged = by_merger.agg(*sketches).agg(F.array(*estimates).alias("estimates"))
+    return merged.select(F.inline("estimates"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.limits import BROADCAST_ROWS, SLICE_ROWS
@@ -17,6 +17,12 @@ SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
 
 
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks the session divides a shuffled table."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def sampling_stride(rows: DataFrame, row_count: int | None = None) -> int | None:
     """Sampling one row in this many leaves ``SAMPLES_PER_SLICE`` for each task-sized slice.
 
@@ -25,10 +31,7 @@ def sampling_stride(rows: DataFrame, row_count: int | None = None) -> int | None
     """
     spark = rows.sparkSession
     total = rows.count() if row_count is None else row_count
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slice_rows = max(SLICE_ROWS.of(spark), total // (tasks * _SLICES_PER_TASK))
+    slice_rows = max(SLICE_ROWS.of(spark), total // (task_count(spark) * _SLICES_PER_TASK))
     return max(1, slice_rows // SAMPLES_PER_SLICE) if total > slice_rows else None
 
 

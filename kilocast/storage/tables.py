@@ -34,7 +34,7 @@ class StoredTable:
     ``partitioning`` names columns computed from the rows, each with a small, bounded set of
     values. Spark replaces a partition by deleting it and then moving the new one in, so a stop in
     between would lose it. Replacements are therefore written to ``_staged`` first, and one that
-    was left unfinished is completed the next time the table is used.
+    was left unfinished is completed at the start of the next update.
     """
 
     spark: SparkSession
@@ -42,19 +42,19 @@ class StoredTable:
     schema: str
     partitioning: Mapping[str, Column]
 
-    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those in the partitions that the rows ``touched_by`` belong to."""
-        empty = literal_table(self.spark, [], self.schema)
-        if not files.exists(self.spark, self.path):
-            return empty
+    def read(self) -> DataFrame:
+        """All rows. They are complete unless an update is running or was stopped midway."""
+        return self._scan().select(*StructType.fromDDL(self.schema).names)
+
+    def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The writer's view: all rows, or the partitions that the rows ``touched_by`` fall in."""
         self._finish_stopped_updates()
-        layout = empty.withColumns(dict(self.partitioning)).schema
-        stored = self.spark.read.schema(layout).parquet(self.path)
-        if touched_by is not None and self.partitioning:
+        stored = self._scan()
+        if touched_by is not None and self.partitioning and files.exists(self.spark, self.path):
             touched = touched_by.agg(*map(F.collect_set, self.partitioning.values())).first()
             for name, values in zip(self.partitioning, touched):
                 stored = stored.where(F.col(name).isin(values))
-        return stored.select(*empty.columns)
+        return stored.select(*StructType.fromDDL(self.schema).names)
 
     def load_once(self, rows: Callable[[], DataFrame]) -> None:
         """Fill the table with its first rows, unless that has been completed before."""
@@ -65,7 +65,7 @@ class StoredTable:
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet; nothing stored is rewritten."""
-        missing = rows.join(self.read(touched_by=rows), list(key), "left_anti")
+        missing = rows.join(self.read_for_update(touched_by=rows), list(key), "left_anti")
         self._write(self._arranged(missing), "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -84,7 +84,7 @@ class StoredTable:
         ``merge`` must leave at least one row in each, and give the same result when repeated.
         """
         is_new = not files.exists(self.spark, self.path)
-        merged = self._arranged(merge(self.read(touched_by=changes)))
+        merged = self._arranged(merge(self.read_for_update(touched_by=changes)))
         if is_new:
             self._write(merged, "overwrite")
             return
@@ -97,6 +97,12 @@ class StoredTable:
             system, location = files.locate(self.spark, own)
             system.delete(location, True)
 
+    def _scan(self) -> DataFrame:
+        empty = literal_table(self.spark, [], self.schema).withColumns(dict(self.partitioning))
+        if not files.exists(self.spark, self.path):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self.path)
+
     def _finish_stopped_updates(self) -> None:
         for name in files.list_names(self.spark, f"{self.path}/_staged"):
             stage = f"{self.path}/_staged/{name}"

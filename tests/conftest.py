@@ -47,7 +47,7 @@ def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "outputs"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def as_if_huge(spark):
     """Shrink every limit, so that a few hundred rows take the paths meant for billions."""
     with ExitStack() as stack:

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -72,6 +73,20 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def working_ahead(compute, keys):
+    """A lookup of ``compute(key)`` that works through ``keys`` in the background meanwhile.
+
+    Spark jobs on small tables leave most cores idle, so this shortens the suite severalfold.
+    """
+    pool = ThreadPoolExecutor(4)
+    started = {key: pool.submit(compute, key) for key in keys}
+    try:
+        yield lambda key: compute(key) if started[key].cancel() else started[key].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -2,45 +2,79 @@
 predictions against the saved model applied to those independently computed features.
 """
 
+import inspect
 import json
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast import BoostingSettings, load_model
+from kilocast import BoostingSettings, Outputs, load_model
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs.publishing import fetch_workbook
+from kilocast.models.settings import QUICK_FIT
 from kilocast.models.store import load_settings
 from kilocast.operators.features import with_row_features
 from kilocast.plans import features, files, forecasting, streams, training
+from kilocast.plans.catalog import all_plans
 from kilocast.plans.cleaning_sql import CLEANING_STEPS, FILLED_CODES, IS_USABLE
 from kilocast.plans.features_sql import BUILD_FEATURES, FUTURE_GRID, HORIZON_FEATURES
 from kilocast.plans.incremental_sql import REBUILT_FEATURES
 from kilocast.schema import CODES, ROW_KEY, SALES_COLUMNS
-from tests.support import assert_same, run_sql, values
+from tests.support import assert_same, run_sql, values, working_ahead
 
 ONE_TREE = BoostingSettings(trees=1)
 
 
-@pytest.fixture
-def run(spark, small_dir, outputs):
-    return lambda plan: plan(spark, small_dir, settings=ONE_TREE, output=outputs.folder)
+@dataclass
+class Run:
+    rows: DataFrame
+    outputs: Outputs
 
+    @property
+    def model(self):
+        return load_model(self.outputs.spark, self.outputs.path("model"))
 
-@pytest.fixture
-def sql(spark, small_dir):
-    return lambda text, data_dir=small_dir: spark.createDataFrame(run_sql(data_dir, text))
+    def assert_exported(self, name, rows):
+        for file_format in ("csv", "json"):
+            assert_same(self.outputs.read_export(name, file_format, rows.schema), rows)
+
+
+def takes(plan, parameter):
+    return parameter in inspect.signature(plan).parameters
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_dir, medium_dir, awkward_dir, tmp_path_factory):
+    """A plan's run: with one tree on the small sample, unless its test needs more."""
+    special = {
+        training.train_holdout: (medium_dir, QUICK_FIT),
+        training.per_product_models: (medium_dir, QUICK_FIT),
+        training.boosting_curve: (small_dir, BoostingSettings(trees=3)),
+        training.score_new_sales: (awkward_dir, ONE_TREE),
+    }
+    root = tmp_path_factory.mktemp("plans")
+
+    def run_plan(plan):
+        data_dir, settings = special.get(plan, (small_dir, ONE_TREE))
+        outputs = Outputs(spark, str(root / plan.__name__))
+        saving = {"output": outputs.folder} if takes(plan, "output") else {}
+        return Run(plan(spark, data_dir, settings=settings, **saving), outputs)
+
+    fitting = [plan for plan in all_plans().values() if takes(plan, "settings")]
+    with working_ahead(run_plan, fitting) as result:
+        yield result
 
 
 @pytest.fixture
-def predict(spark, outputs):
-    return lambda rows: load_model(spark, outputs.path("model")).predict(rows)
+def sql(spark, small_dir):
+    return lambda text, data_dir=small_dir: spark.createDataFrame(run_sql(data_dir, text))
 
 
 @pytest.fixture
@@ -65,18 +99,14 @@ def assert_matches(actual, wider):
     assert_same(actual, wider.select(*actual.columns))
 
 
-def assert_exported(outputs, name, rows):
-    for file_format in ("csv", "json"):
-        assert_same(outputs.read_export(name, file_format, rows.schema), rows)
-
-
-def test_the_batch_writes_four_results_and_a_second_run_replaces_them(run, sql, predict, outputs):
-    first = run(forecasting.run_batch).toArrow()
-    (Path(outputs.path("history.csv")) / "part-left-by-a-stopped-run.csv").write_text("x\n1")
-    assert_same(run(forecasting.run_batch), first)
+def test_the_batch_writes_four_results_and_a_second_run_replaces_them(spark, small_dir, run, sql):
+    batch = run(forecasting.run_batch)
+    first, folder = batch.rows.toArrow(), batch.outputs.folder
+    Path(folder, "history.csv", "part-left-by-a-stopped-run.csv").write_text("x\n1")
+    assert_same(forecasting.run_batch(spark, small_dir, settings=ONE_TREE, output=folder), first)
 
-    scored = predict(sql(BUILD_FEATURES))
-    ahead = predict(sql(HORIZON_FEATURES)).select(*ROW_KEY, "prediction")
+    scored = batch.model.predict(sql(BUILD_FEATURES))
+    ahead = batch.model.predict(sql(HORIZON_FEATURES)).select(*ROW_KEY, "prediction")
     no_actuals = ahead.withColumn("sales_kg", F.lit(None).cast("double"))
     expected = {
         "history": scored,
@@ -85,41 +115,41 @@ def test_the_batch_writes_four_results_and_a_second_run_replaces_them(run, sql,
         "next_30_days": ahead,
     }
     for name, rows in expected.items():
-        assert_exported(outputs, name, rows)
+        batch.assert_exported(name, rows)
         counts = [row["row_count"] for row in first.to_pylist() if row["output"] == name]
         assert counts == [rows.count()] * 2
 
 
-def test_all_workbooks_together_form_one_history(spark, run, sql, predict, outputs, as_data_dir):
-    forecast = run(forecasting.run_batch_from_workbooks)
-    in_order = F.col("workbook_id") * 2**21 + F.col("sheet_row")
-    pooled = as_data_dir(spark.read.parquet(outputs.path("sales")).withColumn("row_id", in_order))
-    assert_matches(forecast, predict(sql(HORIZON_FEATURES, pooled)))
+def test_all_workbooks_together_form_one_history(spark, run, sql, as_data_dir):
+    batch = run(forecasting.run_batch_from_workbooks)
+    sales = spark.read.parquet(batch.outputs.path("sales"))
+    pooled = as_data_dir(sales.withColumn("row_id", sales.workbook_id * 2**21 + sales.sheet_row))
+    assert_matches(batch.rows, batch.model.predict(sql(HORIZON_FEATURES, pooled)))
 
 
-def test_the_short_forecast_is_the_long_one_beside_the_feed(run, sql, predict, outputs):
-    month = run(forecasting.forecast_next_30_days)
-    assert_matches(month, predict(sql(HORIZON_FEATURES)))
-    week = run(forecasting.forecast_next_7_days)
+def test_the_short_forecast_is_the_long_one_beside_the_feed(spark, run, sql):
+    month, week = run(forecasting.forecast_next_30_days), run(forecasting.forecast_next_7_days)
+    assert_matches(month.rows, month.model.predict(sql(HORIZON_FEATURES)))
     feed = sql(
         f"""WITH {CLEANING_STEPS} SELECT DISTINCT feed_id, sale_date, {FILLED_CODES}, sales_kg
             FROM sales_feed WHERE {IS_USABLE}"""
     )
-    assert_matches(week, month.where(~last_days(month, 23)).join(feed, list(ROW_KEY), "left"))
-    assert_exported(outputs, "next_7_days", week)
-    reported = outputs.spark.read.json(outputs.path("next_7_days_metrics.json")).first()
-    assert reported.mae == pytest.approx(week.fillna(0).agg(metrics.mae()).first()[0])
+    first_week = month.rows.where(~last_days(month.rows, 23))
+    assert_matches(week.rows, first_week.join(feed, list(ROW_KEY), "left"))
+    week.assert_exported("next_7_days", week.rows)
+    reported = spark.read.json(week.outputs.path("next_7_days_metrics.json")).first()
+    assert reported.mae == pytest.approx(week.rows.fillna(0).agg(metrics.mae()).first()[0])
 
 
-def test_other_horizons_cover_the_grid(spark, small_dir, run, sql):
+def test_other_horizons_cover_the_grid(run, sql):
     grid = sql(FUTURE_GRID)
-    assert_matches(run(forecasting.forecast_horizon).select(*ROW_KEY), grid.where("lead_day <= 14"))
-    recursive = forecasting.recursive_forecast(spark, small_dir, days=2, settings=ONE_TREE)
-    assert_matches(recursive.select(*grid.columns), grid.where("lead_day <= 2"))
+    fortnight = run(forecasting.forecast_horizon).rows
+    assert_matches(fortnight.select(*ROW_KEY), grid.where("lead_day <= 14"))
+    assert_same(run(forecasting.recursive_forecast).rows.select(*grid.columns), grid)
 
 
-def test_a_forecast_as_of_a_past_date_knows_nothing_later(spark, small_dir, run, sql, as_data_dir):
-    matched = run(forecasting.forecast_as_of)
+def test_a_forecast_as_of_a_past_date_knows_nothing_later(run, sql, as_data_dir):
+    matched = run(forecasting.forecast_as_of).rows
     usable = sql(f"SELECT * FROM sales_history WHERE {IS_USABLE}")
     known_then = as_data_dir(usable.where(~last_days(usable, 30)))
     later = as_data_dir(usable.where(last_days(usable, 30))) / "sales_history.parquet"
@@ -128,99 +158,100 @@ def test_a_forecast_as_of_a_past_date_knows_nothing_later(spark, small_dir, run,
     expected = sql(HORIZON_FEATURES, known_then).join(actuals, list(ROW_KEY), "left")
     assert_matches(matched.drop("as_of", "prediction"), expected)
 
-    folds = forecasting.rolling_origin_backtest(spark, small_dir, settings=ONE_TREE).collect()
+    folds = run(forecasting.rolling_origin_backtest).rows.collect()
     assert [matched.first().as_of - fold.as_of for fold in folds] == [*map(timedelta, (0, 30, 60))]
     assert (folds[0].row_count, folds[0].actual_rows) == (matched.count(), matched.dropna().count())
     assert folds[0].rmse == pytest.approx(matched.fillna(0).agg(metrics.rmse()).first()[0])
 
 
-def test_every_upload_is_its_own_history(spark, small_dir, run, sql, predict, outputs, as_data_dir):
-    forecasts = run(forecasting.upload_forecast)
-    assert_matches(forecasts, predict(with_row_features(forecasts.drop("prediction"))))
+def test_every_upload_is_its_own_history(spark, small_dir, run, sql, as_data_dir):
+    uploads = run(forecasting.upload_forecast)
+    rescored = uploads.model.predict(with_row_features(uploads.rows.drop("prediction")))
+    assert_matches(uploads.rows, rescored)
     sales = files.read_sales_workbooks(spark, small_dir).withColumn("row_id", F.col("sheet_row"))
     for workbook_id in values(sales.select("workbook_id").distinct(), "workbook_id"):
         is_own = F.col("workbook_id") == workbook_id
-        month = forecasts.where(is_own & (F.col("horizon_days") == 30))
+        month = uploads.rows.where(is_own & (F.col("horizon_days") == 30))
         alone = sql(HORIZON_FEATURES, as_data_dir(sales.where(is_own)))
         assert_matches(month.select(*ROW_KEY, *LAG_FEATURES), alone)
     week = month.where(~last_days(month, 23)).withColumn("horizon_days", F.lit(7))
-    assert_same(fetch_workbook(outputs, workbook_id, 7), week)
+    assert_same(fetch_workbook(uploads.outputs, workbook_id, 7), week)
 
 
-def test_history_and_holdout_are_scored_by_the_saved_model(run, sql, predict):
+def test_history_and_holdout_are_scored_by_the_saved_model(run, sql):
     scored = run(training.score_history)
-    assert_same(scored, predict(sql(BUILD_FEATURES)))
-    holdout = scored.where(last_days(scored, 30))
-    actual, predicted = np.array(values(holdout, "sales_kg", "prediction")).T
-    miss = abs(actual - predicted)
-    errors = {"mae": miss.mean(), "rmse": np.mean(miss**2) ** 0.5, "mape": np.mean(miss / actual)}
-    errors["mape"] *= 100
+    assert_same(scored.rows, scored.model.predict(sql(BUILD_FEATURES)))
+    holdout = scored.rows.where(last_days(scored.rows, 30))
+    sold, predicted = np.array(values(holdout, "sales_kg", "prediction")).T
+    miss = abs(sold - predicted)
+    errors = {"mae": miss.mean(), "rmse": (miss**2).mean() ** 0.5, "mape": 100 * (miss / sold).mean()}
     expected = holdout.withColumns({name: F.lit(float(kg)) for name, kg in errors.items()})
-    assert_matches(run(training.evaluate_holdout), expected)
+    assert_matches(run(training.evaluate_holdout).rows, expected)
 
 
-def test_responses_hold_each_records_prediction_in_payload_order(spark, small_dir, run, predict):
+def test_responses_hold_each_records_prediction_in_payload_order(spark, small_dir, run):
     responses = run(training.score_requests)
-    scored = predict(features.request_features(spark, small_dir))
+    scored = responses.model.predict(features.request_features(spark, small_dir))
     expected = {(row.request_id, row.record_no): row.prediction for row in scored.collect()}
-    for row in responses.collect():
+    for row in responses.rows.collect():
         if row.status != "ok":
             assert (row.response, row.scored_count) == (None, 0)
             continue
         own = [expected.get((row.request_id, at + 1)) for at in range(row.record_count)]
         assert json.loads(row.response) == {"predictions": own}
-    assert sum(values(responses, "scored_count")) == len(expected) > 0
-    assert_same(run(streams.score_request_stream), responses)
+    assert sum(values(responses.rows, "scored_count")) == len(expected) > 0
+    assert_same(run(streams.score_request_stream).rows, responses.rows)
 
 
-def test_new_sales_are_scored_alike_before_and_after_saving(spark, awkward_dir, sql, outputs):
-    scored = training.score_new_sales(spark, awkward_dir, settings=ONE_TREE, output=outputs.folder)
+def test_new_sales_are_scored_alike_before_and_after_saving(awkward_dir, run, sql):
+    scored = run(training.score_new_sales)
     history = sql(BUILD_FEATURES, awkward_dir)
     train = history.where(~last_days(history, 30)).toArrow().to_pydict()
     unseen = F.greatest(*(~F.col(name).isin(set(train[name])) for name in (*CODES, "prod_city")))
     new = sql(REBUILT_FEATURES, awkward_dir).where("source = 'feed'")
     added = {"feed_id": F.col("source_id"), "prediction_before_save": F.col("prediction")}
-    expected = load_model(spark, outputs.path("model")).predict(new).withColumns(added)
-    assert_matches(scored, expected.withColumn("has_unseen_level", unseen))
-    assert set(values(scored, "has_unseen_level")) == {False, True}
+    expected = scored.model.predict(new).withColumns({**added, "has_unseen_level": unseen})
+    assert_matches(scored.rows, expected)
+    assert set(values(scored.rows, "has_unseen_level")) == {False, True}
 
 
-def test_tuning_saves_the_best_settings(spark, run, sql, outputs):
-    tried = run(training.tune_model).collect()
-    rows = sql(BUILD_FEATURES)
+def test_tuning_saves_the_best_settings(spark, run, sql):
+    tuning, rows = run(training.tune_model), sql(BUILD_FEATURES)
+    tried = tuning.rows.collect()
     validation = rows.where(last_days(rows, 60) & ~last_days(rows, 30))
     sizes = rows.where(~last_days(rows, 60)).count(), validation.count()
     assert {(row.train_rows, row.validation_rows) for row in tried} == {sizes}
     best = min(tried, key=lambda row: (row.validation_rmse, row.max_leaves, row.learning_rate))
     assert [row for row in tried if row.chosen] == [best]
-    saved = load_settings(spark, outputs.path("settings"))
+    saved = load_settings(spark, tuning.outputs.path("settings"))
     assert saved == replace(ONE_TREE, max_leaves=best.max_leaves, learning_rate=best.learning_rate)
 
 
-def test_the_model_with_the_lower_error_stays_saved(spark, run, outputs):
-    models = run(training.retrain_and_promote).collect()
+def test_the_model_with_the_lower_error_stays_saved(run):
+    promotion = run(training.retrain_and_promote)
+    models = promotion.rows.collect()
     (in_use,) = (row for row in models if row.in_use)
     assert in_use == min(models, key=lambda row: row.rmse)
-    assert load_model(spark, outputs.path("model")).vocabulary.train_rows == in_use.train_rows
+    assert promotion.model.vocabulary.train_rows == in_use.train_rows
 
 
-def test_training_error_falls_tree_by_tree(spark, small_dir):
-    curve = training.boosting_curve(spark, small_dir, settings=BoostingSettings(trees=3)).collect()
+def test_training_error_falls_tree_by_tree(run):
+    curve = run(training.boosting_curve).rows.collect()
     assert [row.trees for row in curve] == [1, 2, 3]
     assert curve[0].train_rmse > curve[1].train_rmse > curve[2].train_rmse
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.holdout_rmse)]
 
 
-def test_importances_are_ranked_shares(spark, small_dir):
-    ranked = training.feature_importance(spark, small_dir, settings=ONE_TREE).collect()
+def test_importances_are_ranked_shares(run):
+    ranked = run(training.feature_importance).rows.collect()
     assert [row.importance_rank for row in ranked] == list(range(1, 15))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_quick_models_beat_the_simple_predictors_on_held_out_days(spark, medium_dir):
+def test_quick_models_beat_the_simple_predictors_on_held_out_days(medium_dir, run):
     rows = run_sql(medium_dir, BUILD_FEATURES).to_pandas()
-    summary = training.train_holdout(spark, medium_dir).first()
+    summary = run(training.train_holdout).rows.first()
     is_held_out = rows.sale_date >= rows.sale_date.max() - timedelta(29)
     train, holdout = rows[~is_held_out], rows[is_held_out]
     assert (summary.train_rows, summary.holdout_rows) == (len(train), len(holdout))
@@ -232,13 +263,13 @@ def test_quick_models_beat_the_simple_predictors_on_held_out_days(spark, medium_
     assert summary.baseline_rmse == pytest.approx(rmse(train.sales_kg.mean()))
     bar = min(0.7 * summary.baseline_rmse, rmse(holdout.rolling_mean_14))
     assert summary.holdout_rmse < bar
-    by_product = training.per_product_models(spark, medium_dir)
+    by_product = run(training.per_product_models).rows
     assert values(by_product, "row_id") == sorted(holdout.row_id)
     assert by_product.agg(metrics.rmse()).first()[0] < bar
 
 
 def test_retraining_holds_nothing_out(run, sql):
-    summary = run(training.retrain_full).first()
+    summary = run(training.retrain_full).rows.first()
     expected = sql(BUILD_FEATURES).agg(F.count("*"), F.min("sale_date"), F.max("sale_date"))
     assert summary[:3] == expected.first()
     assert summary.train_rmse < 0.7 * summary.baseline_rmse

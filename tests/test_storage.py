@@ -57,7 +57,7 @@ def test_a_partition_lost_in_mid_replacement_is_restored(spark, table, monkeypat
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(StoredTable, "_write", lose_partition)
         table.upsert(history_of(spark, [sale(1, 9)]), ["row_id"])
-    assert values(table.read(), "sales_kg") == [2, 3, 9]
+    assert values(table.read_for_update(), "sales_kg") == [2, 3, 9]
     table.upsert(history_of(spark, [sale(1, 8)]), ["row_id"])
     assert values(table.read(), "sales_kg") == [2, 3, 8]
 
@@ -66,4 +66,4 @@ def test_an_update_stopped_before_it_was_ready_changes_nothing(spark, table, mon
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(files, "create_document", stop)
         table.upsert(history_of(spark, [sale(1, 9)]), ["row_id"])
-    assert values(table.read(), "sales_kg") == [1, 2, 3]
+    assert values(table.read_for_update(), "sales_kg") == [1, 2, 3]
