@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,26 +77,20 @@ def future_features(
 def roll_mean_forward(sales: DataFrame, last_date: Column, days: int, span: int = 7) -> DataFrame:
     """Forecast each series' daily total as the mean of the ``span`` days before, with no model.
 
-    Days without sales count as 0, and a future day counts as its own prediction.
+    Days without sales count as 0, and a future day counts as its own prediction. Every prediction
+    is thus a weighted mean of the last real days, with weights that are the same for all series.
     """
-    check_horizon(days)
+    shares = np.eye(span)
+    for _ in range(days):
+        shares = np.vstack([shares, shares[-span:].mean(axis=0)])
     age = F.datediff(last_date, DATE)
-    totals = [F.sum(F.when(age == back, F.col(WEIGHT)).otherwise(0.0)) for back in range(span)]
-
-    def with_next_day(values: Column, _: Column) -> Column:
-        total = F.aggregate(F.slice(values, -span, span), F.lit(0.0), lambda kg, day: kg + day)
-        return F.array_append(values, total / span)
-
-    extended = F.aggregate(F.sequence(F.lit(1), F.lit(days)), "_start", with_next_day)
-    lead_day = F.col("pos") + 1
-    return (
-        sales.groupBy(*SERIES)
-        .agg(F.array(*reversed(totals)).alias("_start"))
-        .select(*SERIES, F.posexplode(F.slice(extended, span + 1, days)))
-        .select(
-            *SERIES,
-            F.date_add(last_date, lead_day).alias(DATE),
-            lead_day.alias("lead_day"),
-            F.col("col").alias(PREDICTION),
-        )
+    totals = [
+        F.sum(F.when(age == span - 1 - at, F.col(WEIGHT)).otherwise(0.0)).alias(f"_day_{at}")
+        for at in range(span)
+    ]
+    prediction = sum(
+        F.col(f"_day_{at}") * F.element_at(F.lit(by_lead_day.tolist()), F.col("lead_day"))
+        for at, by_lead_day in enumerate(shares[span:].T)
     )
+    ahead = each_future_day(sales.groupBy(*SERIES).agg(*totals), last_date, days)
+    return ahead.select(*SERIES, DATE, "lead_day", prediction.alias(PREDICTION))

@@ -12,7 +12,7 @@ from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, RUN, SERIES, WEIGH
 
 def latest_run(forecasts: DataFrame) -> tuple[DataFrame, Column]:
     """The rows and issue date of the newest run; of several issued that day, the longest."""
-    newest = forecasts.select(*RUN).distinct().agg(F.max(F.struct(*RUN))).first()[0]
+    newest = forecasts.select(*RUN).distinct().orderBy(*map(F.desc, RUN)).first()
     issued_on, horizon_days = newest or (None, None)
     issue_date = date_literal(issued_on)
     is_latest = (F.col("issued_on") == issue_date) & (F.col("horizon_days") == horizon_days)

@@ -12,11 +12,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilocast.functions.logic import any_of
 from kilocast.functions.sales import LEVEL_SOURCES, level_names
 from kilocast.operators.features import NUMERIC_FEATURES
 from kilocast.operators.ordered import running_total, top_rows
 from kilocast.operators.skew import lookup
-from kilocast.schema import CODES, DATE, WEIGHT
+from kilocast.schema import CODES, DATE, SERIES, WEIGHT
 from kilocast.storage.scratch import materialize
 
 LEVEL_KEY = ["source_column", "level"]
@@ -95,13 +96,14 @@ class Vocabulary:
         sources: Sequence[str] = LEVEL_SOURCES,
     ) -> DataFrame:
         """Add ``<source>_<column>`` from a table of these levels; null for an unseen level."""
-        names = level_names()
+        codes = F.split("level", "_").cast("array<double>")
         for source in sources:
+            keys = [source] if source in CODES else SERIES
             of_source = table.where(F.col("source_column") == source).select(
-                F.col("level").alias("_level"), F.col(column).alias(f"{source}_{column}")
+                *(codes[at].alias(key) for at, key in enumerate(keys)),
+                F.col(column).alias(f"{source}_{column}"),
             )
-            named = rows.withColumn("_level", names[source])
-            rows = lookup(named, of_source, ["_level"], "left", self.sizes[source]).drop("_level")
+            rows = lookup(rows, of_source, keys, "left", self.sizes[source])
         return rows
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ class Vocabulary:
         """Add ``has_unseen_level``: whether the training rows lacked any of the row's levels."""
         counts = [f"{source}_row_count" for source in LEVEL_SOURCES]
         counted = self.attach(rows, self.levels, "row_count")
-        unseen = F.exists(F.array(*counts), F.isnull)
+        unseen = any_of(map(F.isnull, counts))
         return counted.withColumn("has_unseen_level", unseen).drop(*counts)
 
     def unseen_in(self, sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from kilocast.models.store import load_model, save_model
 from kilocast.operators.accuracy import settled_forecasts
 from kilocast.operators.cleaning import CleaningStats, apply_cleaning
 from kilocast.operators.refresh import from_source
-from kilocast.sources.folders import across_cores, unpack
+from kilocast.sources.folders import unpack
 from kilocast.sources.outputs import Outputs
 from kilocast.sources.tables import once_per_feed_id, read_history, read_table, table_path
 
@@ -50,7 +50,7 @@ def settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of uploaded workbooks."""
-    return across_cores(read_table(spark, data_dir, "sales_workbooks"), "workbook_id")
+    return read_table(spark, data_dir, "sales_workbooks")
 
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:

@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilocast.operators.skew import lookup
+from kilocast.operators.skew import lookup, task_count
 from kilocast.storage import files
 from kilocast.storage.scratch import literal_table, materialize, new_folder
 
@@ -111,19 +111,11 @@ def read_lines(
     return numbered.where(F.col("line_no") > 1), all_files
 
 
-def across_cores(archive: DataFrame, id_column: str) -> DataFrame:
-    """Deal out an archive that is stored too compactly to keep every core busy."""
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() >= 4 * cores:
-        return archive
-    return archive.repartition(cores, id_column)
-
-
 def unpack(archive: DataFrame, id_column: str, extension: str) -> str:
     """Write each ``content`` of an archive as a file in a new scratch folder, and return that."""
     spark = archive.sparkSession
     folder = files.qualified(spark, new_folder(spark, "files"))
-    named = across_cores(archive.select(id_column, "content"), id_column).select(
+    named = archive.repartition(task_count(spark), id_column).select(
         F.format_string(f"id-%d.{extension}", id_column).alias("name"),
         F.col("content").cast("binary"),
     )

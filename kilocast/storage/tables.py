@@ -51,9 +51,9 @@ class StoredTable:
         self._finish_stopped_updates()
         stored = self._scan()
         if touched_by is not None and self.partitioning and files.exists(self.spark, self.path):
-            touched = touched_by.agg(*map(F.collect_set, self.partitioning.values())).first()
-            for name, values in zip(self.partitioning, touched):
-                stored = stored.where(F.col(name).isin(values))
+            touched = touched_by.select(*self.partitioning.values()).distinct().collect()
+            for at, name in enumerate(self.partitioning):
+                stored = stored.where(F.col(name).isin({partition[at] for partition in touched}))
         return stored.select(*StructType.fromDDL(self.schema).names)
 
     def load_once(self, rows: Callable[[], DataFrame]) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kilocast.operators.skew import task_count
 from kilocast.schema import DATE, WEIGHT, sales_schema
 from kilocast.sources.folders import empty_files, folder_options, identified_files
 from kilocast.sources.outputs import Outputs
@@ -13,6 +14,7 @@ from kilocast.sources.workbooks import Workbooks
 from kilocast.streaming.runner import each_batch, read_batches, start
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class WorkbookInbox:
@@ -29,6 +31,9 @@ class WorkbookInbox:
     ) -> StreamingQuery:
         """Ingest the xlsx files that appear in ``folder``; each must be moved there whole."""
         spark = self._outputs.spark
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            # By default Spark starts a task per file of a batch just to look up its size.
+            spark.conf.set(_LISTING_TASKS, task_count(spark))
         reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
