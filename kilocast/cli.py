@@ -18,10 +18,10 @@ from kilocast.models.store import load_model, load_settings
 from kilocast.operators.horizon import LONG_HORIZON
 from kilocast.operators.reports import chart_lines
 from kilocast.plans.catalog import all_plans
-from kilocast.schema import SalesDataError
+from kilocast.schema import SALES_COLUMNS, SalesDataError
 from kilocast.session import build_session
 from kilocast.sources.outputs import Outputs
-from kilocast.sources.tables import REQUEST_SCHEMA, read_history
+from kilocast.sources.tables import REQUEST_SCHEMA, once_per_feed_id, read_history
 from kilocast.sources.workbooks import SHEET_ORDER, Workbooks
 from kilocast.streaming.requests import Responses
 from kilocast.streaming.runner import arriving_parquet
@@ -72,7 +72,7 @@ def _tune(args: Namespace, outputs: Outputs) -> DataFrame:
 def _score(args: Namespace, outputs: Outputs) -> None:
     """Score every history row with a saved model."""
     model = load_model(outputs.spark, args.model)
-    scoring.score_all(_history(args, outputs), model, outputs)
+    scoring.score_all(_history(args, outputs), model, outputs, args.wide)
 
 
 def _evaluate(args: Namespace, outputs: Outputs) -> None:
@@ -85,6 +85,8 @@ def _forecast(args: Namespace, outputs: Outputs) -> None:
     """Forecast the days after the history with a saved model."""
     model = load_model(outputs.spark, args.model)
     actuals = read_history(outputs.spark, args.actuals) if args.actuals else None
+    if actuals is not None and "feed_id" in actuals.columns:
+        actuals = once_per_feed_id(actuals.select("feed_id", *SALES_COLUMNS))
     forecasting.publish_forecast(_history(args, outputs), model, args.days, outputs, actuals)
 
 
@@ -188,7 +190,9 @@ def _parser() -> ArgumentParser:
     command("train", _train, history, fitting)
     command("retrain", _retrain, history, fitting)
     command("tune", _tune, history, fitting)
-    command("score", _score, history, model)
+    command("score", _score, history, model).add_argument(
+        "--wide", action="store_true", help="write a 0/1 column per level instead of the codes"
+    )
     command("evaluate", _evaluate, history, model)
     command("forecast", _forecast, history, model, horizon).add_argument(
         "--actuals", help="later sales, as Parquet, to set beside the forecast"

@@ -15,15 +15,20 @@ from kilocast.operators.horizon import check_horizon, each_future_day
 from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, WEIGHT
 from kilocast.storage.scratch import materialize
 
-_DAYS_PER_STAGE = 6
+_DAYS_PER_PLAN = 15
+
+# Spark fuses successive days into one generated method, which the JVM only compiles while it is
+# short. Coalescing to more partitions than there are ends the fusion and moves no data.
+_DAYS_PER_METHOD = 2
+_ANY_NUMBER = 2**31 - 1
 
 
 def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) -> DataFrame:
     """Forecast every combination with a model fitted on lags within combinations.
 
     Each combination is one row that carries its latest values, newest first, and each day puts a
-    prediction in front of them. No day needs a shuffle. The rows are written out every few days
-    to keep the plan short.
+    prediction in front of them. No day needs a shuffle. The rows are written out now and then to
+    keep the plan short.
     """
     check_horizon(days)
     tails = recent_sales(history.rows, CODES, history.order).select(
@@ -39,8 +44,10 @@ def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) ->
     for lead_day in range(1, days + 1):
         today = model.encoder.assemble(state.withColumns(inputs))
         state = model.ensemble.transform(today).select(next_state)
-        if lead_day % _DAYS_PER_STAGE == 0 or lead_day == days:
+        if lead_day % _DAYS_PER_PLAN == 0 or lead_day == days:
             state = materialize(state)
+        elif lead_day % _DAYS_PER_METHOD == 0:
+            state = state.coalesce(_ANY_NUMBER)
 
     own_place = days - F.col("lead_day") + 1
     return (

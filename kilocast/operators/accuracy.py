@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,15 @@ def within_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     return rows.where(F.col(DATE).between(date_literal(first), date_literal(last)))
 
 
-def with_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    """One row per forecast and sale of the same date and combination.
+def with_actuals(forecasts: DataFrame, actuals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per forecast and sale of the same date, combination and ``scope``.
 
     Sales are not summed, so several of them repeat the forecast. A forecast without a sale
     appears once with nulls, and sales without a forecast are left out.
     """
-    added = [name for name in actuals.columns if name not in ROW_KEY]
-    matched = salted_join(within_dates_of(actuals, forecasts), forecasts, ROW_KEY, "right")
+    keys = [*scope, *ROW_KEY]
+    added = [name for name in actuals.columns if name not in keys]
+    matched = salted_join(within_dates_of(actuals, forecasts), forecasts, keys, "right")
     return matched.select(*forecasts.columns, *added)
 
 

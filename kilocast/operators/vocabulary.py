@@ -17,7 +17,7 @@ from kilocast.functions.sales import LEVEL_SOURCES, level_names
 from kilocast.operators.features import NUMERIC_FEATURES
 from kilocast.operators.ordered import running_total, top_rows
 from kilocast.operators.skew import lookup
-from kilocast.schema import CODES, DATE, SERIES, WEIGHT
+from kilocast.schema import CODES, DATE, FILE_HEADERS, SERIES, WEIGHT, SalesDataError
 from kilocast.storage.scratch import materialize
 
 LEVEL_KEY = ["source_column", "level"]
@@ -112,18 +112,18 @@ class Vocabulary:
         return encoded.withColumn("width", F.lit(self.width).cast("bigint"))
 
     def with_indicator_columns(self, rows: DataFrame, max_width: int = 2_000) -> DataFrame:
-        """Replace the source columns by a 0/1 column ``<source>_<level>`` for every level.
+        """Replace the source columns by a 0/1 column ``<header>_<level>`` for every level.
 
         This wide form suits spreadsheets and small assortments; ``with_slots`` has no such limit.
         """
         if self.width > max_width:
-            raise ValueError(f"{self.width} columns are too many for a wide table; use with_slots")
+            raise SalesDataError(f"{self.width} columns are too many for a wide table")
         names = level_names()
-        indicators = [
-            (names[source] == level).cast("int").alias(f"{source}_{level}")
+        indicators = {
+            f"{FILE_HEADERS.get(source, source)}_{level}": (names[source] == level).cast("int")
             for source, level in self.slots().orderBy("slot").select(*LEVEL_KEY).collect()
-        ]
-        return rows.select("*", *indicators).drop(*LEVEL_SOURCES)
+        }
+        return rows.withColumns(indicators).drop(*LEVEL_SOURCES)
 
     def with_unseen_flag(self, rows: DataFrame) -> DataFrame:
         """Add ``has_unseen_level``: whether the training rows lacked any of the row's levels."""

@@ -48,25 +48,31 @@ class CsvFolder:
 def read_sales_csv(spark: SparkSession, folder: str) -> CsvFolder:
     """Sales sheets saved as CSV. All seven columns are required, and empty fields are null."""
     layout = _layout(parsing.normalized_headers(F.col("header")), SALES_COLUMNS, SALES_COLUMNS)
+    lines, files = read_lines(spark, folder, "csv", layout)
     values = {
         DATE: parsing.iso_date(_field(DATE)),
-        **{code: parsing.code_number(_field(code)) for code in CODES},
+        **{code: F.col("_codes")[at] for at, code in enumerate(CODES)},
         WEIGHT: parsing.decimal_number(_field(WEIGHT)),
     }
+    typed = (
+        lines.withColumn("_fields", parsing.quoted_fields(F.col("text")))
+        .withColumn("_codes", F.transform(F.array(*map(_field, CODES)), parsing.code_number))
+        .withColumns(values)
+    )
     is_bad = any_of((_field(name) != "") & F.col(name).isNull() for name in (*CODES, WEIGHT))
-    return _read(spark, folder, layout, parsing.quoted_fields(F.col("text")), values, is_bad)
+    return _with_status(typed, files, SALES_COLUMNS, is_bad)
 
 
 def read_saved_forecasts(spark: SparkSession, folder: str) -> CsvFolder:
     """Saved forecasts. Date and prediction are required; any other value may be missing."""
-    headers = parsing.plain_fields(F.col("header"))
-    layout = _layout(headers, _FORECAST_COLUMNS, (DATE, PREDICTION))
+    layout = _layout(parsing.plain_fields(F.col("header")), _FORECAST_COLUMNS, (DATE, PREDICTION))
+    lines, files = read_lines(spark, folder, "csv", layout)
     values = {
         name: (parsing.iso_date if name == DATE else parsing.decimal_number)(_field(name))
         for name in _FORECAST_COLUMNS
     }
-    is_bad = F.col(PREDICTION).isNull()
-    return _read(spark, folder, layout, parsing.plain_fields(F.col("text")), values, is_bad)
+    typed = lines.withColumn("_fields", parsing.plain_fields(F.col("text"))).withColumns(values)
+    return _with_status(typed, files, _FORECAST_COLUMNS, F.col(PREDICTION).isNull())
 
 
 def _layout(headers: Column, columns: Sequence[str], required: Sequence[str]) -> Column:
@@ -86,15 +92,9 @@ def _field(name: str) -> Column:
     return F.get("_fields", F.col("layout")[name])
 
 
-def _read(
-    spark: SparkSession,
-    folder: str,
-    layout: Column,
-    fields: Column,
-    values: dict[str, Column],
-    has_bad_value: Column,
+def _with_status(
+    lines: DataFrame, files: DataFrame, columns: Sequence[str], has_bad_value: Column
 ) -> CsvFolder:
-    lines, files = read_lines(spark, folder, "csv", layout)
     status = (
         F.when(~F.col("layout.is_usable"), "bad_header")
         .when(F.size("_fields") != F.col("layout.width"), "field_count")
@@ -103,18 +103,16 @@ def _read(
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    parsed = (
+    checked = (
         lines.where(F.col("text") != "")
-        .withColumn("_fields", fields)
-        .withColumns(values)
         .withColumn("status", status)
         .select(
             "file_id",
             "line_no",
             "status",
-            *(F.when(is_ok, F.col(name)).alias(name) for name in values),
+            *(F.when(is_ok, F.col(name)).alias(name) for name in columns),
             F.when(~is_ok, F.col("text")).alias("text"),
         )
     )
     unusable = files.where(~F.col("layout.is_usable")).select("file_id", "file_path")
-    return CsvFolder(materialize(parsed), unusable)
+    return CsvFolder(materialize(checked), unusable)

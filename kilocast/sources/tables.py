@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilocast.functions.sales import finite_or_null
 from kilocast.operators.ordered import running_total
-from kilocast.schema import DATE, check_sales_columns, from_file_headers, sales_schema
+from kilocast.schema import (
+    CODES,
+    DATE,
+    WEIGHT,
+    check_sales_columns,
+    from_file_headers,
+    sales_schema,
+)
+from kilocast.storage.scratch import materialize
 
 FEED_SCHEMA = f"feed_id bigint, {sales_schema()}, received_at timestamp_ntz"
 REQUEST_SCHEMA = "request_id string, payload string"
@@ -25,14 +34,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """A checked sales history from Parquet files with English or Russian column names.
 
-    Times of day are dropped. Rows without a ``row_id`` are numbered in the order of the files.
+    Times of day are dropped, and a code that is NaN counts as missing. Rows without a ``row_id``
+    are numbered in the order of the files.
     """
-    stored = spark.read.parquet(path)
-    sales = from_file_headers(stored if "row_id" in stored.columns else _numbered(stored))
-    if dict(sales.dtypes).get(DATE) in ("timestamp", "timestamp_ntz"):
+    sales = from_file_headers(spark.read.parquet(path))
+    types = dict(sales.dtypes)
+    if types.get(DATE) in ("timestamp", "timestamp_ntz"):
         sales = sales.withColumn(DATE, F.to_date(DATE))
     check_sales_columns(sales)
-    return sales
+    floating = [code for code in CODES if types[code] in ("float", "double")]
+    sales = sales.withColumns({code: finite_or_null(F.col(code)) for code in floating})
+    sales = sales.withColumn(WEIGHT, F.col(WEIGHT).cast("double"))
+    return sales if "row_id" in types else _numbered(sales)
 
 
 def once_per_feed_id(feed: DataFrame) -> DataFrame:
@@ -44,4 +57,4 @@ def _numbered(stored: DataFrame) -> DataFrame:
     place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     located = stored.withColumns({"_all": F.lit(0), **place})
     numbered = running_total(located, ["_all"], [*place], F.lit(1), so_far="row_id", total="_rows")
-    return numbered.drop("_all", "_rows", *place)
+    return materialize(numbered.drop("_all", "_rows", *place))

@@ -6,26 +6,29 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from kilocast.sources.outputs import Outputs
 from kilocast.storage import files, scratch
 from kilocast.storage.tables import StoredTable
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one with a week-old timestamp."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def arriving_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     system, location = files.locate(spark, path)
     if system.isFile(location):
         # A file stream accepts a folder or a pattern, so a file is given as a pattern for itself.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def start(

@@ -11,7 +11,7 @@ from kilocast.schema import DATE, WEIGHT, sales_schema
 from kilocast.sources.folders import empty_files, folder_options, identified_files
 from kilocast.sources.outputs import Outputs
 from kilocast.sources.workbooks import Workbooks
-from kilocast.streaming.runner import each_batch, read_batches, start
+from kilocast.streaming.runner import each_batch, file_stream, read_batches, start
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -23,27 +23,30 @@ class WorkbookInbox:
     def __init__(self, outputs: Outputs) -> None:
         self._outputs = outputs
         self.workbooks = outputs.table(
-            "inbox_workbooks", "workbook_id bigint, file_path string, status string", {}
+            "inbox_workbooks",
+            "workbook_id bigint, file_path string, status string, batch_id bigint",
+            {},
         )
 
     def follow(
         self, folder: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Ingest the xlsx files that appear in ``folder``; each must be moved there whole."""
+        """Ingest the xlsx files in ``folder``. Each must arrive whole, under a name of its own."""
         spark = self._outputs.spark
         if spark.conf.get(_LISTING_TASKS, None) is None:
             # By default Spark starts a task per file of a batch just to look up its size.
             spark.conf.set(_LISTING_TASKS, task_count(spark))
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        arriving = identified_files(reader.options(**folder_options("xlsx")).load(folder))
+        reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+        arriving = identified_files(reader.load(folder, "binaryFile", **folder_options("xlsx")))
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            uploads = empty_files(spark, folder, "xlsx").unionByName(batch)
-            decoded = Workbooks.decode(uploads.withColumnRenamed("file_id", "workbook_id"))
+            found = empty_files(spark, folder, "xlsx").unionByName(batch)
+            uploads = found.withColumnRenamed("file_id", "workbook_id")
+            taken = self.workbooks.read().where(F.col("batch_id") < batch_id)
+            decoded = Workbooks.decode(uploads.join(taken, "workbook_id", "left_anti"))
             self._outputs.write_table(f"inbox_sales/batch={batch_id}", decoded.sales)
-            self.workbooks.insert_missing(decoded.report, ["workbook_id"])
+            report = decoded.report.withColumn("batch_id", F.lit(batch_id))
+            self.workbooks.insert_missing(report, ["workbook_id"])
 
         return start(each_batch(arriving, ingest), self._outputs, "inbox", every)
 
@@ -61,5 +64,5 @@ class WorkbookInbox:
             F.max(DATE).alias("last_date"),
             F.sum(F.when(F.col(WEIGHT) > 0, F.col(WEIGHT))).alias("sold_kg"),
         )
-        listed = self.workbooks.read().drop("file_path")
+        listed = self.workbooks.read().select("workbook_id", "status")
         return listed.join(stored, "workbook_id", "left").fillna(0, ["row_count", "sold_kg"])

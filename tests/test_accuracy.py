@@ -20,7 +20,8 @@ from tests.support import day, history_of, run_sql, sale, values
 
 
 def errors_of(spark, pairs):
-    return forecast_errors(literal_table(spark, pairs, "sales_kg double, prediction double")).first()
+    matched = literal_table(spark, pairs, "sales_kg double, prediction double")
+    return forecast_errors(matched).first()
 
 
 @pytest.mark.parametrize("nothing", [0.0, None])

@@ -59,16 +59,17 @@ def test_a_code_that_is_always_missing_is_an_error(spark):
 
 def test_missing_and_non_numeric_columns_are_all_named(faulty):
     broken = faulty.drop("city").withColumn("product", F.lit("cheese"))
-    with pytest.raises(SalesDataError, match="product must be numeric, not string; city is missing"):
+    message = "product must be numeric, not string; city is missing"
+    with pytest.raises(SalesDataError, match=message):
         SalesHistory.clean(broken)
 
 
 def test_a_history_may_have_raw_headers_times_and_no_ids(spark, tmp_path):
-    rows = [(datetime(2024, 1, on, 13, 30), 1, 2, 3, 4, 5, 1.5) for on in (3, 1, 2)]
-    table = literal_table(spark, rows, f"t timestamp_ntz, {columns_of('int', 'abcde')}, kg double")
+    rows = [(datetime(2024, 1, on, 13, 30), 1, 2, 3, 4, nan, 6) for on in (3, 1, 2)]
+    table = literal_table(spark, rows, f"t timestamp_ntz, {columns_of('double', 'abcde')}, kg int")
     table.toDF(*HEADERS).coalesce(1).write.parquet(str(tmp_path / "raw"))
     assert values(read_history(spark, str(tmp_path / "raw")), "row_id", *SALES_COLUMNS) == [
-        (at, day(on), 1, 2, 3, 4, 5, 1.5) for at, on in enumerate((3, 1, 2), 1)
+        (at, day(on), 1, 2, 3, 4, None, 6) for at, on in enumerate((3, 1, 2), 1)
     ]
 
 

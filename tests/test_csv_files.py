@@ -17,6 +17,7 @@ from kilocast.schema import FILE_HEADERS, SALES_COLUMNS, normalize_header
 from kilocast.sources.csv_files import read_sales_csv, read_saved_forecasts
 from tests.support import day, history_of, sale, setting, stored_rows, values
 
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"
 HEADER = 'Дата,Категория товара,Товар,Город,Группа клиентов,Формат точки,"Продажи, кг"'
 FAULTY_LINES = [
     "2024-01-01,1,11,3,2,4,12.5",
@@ -59,7 +60,7 @@ def check_line(names, fields):
     except (TypeError, ValueError):
         return ["bad_date"]
     for text in filter(None, texts):
-        if not (re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text) and isfinite(float(text))):
+        if not (re.fullmatch(NUMBER, text) and isfinite(float(text))):
             return ["bad_value"]
     *codes, weight = (Decimal(text) if text else None for text in texts)
     if any(code % 1 for code in codes if code):
@@ -79,7 +80,7 @@ def saved_text(outputs, pattern):
     return [path.read_text("utf-8") for path in Path(outputs.folder).glob(pattern)]
 
 
-def test_faulty_lines_are_judged_as_by_hand_and_quarantined(spark, tmp_path, outputs):
+def test_faulty_lines_are_parsed_as_by_hand_and_quarantined(spark, tmp_path, outputs):
     texts = [
         "\n".join([HEADER, *FAULTY_LINES]),
         "\ufeff" + "\r\n".join([HEADER, *FAULTY_LINES, ""]),
@@ -97,7 +98,7 @@ def test_faulty_lines_are_judged_as_by_hand_and_quarantined(spark, tmp_path, out
     assert spark.read.parquet(outputs.path("sales")).count() == 4 + 4 + 1
 
 
-def test_the_sample_exports_are_judged_as_by_hand(spark, medium_dir):
+def test_the_sample_exports_are_parsed_as_by_hand(spark, medium_dir):
     expected = [
         (export["export_id"], *line)
         for export in stored_rows(medium_dir, "sales_exports")

@@ -15,7 +15,8 @@ from tests.workbook_builder import HEADERS, simple_workbook, workbook
 
 
 def test_overlapping_deliveries_are_merged_once(spark, awkward_dir, outputs):
-    history, feed = (read_table(spark, awkward_dir, f"sales_{name}") for name in ("history", "feed"))
+    history = read_table(spark, awkward_dir, "sales_history")
+    feed = read_table(spark, awkward_dir, "sales_feed")
     ledger = SalesLedger(outputs)
     ledger.load_history(history.where("row_id < 500"))
     ledger.merge(feed.where("feed_id > 100"))

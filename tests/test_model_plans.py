@@ -20,6 +20,7 @@ from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs.publishing import fetch_workbook
 from kilocast.models.settings import QUICK_FIT
 from kilocast.models.store import load_settings
+from kilocast.operators.cleaning import usable_sales
 from kilocast.operators.features import with_row_features
 from kilocast.plans import features, files, forecasting, streams, training
 from kilocast.plans.catalog import all_plans
@@ -178,13 +179,36 @@ def test_every_upload_is_its_own_history(spark, small_dir, run, sql, as_data_dir
     assert_same(fetch_workbook(uploads.outputs, workbook_id, 7), week)
 
 
+def test_uploads_are_measured_on_their_own_last_week(spark, small_dir, run, sql, as_data_dir):
+    model, expected = run(forecasting.upload_forecast).model, {}
+    sales = usable_sales(files.read_sales_workbooks(spark, small_dir))
+    for workbook_id in values(sales.select("workbook_id").distinct(), "workbook_id"):
+        own = sales.where(sales.workbook_id == workbook_id).withColumn("row_id", sales.sheet_row)
+        is_held_back = last_days(own, 7)
+        month = sql(HORIZON_FEATURES, as_data_dir(own.where(~is_held_back)))
+        if month.isEmpty():
+            continue
+        week = model.predict(month.where(~last_days(month, 23)))
+        matched = week.join(own.where(is_held_back), list(ROW_KEY), "left")
+        sold, predicted = np.array(values(matched, "sales_kg", "prediction"), float).T
+        if not np.isnan(sold).all():
+            expected[workbook_id] = abs(np.nan_to_num(sold) - predicted).mean()
+    measured = run(forecasting.upload_forecast_accuracy).rows
+    assert expected
+    assert dict(values(measured, "workbook_id", "mae")) == pytest.approx(expected)
+
+
 def test_history_and_holdout_are_scored_by_the_saved_model(run, sql):
     scored = run(training.score_history)
     assert_same(scored.rows, scored.model.predict(sql(BUILD_FEATURES)))
     holdout = scored.rows.where(last_days(scored.rows, 30))
     sold, predicted = np.array(values(holdout, "sales_kg", "prediction")).T
     miss = abs(sold - predicted)
-    errors = {"mae": miss.mean(), "rmse": (miss**2).mean() ** 0.5, "mape": 100 * (miss / sold).mean()}
+    errors = {
+        "mae": miss.mean(),
+        "rmse": (miss**2).mean() ** 0.5,
+        "mape": 100 * (miss / sold).mean(),
+    }
     expected = holdout.withColumns({name: F.lit(float(kg)) for name, kg in errors.items()})
     assert_matches(run(training.evaluate_holdout).rows, expected)
 

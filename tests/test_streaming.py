@@ -1,5 +1,6 @@
 """Streams give the batch answer across several micro-batches, a restart and a repeated batch."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from kilocast.streaming.workbooks import WorkbookInbox
 from tests.support import assert_same, day, run_sql, setting, values
 from tests.workbook_builder import simple_workbook
 
+YEARS_AGO = 1_500_000_000
+
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
@@ -106,6 +109,9 @@ def test_each_workbook_is_added_once(inbox, outputs):
     job.follow(str(inbox)).awaitTermination()
     forget_last_commit(outputs)
     (inbox / "id-3.xlsx").write_bytes(simple_workbook(2, -1, 3))
+    os.utime(inbox / "id-3.xlsx", (YEARS_AGO, YEARS_AGO))
+    (inbox / "copies").mkdir()
+    (inbox / "copies" / "id-1.xlsx").write_bytes(simple_workbook(2, -1, 3))
     job.follow(str(inbox)).awaitTermination()
     (inbox / "id-4.xlsx").write_bytes(b"")
     job.follow(str(inbox)).awaitTermination()
@@ -122,4 +128,5 @@ def test_the_sample_workbooks_arrive_as_in_a_batch(spark, medium_dir):
     summary = streams.workbook_ingest_stream(spark, medium_dir)
     statuses = files.validate_workbooks(spark, medium_dir).select("workbook_id", "status")
     assert_same(summary.select(*statuses.columns), statuses)
-    assert sum(values(summary, "row_count")) == files.read_sales_workbooks(spark, medium_dir).count()
+    sales = files.read_sales_workbooks(spark, medium_dir)
+    assert sum(values(summary, "row_count")) == sales.count()
