@@ -90,6 +90,8 @@ FROM (
 )
 QUALIFY error_rank <= 5"""
 
+_PREDICTORS = "lag_1, lag_7, lag_14, rolling_mean_7, rolling_mean_14, train_mean, series_mean"
+
 BASELINE_METRICS = f"""
 WITH features AS (
     SELECT *, sale_date < max(sale_date) OVER () - 29 AS is_training FROM ({BUILD_FEATURES})
@@ -100,12 +102,12 @@ holdout AS (
     FROM features
     QUALIFY NOT is_training
 )
-SELECT predictor, count(*) AS row_count, {ERRORS}
-FROM (
+SELECT predictor, count(prediction) AS row_count, {ERRORS}
+FROM (SELECT unnest(string_split('{_PREDICTORS}', ', ')) AS predictor)
+LEFT JOIN (
     UNPIVOT (SELECT *, coalesce(own_mean, train_mean) AS series_mean FROM holdout)
-    ON lag_1, lag_7, lag_14, rolling_mean_7, rolling_mean_14, train_mean, series_mean
-    INTO NAME predictor VALUE prediction
-)
+    ON {_PREDICTORS} INTO NAME predictor VALUE prediction
+) USING (predictor)
 GROUP BY ALL"""
 
 FORECAST_REVISIONS = f"""

@@ -20,6 +20,8 @@ from kilocast.operators.skew import lookup, task_count
 from kilocast.storage import files
 from kilocast.storage.scratch import literal_table, materialize, new_folder
 
+_RUN_LINES = 1_000
+
 
 def folder_options(extension: str) -> dict[str, str]:
     """Reader options for all files of one kind in a folder and below it."""
@@ -74,15 +76,16 @@ def read_lines(
     the earlier blocks give each line its number. Hadoop skips a byte order mark.
     """
     text = spark.read.options(**folder_options(extension)).text(folder, lineSep="\n")
-    # Positions depend on how this scan was divided, so they are stored before they are used.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_position"),
-            F.regexp_replace("value", r"\r\z", "").alias("text"),
-        )
+    located = text.select(
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_position"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
+    # Positions depend on how this scan was divided, so they are stored before they are used.
+    # Dealing the lines out in short runs evens out the parsing, which costs far more.
+    run = F.floor(F.col("_position") / _RUN_LINES)
+    lines = materialize(located.repartition(task_count(spark), run))
     in_file = Window.partitionBy("_uri").orderBy("_block")
     lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
     blocks = materialize(

@@ -49,7 +49,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def once_per_feed_id(feed: DataFrame) -> DataFrame:
-    """Drop redelivered records, which are exact copies. Works on a table or a stream."""
+    """Drop redelivered records, which are exact copies."""
     return feed.dropDuplicates(["feed_id"])
 
 

@@ -29,10 +29,18 @@ from kilocast.schema import (
     sales_schema,
 )
 from kilocast.sources.outputs import Outputs
-from kilocast.sources.tables import once_per_feed_id
 from kilocast.storage.scratch import materialize
 from kilocast.storage.tables import DEFAULT_BUCKETS, by_bucket, by_period
-from kilocast.streaming.runner import accumulate, each_batch, read_batches, settle, start
+from kilocast.streaming.runner import (
+    accumulate,
+    each_batch,
+    first_arrivals,
+    read_batches,
+    settle,
+    start,
+)
+
+_RECORD = ("feed_id", *SALES_COLUMNS)
 
 
 class CleanFeed:
@@ -47,7 +55,7 @@ class CleanFeed:
         self, feed: DataFrame, cleaning: CleaningStats, every: str | None = None
     ) -> StreamingQuery:
         """Append each cleaned record once."""
-        rows = once_per_feed_id(apply_cleaning(feed, cleaning).select("feed_id", *SALES_COLUMNS))
+        rows = first_arrivals(apply_cleaning(feed.select(*_RECORD), cleaning), "feed_id")
         writer = rows.writeStream.format("parquet").option("path", self._outputs.path(self._NAME))
         return start(writer, self._outputs, self._NAME, every)
 
@@ -75,7 +83,7 @@ class DailySales:
         """Store the running totals of every day that a batch changes."""
         is_late = F.datediff(F.col("received_at").cast("date"), DATE) > 1
         totals = (
-            once_per_feed_id(usable_sales(feed))
+            first_arrivals(usable_sales(feed), "feed_id")
             .groupBy(*self._KEY)
             .agg(
                 F.count("*").alias("row_count"),
@@ -131,7 +139,7 @@ class ForecastAccuracy:
             )
             accumulate(self._table, added, batch_id, self._KEY, self._pooled_errors())
 
-        sales = once_per_feed_id(usable_sales(feed).select("feed_id", *SALES_COLUMNS).dropna())
+        sales = first_arrivals(usable_sales(feed.select(*_RECORD)).dropna(), "feed_id")
         return start(each_batch(sales, store), self._outputs, self._NAME, every)
 
     def read(self) -> DataFrame:
@@ -185,7 +193,7 @@ class SeriesState:
             added = materialize(self._summarize(settle(batch, self._outputs.spark), "feed"))
             accumulate(self._table, added, batch_id, SERIES, combined)
 
-        cleaned = once_per_feed_id(apply_cleaning(feed, history.stats))
+        cleaned = first_arrivals(apply_cleaning(feed.select(*_RECORD), history.stats), "feed_id")
         return start(each_batch(cleaned, store), self._outputs, self._NAME, every)
 
     def read(self) -> DataFrame:

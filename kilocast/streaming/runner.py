@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,15 +14,18 @@ from kilocast.sources.outputs import Outputs
 from kilocast.storage import files, scratch
 from kilocast.storage.tables import StoredTable
 
+FILES_PER_BATCH = 10_000
+"""A backlog is worked off in steps of this size, so a stop loses only the current one."""
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one with a week-old timestamp."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
 def arriving_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file."""
     system, location = files.locate(spark, path)
@@ -31,6 +36,20 @@ def arriving_parquet(
     return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however far apart its copies arrive.
+
+    On a stream Spark shuffles every row before it drops any, which would send a flood of copies
+    to one task. They are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(
     writer: DataStreamWriter, outputs: Outputs, name: str, every: str | None
 ) -> StreamingQuery:

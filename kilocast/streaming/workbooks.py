@@ -11,7 +11,7 @@ from kilocast.schema import DATE, WEIGHT, sales_schema
 from kilocast.sources.folders import empty_files, folder_options, identified_files
 from kilocast.sources.outputs import Outputs
 from kilocast.sources.workbooks import Workbooks
-from kilocast.streaming.runner import each_batch, file_stream, read_batches, start
+from kilocast.streaming.runner import FILES_PER_BATCH, each_batch, file_stream, read_batches, start
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -29,7 +29,7 @@ class WorkbookInbox:
         )
 
     def follow(
-        self, folder: str, every: str | None = None, files_per_batch: int | None = None
+        self, folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Ingest the xlsx files in ``folder``. Each must arrive whole, under a name of its own."""
         spark = self._outputs.spark
