@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from kilocast.history import SalesHistory
@@ -39,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         summary = args.run(args, Outputs(build_session(args.master), args.output))
-    except (SalesDataError, FileNotFoundError) as problem:
+    except (SalesDataError, FileNotFoundError, AnalysisException) as problem:
+        if isinstance(problem, AnalysisException) and problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.error("%s", problem)
         return 1
     if summary is not None:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from kilocast.sources.csv_files import CsvFolder, read_sales_csv, read_saved_forecasts
 from kilocast.sources.outputs import Outputs
 from kilocast.sources.workbooks import Workbooks
 
+log = logging.getLogger(__name__)
+
 
 def ingest_workbooks(folder: str, outputs: Outputs) -> DataFrame:
     """Write and return ``sales``; also write ``rejected_workbooks`` and ``dateless_rows``."""
@@ -17,6 +21,8 @@ def ingest_workbooks(folder: str, outputs: Outputs) -> DataFrame:
         rejected_workbooks=workbooks.rejected,
         dateless_rows=workbooks.dateless,
     )
+    for reason, count in sorted(workbooks.rejected.groupBy("reason").count().collect()):
+        log.warning("Rejected %d workbook(s) as %s", count, reason)
     return saved["sales"]
 
 

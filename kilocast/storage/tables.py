@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -117,5 +118,9 @@ class StoredTable:
         return typed.withColumns(dict(self.partitioning)).hint("rebalance", *self.partitioning)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.partitionBy(*self.partitioning).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Writes otherwise share one work folder, and would publish a killed one's files too.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        rows.write.options(**options).parquet(self.path, mode, list(self.partitioning))

@@ -38,6 +38,14 @@ def test_bad_input_is_reported_before_any_work(spark, tmp_path, caplog):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_input_or_model_is_reported(spark, tmp_path, caplog):
+    absent = tmp_path / "absent"
+    assert run("train", "--history", absent, "--output", tmp_path) == 1
+    assert run("score", "--history", absent, "--model", absent, "--output", tmp_path) == 1
+    assert "Path does not exist" in caplog.text
+    assert "Nothing has been saved" in caplog.text
+
+
 def test_a_horizon_of_no_days_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         run("forecast", "--history", "h", "--model", "m", "--output", "o", "--days", 0)

@@ -4,16 +4,18 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kilocast import read_history
 from kilocast.limits import MEMORY_ROWS
 from kilocast.operators.ordered import look_back, running_total
 from kilocast.operators.percentiles import exact_percentiles
 from kilocast.operators.skew import join_groups, lookup, salted_join
 from kilocast.storage.scratch import literal_table
-from tests.support import assert_same, physical_plan, setting, values
+from tests.support import assert_same, history_of, physical_plan, sale, setting, values
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -97,3 +99,11 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, rows):
     small, large = (literal_table(spark, zip(range(size)), "grp int") for size in (3, 4))
     assert "SortMergeJoin" not in physical_plan(lookup(rows, small, ["grp"], "inner"))
     assert "SortMergeJoin" in physical_plan(lookup(rows, large, ["grp"], "inner"))
+
+
+def test_a_history_without_ids_is_numbered_in_file_order(spark, tmp_path):
+    table = history_of(spark, [sale(kg=at) for at in range(1, 601)]).drop("row_id").toArrow()
+    for part in range(3):
+        pq.write_table(table.slice(200 * part, 200), tmp_path / f"part-{part}.parquet")
+    numbered = values(read_history(spark, str(tmp_path)), "row_id", "sales_kg")
+    assert numbered == [(at, at) for at in range(1, 601)]

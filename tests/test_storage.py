@@ -67,3 +67,11 @@ def test_an_update_stopped_before_it_was_ready_changes_nothing(spark, table, mon
         patched.setattr(files, "create_document", stop)
         table.upsert(history_of(spark, [sale(1, 9)]), ["row_id"])
     assert values(table.read_for_update(), "sales_kg") == [1, 2, 3]
+
+
+def test_an_insert_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    rows = history_of(spark, [sale(1, 1), sale(2, 2), sale(40, 3), sale(3, 4)])
+    finished_task = Path(table.path, "_temporary", "0", "task_1_0001_m_000000")
+    rows.where("row_id = 4").write.parquet(str(finished_task / "sale_month=2024-01-01"))
+    table.insert_missing(rows, ["row_id"])
+    assert values(table.read(), "row_id") == [1, 2, 3, 4]
