@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kilocast.functions.lags import DEPTH, LAG_FEATURES, lags_over
 from kilocast.functions.sales import CALENDAR_FEATURES, calendar_features, prod_city
-from kilocast.operators.ordered import last_rows, look_back
+from kilocast.operators.ordered import look_back, top_rows
 from kilocast.schema import DATE, INPUT_ORDER, SERIES, WEIGHT
 
 NUMERIC_FEATURES = (*LAG_FEATURES, *CALENDAR_FEATURES)
@@ -48,11 +48,18 @@ def with_row_features(rows: DataFrame) -> DataFrame:
 def recent_sales(sales: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per series, ``recent``: date, ``order`` and weight of its last rows, newest first.
 
-    That is all that the features of any later row can depend on.
+    That is all that the features of any later row can depend on. The rows are gathered by a
+    window because, with doubles as keys, ``groupBy`` would shuffle them a second time.
     """
-    newest_first = F.sort_array(F.collect_list(F.struct(DATE, *order, WEIGHT)), asc=False)
-    tail = last_rows(sales, series, [DATE, *order], DEPTH)
-    return tail.groupBy(*series).agg(newest_first.alias("recent"))
+    newest_first = [F.desc(name) for name in (DATE, *order)]
+    in_series = Window.partitionBy(*series).orderBy(*newest_first)
+    whole_tail = in_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        top_rows(sales, series, newest_first, DEPTH, rank="_back")
+        .withColumn("recent", F.collect_list(F.struct(DATE, *order, WEIGHT)).over(whole_tail))
+        .where(F.col("_back") == 1)
+        .select(*series, "recent")
+    )
 
 
 def daily_panel(sales: DataFrame, last_date: Column) -> DataFrame:
