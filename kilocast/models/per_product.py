@@ -80,12 +80,9 @@ class ProductModels:
             raise SalesDataError("There are no rows to train on")
 
         small = products.where(has_model & ~is_large).select("product")
-        trees = (
-            lookup(train.select("product", *_INPUTS, WEIGHT), small, ["product"], "inner")
-            .repartition(task_count(spark), "product")
-            .groupBy("product")
-            .applyInArrow(lambda rows: _fit_product(rows, settings), _TREES_SCHEMA)
-        )
+        of_small = lookup(train.select("product", *_INPUTS, WEIGHT), small, ["product"], "inner")
+        by_product = of_small.repartition(task_count(spark), "product").groupBy("product")
+        trees = by_product.applyInArrow(lambda rows: _fit_product(rows, settings), _TREES_SCHEMA)
 
         def fit_large(product: float) -> SalesModel:
             return SalesModel.fit(train.where(F.col("product") == product), cleaning, settings)

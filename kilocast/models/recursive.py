@@ -12,6 +12,7 @@ from kilocast.models.boosting import SalesModel
 from kilocast.models.encoding import LEVEL_INPUTS
 from kilocast.operators.features import recent_sales
 from kilocast.operators.horizon import check_horizon, each_future_day
+from kilocast.operators.skew import spread
 from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, WEIGHT
 from kilocast.storage.scratch import materialize
 
@@ -34,7 +35,7 @@ def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) ->
     tails = recent_sales(history.rows, CODES, history.order).select(
         *CODES, F.date_add(history.last_date, 1).alias(DATE), F.col("recent")[WEIGHT].alias("_kg")
     )
-    state = model.encoder.with_levels(tails)
+    state = spread(model.encoder.with_levels(tails), *CODES)
     inputs = {**lags_after("_kg"), **calendar_features()}
     next_state = [
         *map(F.col, [*CODES, *LEVEL_INPUTS.values()]),

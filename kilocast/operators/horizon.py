@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kilocast.functions.lags import DEPTH, lags_after
 from kilocast.operators.features import FEATURES, recent_sales, with_row_features
 from kilocast.operators.ordered import top_rows
+from kilocast.operators.skew import spread
 from kilocast.schema import CODES, DATE, INPUT_ORDER, PREDICTION, ROW_KEY, SERIES, WEIGHT
 
 # The two horizons that planners receive, in days.
@@ -66,7 +67,7 @@ def future_features(
     ahead = (F.col("lead_day") - 1) * F.col("_per_day") + F.col("_turn") - 1
     placeholders = F.array_repeat(F.lit(0.0), F.least(ahead, F.lit(DEPTH)).cast("int"))
     return (
-        each_future_day(starts, last_date, days)
+        each_future_day(spread(starts, *combination), last_date, days)
         .withColumn("_earlier", F.concat(placeholders, F.col("recent")[WEIGHT]))
         .withColumns(lags_after("_earlier"))
         .transform(with_row_features)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.limits import BROADCAST_ROWS, SLICE_ROWS
@@ -23,6 +23,15 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks before a step that costs far more than their size suggests.
+
+    Adaptive execution sizes tasks by bytes, and would leave such a step to a few of them. The keys
+    are hashed, or Spark would skip the shuffle after a step that grouped by them.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def sampling_stride(rows: DataFrame, row_count: int | None = None) -> int | None:
     """Sampling one row in this many leaves ``SAMPLES_PER_SLICE`` for each task-sized slice.
 

@@ -16,11 +16,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilocast.operators.skew import lookup, task_count
+from kilocast.operators.skew import lookup, spread
 from kilocast.storage import files
 from kilocast.storage.scratch import literal_table, materialize, new_folder
 
-_RUN_LINES = 1_000
+_LINES_KEPT_TOGETHER = 1_000
 
 
 def folder_options(extension: str) -> dict[str, str]:
@@ -83,9 +83,7 @@ def read_lines(
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
     # Positions depend on how this scan was divided, so they are stored before they are used.
-    # Dealing the lines out in short runs evens out the parsing, which costs far more.
-    run = F.floor(F.col("_position") / _RUN_LINES)
-    lines = materialize(located.repartition(task_count(spark), run))
+    lines = materialize(spread(located, F.floor(F.col("_position") / _LINES_KEPT_TOGETHER)))
     in_file = Window.partitionBy("_uri").orderBy("_block")
     lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
     blocks = materialize(
@@ -118,7 +116,7 @@ def unpack(archive: DataFrame, id_column: str, extension: str) -> str:
     """Write each ``content`` of an archive as a file in a new scratch folder, and return that."""
     spark = archive.sparkSession
     folder = files.qualified(spark, new_folder(spark, "files"))
-    named = archive.repartition(task_count(spark), id_column).select(
+    named = spread(archive, id_column).select(
         F.format_string(f"id-%d.{extension}", id_column).alias("name"),
         F.col("content").cast("binary"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilocast.functions.logic import all_of, any_of
 from kilocast.functions.parsing import iso_date
-from kilocast.operators.skew import task_count
+from kilocast.operators.skew import spread
 from kilocast.schema import CODES, DATE, FILE_HEADERS, WEIGHT
 from kilocast.storage.scratch import materialize
 
@@ -37,9 +37,7 @@ class Requests:
     def parse(cls, requests: DataFrame) -> Requests:
         """Parse rows of ``request_id`` and ``payload``, once. Copies of a request count once."""
         distinct = requests.dropDuplicates(["request_id"])
-        # Payloads compress so well that Spark would leave their parsing to too few tasks.
-        dealt = distinct.repartition(task_count(requests.sparkSession), "request_id")
-        return cls(materialize(_parse(dealt)))
+        return cls(materialize(_parse(spread(distinct, "request_id"))))
 
     @property
     def report(self) -> DataFrame:

@@ -13,7 +13,7 @@ from kilocast import read_history
 from kilocast.limits import MEMORY_ROWS
 from kilocast.operators.ordered import look_back, running_total
 from kilocast.operators.percentiles import exact_percentiles
-from kilocast.operators.skew import join_groups, lookup, salted_join
+from kilocast.operators.skew import join_groups, lookup, salted_join, spread, task_count
 from kilocast.storage.scratch import literal_table
 from tests.support import assert_same, history_of, physical_plan, sale, setting, values
 
@@ -95,6 +95,11 @@ def test_a_salted_join_spreads_the_hot_key(spark, rows):
         assert max(values(per_task, "count")) < 1200 / 2
 
 
+def test_spread_rows_are_not_coalesced_again(spark, rows):
+    dealt = spread(rows.dropDuplicates(["id"]), "id")
+    assert dealt.select(F.spark_partition_id()).distinct().count() == task_count(spark)
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, rows):
     small, large = (literal_table(spark, zip(range(size)), "grp int") for size in (3, 4))
     assert "SortMergeJoin" not in physical_plan(lookup(rows, small, ["grp"], "inner"))
