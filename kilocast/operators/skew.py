@@ -63,13 +63,26 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, same, how).drop(*aliases.values())
 
 
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """An ``inner``, ``left`` or ``right`` join that spreads the hot keys of ``many``.
 
     Rows of a hot key are dealt out by a hash of their content, which is the same on a retry,
     and only the matching rows of ``few`` are copied. Null keys match each other.
+
+    Finding the hot keys takes two passes over ``many``. Where those are costly, ``key_counts``
+    can give the ``row_count`` to expect of each key, leaving any other skew to adaptive execution.
     """
-    hot = _hot_keys(many, keys)
+    # A right join relies on every hot key having partners, which only a sample can show.
+    if key_counts is None or how == "right":
+        hot = _hot_in_sample(many, keys)
+    else:
+        hot = _hot_by_count(key_counts, keys)
     if hot is None:
         return join_groups(many, few, keys, how)
     shards = F.coalesce("_shards", F.lit(1))
@@ -82,7 +95,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str)
         "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )
     joined = join_groups(dealt, copied, [*keys, "_salt"], how)
-    # A hot key is known to have partners, so a copy that met none is not an unmatched row.
+    # A copy that met no partner in its shard is not an unmatched row.
     matched_or_ordinary = F.col("_found").isNotNull() | F.col("_shards").isNull()
     return joined.where(matched_or_ordinary).drop("_salt", "_found", "_shards")
 
@@ -93,6 +106,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     table_rows: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of a narrow ``table`` to ``rows``: by broadcast if small, else salted.
 
@@ -101,13 +115,22 @@ def lookup(
     size = table.count() if table_rows is None else table_rows
     if size <= BROADCAST_ROWS.of(rows.sparkSession):
         return join_groups(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, key_counts)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_in_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     stride = sampling_stride(rows)
     if stride is None:
         return None
     sampled = rows.select(*keys).sample(1 / stride, seed=0).groupBy(*keys).count()
-    shards = F.ceil(F.col("count") / SAMPLES_PER_SLICE)
-    return pin(sampled.where(shards > 1).select(*keys, shards.alias("_shards")))
+    return _sharded(sampled, keys, F.col("count"))
+
+
+def _hot_by_count(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    stride = sampling_stride(key_counts, key_counts.agg(F.sum("row_count")).first()[0] or 0)
+    return None if stride is None else _sharded(key_counts, keys, F.col("row_count") / stride)
+
+
+def _sharded(per_key: DataFrame, keys: Sequence[str], samples: Column) -> DataFrame | None:
+    shards = F.ceil(samples / SAMPLES_PER_SLICE)
+    return pin(per_key.where(shards > 1).select(*keys, shards.alias("_shards")))

@@ -95,15 +95,18 @@ class Vocabulary:
         column: str,
         sources: Sequence[str] = LEVEL_SOURCES,
     ) -> DataFrame:
-        """Add ``<source>_<column>`` from a table of these levels; null for an unseen level."""
+        """Add ``<source>_<column>`` from a table of these levels; null for an unseen level.
+
+        The training counts tell which levels are hot, so ``rows`` are not read to find out.
+        """
         codes = F.split("level", "_").cast("array<double>")
         for source in sources:
             keys = [source] if source in CODES else SERIES
-            of_source = table.where(F.col("source_column") == source).select(
-                *(codes[at].alias(key) for at, key in enumerate(keys)),
-                F.col(column).alias(f"{source}_{column}"),
+            of_source = table.where(F.col("source_column") == source).withColumns(
+                {key: codes[at] for at, key in enumerate(keys)}
             )
-            rows = lookup(rows, of_source, keys, "left", self.sizes[source])
+            added = of_source.select(*keys, F.col(column).alias(f"{source}_{column}"))
+            rows = lookup(rows, added, keys, table_rows=self.sizes[source], key_counts=of_source)
         return rows
 
     def with_slots(self, rows: DataFrame) -> DataFrame:

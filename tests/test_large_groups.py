@@ -88,10 +88,19 @@ def test_copies_of_one_row_leave_no_false_unmatched_rows(spark):
     assert values(joined, "grp", "amount") == [(1, 0.5)] * 500 + [(2, None)]
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, rows):
-    few = literal_table(spark, [(1,)], "grp int")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_wrongly_expected_counts_change_no_result(spark, rows, how):
+    few = literal_table(spark, [(1, 2), (3, 900), (999, 900), (12, 1)], "grp int, row_count int")
+    joined = lookup(rows, few, ["grp"], how, key_counts=few)
+    assert_same(joined, join_groups(rows, few, ["grp"], how))
+
+
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_salted_join_spreads_the_hot_key(spark, rows, is_counted):
+    few = literal_table(spark, [(1, 1200)], "grp int, row_count int")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        per_task = salted_join(rows, few, ["grp"], "inner").groupBy(F.spark_partition_id()).count()
+        joined = salted_join(rows, few, ["grp"], "inner", few if is_counted else None)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
         assert max(values(per_task, "count")) < 1200 / 2
 
 

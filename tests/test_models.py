@@ -12,7 +12,7 @@ from kilocast import BoostingSettings, SalesDataError, SalesHistory, load_model,
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs import training
-from kilocast.limits import MEMORY_ROWS, SLICE_ROWS
+from kilocast.limits import BROADCAST_ROWS, MEMORY_ROWS, SLICE_ROWS
 from kilocast.models.diagnostics import against_mean, importance_by_feature
 from kilocast.models.encoding import VECTOR, FeatureEncoder
 from kilocast.models.per_product import ProductModels
@@ -99,6 +99,10 @@ def test_a_large_vocabulary_shares_inputs_and_loses_no_level(spark, tmp_path):
     assert errors.rmse < errors.baseline_rmse / 4
     assert sum(values(importance_by_feature(model), "input_count")) == model.vocabulary.width
 
+    with setting(spark, BROADCAST_ROWS.key, 10), setting(spark, SLICE_ROWS.key, 100):
+        shuffled = against_mean(model, history.train_and_holdout()[1])
+    assert shuffled.rmse == pytest.approx(errors.rmse)
+
     sales = [sale(product=product, city=10) for product in (2, 29, 99)]
     encoded = model.encoder.with_levels(history_of(spark, sales))
     light, heavy, unseen = values(encoded, "prod_city_input", by="row_id")
