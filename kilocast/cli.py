@@ -18,6 +18,7 @@ from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.models.store import load_model, load_settings
 from kilocast.operators.horizon import LONG_HORIZON
 from kilocast.operators.reports import chart_lines
+from kilocast.operators.vocabulary import SHEET_COLUMNS
 from kilocast.plans.catalog import all_plans
 from kilocast.schema import SALES_COLUMNS, SalesDataError
 from kilocast.session import build_session
@@ -138,9 +139,7 @@ def _watch_workbooks(args: Namespace, outputs: Outputs) -> None:
 def _plan(args: Namespace, outputs: Outputs) -> DataFrame:
     """Run a ready-made query on a data folder, and save its rows as OUTPUT/results/NAME."""
     plan = all_plans()[args.name]
-    offered: dict[str, object] = {"output": outputs.folder}
-    if args.trees or args.settings:
-        offered["settings"] = _settings(args, outputs)
+    offered = {"output": outputs.folder, "settings": _settings(args, outputs)}
     accepted = inspect.signature(plan).parameters
     rows = plan(outputs.spark, args.input, **{k: v for k, v in offered.items() if k in accepted})
     return outputs.write_table(f"results/{args.name}", rows)
@@ -173,7 +172,7 @@ def _parser() -> ArgumentParser:
     either.add_argument("--history", help="sales history as a Parquet file or folder")
     either.add_argument("--workbooks", help="sales history as an xlsx file or a folder of them")
     source.add_argument("--input", required=True, help="file or folder to read")
-    fitting.add_argument("--trees", type=_positive, help="number of trees to grow")
+    fitting.add_argument("--trees", type=_positive, help=f"trees to grow; {FULL_FIT.trees} by default")
     fitting.add_argument("--settings", help="folder with settings saved by the tune command")
     model.add_argument("--model", required=True, help="folder of a saved model")
     horizon.add_argument("--days", type=_positive, default=LONG_HORIZON, help="days to forecast")
@@ -194,7 +193,12 @@ def _parser() -> ArgumentParser:
     command("retrain", _retrain, history, fitting)
     command("tune", _tune, history, fitting)
     command("score", _score, history, model).add_argument(
-        "--wide", action="store_true", help="write a 0/1 column per level instead of the codes"
+        "--wide",
+        nargs="?",
+        const=SHEET_COLUMNS,
+        type=_positive,
+        metavar="MOST",
+        help="write a 0/1 column per level instead of the codes, by default %(const)s at most",
     )
     command("evaluate", _evaluate, history, model)
     command("forecast", _forecast, history, model, horizon).add_argument(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from kilocast.functions.sales import date_literal
 from kilocast.operators.cleaning import CleaningStats, apply_cleaning, fit_cleaning
+from kilocast.operators.extra_inputs import as_inputs
 from kilocast.operators.features import with_features
 from kilocast.operators.horizon import future_features
 from kilocast.operators.splits import HOLDOUT_DAYS, period_start, split_at
@@ -22,26 +23,32 @@ class SalesHistory:
     """Cleaned ``rows`` and the ``stats`` they were cleaned by.
 
     ``order`` names the columns that give a row's input position, and ``series`` those within
-    which lags are taken.
+    which lags are taken. ``extra_inputs`` names further columns that a model is to learn from.
     """
 
     rows: DataFrame
     stats: CleaningStats
     order: Sequence[str] = INPUT_ORDER
     series: Sequence[str] = SERIES
+    extra_inputs: Sequence[str] = ()
     stored_features: DataFrame | None = None
 
     @classmethod
     def clean(
-        cls, sales: DataFrame, order: Sequence[str] = INPUT_ORDER, series: Sequence[str] = SERIES
+        cls,
+        sales: DataFrame,
+        order: Sequence[str] = INPUT_ORDER,
+        series: Sequence[str] = SERIES,
+        extra_inputs: Sequence[str] = (),
     ) -> SalesHistory:
         """Check and clean raw sales."""
         absent = [name for name in order if name not in sales.columns]
         if absent:
             raise SalesDataError(f"The input order is unknown: {', '.join(absent)} is missing")
+        extras = as_inputs(sales, extra_inputs)
         stats = fit_cleaning(sales)
-        rows = apply_cleaning(sales.select(*order, *SALES_COLUMNS), stats)
-        return cls(rows, stats, order, series)
+        rows = apply_cleaning(sales.select(*order, *SALES_COLUMNS, *extras), stats)
+        return cls(rows, stats, order, series, extra_inputs)
 
     @property
     def spark(self) -> SparkSession:

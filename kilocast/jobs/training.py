@@ -12,16 +12,14 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.sales import LEVEL_SOURCES
 from kilocast.history import SalesHistory
 from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import against_mean
 from kilocast.models.encoding import FeatureEncoder
 from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.models.store import load_model, save_model, save_settings
-from kilocast.operators.features import NUMERIC_FEATURES
 from kilocast.operators.splits import HOLDOUT_DAYS, latest_date, period_start, split_at
-from kilocast.operators.vocabulary import Vocabulary, sparse_features
+from kilocast.operators.vocabulary import SLOTS, Vocabulary, sparse_features
 from kilocast.schema import DATE, WEIGHT
 from kilocast.session import side_by_side
 from kilocast.sources.outputs import Outputs
@@ -37,7 +35,7 @@ def fit_before_holdout(history: SalesHistory, settings: BoostingSettings = FULL_
 
 def fit_on_everything(history: SalesHistory, settings: BoostingSettings = FULL_FIT) -> SalesModel:
     """A model fitted on the whole history."""
-    encoder = FeatureEncoder.fit(history.rows, settings)
+    encoder = FeatureEncoder.fit(history.rows, history.extra_inputs)
     return SalesModel.fit(history.features(), history.stats, settings, encoder)
 
 
@@ -48,11 +46,14 @@ def export_training_rows(
 
     The vectors are written in ML's own Parquet layout, so no Python has to build them.
     """
-    slots = [f"{source}_slot" for source in LEVEL_SOURCES]
-    rows = vocabulary.with_slots(history.features()).select(
-        *history.order, DATE, *slots, "width", F.col(WEIGHT).alias("label"), *NUMERIC_FEATURES
+    vectors = vocabulary.with_slots(history.features()).select(
+        *history.order,
+        DATE,
+        *SLOTS.values(),
+        F.lit(vocabulary.width).cast("bigint").alias("width"),
+        F.col(WEIGHT).alias("label"),
+        sparse_features(vocabulary.width).alias("features"),
     )
-    vectors = rows.withColumn("features", sparse_features()).drop(*NUMERIC_FEATURES)
     saved = outputs.write_table("training_rows", vectors)
     schema = saved.drop("features").schema.add("features", VectorUDT())
     return outputs.spark.read.schema(schema).parquet(outputs.path("training_rows"))
@@ -70,7 +71,7 @@ def train(
         history.holdout_start(),
         model.vocabulary.train_rows,
         holdout.row_count,
-        model.vocabulary.width,
+        model.ensemble.numFeatures,
         model.ensemble.getNumTrees,
         holdout.baseline_rmse,
         holdout.rmse,
@@ -95,7 +96,7 @@ def retrain(
         fitted.row_count,
         history.rows.agg(F.min(DATE)).first()[0],
         history.stats.last_date,
-        model.vocabulary.width,
+        model.ensemble.numFeatures,
         model.ensemble.getNumTrees,
         fitted.baseline_rmse,
         fitted.rmse,
@@ -177,6 +178,6 @@ def promote_if_better(features: DataFrame, model_dir: str, test_days: int = 7) -
 def _fit_before(
     history: SalesHistory, cutoff: date | None, candidates: Sequence[BoostingSettings]
 ) -> list[SalesModel]:
-    encoder = FeatureEncoder.fit(split_at(history.rows, cutoff)[0], candidates[0])
+    encoder = FeatureEncoder.fit(split_at(history.rows, cutoff)[0], history.extra_inputs)
     earlier, _ = split_at(history.features(), cutoff)
     return SalesModel.fit_each(earlier, history.stats, candidates, encoder)

@@ -41,7 +41,7 @@ class SalesModel:
         encoder: FeatureEncoder | None = None,
     ) -> SalesModel:
         """Fit on feature rows. Given their ``encoder``, the rows are computed only once."""
-        encoder = encoder or FeatureEncoder.fit(train, settings)
+        encoder = encoder or FeatureEncoder.fit(train)
         return cls.fit_each(train, cleaning, [settings], encoder)[0]
 
     @classmethod
@@ -52,12 +52,11 @@ class SalesModel:
         candidates: Sequence[BoostingSettings],
         encoder: FeatureEncoder,
     ) -> list[SalesModel]:
-        """One model for each of several settings, from rows that are encoded once."""
+        """One model for each of several settings, fitted side by side."""
         spark = train.sparkSession
         scratch.enable_checkpoints(spark)
-        with scratch.scope(spark):
-            examples = scratch.materialize(_examples(train, encoder))
-            fitted = side_by_side(spark, lambda each: _regressor(each).fit(examples), candidates)
+        examples = _examples(train, encoder)
+        fitted = side_by_side(spark, lambda each: _regressor(each).fit(examples), candidates)
         return [cls(trees, encoder, cleaning, each) for trees, each in zip(fitted, candidates)]
 
     @property

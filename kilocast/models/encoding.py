@@ -1,17 +1,13 @@
-"""Turning feature rows into the vectors that MLlib's trees read.
-
-Every level of the vocabulary is an indicator, and while there are few enough of them each has an
-input of its own. MLlib, however, bins every input of every row whether it is set or not, so with
-an input per product and city its work would grow with the square of the data. In a larger
-vocabulary the indicators of a many-levelled column therefore share one input. A row sets at most
-one of them, so each can have its own value there: how far the level's mean sale lies from the
-overall mean, which puts similar levels on the same side of a split. Either way no level is
-dropped, and an unseen level sets nothing.
+"""Turning feature rows into the sparse vectors that MLlib's trees read.
+
+A vector holds the numeric features, then an indicator in the slot of every level of the
+vocabulary, then any extra inputs. An unseen level sets nothing. Slots are found by joins, so the
+vocabulary never has to be a local list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,97 +15,68 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.sales import LEVEL_SOURCES, prod_city
-from kilocast.models.settings import BoostingSettings
+from kilocast.functions.sales import LEVEL_SOURCES
+from kilocast.operators.extra_inputs import input_columns
 from kilocast.operators.features import NUMERIC_FEATURES
-from kilocast.operators.vocabulary import LEVEL_KEY, Vocabulary
-from kilocast.schema import CODES, SalesDataError
+from kilocast.operators.vocabulary import SLOTS, Vocabulary
+from kilocast.schema import SalesDataError
 
-LEVEL_INPUTS = {source: f"{source}_input" for source in LEVEL_SOURCES}
+INDICATORS = [f"_{source}_indicators" for source in LEVEL_SOURCES]
 VECTOR = "_vector"
 
-_FEW_LEVELS = 16
-
-# A level's mean is taken as if it had this many more sales, all of the overall mean.
-_PRIOR_ROWS = 20
-
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A vocabulary, and by source column the levels that have an input each."""
+    """The levels that a model knows, and the names of its ``extra_inputs``."""
 
     vocabulary: Vocabulary
-    separate: Mapping[str, Sequence[str]]
+    extra_inputs: Sequence[str] = ()
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: BoostingSettings) -> FeatureEncoder:
+    def fit(cls, train: DataFrame, extra_inputs: Sequence[str] = ()) -> FeatureEncoder:
         """Learn the levels of cleaned training rows, which need not have features yet."""
         vocabulary = Vocabulary.fit(train)
         if not vocabulary.train_rows:
             raise SalesDataError("There are no rows to train on")
-        sizes = vocabulary.sizes
-        all_fit = sum(sizes.values()) <= settings.max_separate_indicators
-        separate: dict[str, list[str]] = {
-            source: [] for source in sizes if all_fit or sizes[source] <= _FEW_LEVELS
-        }
-        listed = vocabulary.levels.where(F.col("source_column").isin(*separate)).select(*LEVEL_KEY)
-        for source, level in sorted(listed.collect()):
-            separate[source].append(level)
-        return cls(vocabulary, separate)
+        return cls(vocabulary, extra_inputs)
 
     @property
-    def input_features(self) -> list[str]:
-        """For each position of the vector, the feature or source column it comes from."""
-        indicators = [source for source, levels in self.separate.items() for _ in levels]
-        return [*NUMERIC_FEATURES, *self._shared, *indicators]
+    def input_counts(self) -> list[tuple[str, int]]:
+        """Each feature or source column with how many positions it takes, in the vector's order."""
+        return [
+            *((name, 1) for name in NUMERIC_FEATURES),
+            *((source, self.vocabulary.sizes[source]) for source in LEVEL_SOURCES),
+            *((name, 1) for name in self.extra_inputs),
+        ]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR`` to rows that have the five codes and the numeric features."""
-        return self.assemble(self.with_levels(rows)).drop(*LEVEL_INPUTS.values())
-
-    def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add ``LEVEL_INPUTS``: the parts of the vector that depend on the codes alone."""
-        vocabulary = self.vocabulary
-        surplus = F.col("total_kg") - F.col("row_count") * vocabulary.mean_kg
-        offset = F.round(surplus / (F.col("row_count") + _PRIOR_ROWS), 6)
-        offsets = vocabulary.levels.withColumn("input", offset)
-        rows = vocabulary.attach(rows, offsets, "input", self._shared)
-        rows = rows.fillna(0.0, [LEVEL_INPUTS[source] for source in self._shared])
-        if not self.separate:
-            return rows
-        placed = rows.select("*", *self._places.values())
-        # The place after the last level stands for an unseen one, and is dropped.
-        one_hot = OneHotEncoder(
-            inputCols=list(self._places),
-            outputCols=[LEVEL_INPUTS[source] for source in self.separate],
-            dropLast=True,
-        )
-        return one_hot.fit(placed).transform(placed).drop(*self._places)
+        return self.assemble(self.with_indicators(rows)).drop(*INDICATORS)
+
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add ``INDICATORS``: the parts of the vector that depend on the codes alone."""
+        slotted = self.vocabulary.with_slots(rows)
+        placed = slotted.select(*rows.columns, *map(self._place, LEVEL_SOURCES))
+        one_hot = OneHotEncoder(inputCols=[*SLOTS.values()], outputCols=INDICATORS, dropLast=True)
+        return one_hot.fit(placed).transform(placed).drop(*SLOTS.values())
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add ``VECTOR`` to rows that went through ``with_levels``."""
-        return self._assembler.transform(rows)
+        """Add ``VECTOR`` to rows ``with_indicators``. An extra input that they lack counts as 0."""
+        absent = [name for name in input_columns(self.extra_inputs) if name not in rows.columns]
+        if not absent:
+            return self._assembler.transform(rows)
+        return self.assemble(rows.withColumns(dict.fromkeys(absent, F.lit(0.0)))).drop(*absent)
 
-    @property
-    def _shared(self) -> list[str]:
-        return [source for source in LEVEL_SOURCES if source not in self.separate]
+    def _place(self, source: str) -> Column:
+        """A row's index among a column's levels, labelled with their number to save a pass.
 
-    @cached_property
-    def _places(self) -> dict[str, Column]:
-        """Each row's index among a column's levels, labelled with their number to save a pass."""
-        places = {}
-        for source, levels in self.separate.items():
-            known = F.split(F.lit(" ".join(levels)), " ")
-            if source in CODES:
-                found = F.array_position(known.cast("array<double>"), F.col(source))
-            else:
-                found = F.array_position(known, prod_city())
-            name, count = f"_{source}_place", len(levels) + 1
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
-            places[name] = F.pmod(found - 1, F.lit(count)).alias(name, metadata=nominal)
-        return places
+        The place after the last level stands for an unseen one, and gets no indicator.
+        """
+        size, slot = self.vocabulary.sizes[source], SLOTS[source]
+        place = F.coalesce(F.col(slot) - self.vocabulary.first_slots[source], F.lit(size))
+        return place.alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
 
     @cached_property
     def _assembler(self) -> VectorAssembler:
-        levels = [LEVEL_INPUTS[source] for source in (*self._shared, *self.separate)]
-        return VectorAssembler(inputCols=[*NUMERIC_FEATURES, *levels], outputCol=VECTOR)
+        inputs = [*NUMERIC_FEATURES, *INDICATORS, *input_columns(self.extra_inputs)]
+        return VectorAssembler(inputCols=inputs, outputCol=VECTOR)

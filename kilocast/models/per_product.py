@@ -1,188 +1,137 @@
 """A separate model for every product.
 
-Products are many and mostly small, so Spark groups their rows and each task fits a stream of
-them. A product too large for a task is fitted by MLlib across the cluster instead.
+Each is the same MLlib model as the one over all series, so every product is a run of Spark jobs of
+its own. Rows are first stored by product, so that a run reads only its share. Models and results
+go straight to storage, and only a few products are in hand at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
+from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilocast.limits import MEMORY_ROWS, SLICE_ROWS
 from kilocast.models import store
 from kilocast.models.boosting import SalesModel
 from kilocast.models.settings import FULL_FIT, BoostingSettings
-from kilocast.models.task_trees import Trees, apply_trees, fit_trees
 from kilocast.operators.cleaning import CleaningStats
-from kilocast.operators.features import NUMERIC_FEATURES
-from kilocast.operators.skew import lookup, task_count
-from kilocast.schema import CODES, PREDICTION, WEIGHT, SalesDataError
+from kilocast.operators.skew import lookup
+from kilocast.schema import PREDICTION, WEIGHT, SalesDataError
 from kilocast.session import side_by_side
-from kilocast.storage import files
-from kilocast.storage.scratch import materialize
+from kilocast.storage import files, scratch
 
 MIN_PRODUCT_ROWS = 200
 
-# With fewer rows one task is quicker than the many small jobs of a distributed fit.
-_MIN_MLLIB_ROWS = 100_000
-
-# Within one product its own indicator is constant, and those of prod_city repeat those of city.
-_INPUTS = [*NUMERIC_FEATURES, *(code for code in CODES if code != "product")]
-_IS_CODE = np.array([name in CODES for name in _INPUTS])
-_TREES_SCHEMA = (
-    "product double, columns array<array<int>>, "
-    "thresholds array<array<double>>, leaves array<array<double>>"
-)
+_PRODUCTS_IN_HAND = 64
 
 
 @dataclass(frozen=True)
 class ProductModels:
-    """Per product its ``train_rows`` and ``mean_kg``, and its trees if it has enough rows."""
+    """One saved ``version`` of the models, and the mean sale of all their training rows.
+
+    ``products`` has each product's ``train_rows`` and ``mean_kg``, and its ``model_no`` if any.
+    """
 
+    version: str
     products: DataFrame
-    trees: DataFrame
-    large: Mapping[float, SalesModel]
     mean_kg: float
-    min_rows: int
-    settings: BoostingSettings
 
     @classmethod
     def fit(
         cls,
         train: DataFrame,
         cleaning: CleaningStats,
+        folder: str,
         settings: BoostingSettings = FULL_FIT,
         min_rows: int = MIN_PRODUCT_ROWS,
     ) -> ProductModels:
-        """Fit every product that has at least ``min_rows`` feature rows, on all of them."""
-        if settings.row_fraction != 1:
-            raise ValueError("Per-product trees always use all of a product's rows")
-        spark = train.sparkSession
-        size = F.col("train_rows")
-        products = materialize(
-            train.groupBy("product").agg(
-                F.count("*").alias("train_rows"), F.avg(WEIGHT).alias("mean_kg")
-            )
-        )
-        has_model, is_large = size >= min_rows, size > _task_limit(spark, cleaning.kept_rows)
-        mean_kg, large = products.agg(
-            F.sum(size * F.col("mean_kg")) / F.sum(size),
-            F.collect_list(F.when(has_model & is_large, F.col("product"))),
-        ).first()
+        """Fit each product with at least ``min_rows`` rows, as a new version in ``folder``."""
+        spark, size = train.sparkSession, F.col("train_rows")
+        mean_kg = train.agg(F.avg(WEIGHT)).first()[0]
         if mean_kg is None:
             raise SalesDataError("There are no rows to train on")
+        version = store.next_version(spark, folder)
+        totals = train.groupBy("product").agg(
+            F.count("*").alias("train_rows"), F.avg(WEIGHT).alias("mean_kg")
+        )
+        model_no = F.when(size >= min_rows, F.monotonically_increasing_id())
+        totals.withColumn("model_no", model_no).write.parquet(f"{version}/products")
+
+        def fit_one(number: int, rows: DataFrame) -> None:
+            store.save_model(SalesModel.fit(rows, cleaning, settings), f"{version}/models/{number}")
 
-        small = products.where(has_model & ~is_large).select("product")
-        of_small = lookup(train.select("product", *_INPUTS, WEIGHT), small, ["product"], "inner")
-        by_product = of_small.repartition(task_count(spark), "product").groupBy("product")
-        trees = by_product.applyInArrow(lambda rows: _fit_product(rows, settings), _TREES_SCHEMA)
+        numbers = spark.read.parquet(f"{version}/products").select("product", "model_no")
+        _RowsByModel.write(lookup(train, numbers, ["product"])).for_each(fit_one)
+        manifest = {"settings": asdict(settings), "mean_kg": mean_kg}
+        files.create_document(spark, f"{version}/{store.MANIFEST}", manifest)
+        return cls.load(spark, folder)
 
-        def fit_large(product: float) -> SalesModel:
-            return SalesModel.fit(train.where(F.col("product") == product), cleaning, settings)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ProductModels:
+        """The models saved last in ``folder``. Their trees are read only when needed."""
+        version = store.current_version(spark, folder)
+        manifest = files.read_document(spark, f"{version}/{store.MANIFEST}")
+        return cls(version, spark.read.parquet(f"{version}/products"), manifest["mean_kg"])
 
-        models = dict(zip(large, side_by_side(spark, fit_large, large)))
-        return cls(products, materialize(trees), models, mean_kg, min_rows, settings)
+    def model_of(self, product: float) -> SalesModel | None:
+        """One product's model, if it has one."""
+        found = self.products.where(F.col("product") == product).dropna(subset="model_no").first()
+        return self._model(found.model_no) if found else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the product's ``train_rows``, the ``prediction``, and the ``method`` behind it.
 
         A product without a model gets its training mean, and an unseen one the overall mean.
         """
+        spark = rows.sparkSession
         method = (
             F.when(F.col("train_rows") == 0, "global_mean")
-            .when(F.col("train_rows") < self.min_rows, "product_mean")
+            .when(F.col("model_no").isNull(), "product_mean")
             .otherwise("model")
         )
-        known = lookup(rows, self.products, ["product"]).fillna(
-            {"train_rows": 0, "mean_kg": self.mean_kg}
-        )
-        known = materialize(known.withColumn("method", method))
-        by_mean = known.where(F.col("method") != "model").withColumnRenamed("mean_kg", PREDICTION)
-        modelled = known.where(F.col("method") == "model").drop("mean_kg")
-        in_tasks = self._predict_in_tasks(modelled.where(~F.col("product").isin(*self.large)))
-        by_mllib = (
-            model.predict(modelled.where(F.col("product") == product))
-            for product, model in self.large.items()
-        )
-        return reduce(DataFrame.unionByName, [in_tasks, by_mean, *by_mllib])
+        unseen = {"train_rows": 0, "mean_kg": self.mean_kg}
+        known = lookup(rows, self.products, ["product"]).fillna(unseen)
+        by_model = _RowsByModel.write(known.withColumn("method", method))
+        results = scratch.new_folder(spark, "predictions")
 
-    def save(self, folder: str) -> None:
-        """Save as a new version, with the trees sorted by product so one is quick to find."""
-        spark = self.products.sparkSession
-        version = store.next_version(spark, folder)
-        self.products.write.parquet(f"{version}/products")
-        self.trees.orderBy("product").write.parquet(f"{version}/trees")
-        for product, model in self.large.items():
-            store.save_model(model, f"{version}/large/{product}")
-        manifest = {
-            "settings": asdict(self.settings),
-            "large": list(self.large),
-            "mean_kg": self.mean_kg,
-            "min_rows": self.min_rows,
-        }
-        files.create_document(spark, f"{version}/{store.MANIFEST}", manifest)
+        def score(number: int, own: DataFrame) -> None:
+            self._model(number).predict(own.drop("mean_kg")).write.parquet(f"{results}/{number}")
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, product: float | None = None) -> ProductModels:
-        """The models saved last in ``folder``: all of them, or only that of ``product``."""
-        version = store.current_version(spark, folder)
-        manifest = files.read_document(spark, f"{version}/{store.MANIFEST}")
-        wanted = F.lit(True) if product is None else F.col("product") == product
-        return cls(
-            spark.read.parquet(f"{version}/products").where(wanted),
-            spark.read.schema(_TREES_SCHEMA).parquet(f"{version}/trees").where(wanted),
-            {
-                code: store.load_model(spark, f"{version}/large/{code}")
-                for code in manifest["large"]
-                if product in (None, code)
-            },
-            manifest["mean_kg"],
-            manifest["min_rows"],
-            BoostingSettings(**manifest["settings"]),
-        )
+        by_model.for_each(score)
+        by_mean = by_model.rows.where(F.col("model_no").isNull()).drop("model_no")
+        by_mean = by_mean.withColumnRenamed("mean_kg", PREDICTION)
+        scored = spark.read.schema(by_mean.schema).parquet(results, recursiveFileLookup=True)
+        return scored.unionByName(by_mean)
 
-    def _predict_in_tasks(self, rows: DataFrame) -> DataFrame:
-        """Bring rows and trees together by product, a busy product in several shards."""
-        shard_rows = SLICE_ROWS.of(rows.sparkSession)
-        shards = materialize(
-            rows.groupBy("product").agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-        )
-        dealt = lookup(rows, shards, ["product"]).select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_shards").alias("_shard")
-        )
-        copies = self.trees.join(shards, "product").withColumn(
-            "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        )
-        paired = dealt.groupBy("product", "_shard").cogroup(copies.groupBy("product", "_shard"))
-        scored = dealt.withColumn(PREDICTION, F.lit(None).cast("double"))
-        return paired.applyInArrow(_score_product, scored.schema).drop("_shard")
+    def _model(self, number: int) -> SalesModel:
+        return store.load_model(self.products.sparkSession, f"{self.version}/models/{number}")
 
 
-def _task_limit(spark: SparkSession, total_rows: int) -> int:
-    """The most rows to fit in a task: they must fit in memory and not hold up all other tasks."""
-    fair_share = max(_MIN_MLLIB_ROWS, total_rows // spark.sparkContext.defaultParallelism)
-    return min(MEMORY_ROWS.of(spark), fair_share)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in _INPUTS]).astype(float)
-
-
-def _fit_product(rows: pa.Table, settings: BoostingSettings) -> pa.Table:
-    # Sorting makes the sums, and so the trees, the same whatever order the shuffle delivered.
-    rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-    trees = fit_trees(_matrix(rows), _IS_CODE, rows[WEIGHT].to_numpy(), settings)
-    arrays = {name: [list(part)] for name, part in trees._asdict().items()}
-    return pa.table({"product": rows["product"][:1], **arrays})
+@dataclass(frozen=True)
+class _RowsByModel:
+    """Rows in a scratch folder that has a subfolder for each ``model_no``."""
 
+    folder: str
+    rows: DataFrame
 
-def _score_product(rows: pa.Table, model: pa.Table) -> pa.Table:
-    trees = Trees(*(np.array(model[name][0].as_py()) for name in Trees._fields))
-    return rows.append_column(PREDICTION, pa.array(apply_trees(trees, _matrix(rows), _IS_CODE)))
+    @classmethod
+    def write(cls, rows: DataFrame) -> _RowsByModel:
+        """Rebalancing gives a small product one file, and spreads a large one over many tasks."""
+        folder = f"{scratch.new_folder(rows.sparkSession, 'products')}/rows"
+        rows.hint("rebalance", "model_no").write.parquet(folder, partitionBy="model_no")
+        return cls(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))
+
+    def for_each(self, job: Callable[[int, DataFrame], None]) -> None:
+        """Run ``job`` on the number and the rows of each model, several at a time."""
+        spark, schema = self.rows.sparkSession, self.rows.drop("model_no").schema
+
+        def run(number: int) -> None:
+            with scratch.scope(spark):
+                job(number, spark.read.schema(schema).parquet(f"{self.folder}/model_no={number}"))
+
+        numbers = self.rows.select("model_no").dropna().distinct().toLocalIterator()
+        while in_hand := [row.model_no for row in islice(numbers, _PRODUCTS_IN_HAND)]:
+            side_by_side(spark, run, in_hand, at_once=spark.sparkContext.defaultParallelism)

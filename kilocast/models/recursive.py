@@ -9,7 +9,7 @@ from kilocast.functions.lags import DEPTH, LAG_FEATURES, lags_after
 from kilocast.functions.sales import calendar_features
 from kilocast.history import SalesHistory
 from kilocast.models.boosting import SalesModel
-from kilocast.models.encoding import LEVEL_INPUTS
+from kilocast.models.encoding import INDICATORS
 from kilocast.operators.features import recent_sales
 from kilocast.operators.horizon import check_horizon, each_future_day
 from kilocast.operators.skew import spread
@@ -35,10 +35,10 @@ def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) ->
     tails = recent_sales(history.rows, CODES, history.order).select(
         *CODES, F.date_add(history.last_date, 1).alias(DATE), F.col("recent")[WEIGHT].alias("_kg")
     )
-    state = spread(model.encoder.with_levels(tails), *CODES)
+    state = spread(model.encoder.with_indicators(tails), *CODES)
     inputs = {**lags_after("_kg"), **calendar_features()}
     next_state = [
-        *map(F.col, [*CODES, *LEVEL_INPUTS.values()]),
+        *map(F.col, [*CODES, *INDICATORS]),
         F.date_add(DATE, 1).alias(DATE),
         F.concat(F.array(PREDICTION), "_kg").alias("_kg"),
     ]

@@ -54,7 +54,7 @@ def save_model(model: SalesModel, folder: str) -> None:
             "train_rows": vocabulary.train_rows,
             "mean_kg": vocabulary.mean_kg,
         },
-        "separate_levels": model.encoder.separate,
+        "extra_inputs": model.encoder.extra_inputs,
     }
     files.create_document(spark, f"{version}/{MANIFEST}", manifest)
 
@@ -68,7 +68,7 @@ def load_model(spark: SparkSession, folder: str) -> SalesModel:
     last_date = cleaning.pop("last_date")
     return SalesModel(
         GBTRegressionModel.load(f"{version}/trees"),
-        FeatureEncoder(vocabulary, manifest["separate_levels"]),
+        FeatureEncoder(vocabulary, manifest["extra_inputs"]),
         CleaningStats(**cleaning, last_date=last_date and date.fromisoformat(last_date)),
         BoostingSettings(**manifest["settings"]),
     )

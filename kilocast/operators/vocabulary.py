@@ -5,8 +5,8 @@ The vocabulary grows with the assortment, so it is a table that is joined, never
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,10 @@ from kilocast.schema import CODES, DATE, FILE_HEADERS, SERIES, WEIGHT, SalesData
 from kilocast.storage.scratch import materialize
 
 LEVEL_KEY = ["source_column", "level"]
+SLOTS = {source: f"{source}_slot" for source in LEVEL_SOURCES}
+
+# The most columns that a spreadsheet can open.
+SHEET_COLUMNS = 16_384
 
 
 def count_levels(sales: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def count_levels(sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``count_levels`` table of some training rows, with its size per source column."""
+    """The ``count_levels`` of some training rows, each with its ``slot``, and their number."""
 
     levels: DataFrame
     sizes: Mapping[str, int]
@@ -55,7 +59,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Vocabulary:
-        """List the levels of cleaned training rows."""
+        """List and number the levels of cleaned training rows."""
         levels = materialize(count_levels(train))
         totals = levels.groupBy("source_column").agg(
             F.count("*").alias("size"), F.sum("row_count"), F.sum("total_kg")
@@ -63,64 +67,46 @@ class Vocabulary:
         found = {source: figures for source, *figures in totals.collect()}
         _, train_rows, total_kg = found.get(LEVEL_SOURCES[0], (0, 0, 0.0))
         sizes = {source: found[source][0] if found else 0 for source in LEVEL_SOURCES}
-        return cls(levels, sizes, train_rows, total_kg / train_rows if train_rows else None)
+        counted = cls(levels, sizes, train_rows, total_kg / train_rows if train_rows else None)
+        return replace(counted, levels=materialize(counted._numbered()))
 
     @property
     def width(self) -> int:
         """The number of model inputs: the numeric features and one indicator per level."""
         return len(NUMERIC_FEATURES) + sum(self.sizes.values())
 
-    def slots(self) -> DataFrame:
-        """Number the levels after the numeric features: codes by value, ``prod_city`` as text."""
+    @property
+    def first_slots(self) -> dict[str, int]:
+        """Where each source column's indicators begin."""
         sizes = (self.sizes[source] for source in LEVEL_SOURCES)
-        first_slots = dict(zip(LEVEL_SOURCES, accumulate(sizes, initial=len(NUMERIC_FEATURES))))
-        is_code = F.col("source_column").isin(*CODES)
-        number = F.when(is_code, F.col("level").cast("double")).otherwise(0.0)
-        placed = running_total(
-            self.levels.withColumn("_number", number),
-            ["source_column"],
-            ["_number", "level"],
-            F.lit(1),
-            so_far="_place",
-            total="_size",
-            row_count=self.width,
-        )
-        slot = _by_source(first_slots) + F.col("_place") - 1
-        return placed.select(*LEVEL_KEY, slot.alias("slot"), "row_count")
-
-    def attach(
-        self,
-        rows: DataFrame,
-        table: DataFrame,
-        column: str,
-        sources: Sequence[str] = LEVEL_SOURCES,
-    ) -> DataFrame:
-        """Add ``<source>_<column>`` from a table of these levels; null for an unseen level.
+        return dict(zip(LEVEL_SOURCES, accumulate(sizes, initial=len(NUMERIC_FEATURES))))
+
+    def slots(self) -> DataFrame:
+        """Every level with its ``slot`` and ``row_count``."""
+        return self.levels.select(*LEVEL_KEY, "slot", "row_count")
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLOTS``: the one indicator that each source column sets, or null if it is unseen.
 
         The training counts tell which levels are hot, so ``rows`` are not read to find out.
         """
         codes = F.split("level", "_").cast("array<double>")
-        for source in sources:
+        for source, slot in SLOTS.items():
             keys = [source] if source in CODES else SERIES
-            of_source = table.where(F.col("source_column") == source).withColumns(
+            of_source = self.levels.where(F.col("source_column") == source).withColumns(
                 {key: codes[at] for at, key in enumerate(keys)}
             )
-            added = of_source.select(*keys, F.col(column).alias(f"{source}_{column}"))
+            added = of_source.select(*keys, F.col("slot").alias(slot))
             rows = lookup(rows, added, keys, table_rows=self.sizes[source], key_counts=of_source)
         return rows
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add ``<source>_slot``, the one indicator each source column sets, and the ``width``."""
-        encoded = self.attach(rows, materialize(self.slots()), "slot")
-        return encoded.withColumn("width", F.lit(self.width).cast("bigint"))
-
-    def with_indicator_columns(self, rows: DataFrame, max_width: int = 2_000) -> DataFrame:
+    def with_indicator_columns(self, rows: DataFrame, max_width: int = SHEET_COLUMNS) -> DataFrame:
         """Replace the source columns by a 0/1 column ``<header>_<level>`` for every level.
 
-        This wide form suits spreadsheets and small assortments; ``with_slots`` has no such limit.
+        A column needs a name in the plan, so the caller says how many are acceptable.
         """
         if self.width > max_width:
-            raise SalesDataError(f"{self.width} columns are too many for a wide table")
+            raise SalesDataError(f"A wide table needs {self.width} columns, more than {max_width}")
         names = level_names()
         indicators = {
             f"{FILE_HEADERS.get(source, source)}_{level}": (names[source] == level).cast("int")
@@ -130,10 +116,8 @@ class Vocabulary:
 
     def with_unseen_flag(self, rows: DataFrame) -> DataFrame:
         """Add ``has_unseen_level``: whether the training rows lacked any of the row's levels."""
-        counts = [f"{source}_row_count" for source in LEVEL_SOURCES]
-        counted = self.attach(rows, self.levels, "row_count")
-        unseen = any_of(map(F.isnull, counts))
-        return counted.withColumn("has_unseen_level", unseen).drop(*counts)
+        unseen = any_of(map(F.isnull, SLOTS.values()))
+        return self.with_slots(rows).withColumn("has_unseen_level", unseen).drop(*SLOTS.values())
 
     def unseen_in(self, sales: DataFrame) -> DataFrame:
         """``count_levels`` of other sales, for the levels that the training rows lacked."""
@@ -155,15 +139,31 @@ class Vocabulary:
         both = kept.unionByName(pooled.where(F.col("level_count") > 0))
         return both.withColumn("share", F.col("row_count") / self.train_rows)
 
+    def _numbered(self) -> DataFrame:
+        """Slots follow the numeric features: codes by value, and ``prod_city`` as text."""
+        is_code = F.col("source_column").isin(*CODES)
+        number = F.when(is_code, F.col("level").cast("double")).otherwise(0.0)
+        placed = running_total(
+            self.levels.withColumn("_number", number),
+            ["source_column"],
+            ["_number", "level"],
+            F.lit(1),
+            so_far="_place",
+            total="_size",
+            row_count=self.width,
+        )
+        slot = _by_source(self.first_slots) + F.col("_place") - 1
+        return placed.select(*self.levels.columns, slot.alias("slot"))
+
 
-def sparse_features() -> Column:
+def sparse_features(width: int) -> Column:
     """Numeric features and indicators of a ``with_slots`` row, laid out as an ML sparse vector."""
-    slots = F.array_compact(F.array(*(f"{source}_slot" for source in LEVEL_SOURCES)))
+    slots = F.array_compact(F.array(*SLOTS.values()))
     numeric = F.array(*NUMERIC_FEATURES).cast("array<double>")
     numeric_slots = F.sequence(F.lit(0), F.lit(len(NUMERIC_FEATURES) - 1))
     return F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.col("width").cast("int").alias("size"),
+        F.lit(width).alias("size"),
         F.concat(numeric_slots, slots.cast("array<int>")).alias("indices"),
         F.concat(numeric, F.array_repeat(F.lit(1.0), F.size(slots))).alias("values"),
     )

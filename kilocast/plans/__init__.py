@@ -2,6 +2,6 @@
 
 The folder holds the Parquet tables that the README describes. A plan that saves something takes
 an ``output`` folder, and uses scratch space without one. A plan that needs a model fits its own
-with ``QUICK_FIT`` unless it is given other ``settings``. Each ``*_sql`` module states the results
+with ``FULL_FIT`` unless it is given other ``settings``. Each ``*_sql`` module states the results
 of the module beside it in DuckDB's SQL, which the tests compare them with.
 """

@@ -4,13 +4,13 @@ import logging
 
 import pytest
 
-from kilocast.cli import main
+from kilocast import cli
 from tests.support import history_of, sale, values
 from tests.workbook_builder import simple_workbook
 
 
 def run(*arguments):
-    return main([str(argument) for argument in arguments])
+    return cli.main([str(argument) for argument in arguments])
 
 
 def test_from_one_workbook_to_a_chart(spark, tmp_path, caplog):
@@ -25,6 +25,22 @@ def test_from_one_workbook_to_a_chart(spark, tmp_path, caplog):
     assert run("chart-lines", "--input", more / "next_3_days.csv", "--output", more) == 0
     assert values(spark.read.parquet(str(more / "chart_lines")), "point_no") == [1, 2, 3]
 
+    assert run("score", "--history", batch / "sales", "--wide", 13, *saved) == 1
+    assert "needs 14 columns" in caplog.text
+    assert run("score", "--history", batch / "sales", "--wide", *saved) == 0
+    exported = spark.read.json(str(more / "history.json")).columns
+    assert sum(name.startswith("prod_city_") for name in exported) == 1
+
+
+@pytest.mark.parametrize(("option", "trees"), [((), 500), (("--trees", 7), 7)])
+def test_a_plan_grows_500_trees_unless_told_otherwise(spark, tmp_path, monkeypatch, option, trees):
+    def count_trees(spark, data_dir, *, settings):
+        return spark.range(settings.trees)
+
+    monkeypatch.setattr(cli, "all_plans", lambda: {"count_trees": count_trees})
+    assert run("plan", "count_trees", "--input", "unused", "--output", tmp_path, *option) == 0
+    assert spark.read.parquet(str(tmp_path / "results" / "count_trees")).count() == trees
+
 
 def test_a_plan_runs_by_name(spark, small_dir, tmp_path):
     assert run("plan", "rejected_sales", "--input", small_dir, "--output", tmp_path) == 0

@@ -4,7 +4,7 @@ predictions against the saved model applied to those independently computed feat
 
 import inspect
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
@@ -18,7 +18,6 @@ from kilocast import BoostingSettings, Outputs, load_model
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs.publishing import fetch_workbook
-from kilocast.models.settings import QUICK_FIT
 from kilocast.models.store import load_settings
 from kilocast.operators.cleaning import usable_sales
 from kilocast.operators.features import with_row_features
@@ -30,7 +29,7 @@ from kilocast.plans.incremental_sql import REBUILT_FEATURES
 from kilocast.schema import CODES, ROW_KEY, SALES_COLUMNS
 from tests.support import assert_same, run_sql, values, working_ahead
 
-ONE_TREE = BoostingSettings(trees=1)
+ONE_TREE, THREE_TREES, TEN_TREES = (BoostingSettings(trees) for trees in (1, 3, 10))
 
 
 @dataclass
@@ -55,9 +54,10 @@ def takes(plan, parameter):
 def run(spark, small_dir, medium_dir, awkward_dir, tmp_path_factory):
     """A plan's run: with one tree on the small sample, unless its test needs more."""
     special = {
-        training.train_holdout: (medium_dir, QUICK_FIT),
-        training.per_product_models: (medium_dir, QUICK_FIT),
-        training.boosting_curve: (small_dir, BoostingSettings(trees=3)),
+        training.train_holdout: (medium_dir, TEN_TREES),
+        training.per_product_models: (medium_dir, TEN_TREES),
+        training.boosting_curve: (small_dir, THREE_TREES),
+        training.tune_model: (small_dir, THREE_TREES),
         training.score_new_sales: (awkward_dir, ONE_TREE),
     }
     root = tmp_path_factory.mktemp("plans")
@@ -100,6 +100,12 @@ def assert_matches(actual, wider):
     assert_same(actual, wider.select(*actual.columns))
 
 
+def test_every_plan_that_fits_grows_500_trees_by_default():
+    fitting = [plan for plan in all_plans().values() if takes(plan, "settings")]
+    defaults = {inspect.signature(plan).parameters["settings"].default for plan in fitting}
+    assert defaults == {BoostingSettings(trees=500)}
+
+
 def test_the_batch_writes_four_results_and_a_second_run_replaces_them(spark, small_dir, run, sql):
     batch = run(forecasting.run_batch)
     first, folder = batch.rows.toArrow(), batch.outputs.folder
@@ -131,6 +137,7 @@ def test_all_workbooks_together_form_one_history(spark, run, sql, as_data_dir):
 def test_the_short_forecast_is_the_long_one_beside_the_feed(spark, run, sql):
     month, week = run(forecasting.forecast_next_30_days), run(forecasting.forecast_next_7_days)
     assert_matches(month.rows, month.model.predict(sql(HORIZON_FEATURES)))
+    month.assert_exported("next_30_days", month.rows)
     feed = sql(
         f"""WITH {CLEANING_STEPS} SELECT DISTINCT feed_id, sale_date, {FILLED_CODES}, sales_kg
             FROM sales_feed WHERE {IS_USABLE}"""
@@ -201,7 +208,9 @@ def test_uploads_are_measured_on_their_own_last_week(spark, small_dir, run, sql,
 def test_history_and_holdout_are_scored_by_the_saved_model(run, sql):
     scored = run(training.score_history)
     assert_same(scored.rows, scored.model.predict(sql(BUILD_FEATURES)))
+    scored.assert_exported("history", scored.rows)
     holdout = scored.rows.where(last_days(scored.rows, 30))
+    run(training.evaluate_holdout).assert_exported("test_period", holdout)
     sold, predicted = np.array(values(holdout, "sales_kg", "prediction")).T
     miss = abs(sold - predicted)
     errors = {
@@ -248,7 +257,8 @@ def test_tuning_saves_the_best_settings(spark, run, sql):
     best = min(tried, key=lambda row: (row.validation_rmse, row.max_leaves, row.learning_rate))
     assert [row for row in tried if row.chosen] == [best]
     saved = load_settings(spark, tuning.outputs.path("settings"))
-    assert saved == replace(ONE_TREE, max_leaves=best.max_leaves, learning_rate=best.learning_rate)
+    assert saved == BoostingSettings(3, best.learning_rate, best.max_leaves)
+    assert len({row.validation_rmse for row in tried}) == 4
 
 
 def test_the_model_with_the_lower_error_stays_saved(run):
@@ -273,13 +283,14 @@ def test_importances_are_ranked_shares(run):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_quick_models_beat_the_simple_predictors_on_held_out_days(medium_dir, run):
+def test_ten_trees_beat_the_simple_predictors_on_held_out_days(medium_dir, run):
     rows = run_sql(medium_dir, BUILD_FEATURES).to_pandas()
     summary = run(training.train_holdout).rows.first()
     is_held_out = rows.sale_date >= rows.sale_date.max() - timedelta(29)
     train, holdout = rows[~is_held_out], rows[is_held_out]
     assert (summary.train_rows, summary.holdout_rows) == (len(train), len(holdout))
     assert summary.feature_count == 8 + train[[*CODES, "prod_city"]].nunique().sum()
+    assert summary.feature_count == run(training.train_holdout).model.ensemble.numFeatures
 
     def rmse(predicted):
         return np.mean((holdout.sales_kg - predicted) ** 2) ** 0.5

@@ -4,20 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kilocast import BoostingSettings, SalesDataError, SalesHistory, load_model, save_model
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs import training
-from kilocast.limits import BROADCAST_ROWS, MEMORY_ROWS, SLICE_ROWS
+from kilocast.limits import BROADCAST_ROWS, SLICE_ROWS
+from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import against_mean, importance_by_feature
 from kilocast.models.encoding import VECTOR, FeatureEncoder
 from kilocast.models.per_product import ProductModels
 from kilocast.models.recursive import forecast_recursively
-from kilocast.models.task_trees import apply_trees, fit_trees
 from kilocast.operators.features import with_features, with_row_features
 from kilocast.operators.refresh import combined_features, from_source
 from kilocast.storage import files
@@ -82,36 +80,69 @@ def test_each_known_level_sets_one_indicator_and_an_unseen_one_none(spark, model
     sales = [sale(product=4, city=3), sale(product=1, city=1), sale(product=1, city=9)]
     encoded = model.encoder.encode(with_features(history_of(spark, sales)))
     last, first, unseen = (vector.toArray()[8:] for vector in values(encoded, VECTOR, by="row_id"))
-    sources = np.array(model.encoder.input_features[8:])
+    sources = np.repeat(*zip(*model.encoder.input_counts))[8:]
     assert len(first) + 8 == model.vocabulary.width
     assert first.sum() == last.sum() == 6
     assert list(sources[first > last]) == ["product", "city", "prod_city"]
     assert list(sources[unseen > 0]) == ["category", "product", "customer_group", "store_format"]
 
 
-def test_a_large_vocabulary_shares_inputs_and_loses_no_level(spark, tmp_path):
-    history = SalesHistory.clean(history_of(spark, panel(range(1, 45), products=30, cities=20)))
-    history = history.with_stored_features()
-    save_model(training.fit_before_holdout(history, FEW_TREES), str(tmp_path))
-    model = load_model(spark, str(tmp_path))
-    assert (model.vocabulary.width > 512, model.ensemble.numFeatures) == (True, 14)
-    errors = against_mean(model, history.train_and_holdout()[1])
-    assert errors.rmse < errors.baseline_rmse / 4
-    assert sum(values(importance_by_feature(model), "input_count")) == model.vocabulary.width
-
-    with setting(spark, BROADCAST_ROWS.key, 10), setting(spark, SLICE_ROWS.key, 100):
-        shuffled = against_mean(model, history.train_and_holdout()[1])
-    assert shuffled.rmse == pytest.approx(errors.rmse)
-
-    sales = [sale(product=product, city=10) for product in (2, 29, 99)]
-    encoded = model.encoder.with_levels(history_of(spark, sales))
-    light, heavy, unseen = values(encoded, "prod_city_input", by="row_id")
-    assert light < unseen == 0 < heavy
+class TestWithHundredsOfLevels:
+    SALES = panel(range(1, 45), products=30, cities=20)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def history(cls, spark):
+        return SalesHistory.clean(history_of(spark, cls.SALES)).with_stored_features()
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def model(cls, spark, history, tmp_path_factory):
+        folder = str(tmp_path_factory.mktemp("model"))
+        summary = training.train(history, folder, FEW_TREES).first()
+        model = load_model(spark, folder)
+        assert summary.feature_count == model.ensemble.numFeatures == model.vocabulary.width > 600
+        return model
+
+    def test_the_exported_vectors_are_those_of_the_model(self, history, model, outputs):
+        exported = training.export_training_rows(history, model.vocabulary, outputs)
+        own = model.encoder.encode(history.features())
+        for ours, theirs in own.join(exported, "row_id").select(VECTOR, "features").collect():
+            assert np.array_equal(ours.toArray(), theirs.toArray())
+        scored = model.ensemble.transform(exported.withColumnRenamed("features", VECTOR))
+        predicted = model.predict(history.features()).select("row_id", "prediction")
+        assert_same(scored.select(*predicted.columns), predicted)
+
+    def test_a_shuffled_vocabulary_predicts_like_a_broadcast_one(self, spark, history, model):
+        errors = against_mean(model, history.train_and_holdout()[1])
+        assert errors.rmse < errors.baseline_rmse / 4
+        with setting(spark, BROADCAST_ROWS.key, 10), setting(spark, SLICE_ROWS.key, 100):
+            shuffled = against_mean(model, history.train_and_holdout()[1])
+        assert shuffled.rmse == pytest.approx(errors.rmse)
+
+    def test_a_rows_own_weight_is_not_in_its_vector(self, spark):
+        def vector_of_last(kg):
+            rows = history_of(spark, [*self.SALES, sale(45, kg, product=7, city=7)])
+            encoded = FeatureEncoder.fit(rows).encode(with_features(rows))
+            return encoded.orderBy(F.desc("row_id")).first()[VECTOR]
+
+        assert vector_of_last(24.5) == vector_of_last(455.5)
+
+
+def test_importance_goes_to_the_features_that_set_the_weight(spark):
+    codes = [(a, b) for a in (2, 10, 11) for b in (0, 1)]
+    sales = [sale(1 + b, 100 * (a == 10) + 10 * b, customer_group=a) for a, b in codes] * 30
+    flat = SalesHistory.clean(history_of(spark, sales), series=["row_id"])
+    model = training.fit_on_everything(flat, BoostingSettings(trees=1, feature_fraction=1))
+    first, second, *others = importance_by_feature(model).collect()
+    assert [first[:2], second[:2]] == [("customer_group", 3), ("dayofweek", 1)]
+    assert first.importance / second.importance == pytest.approx((100**2 * 2 / 9) / (10**2 / 4))
+    assert [row.importance for row in others] == [0] * 12
 
 
 def test_no_training_rows_is_an_error(history):
     with pytest.raises(SalesDataError, match="no rows to train on"):
-        FeatureEncoder.fit(history.rows.where("sales_kg < 0"), FEW_TREES)
+        FeatureEncoder.fit(history.rows.where("sales_kg < 0"))
 
 
 def test_a_stopped_save_leaves_the_earlier_model(spark, model, holdout, tmp_path, monkeypatch):
@@ -156,47 +187,25 @@ def test_a_recursive_forecast_feeds_on_its_own_predictions(history, model):
     assert_same(forecast, rescored.select(*forecast.columns))
 
 
-def test_products_are_modelled_in_tasks_or_by_mllib_or_fall_back(spark, history, holdout, tmp_path):
+def test_each_product_has_the_model_of_its_own_rows_or_a_mean(spark, history, holdout, tmp_path):
     train = history.train_and_holdout()[0].where(
         "product = 2 OR (product = 1 AND month > 1) OR (product = 3 AND month = 1)"
     )
-    with setting(spark, MEMORY_ROWS.key, 400), setting(spark, SLICE_ROWS.key, 30):
-        ProductModels.fit(train, history.stats, FEW_TREES).save(str(tmp_path))
-        models = ProductModels.load(spark, str(tmp_path))
-        scored = models.predict(holdout)
-    assert (values(models.trees, "product"), list(models.large)) == ([1], [2])
+    ProductModels.fit(train, history.stats, str(tmp_path), FEW_TREES)
+    models = ProductModels.load(spark, str(tmp_path))
+    scored = models.predict(holdout)
     by_method = scored.groupBy("product", "method").agg(
         F.count("*").alias("rows"), metrics.rmse().alias("rmse"), F.avg("prediction").alias("kg")
     )
-    results = small, large, scarce, unseen = by_method.orderBy("product").collect()
+    results = first, second, scarce, unseen = by_method.orderBy("product").collect()
     assert [row.method for row in results] == ["model", "model", "product_mean", "global_mean"]
     assert sum(row.rows for row in results) == holdout.count()
-    assert max(small.rmse, large.rmse) < scarce.rmse / 4
+    assert max(first.rmse, second.rmse) < scarce.rmse / 4
     assert scarce.kg == pytest.approx(np.mean(values(train.where("product = 3"), "sales_kg")))
     assert unseen.kg == pytest.approx(np.mean(values(train, "sales_kg")))
-    only_first = ProductModels.load(spark, str(tmp_path), product=1)
-    assert (values(only_first.products, "product"), only_first.large) == ([1], {})
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.integers(0, 5)] * 3), min_size=1, max_size=40))
-def test_a_task_stump_is_the_best_of_all_splits(rows):
-    table, is_code = np.array(rows, float), np.array([False, True])
-    inputs, target = table[:, :2], table[:, 2]
-    stump = BoostingSettings(trees=1, max_leaves=2, feature_fraction=1, min_leaf_rows=2)
-    predicted = apply_trees(fit_trees(inputs, is_code, target, stump), inputs, is_code)
-    sides = [side for at in range(6) for side in (inputs[:, 0] <= at, inputs[:, 1] == at)]
-    errors = [
-        sum(target[part].var() * part.sum() for part in (side, ~side))
-        for side in sides
-        if 2 <= side.sum() <= len(rows) - 2
-    ]
-    best = min(errors, default=target.var() * len(rows))
-    assert np.sum((target - predicted) ** 2) == pytest.approx(best, abs=1e-9)
-
 
-def test_task_trees_boost_at_the_same_rate_as_mllib():
-    inputs, is_code = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 30, float), np.array([True] * 2)
-    stumps = BoostingSettings(trees=2, max_leaves=2, feature_fraction=1)
-    trees = fit_trees(inputs, is_code, inputs @ [100, 10], stumps)
-    assert apply_trees(trees, inputs[:4], is_code) == pytest.approx([4.75, 5.25, 104.75, 105.25])
+    own = holdout.where("product = 1")
+    alone = SalesModel.fit(train.where("product = 1"), history.stats, FEW_TREES).predict(own)
+    assert_same(scored.where("product = 1").select(*alone.columns), alone)
+    assert_same(models.model_of(1).predict(own), alone)
+    assert models.model_of(3) is None
