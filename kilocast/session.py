@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,16 +20,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every id they have seen, which must not be limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A job here is many short Spark jobs; these three cut the time spent preparing each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Per session and setting: the values of the open ``configured`` blocks, and last the caller's.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,18 +41,27 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside the block, and give the caller theirs back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply session settings inside the block, and give the caller theirs back afterwards.
+
+    Blocks in several threads may overlap: the caller's value returns when the last one ends.
+    """
+    with _overrides_lock:
         for key, value in settings.items():
+            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).insert(0, str(value))
             spark.conf.set(key, str(value))
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in settings.items():
+                values = _overrides[spark, key]
+                values.remove(str(value))
+                if values[0] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[0])
+                if len(values) == 1:
+                    del _overrides[spark, key]
 
 
 def side_by_side(

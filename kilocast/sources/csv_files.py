@@ -6,7 +6,7 @@ the files as text and find each file's columns by its own header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,6 @@ from kilocast.functions import parsing
 from kilocast.functions.logic import all_of, any_of
 from kilocast.schema import CODES, DATE, FILE_HEADERS, PREDICTION, ROW_KEY, SALES_COLUMNS, WEIGHT
 from kilocast.sources.folders import read_lines
-from kilocast.storage.scratch import materialize
 
 _FORECAST_COLUMNS = (*ROW_KEY, PREDICTION, WEIGHT)
 
@@ -48,7 +47,23 @@ class CsvFolder:
 def read_sales_csv(spark: SparkSession, folder: str) -> CsvFolder:
     """Sales sheets saved as CSV. All seven columns are required, and empty fields are null."""
     layout = _layout(parsing.normalized_headers(F.col("header")), SALES_COLUMNS, SALES_COLUMNS)
-    lines, files = read_lines(spark, folder, "csv", layout)
+    return _read(spark, folder, layout, _sales_lines)
+
+
+def read_saved_forecasts(spark: SparkSession, folder: str) -> CsvFolder:
+    """Saved forecasts. Date and prediction are required; any other value may be missing."""
+    layout = _layout(parsing.plain_fields(F.col("header")), _FORECAST_COLUMNS, (DATE, PREDICTION))
+    return _read(spark, folder, layout, _forecast_lines)
+
+
+def _read(
+    spark: SparkSession, folder: str, layout: Column, parse: Callable[[DataFrame], DataFrame]
+) -> CsvFolder:
+    lines, files = read_lines(spark, folder, "csv", layout, parse)
+    return CsvFolder(lines, files.where(~F.col("layout.is_usable")).select("file_id", "file_path"))
+
+
+def _sales_lines(lines: DataFrame) -> DataFrame:
     values = {
         DATE: parsing.iso_date(_field(DATE)),
         **{code: F.col("_codes")[at] for at, code in enumerate(CODES)},
@@ -60,19 +75,16 @@ def read_sales_csv(spark: SparkSession, folder: str) -> CsvFolder:
         .withColumns(values)
     )
     is_bad = any_of((_field(name) != "") & F.col(name).isNull() for name in (*CODES, WEIGHT))
-    return _with_status(typed, files, SALES_COLUMNS, is_bad)
+    return _with_status(typed, SALES_COLUMNS, is_bad)
 
 
-def read_saved_forecasts(spark: SparkSession, folder: str) -> CsvFolder:
-    """Saved forecasts. Date and prediction are required; any other value may be missing."""
-    layout = _layout(parsing.plain_fields(F.col("header")), _FORECAST_COLUMNS, (DATE, PREDICTION))
-    lines, files = read_lines(spark, folder, "csv", layout)
+def _forecast_lines(lines: DataFrame) -> DataFrame:
     values = {
         name: (parsing.iso_date if name == DATE else parsing.decimal_number)(_field(name))
         for name in _FORECAST_COLUMNS
     }
     typed = lines.withColumn("_fields", parsing.plain_fields(F.col("text"))).withColumns(values)
-    return _with_status(typed, files, _FORECAST_COLUMNS, F.col(PREDICTION).isNull())
+    return _with_status(typed, _FORECAST_COLUMNS, F.col(PREDICTION).isNull())
 
 
 def _layout(headers: Column, columns: Sequence[str], required: Sequence[str]) -> Column:
@@ -92,9 +104,7 @@ def _field(name: str) -> Column:
     return F.get("_fields", F.col("layout")[name])
 
 
-def _with_status(
-    lines: DataFrame, files: DataFrame, columns: Sequence[str], has_bad_value: Column
-) -> CsvFolder:
+def _with_status(lines: DataFrame, columns: Sequence[str], has_bad_value: Column) -> DataFrame:
     status = (
         F.when(~F.col("layout.is_usable"), "bad_header")
         .when(F.size("_fields") != F.col("layout.width"), "field_count")
@@ -103,7 +113,7 @@ def _with_status(
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    checked = (
+    return (
         lines.where(F.col("text") != "")
         .withColumn("status", status)
         .select(
@@ -114,5 +124,3 @@ def _with_status(
             F.when(~is_ok, F.col("text")).alias("text"),
         )
     )
-    unusable = files.where(~F.col("layout.is_usable")).select("file_id", "file_path")
-    return CsvFolder(materialize(checked), unusable)

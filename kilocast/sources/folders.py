@@ -6,21 +6,23 @@ its path, which stays the same from run to run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilocast.operators.skew import lookup, spread
+from kilocast.session import configured
 from kilocast.storage import files
 from kilocast.storage.scratch import literal_table, materialize, new_folder
 
-_LINES_KEPT_TOGETHER = 1_000
+_FEWEST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_LISTED = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
 
 
 def folder_options(extension: str) -> dict[str, str]:
@@ -47,69 +49,72 @@ def identified_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(file_id(path).alias("file_id"), path.alias("file_path"), "content")
 
 
+def without_content(paths: DataFrame) -> DataFrame:
+    """Rows like ``identified_files`` for the empty files at some ``file_path`` values."""
+    no_bytes = F.lit(b"").alias("content")
+    return paths.select(file_id("file_path").alias("file_id"), "file_path", no_bytes)
+
+
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """``identified_files`` for every file of one kind in a folder, the empty ones included."""
-    filled = identified_files(_binary_files(spark, folder, extension))
-    return filled.unionByName(empty_files(spark, folder, extension))
+    filled = spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
+    return identified_files(filled).unionByName(empty_files(spark, folder, extension))
 
 
 def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """Files of zero bytes. Spark lists them but gives no row, which would hide failed uploads."""
-    found = _binary_files(spark, folder, extension)
-    listed = literal_table(spark, zip(found.inputFiles()), "uri string")
-    path = readable_path("uri").alias("file_path")
-    filled = found.select(F.col("_metadata.file_path").alias("uri"))
-    empty = listed.select(path).join(filled.select(path), "file_path", "left_anti")
-    return empty.select(
-        file_id("file_path").alias("file_id"), "file_path", F.lit(b"").alias("content")
-    )
+    """Files of zero bytes. Spark's readers give no row for them, which would hide failed uploads.
+
+    Tasks look for them when the result is used: one lists the folder, and all share its subfolders.
+    """
+    top = files.qualified(spark, folder)
+    start = literal_table(spark, [("", True)], "path string, is_folder boolean")
+    inside = start.mapInArrow(partial(_list_folders, top, False), start.schema)
+    found = spread(inside, "path").mapInArrow(partial(_list_folders, top, True), start.schema)
+    path = F.concat(F.lit(top), "path")
+    is_visible = ~F.col("is_folder") & ~F.col("path").rlike("/[._]")
+    wanted = found.where(is_visible & F.lower(path).endswith(f".{extension}"))
+    return without_content(wanted.select(path.alias("file_path")))
 
 
 def read_lines(
-    spark: SparkSession, folder: str, extension: str, layout: Column
+    spark: SparkSession,
+    folder: str,
+    extension: str,
+    layout: Column,
+    parse: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
-    """The lines of all text files after their headers, and the files themselves.
+    """What ``parse`` makes of the lines after each text file's header, stored; and the files.
 
     Lines have ``file_id``, ``line_no`` (the header is 1), ``text`` and ``layout``; files have
     ``file_id``, ``file_path`` and ``layout``. The ``layout`` expression is evaluated on the
-    file's ``header`` line. A large file is read in blocks by many tasks, and the line counts of
-    the earlier blocks give each line its number. Hadoop skips a byte order mark.
+    file's ``header`` line. Hadoop skips a byte order mark.
+
+    A large file is read in blocks by many tasks. A first scan counts each block's lines, and a
+    second numbers and parses them where they are read, so no line is shuffled or stored as text.
     """
     text = spark.read.options(**folder_options(extension)).text(folder, lineSep="\n")
-    located = text.select(
+    lines = text.select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_position"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
-    # Positions depend on how this scan was divided, so they are stored before they are used.
-    lines = materialize(spread(located, F.floor(F.col("_position") / _LINES_KEPT_TOGETHER)))
-    in_file = Window.partitionBy("_uri").orderBy("_block")
-    lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
-    blocks = materialize(
-        lines.groupBy("_uri", "_block")
-        .agg(
-            F.count("*").alias("_lines"),
-            F.min("_position").alias("_first"),
-            F.min_by("text", "_position").alias("_top"),
-        )
-        .withColumns(
-            {
-                "file_path": readable_path("_uri"),
-                "header": F.first("_top").over(in_file),
-                "_shift": lines_before + 1 - F.col("_first"),
-            }
-        )
-        .withColumns({"file_id": file_id("file_path"), "layout": layout})
-        .select("_uri", "_block", "_shift", "file_id", "file_path", "layout")
-    )
-    numbered = lookup(lines, blocks.drop("file_path"), ["_uri", "_block"], "inner").select(
-        "file_id", (F.col("_position") + F.col("_shift")).alias("line_no"), "text", "layout"
+    position, first = F.col("_position"), F.col("_first")
+    as_counted = position.between(first, first + F.col("_lines") - 1)
+    line_no = F.when(as_counted, position - first + F.col("_before") + 1).otherwise(
+        F.raise_error(F.concat("_uri", F.lit(" changed while it was read")))
     )
+    # Positions depend on how a scan is divided, which must not follow executors that come and go.
+    tasks = spark.conf.get(_FEWEST_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism
+    with configured(spark, {_FEWEST_SCAN_TASKS: tasks}):
+        blocks = materialize(_blocks(lines).withColumn("layout", layout).drop("header"))
+        numbered = lookup(lines, blocks.drop("file_path"), ["_uri", "_block"]).select(
+            "file_id", line_no.alias("line_no"), "text", "layout"
+        )
+        parsed = materialize(parse(numbered.where(F.col("line_no") > 1)))
     headed = blocks.where(F.col("_block") == 0).select("file_id", "file_path", "layout")
     blank = empty_files(spark, folder, extension).withColumn("header", F.lit(""))
-    all_files = headed.unionByName(blank.select("file_id", "file_path", layout.alias("layout")))
-    return numbered.where(F.col("line_no") > 1), all_files
+    return parsed, headed.unionByName(blank.select("file_id", "file_path", layout.alias("layout")))
 
 
 def unpack(archive: DataFrame, id_column: str, extension: str) -> str:
@@ -125,13 +130,53 @@ def unpack(archive: DataFrame, id_column: str, extension: str) -> str:
     return folder
 
 
-def _binary_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**folder_options(extension)).load(folder)
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block with its file and that file's header, its lines, and the lines before it."""
+    in_file = Window.partitionBy("_uri").orderBy("_block")
+    counted = lines.groupBy("_uri", "_block").agg(
+        F.count("*").alias("_lines"),
+        F.min("_position").alias("_first"),
+        F.min_by("text", "_position").alias("header"),
+    )
+    return counted.withColumns(
+        {
+            "file_id": file_id(readable_path("_uri")),
+            "file_path": readable_path("_uri"),
+            "header": F.first("header").over(in_file),
+            "_before": F.sum("_lines").over(in_file) - F.col("_lines"),
+        }
+    )
+
+
+def _open(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def _list_folders(
+    top: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its empty files and subfolders. Paths are relative to ``top``."""
+    system, root = _open(top)
+
+    def contents(path: str) -> list[FileInfo]:
+        own = system.get_file_info(root + path)
+        if own.type != FileType.Directory:
+            return [own]
+        return system.get_file_info(FileSelector(own.path, recursive=recursive))
+
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            entries = [
+                {"path": entry.path.removeprefix(root), "is_folder": not entry.is_file}
+                for entry in contents(path)
+                if entry.type == FileType.Directory or entry.size == 0
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _LISTED)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Files are written under a hidden name first, so a lost task leaves no partial one."""
-    system, root = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    system, root = _open(folder)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):
             draft = f"{root}/.{uuid4().hex}"

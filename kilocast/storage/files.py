@@ -49,10 +49,15 @@ def create_document(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file written by ``create_document``."""
+    """The content of a JSON file, such as one written by ``create_document``."""
+    return json.loads(read_text(spark, path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()

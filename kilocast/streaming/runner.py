@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from kilocast.operators.skew import task_count
+from kilocast.session import configured
+from kilocast.sources.folders import readable_path
 from kilocast.sources.outputs import Outputs
 from kilocast.storage import files, scratch
 from kilocast.storage.tables import StoredTable
@@ -17,6 +21,10 @@ from kilocast.storage.tables import StoredTable
 FILES_PER_BATCH = 10_000
 """A backlog is worked off in steps of this size, so a stop loses only the current one."""
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one with a week-old timestamp."""
@@ -53,10 +61,33 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 def start(
     writer: DataStreamWriter, outputs: Outputs, name: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stream that looks for input ``every`` interval, or stops once it has caught up."""
+    """Start a stream that looks for input ``every`` interval, or stops once it has caught up.
+
+    Unless the caller has chosen otherwise, its state is kept in RocksDB, because every id seen must
+    be remembered, and the sizes of new files are not looked up by one task each. A stream copies
+    the settings as it starts, so the caller's session stays as it was.
+    """
+    spark = outputs.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = outputs.path(f"_checkpoints/{name}")
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    preferred = {STATE_STORE: _ROCKS_DB, _LISTING_TASKS: task_count(spark)}
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    with configured(spark, unset):
+        return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(outputs, name))
+
+
+def files_of_batch(outputs: Outputs, name: str, batch_id: int) -> DataFrame:
+    """The ``file_path`` of all that a file stream took into a batch, even of files without rows.
+
+    They are read from the stream's checkpoint, so the watched folder is not listed again.
+    """
+    spark, checkpoint = outputs.spark, _checkpoint(outputs, name)
+    offset = files.read_text(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1]
+    entry = json.loads(offset)["logOffset"]
+    path = f"{checkpoint}/sources/0/{entry}"
+    log = spark.read.json(
+        path if files.exists(spark, path) else f"{path}.compact", "path string, batchId bigint"
+    )
+    return log.where(F.col("batchId") == entry).select(readable_path("path").alias("file_path"))
 
 
 def each_batch(stream: DataFrame, job: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -78,6 +109,21 @@ def settle(batch: DataFrame, spark: SparkSession) -> DataFrame:
     return Outputs.at(spark, None).write_table("batch", batch)
 
 
+def not_yet_in(stored: DataFrame, added: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
+    """A batch's row for each key with its ``batch_id``, unless ``stored`` includes it already.
+
+    Every stored row records the last ``batch_id`` it includes, so a repeated batch adds nothing.
+    """
+    included = stored.where(F.col("batch_id") >= batch_id)
+    return added.join(included, list(key), "left_anti").withColumn("batch_id", F.lit(batch_id))
+
+
+def folded(rows: DataFrame, key: Sequence[str], combine: Mapping[str, Column]) -> DataFrame:
+    """One row per key from those of several batches, with the aggregates in ``combine``."""
+    aggregates = {**combine, "batch_id": F.max("batch_id")}
+    return rows.groupBy(*key).agg(*(column.alias(name) for name, column in aggregates.items()))
+
+
 def accumulate(
     table: StoredTable,
     added: DataFrame,
@@ -85,17 +131,10 @@ def accumulate(
     key: Sequence[str],
     combine: Mapping[str, Column],
 ) -> None:
-    """Fold a batch's row for each key into the stored one, with the aggregates in ``combine``.
-
-    Every stored row records the last ``batch_id`` it includes, so a repeated batch adds nothing.
-    """
+    """Fold a batch's row for each key into the stored one, rewriting the partitions it touches."""
 
     def merge(stored: DataFrame) -> DataFrame:
-        included = stored.where(F.col("batch_id") >= batch_id)
-        fresh = added.join(included, list(key), "left_anti").withColumn("batch_id", F.lit(batch_id))
-        aggregates = {**combine, "batch_id": F.max("batch_id")}
-        both = stored.unionByName(fresh).groupBy(*key)
-        return both.agg(*(column.alias(name) for name, column in aggregates.items()))
+        return folded(stored.unionByName(not_yet_in(stored, added, batch_id, key)), key, combine)
 
     table.rewrite(added, merge)
 
@@ -106,3 +145,7 @@ def read_batches(outputs: Outputs, name: str, schema: str) -> DataFrame:
     if not files.exists(outputs.spark, outputs.path(name)):
         return empty
     return outputs.spark.read.schema(schema).parquet(outputs.path(name)).select(*empty.columns)
+
+
+def _checkpoint(outputs: Outputs, name: str) -> str:
+    return outputs.path(f"_checkpoints/{name}")

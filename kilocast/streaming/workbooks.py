@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilocast.operators.skew import task_count
 from kilocast.schema import DATE, WEIGHT, sales_schema
-from kilocast.sources.folders import empty_files, folder_options, identified_files
+from kilocast.sources.folders import folder_options, identified_files, without_content
 from kilocast.sources.outputs import Outputs
-from kilocast.sources.workbooks import Workbooks
-from kilocast.streaming.runner import FILES_PER_BATCH, each_batch, file_stream, read_batches, start
+from kilocast.sources.workbooks import REPEATED_ID, Workbooks
+from kilocast.streaming.runner import (
+    FILES_PER_BATCH,
+    each_batch,
+    file_stream,
+    files_of_batch,
+    read_batches,
+    settle,
+    start,
+)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class WorkbookInbox:
     """The ``sales`` of all workbooks that have arrived, and the list of those ``workbooks``."""
 
+    _NAME = "inbox"
+
     def __init__(self, outputs: Outputs) -> None:
         self._outputs = outputs
         self.workbooks = outputs.table(
@@ -31,24 +39,31 @@ class WorkbookInbox:
     def follow(
         self, folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Ingest the xlsx files in ``folder``. Each must arrive whole, under a name of its own."""
+        """Ingest the xlsx files in ``folder``. Each must arrive whole, under a path of its own.
+
+        A file with the id of an earlier one is listed as ``repeated_id`` and adds nothing.
+        """
         spark = self._outputs.spark
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            # By default Spark starts a task per file of a batch just to look up its size.
-            spark.conf.set(_LISTING_TASKS, task_count(spark))
         reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
         arriving = identified_files(reader.load(folder, "binaryFile", **folder_options("xlsx")))
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            found = empty_files(spark, folder, "xlsx").unionByName(batch)
-            uploads = found.withColumnRenamed("file_id", "workbook_id")
+            filled = settle(batch, spark)
+            listed = files_of_batch(self._outputs, self._NAME, batch_id)
+            empty = without_content(listed.join(filled, "file_path", "left_anti"))
+            uploads = filled.unionByName(empty).withColumnRenamed("file_id", "workbook_id")
             taken = self.workbooks.read().where(F.col("batch_id") < batch_id)
             decoded = Workbooks.decode(uploads.join(taken, "workbook_id", "left_anti"))
             self._outputs.write_table(f"inbox_sales/batch={batch_id}", decoded.sales)
-            report = decoded.report.withColumn("batch_id", F.lit(batch_id))
-            self.workbooks.insert_missing(report, ["workbook_id"])
+            too_late = uploads.join(taken, "workbook_id", "left_semi").select(
+                "workbook_id", "file_path", F.lit(REPEATED_ID).alias("status")
+            )
+            report = too_late.unionByName(decoded.report.select(*too_late.columns))
+            self.workbooks.insert_missing(
+                report.withColumn("batch_id", F.lit(batch_id)), ["file_path"]
+            )
 
-        return start(each_batch(arriving, ingest), self._outputs, "inbox", every)
+        return start(each_batch(arriving, ingest), self._outputs, self._NAME, every)
 
     def sales(self) -> DataFrame:
         """The typed rows of the accepted workbooks."""
@@ -64,5 +79,6 @@ class WorkbookInbox:
             F.max(DATE).alias("last_date"),
             F.sum(F.when(F.col(WEIGHT) > 0, F.col(WEIGHT))).alias("sold_kg"),
         )
-        listed = self.workbooks.read().select("workbook_id", "status")
+        counted = self.workbooks.read().where(F.col("status") != REPEATED_ID)
+        listed = counted.select("workbook_id", "status")
         return listed.join(stored, "workbook_id", "left").fillna(0, ["row_count", "sold_kg"])

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from kilocast.schema import CODES, sales_schema
+from kilocast.session import configured
 from kilocast.storage.scratch import literal_table
 
 HISTORY_SCHEMA = f"row_id bigint, {sales_schema()}"
@@ -60,17 +61,13 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
 def setting(spark, key, value):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    return configured(spark, {key: value})
+
+
+def data_files(folder):
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Scratch space, and tables that survive a stop in the middle of an update."""
 
 import shutil
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 
 from kilocast.storage import files, scratch
 from kilocast.storage.tables import StoredTable, by_period
-from tests.support import HISTORY_SCHEMA, Stopped, history_of, sale, stop, values
+from tests.support import HISTORY_SCHEMA, Stopped, history_of, sale, setting, stop, values
 
 
 def session_on(master, settings):
@@ -75,3 +76,12 @@ def test_an_insert_does_not_publish_what_a_killed_one_left_behind(spark, table):
     rows.where("row_id = 4").write.parquet(str(finished_task / "sale_month=2024-01-01"))
     table.insert_missing(rows, ["row_id"])
     assert values(table.read(), "row_id") == [1, 2, 3, 4]
+
+
+def test_overlapping_settings_end_with_the_callers_own(spark):
+    first, second = (setting(spark, "spark.kilocast.example", value) for value in "ab")
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("spark.kilocast.example") == "b"
+    assert spark.conf.get("spark.kilocast.example", None) is None

@@ -93,6 +93,24 @@ def test_a_folder_is_read_with_its_subfolders_and_empty_files(spark, tmp_path, o
     assert values(rejected, "file_path", "reason") == [(f"file:{branch}/пусто.xlsx", "unreadable")]
 
 
+def test_of_files_with_one_id_the_first_good_one_counts(spark, tmp_path, outputs):
+    namesakes = {"a": b"made up: not a workbook", "b": simple_workbook(1), "c": simple_workbook(2)}
+    for name, content in {**namesakes, "d": b"", "_hidden": b""}.items():
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        (tmp_path / "inbox" / name / "id-1.xlsx").write_bytes(content)
+    assert values(ingest_workbooks(str(tmp_path / "inbox"), outputs), "sales_kg") == [1]
+    rejected = spark.read.parquet(outputs.path("rejected_workbooks"))
+    assert values(rejected, "file_path", "reason") == [
+        (f"file:{tmp_path}/inbox/{name}/id-1.xlsx", "repeated_id") for name in "acd"
+    ]
+
+
+def test_a_single_empty_file_is_reported(spark, tmp_path):
+    (tmp_path / "id-7.xlsx").write_bytes(b"")
+    rejected = Workbooks.from_folder(spark, str(tmp_path / "id-7.xlsx")).rejected
+    assert values(rejected, "workbook_id", "reason") == [(7, "unreadable")]
+
+
 @pytest.fixture(scope="module")
 def archived(spark, medium_dir):
     return Workbooks.decode(uploads(spark, medium_dir)).sales
