@@ -1,7 +1,8 @@
 """JSON scoring requests as typed sales rows, parsed entirely by Spark's JSON functions.
 
 A payload is an array of objects, one per record, or an object of equally long arrays, one per
-column. Values are read as variants, which tell a number from a text and a null from an absent key.
+column, beside which other keys may hold single values. Values are read as variants, which tell a
+number from a text and a null from an absent key.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from kilocast.functions.logic import all_of, any_of
 from kilocast.functions.parsing import iso_date
 from kilocast.operators.skew import spread
 from kilocast.schema import CODES, DATE, FILE_HEADERS, WEIGHT
+from kilocast.session import configured
 from kilocast.storage.scratch import materialize
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORDS = "array<struct<" + ", ".join(f"`{key}`: variant" for key in FILE_HEADERS.values()) + ">>"
 _COLUMNS = "map<string, variant>"
 _NUMBERS = (*CODES, WEIGHT)
+# Without this, Spark drops any value that holds an object with a repeated key.
+_LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,8 @@ class Requests:
     def parse(cls, requests: DataFrame) -> Requests:
         """Parse rows of ``request_id`` and ``payload``, once. Copies of a request count once."""
         distinct = requests.dropDuplicates(["request_id"])
-        return cls(materialize(_parse(spread(distinct, "request_id"))))
+        with configured(requests.sparkSession, _LAST_KEY_COUNTS):
+            return cls(materialize(_parse(spread(distinct, "request_id"))))
 
     @property
     def report(self) -> DataFrame:
@@ -111,12 +116,16 @@ def _elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def _common_length(columns: Column) -> Column:
-    """The length shared by all values of an object, if all are arrays; 0 if it has none."""
-    lengths = F.array_distinct(
-        F.transform(F.map_values(columns), lambda value: F.array_size(_elements(value)))
-    )
-    return F.when(F.array_size(lengths) == 0, 0).when(F.array_size(lengths) == 1, F.get(lengths, 0))
+def _common_length(members: Column) -> Column:
+    """The length that an object's arrays share, if its other values are remarks; 0 for ``{}``."""
+
+    def is_column(key: Column, value: Column) -> Column:
+        is_nested = _elements(value).isNotNull() | value.try_cast(_COLUMNS).isNotNull()
+        return key.isin(*FILE_HEADERS.values()) | is_nested
+
+    columns = F.map_values(F.map_filter(members, is_column))
+    lengths = F.array_distinct(F.transform(columns, lambda value: F.array_size(_elements(value))))
+    return F.when(F.size(members) == 0, 0).when(F.array_size(lengths) == 1, F.get(lengths, 0))
 
 
 def _zip_columns(columns: Column) -> Column:
