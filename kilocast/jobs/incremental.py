@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.lags import LAG_FEATURES
-from kilocast.functions.sales import CALENDAR_FEATURES, finite_or_null
+from kilocast.functions.lags import DEPTH, LAG_FEATURES
+from kilocast.functions.sales import CALENDAR_FEATURES, date_literal, finite_or_null
 from kilocast.history import SalesHistory
 from kilocast.operators.cleaning import CleaningStats, apply_cleaning
 from kilocast.operators.ordered import last_rows, top_rows
 from kilocast.operators.refresh import SOURCE_KEY, affected_features, from_source
 from kilocast.operators.skew import lookup
-from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, WEIGHT, columns_of, sales_schema
+from kilocast.schema import (
+    CODES,
+    DATE,
+    PREDICTION,
+    ROW_KEY,
+    SALES_COLUMNS,
+    SERIES,
+    WEIGHT,
+    columns_of,
+    sales_schema,
+)
 from kilocast.sources.outputs import Outputs
 from kilocast.sources.tables import once_per_feed_id
-from kilocast.sources.workbooks import Workbooks
+from kilocast.sources.workbooks import SHEET_ORDER, Workbooks
 from kilocast.storage.scratch import materialize
 from kilocast.storage.tables import DEFAULT_BUCKETS, by_bucket, by_period
 
@@ -51,44 +65,57 @@ class SalesLedger:
 class CurrentWorkbooks:
     """The sales of each path's latest accepted upload.
 
-    A version is stored with its header row, which has no values, so even one without any dated
-    row displaces its predecessor and is remembered.
+    An update only appends: the rows of the versions that are new, and then the entries that make
+    them count. Reading takes each path's latest entry. Rows that were replaced, or that a stopped
+    update left without an entry, take up space until ``compact`` is run.
     """
 
+    _PRECEDENCE = ("uploaded_at", "workbook_id")
+
     def __init__(self, outputs: Outputs, buckets: int = DEFAULT_BUCKETS) -> None:
         self._rows = outputs.table(
             "workbook_rows",
-            "file_path string, uploaded_at timestamp_ntz, workbook_id bigint, sheet_row bigint, "
+            "file_path string, update_id string, workbook_id bigint, sheet_row bigint, "
             + sales_schema(),
             by_bucket(["file_path"], buckets),
         )
+        self._versions = outputs.table(
+            "workbook_versions",
+            "file_path string, uploaded_at timestamp_ntz, workbook_id bigint, update_id string",
+            by_bucket(["file_path"], buckets),
+        )
         self.rejected = outputs.table(
             "rejected_uploads", "workbook_id bigint, file_path string, reason string", {}
         )
 
     def read(self) -> DataFrame:
         """The current sales, with their ``file_path``."""
-        return self._rows.read().where(F.col("sheet_row") > 1).drop("uploaded_at")
+        return self._current(self._rows.read()).select("file_path", *SHEET_ORDER, *SALES_COLUMNS)
 
     def apply(self, uploads: DataFrame) -> None:
         """Take in uploads. A rejected one, or one older than the stored, replaces nothing."""
-        workbooks = Workbooks.decode(uploads)
+        workbooks, update_id = Workbooks.decode(uploads), F.lit(uuid4().hex)
         self.rejected.insert_missing(workbooks.rejected, ["workbook_id"])
-        offered = uploads.drop("content").join(workbooks.rejected, "workbook_id", "left_anti")
-        precedence = ["uploaded_at", "workbook_id", "_is_stored"]
-
-        def merge(stored: DataFrame) -> DataFrame:
-            headers = offered.withColumn("sheet_row", F.lit(1))
-            arrived = headers.unionByName(workbooks.sales, allowMissingColumns=True)
-            rows = stored.withColumn("_is_stored", F.lit(True)).unionByName(
-                arrived.select(*stored.columns, F.lit(False).alias("_is_stored"))
-            )
-            versions = rows.where(F.col("sheet_row") == 1).select("file_path", *precedence)
-            latest = materialize(last_rows(versions, ["file_path"], precedence, 1))
-            unlabelled = rows.drop("file_path", "uploaded_at")
-            return lookup(unlabelled, latest, ["workbook_id", "_is_stored"], "inner")
+        offered = uploads.join(workbooks.rejected, "workbook_id", "left_anti").select(
+            "file_path", *self._PRECEDENCE, update_id.alias("update_id")
+        )
+        stored = self._versions.read_for_update(touched_by=offered)
+        rivals = stored.unionByName(offered.join(stored, "workbook_id", "left_anti"))
+        winners = materialize(self._latest(rivals).where(F.col("update_id") == update_id))
+        self._rows.append(lookup(workbooks.sales, winners, ["workbook_id"], "inner"))
+        self._versions.append(winners)
+
+    def compact(self) -> None:
+        """Rewrite the table with only what is current. Run it now and then, between updates."""
+        self._versions.rewrite(None, self._latest)
+        self._rows.rewrite(None, self._current)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return last_rows(versions, ["file_path"], self._PRECEDENCE, 1)
 
-        self._rows.rewrite(offered, merge)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = materialize(self._latest(self._versions.read()))
+        return lookup(rows, latest.drop("file_path"), ["workbook_id", "update_id"], "inner")
 
 
 class CurrentForecast:
@@ -111,7 +138,11 @@ class CurrentForecast:
 
 
 class FeatureTable:
-    """The model's inputs for history and feed together, always equal to a full rebuild."""
+    """The model's inputs for history and feed together, always equal to a full rebuild.
+
+    A refresh reads the months from just before its earliest sale on. It goes further back only for
+    series that have older sales and still lack 14 earlier rows.
+    """
 
     def __init__(self, outputs: Outputs) -> None:
         self.table = outputs.table(
@@ -120,17 +151,47 @@ class FeatureTable:
             f"{columns_of('int', CALENDAR_FEATURES)}, prod_city string",
             by_period("month"),
         )
+        self._first_dates = outputs.table(
+            "series_first_dates", f"{columns_of('double', SERIES)}, {DATE} date", {}
+        )
 
     def load_history(self, history: SalesHistory) -> None:
         """Store the history's features, unless they are stored already."""
+        self._first_dates.load_once(lambda: _earliest(history.rows, DATE))
         self.table.load_once(lambda: from_source(history.features(), "history"))
 
     def refresh(self, feed: DataFrame, cleaning: CleaningStats) -> DataFrame:
         """Add the feed records that are new, and return the rows that were inserted or updated."""
-        cleaned = from_source(once_per_feed_id(apply_cleaning(feed, cleaning)), "feed")
-        stored = self.table.read_for_update()
-        known = stored.where(F.col("source") == "feed")
-        new = materialize(cleaned.join(known, "source_id", "left_anti"))
-        changes = materialize(affected_features(stored, new))
+        cleaned = materialize(from_source(once_per_feed_id(apply_cleaning(feed, cleaning)), "feed"))
+        known = self.table.read_for_update(touched_by=cleaned)
+        new = materialize(cleaned.join(known, list(SOURCE_KEY), "left_anti"))
+        oldest = _earliest(self._first_dates.read(), "_oldest")
+        series = materialize(_earliest(new, "_start").join(oldest, list(SERIES), "left"))
+        changes = materialize(affected_features(self._leading_up_to(series), new))
+        begin_sooner = series.where("_oldest IS NULL OR _start < _oldest")
+        self._first_dates.append(begin_sooner.withColumnRenamed("_start", DATE))
         self.table.upsert(changes, SOURCE_KEY)
         return changes
+
+    def _leading_up_to(self, series: DataFrame) -> DataFrame:
+        """Stored rows that include each series' from its ``_start`` on, and the 14 before."""
+        first_new = series.agg(F.min("_start")).first()[0] or date.max
+        series = series.withColumn("_lacking", F.lit(DEPTH))
+        month, not_read, days_back, parts = F.col("sale_month"), F.lit(True), 2 * DEPTH, []
+        while not parts or not series.isEmpty():
+            since = F.trunc(F.date_sub(date_literal(first_new), days_back), "month")
+            months = self.table.read_for_update(partitions=not_read & (month >= since))
+            parts.append(lookup(months, series, SERIES, "inner"))
+            found = parts[-1].where(F.col(DATE) < F.col("_start")).groupBy(*SERIES).count()
+            series = materialize(
+                series.join(found, list(SERIES), "left")
+                .withColumn("_lacking", F.col("_lacking") - F.zeroifnull("count"))
+                .where((F.col("_lacking") > 0) & (F.col("_oldest") < since))
+                .drop("count")
+            )
+            not_read, days_back = month < since, 4 * days_back
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _earliest(sales: DataFrame, name: str) -> DataFrame:
+    return sales.groupBy(*SERIES).agg(F.min(DATE).alias(name))

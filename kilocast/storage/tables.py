@@ -47,10 +47,15 @@ class StoredTable:
         """All rows. They are complete unless an update is running or was stopped midway."""
         return self._scan().select(*StructType.fromDDL(self.schema).names)
 
-    def read_for_update(self, touched_by: DataFrame | None = None) -> DataFrame:
-        """The writer's view: all rows, or the partitions that the rows ``touched_by`` fall in."""
+    def read_for_update(
+        self, touched_by: DataFrame | None = None, partitions: Column | None = None
+    ) -> DataFrame:
+        """The writer's view: all rows, or only some partitions.
+
+        Those are where the rows ``touched_by`` fall, or where the test ``partitions`` holds.
+        """
         self._finish_stopped_updates()
-        stored = self._scan()
+        stored = self._scan() if partitions is None else self._scan().where(partitions)
         if touched_by is not None and self.partitioning and files.exists(self.spark, self.path):
             touched = touched_by.select(*self.partitioning.values()).distinct().collect()
             for at, name in enumerate(self.partitioning):
@@ -64,10 +69,14 @@ class StoredTable:
             self._write(self._arranged(rows()), "overwrite")
             files.create_document(self.spark, marker, {})
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. A stop may leave only some of them added."""
+        self._finish_stopped_updates()
+        self._write(self._arranged(rows), "append")
+
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet; nothing stored is rewritten."""
-        missing = rows.join(self.read_for_update(touched_by=rows), list(key), "left_anti")
-        self._write(self._arranged(missing), "append")
+        self.append(rows.join(self.read_for_update(touched_by=rows), list(key), "left_anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same ``key``, in which null equals null."""
@@ -79,8 +88,8 @@ class StoredTable:
 
         self.rewrite(rows, replace)
 
-    def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``merge`` of their stored rows.
+    def rewrite(self, changes: DataFrame | None, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` touch, or all, by ``merge`` of their rows.
 
         ``merge`` must leave at least one row in each, and give the same result when repeated.
         """

@@ -35,6 +35,8 @@ from kilocast.streaming.runner import (
     accumulate,
     each_batch,
     first_arrivals,
+    folded,
+    not_yet_in,
     read_batches,
     settle,
     start,
@@ -163,14 +165,19 @@ class ForecastAccuracy:
 class SeriesState:
     """Each series' length and last 14 sales, from which its next row's features follow.
 
-    The last 14 of all sales are among the last 14 stored and the last 14 of the batch, so a late
-    sale takes its place by date, and a busy series is cut down before it is shuffled.
+    The last 14 of all sales are among the last 14 of each batch, so a late sale takes its place by
+    date, and a busy series is cut down before it is shuffled. A batch only appends a row for each
+    series that it changes. Reading folds a series' rows into one, and after every
+    ``batches_per_compaction`` the table is rewritten that way.
     """
 
     _NAME = "series_state"
 
-    def __init__(self, outputs: Outputs, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self, outputs: Outputs, buckets: int = DEFAULT_BUCKETS, batches_per_compaction: int = 100
+    ) -> None:
         self._outputs = outputs
+        self._batches_per_compaction = batches_per_compaction
         self._table = outputs.table(
             self._NAME,
             f"{columns_of('double', SERIES)}, row_count bigint, recent array<struct<"
@@ -186,12 +193,12 @@ class SeriesState:
         self._table.load_once(
             lambda: self._summarize(history.rows, "history").withColumn("batch_id", F.lit(-1))
         )
-        newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-        combined = {"row_count": F.sum("row_count"), "recent": F.slice(newest_first, 1, DEPTH)}
 
         def store(batch: DataFrame, batch_id: int) -> None:
             added = materialize(self._summarize(settle(batch, self._outputs.spark), "feed"))
-            accumulate(self._table, added, batch_id, SERIES, combined)
+            self._table.append(not_yet_in(self._table.read_for_update(), added, batch_id, SERIES))
+            if (batch_id + 1) % self._batches_per_compaction == 0:
+                self._table.rewrite(None, self._one_per_series)
 
         cleaned = first_arrivals(apply_cleaning(feed.select(*_RECORD), history.stats), "feed_id")
         return start(each_batch(cleaned, store), self._outputs, self._NAME, every)
@@ -200,7 +207,14 @@ class SeriesState:
         """Per series its ``row_count``, ``last_date``, and the lags its next row would get."""
         recent = F.col("recent")
         latest = {"last_date": recent[0][DATE], **lags_after(recent[WEIGHT])}
-        return self._table.read().withColumns(latest).drop("recent", "batch_id")
+        states = self._one_per_series(self._table.read())
+        return states.withColumns(latest).drop("recent", "batch_id")
+
+    @staticmethod
+    def _one_per_series(stored: DataFrame) -> DataFrame:
+        newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+        combined = {"row_count": F.sum("row_count"), "recent": F.slice(newest_first, 1, DEPTH)}
+        return folded(stored, SERIES, combined)
 
     @staticmethod
     def _summarize(cleaned: DataFrame, source: str) -> DataFrame:

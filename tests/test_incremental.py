@@ -2,15 +2,28 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from kilocast import SalesHistory
 from kilocast.jobs.incremental import CurrentForecast, CurrentWorkbooks, FeatureTable, SalesLedger
 from kilocast.plans import incremental_sql, inputs
 from kilocast.plans.incremental import replace_reuploaded_workbooks
 from kilocast.sources.tables import read_table
 from kilocast.sources.workbooks import Workbooks
 from kilocast.storage.scratch import literal_table
-from tests.support import assert_same, run_sql, stored_rows, values
+from kilocast.storage.tables import StoredTable
+from tests.support import (
+    Stopped,
+    assert_same,
+    data_files,
+    history_of,
+    run_sql,
+    sale,
+    stop,
+    stored_rows,
+    values,
+)
 from tests.workbook_builder import HEADERS, simple_workbook, workbook
 
 
@@ -46,6 +59,32 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, outputs):
     assert_same(features.table.read(), run_sql(awkward_dir, incremental_sql.REBUILT_FEATURES))
 
 
+def test_a_refresh_reads_old_months_only_for_a_series_that_needs_them(spark, outputs):
+    daily = [sale(on, kg=on % 5) for on in range(1, 700)]
+    long_ago = [sale(on, kg=4, product=2) for on in range(300, 320)]
+    history = SalesHistory.clean(history_of(spark, daily + long_ago))
+    features = FeatureTable(outputs)
+    features.load_history(history)
+    before = data_files(features.table.path)
+    for path, _ in data_files(f"{features.table.path}/sale_month=2024-01-01"):
+        path.write_bytes(b"made up for the test: reading this month fails")
+
+    feed = history_of(spark, [sale(700, product=product) for product in (1, 2, 3)])
+    changes = features.refresh(feed.withColumnRenamed("row_id", "feed_id"), history.stats)
+    assert values(changes, "product", "lag_1", "lag_14") == [(1, 4, 1), (2, 4, 4), (3, 0, 0)]
+    replaced = {path.parent.name for path, _ in before - data_files(features.table.path)}
+    assert replaced - {"sale_month=2024-01-01"} == {"sale_month=2025-11-01"}
+
+
+def uploads_of(spark, versions):
+    """An archive from each workbook id's path, day of upload and content."""
+    return literal_table(
+        spark,
+        [(at, path, datetime(2024, 1, on), file) for at, (path, on, file) in versions.items()],
+        "workbook_id bigint, file_path string, uploaded_at timestamp_ntz, content binary",
+    )
+
+
 def test_only_the_latest_accepted_upload_of_a_path_counts(spark, outputs):
     without_dates = workbook([HEADERS, ["Итого", 1, 1, 1, 1, 1, 9]])
     versions = {
@@ -57,16 +96,34 @@ def test_only_the_latest_accepted_upload_of_a_path_counts(spark, outputs):
         6: ("emptied.xlsx", 2, without_dates),
         7: ("emptied.xlsx", 1, simple_workbook(7)),
     }
-    uploads = literal_table(
-        spark,
-        [(at, path, datetime(2024, 1, on), file) for at, (path, on, file) in versions.items()],
-        "workbook_id bigint, file_path string, uploaded_at timestamp_ntz, content binary",
-    )
-    current = CurrentWorkbooks(outputs, buckets=2)
+    uploads, current = uploads_of(spark, versions), CurrentWorkbooks(outputs, buckets=2)
     for ids, weights in [((1, 5, 7), [1, 2, 3, 6, 7]), ((2, 3, 4, 6), [4, 6]), ((2, 3, 7), [4, 6])]:
         current.apply(uploads.where(F.col("workbook_id").isin(*ids)))
         assert values(current.read(), "sales_kg") == weights
     assert values(current.rejected.read(), "workbook_id", "reason") == [(3, "unreadable")]
+    current.compact()
+    assert values(current.read(), "sales_kg") == [4, 6]
+    assert values(spark.read.parquet(outputs.path("workbook_rows")), "sales_kg") == [4, 6]
+
+
+def test_an_upload_only_appends_and_counts_once_after_a_stop(spark, outputs, monkeypatch):
+    current = CurrentWorkbooks(outputs)
+    current.apply(uploads_of(spark, {n: (f"{n}.xlsx", 1, simple_workbook(n)) for n in range(20)}))
+    before = data_files(outputs.folder)
+    again = uploads_of(spark, {50: ("0.xlsx", 2, simple_workbook(50))})
+    append = StoredTable.append
+
+    def stop_before_the_entry(table, rows):
+        (stop if table.path.endswith("versions") else append)(table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(StoredTable, "append", stop_before_the_entry)
+        current.apply(again)
+    assert values(current.read(), "sales_kg") == [*range(20)]
+    current.apply(again)
+    assert values(current.read(), "sales_kg") == [*range(1, 20), 50]
+    assert before < data_files(outputs.folder)
+    assert spark.read.parquet(outputs.path("workbook_rows")).count() == 20 + 2
 
 
 def test_the_sample_uploads_leave_their_latest_versions(spark, medium_dir):

@@ -1,6 +1,7 @@
 """Streams give the batch answer across several micro-batches, a restart and a repeated batch."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,11 +13,12 @@ from kilocast.jobs.scoring import answer_requests
 from kilocast.jobs.training import fit_on_everything
 from kilocast.plans import files, inputs, streams, streams_sql
 from kilocast.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA, read_table
+from kilocast.storage.scratch import literal_table
 from kilocast.streaming.feed import CleanFeed, DailySales, ForecastAccuracy, SeriesState
 from kilocast.streaming.requests import Responses
 from kilocast.streaming.runner import arriving_parquet
 from kilocast.streaming.workbooks import WorkbookInbox
-from tests.support import assert_same, day, run_sql, setting, values
+from tests.support import assert_same, data_files, day, run_sql, sale, setting, values
 from tests.workbook_builder import simple_workbook
 
 YEARS_AGO = 1_500_000_000
@@ -84,8 +86,26 @@ def test_daily_sales(check_feed_job, outputs):
     check_feed_job(DailySales(outputs), streams_sql.DAILY_SALES)
 
 
-def test_series_state(check_feed_job, outputs, history):
-    check_feed_job(SeriesState(outputs, buckets=3), streams_sql.SERIES_STATE, history)
+@pytest.mark.parametrize("batches_per_compaction", [1, 2])
+def test_series_state(check_feed_job, outputs, history, batches_per_compaction):
+    job = SeriesState(outputs, 3, batches_per_compaction)
+    check_feed_job(job, streams_sql.SERIES_STATE, history)
+
+
+def test_one_sale_adds_one_series_row_and_leaves_the_session_alone(spark, inbox, outputs, history):
+    job, settings = SeriesState(outputs), spark.conf.getAll
+    feed = arriving_parquet(spark, str(inbox), FEED_SCHEMA)
+    job.follow(feed, history).awaitTermination()
+    before = data_files(outputs.path("series_state"))
+    record = (1, *sale(kg=history.stats.high_kg), datetime(2024, 1, 1))
+    pq.write_table(literal_table(spark, [record], FEED_SCHEMA).toArrow(), inbox / "one.parquet")
+    query = job.follow(feed, history)
+    query.awaitTermination()
+
+    after = data_files(outputs.path("series_state"))
+    assert before < after and [pq.read_metadata(path).num_rows for path, _ in after - before] == [1]
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == settings
 
 
 def test_forecast_accuracy(spark, awkward_dir, check_feed_job, outputs):
@@ -124,6 +144,20 @@ def test_each_workbook_is_added_once(inbox, outputs):
     ]
 
 
+def test_namesakes_in_one_batch_or_later_are_listed_but_not_added(spark, inbox, outputs):
+    job = WorkbookInbox(outputs)
+    for arriving in ({"a": b"", "b": simple_workbook(1), "c": simple_workbook(2)}, {"d": b""}):
+        for name, content in arriving.items():
+            (branch := inbox / f"филиал {name}+100%").mkdir()
+            (branch / "id-1.xlsx").write_bytes(content)
+        # Spark lists the second batch's files together with all earlier ones.
+        with setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", 2):
+            job.follow(str(inbox)).awaitTermination()
+    assert values(job.summary(), "status", "row_count", "sold_kg") == [("ok", 1, 1)]
+    statuses = values(job.workbooks.read(), "status", by="file_path")
+    assert statuses == ["repeated_id", "ok", "repeated_id", "repeated_id"]
+
+
 def test_the_sample_workbooks_arrive_as_in_a_batch(spark, medium_dir):
     summary = streams.workbook_ingest_stream(spark, medium_dir)
     statuses = files.validate_workbooks(spark, medium_dir).select("workbook_id", "status")
