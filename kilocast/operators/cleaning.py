@@ -56,12 +56,18 @@ def fit_trim(sales: DataFrame) -> TrimBounds:
 def fit_cleaning(sales: DataFrame, median_columns: Sequence[str] = CODES) -> CleaningStats:
     """Find the trim bounds, and the exact medians and last date of the rows within them."""
     bounds = fit_trim(sales)
-    # The date is measured along with the codes, so one pass also gives its maximum and the count.
+    # Counting by combination first leaves few rows to take apart by column. Their last dates are
+    # measured along with the codes, so the same pass gives the latest of all and the row count.
     names = [DATE, *median_columns]
-    values = F.array(F.unix_date(DATE).cast("double"), *median_columns)
-    cells = trim_outliers(sales, bounds).select(F.posexplode(values))
+    cells = (
+        trim_outliers(sales, bounds)
+        .groupBy(*median_columns)
+        .agg(F.count("*").alias("rows"), F.max(F.unix_date(DATE)).cast("double").alias(DATE))
+        .select("rows", F.posexplode(F.array(*names)))
+    )
+    fractions = {"median": 0.5, "greatest": 1.0}
     measured = exact_percentiles(
-        cells, ["pos"], F.col("col"), {"median": 0.5, "greatest": 1.0}, bounds.usable_rows
+        cells, ["pos"], F.col("col"), fractions, bounds.usable_rows, times="rows"
     )
     found = {names[row.pos]: row for row in measured.collect()}
     dates = found.get(DATE)

@@ -19,6 +19,7 @@ def exact_percentiles(
     value: Column,
     fractions: Mapping[str, float],
     row_count: int | None = None,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per group with values: its ``value_count`` and a column for each named fraction.
 
@@ -26,7 +27,7 @@ def exact_percentiles(
     non-null values. Equal values are counted first, in a single pass over the rows. Spark's own
     ``percentile`` keeps a group's distinct values in memory, so it is used only after checking
     that they fit; otherwise the values are ranked in parallel. ``row_count``, if known, is an
-    upper bound on the size of a group.
+    upper bound on the size of a group. ``times`` names a column that says how often a row counts.
     """
     limit = MEMORY_ROWS.of(rows.sparkSession)
     keys = list(group) or ["_everything"]
@@ -34,7 +35,7 @@ def exact_percentiles(
         rows.withColumns({"_value": value.cast("double"), "_everything": F.lit(True)})
         .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("_times"))
+        .agg((F.sum(times) if times else F.count("*")).alias("_times"))
     )
     most_values = rows.count() if row_count is None else row_count
     if most_values > limit:
