@@ -7,6 +7,7 @@ import json
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from kilocast import BoostingSettings, Outputs, load_model
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
+from kilocast.jobs.forecasting import upload_errors
 from kilocast.jobs.publishing import fetch_workbook
 from kilocast.models.store import load_settings
 from kilocast.operators.cleaning import usable_sales
@@ -27,10 +29,14 @@ from kilocast.plans.cleaning_sql import CLEANING_STEPS, FILLED_CODES, IS_USABLE
 from kilocast.plans.features_sql import BUILD_FEATURES, FUTURE_GRID, HORIZON_FEATURES
 from kilocast.plans.incremental_sql import REBUILT_FEATURES
 from kilocast.schema import CODES, ROW_KEY, SALES_COLUMNS
-from tests.support import assert_same, run_sql, values, working_ahead
+from tests.support import assert_same, history_of, run_sql, sale, values, working_ahead
 
 ONE_TREE, THREE_TREES, TEN_TREES = (BoostingSettings(trees) for trees in (1, 3, 10))
 
+FEED_ACTUALS = f"""
+WITH {CLEANING_STEPS}
+SELECT DISTINCT feed_id, sale_date, {FILLED_CODES}, sales_kg FROM sales_feed WHERE {IS_USABLE}"""
+
 
 @dataclass
 class Run:
@@ -134,25 +140,22 @@ def test_all_workbooks_together_form_one_history(spark, run, sql, as_data_dir):
     assert_matches(batch.rows, batch.model.predict(sql(HORIZON_FEATURES, pooled)))
 
 
-def test_the_short_forecast_is_the_long_one_beside_the_feed(spark, run, sql):
-    month, week = run(forecasting.forecast_next_30_days), run(forecasting.forecast_next_7_days)
-    assert_matches(month.rows, month.model.predict(sql(HORIZON_FEATURES)))
+@pytest.mark.parametrize(
+    ("plan", "days"), [(forecasting.forecast_next_7_days, 7), (forecasting.forecast_horizon, 14)]
+)
+def test_a_shorter_forecast_is_the_long_one_beside_the_feed(spark, run, sql, plan, days):
+    month, shorter = run(forecasting.forecast_next_30_days), run(plan)
+    assert_matches(month.rows, shorter.model.predict(sql(HORIZON_FEATURES)))
     month.assert_exported("next_30_days", month.rows)
-    feed = sql(
-        f"""WITH {CLEANING_STEPS} SELECT DISTINCT feed_id, sale_date, {FILLED_CODES}, sales_kg
-            FROM sales_feed WHERE {IS_USABLE}"""
-    )
-    first_week = month.rows.where(~last_days(month.rows, 23))
-    assert_matches(week.rows, first_week.join(feed, list(ROW_KEY), "left"))
-    week.assert_exported("next_7_days", week.rows)
-    reported = spark.read.json(week.outputs.path("next_7_days_metrics.json")).first()
-    assert reported.mae == pytest.approx(week.rows.fillna(0).agg(metrics.mae()).first()[0])
-
-
-def test_other_horizons_cover_the_grid(run, sql):
+    first_days = month.rows.where(~last_days(month.rows, 30 - days))
+    assert_matches(shorter.rows, first_days.join(sql(FEED_ACTUALS), list(ROW_KEY), "left"))
+    shorter.assert_exported(f"next_{days}_days", shorter.rows)
+    reported = spark.read.json(shorter.outputs.path(f"next_{days}_days_metrics.json")).first()
+    assert reported.mae == pytest.approx(shorter.rows.fillna(0).agg(metrics.mae()).first()[0])
+
+
+def test_the_recursive_forecast_covers_the_grid(run, sql):
     grid = sql(FUTURE_GRID)
-    fortnight = run(forecasting.forecast_horizon).rows
-    assert_matches(fortnight.select(*ROW_KEY), grid.where("lead_day <= 14"))
     assert_same(run(forecasting.recursive_forecast).rows.select(*grid.columns), grid)
 
 
@@ -186,23 +189,32 @@ def test_every_upload_is_its_own_history(spark, small_dir, run, sql, as_data_dir
     assert_same(fetch_workbook(uploads.outputs, workbook_id, 7), week)
 
 
-def test_uploads_are_measured_on_their_own_last_week(spark, small_dir, run, sql, as_data_dir):
-    model, expected = run(forecasting.upload_forecast).model, {}
-    sales = usable_sales(files.read_sales_workbooks(spark, small_dir))
-    for workbook_id in values(sales.select("workbook_id").distinct(), "workbook_id"):
-        own = sales.where(sales.workbook_id == workbook_id).withColumn("row_id", sales.sheet_row)
-        is_held_back = last_days(own, 7)
-        month = sql(HORIZON_FEATURES, as_data_dir(own.where(~is_held_back)))
-        if month.isEmpty():
-            continue
-        week = model.predict(month.where(~last_days(month, 23)))
-        matched = week.join(own.where(is_held_back), list(ROW_KEY), "left")
-        sold, predicted = np.array(values(matched, "sales_kg", "prediction"), float).T
-        if not np.isnan(sold).all():
-            expected[workbook_id] = abs(np.nan_to_num(sold) - predicted).mean()
+def test_an_upload_is_measured_on_exactly_its_last_week(spark):
+    # The cut is day 13. The outlier of day 9 is trimmed, so the last known sale is on day 5.
+    known = [*(sale(on, kg=8, city=7) for on in range(1, 6)), sale(9, kg=900, city=7)]
+    held_back = [sale(14, kg=20, city=7), sale(20, kg=5, city=None), sale(15, kg=1, city=2)]
+    sales = history_of(spark, known + held_back).withColumnRenamed("row_id", "sheet_row")
+    workbooks = SimpleNamespace(sales=sales.withColumn("workbook_id", F.lit(1)))
+    model = SimpleNamespace(predict=lambda rows: rows.withColumn("prediction", F.lit(10.0)))
+
+    (errors,) = upload_errors(workbooks, model, days=7).collect()
+    assert (errors.row_count, errors.actual_rows) == (7, 2)
+    by_hand = ((6 * 10 + 5) / 7, ((6 * 10**2 + 5**2) / 7) ** 0.5, (50 + 100) / 2)
+    assert (errors.mae, errors.rmse, errors.mape) == pytest.approx(by_hand)
+
+
+def test_every_held_back_sale_of_a_known_combination_is_measured(spark, small_dir, run):
+    sales = usable_sales(files.read_sales_workbooks(spark, small_dir)).toArrow().to_pandas()
+    expected = {}
+    for workbook_id, own in sales.groupby("workbook_id"):
+        is_known = own.sale_date <= own.sale_date.max() - timedelta(7)
+        weights = own.sales_kg[is_known]
+        known = own[is_known].loc[weights.between(*weights.quantile([0.01, 0.99])), list(CODES)]
+        combinations = known.fillna(known.median()).dropna().drop_duplicates()
+        if matched := len(own[~is_known].fillna(known.median()).merge(combinations)):
+            expected[workbook_id] = matched
     measured = run(forecasting.upload_forecast_accuracy).rows
-    assert expected
-    assert dict(values(measured, "workbook_id", "mae")) == pytest.approx(expected)
+    assert expected and dict(values(measured, "workbook_id", "actual_rows")) == expected
 
 
 def test_history_and_holdout_are_scored_by_the_saved_model(run, sql):
