@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from kilocast.history import SalesHistory
 from kilocast.jobs import batch, forecasting, ingest, scoring, training
+from kilocast.models.boosting import SalesModel
 from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.models.store import load_model, load_settings
 from kilocast.operators.horizon import LONG_HORIZON
@@ -76,13 +77,13 @@ def _tune(args: Namespace, outputs: Outputs) -> DataFrame:
 def _score(args: Namespace, outputs: Outputs) -> None:
     """Score every history row with a saved model."""
     model = load_model(outputs.spark, args.model)
-    scoring.score_all(_history(args, outputs), model, outputs, args.wide)
+    scoring.score_all(_history(args, outputs, model), model, outputs, args.wide)
 
 
 def _evaluate(args: Namespace, outputs: Outputs) -> None:
     """Measure a saved model on the history's last 30 days."""
     model = load_model(outputs.spark, args.model)
-    scoring.evaluate(_history(args, outputs), model, outputs)
+    scoring.evaluate(_history(args, outputs, model), model, outputs)
 
 
 def _forecast(args: Namespace, outputs: Outputs) -> None:
@@ -91,7 +92,15 @@ def _forecast(args: Namespace, outputs: Outputs) -> None:
     actuals = read_history(outputs.spark, args.actuals) if args.actuals else None
     if actuals is not None and "feed_id" in actuals.columns:
         actuals = once_per_feed_id(actuals.select("feed_id", *SALES_COLUMNS))
-    forecasting.publish_forecast(_history(args, outputs), model, args.days, outputs, actuals)
+    history = _history(args, outputs, model)
+    forecasting.publish_forecast(history, model, args.days, outputs, actuals)
+
+
+def _reforecast(args: Namespace, outputs: Outputs) -> None:
+    """Forecast on from the sales delivered since the history, without retraining."""
+    model = load_model(outputs.spark, args.model)
+    sales, feed = (read_history(outputs.spark, path) for path in (args.input, args.feed))
+    forecasting.reforecast(sales, feed, model, args.cut, args.days, outputs)
 
 
 def _hindcast(args: Namespace, outputs: Outputs) -> None:
@@ -145,10 +154,12 @@ def _plan(args: Namespace, outputs: Outputs) -> DataFrame:
     return outputs.write_table(f"results/{args.name}", rows)
 
 
-def _history(args: Namespace, outputs: Outputs) -> SalesHistory:
+def _history(args: Namespace, outputs: Outputs, model: SalesModel | None = None) -> SalesHistory:
+    extras = model.encoder.extra_inputs if model else args.extra_inputs
     if args.workbooks:
-        return SalesHistory.clean(ingest.ingest_workbooks(args.workbooks, outputs), SHEET_ORDER)
-    return SalesHistory.clean(read_history(outputs.spark, args.history))
+        sales = ingest.ingest_workbooks(args.workbooks, outputs)
+        return SalesHistory.clean(sales, SHEET_ORDER, extra_inputs=extras)
+    return SalesHistory.clean(read_history(outputs.spark, args.history), extra_inputs=extras)
 
 
 def _settings(args: Namespace, outputs: Outputs) -> BoostingSettings:
@@ -163,8 +174,8 @@ def _positive(text: str) -> int:
 
 
 def _parser() -> ArgumentParser:
-    common, history, source, fitting, model, horizon, stream = (
-        ArgumentParser(add_help=False) for _ in range(7)
+    common, history, source, fitting, extras, model, horizon, stream = (
+        ArgumentParser(add_help=False) for _ in range(8)
     )
     common.add_argument("--output", required=True, help="folder for the results")
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -174,6 +185,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--input", required=True, help="file or folder to read")
     fitting.add_argument("--trees", type=_positive, help=f"trees to grow; {FULL_FIT.trees} by default")
     fitting.add_argument("--settings", help="folder with settings saved by the tune command")
+    extras.add_argument(
+        "--extra-inputs", nargs="+", default=(), help="further numeric columns to learn from"
+    )
     model.add_argument("--model", required=True, help="folder of a saved model")
     horizon.add_argument("--days", type=_positive, default=LONG_HORIZON, help="days to forecast")
     stream.add_argument("--every", help="keep running, looking this often, as in '1 minute'")
@@ -188,10 +202,10 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("batch", _batch, history, fitting)
-    command("train", _train, history, fitting)
-    command("retrain", _retrain, history, fitting)
-    command("tune", _tune, history, fitting)
+    command("batch", _batch, history, fitting, extras)
+    command("train", _train, history, fitting, extras)
+    command("retrain", _retrain, history, fitting, extras)
+    command("tune", _tune, history, fitting, extras)
     command("score", _score, history, model).add_argument(
         "--wide",
         nargs="?",
@@ -204,6 +218,11 @@ def _parser() -> ArgumentParser:
     command("forecast", _forecast, history, model, horizon).add_argument(
         "--actuals", help="later sales, as Parquet, to set beside the forecast"
     )
+    reforecast = command("reforecast", _reforecast, source, model, horizon)
+    reforecast.add_argument("--feed", required=True, help="delivered sales, as Parquet")
+    reforecast.add_argument(
+        "--cut", required=True, type=date.fromisoformat, help="last day of deliveries to use"
+    )
     command("hindcast", _hindcast, source, fitting, horizon).add_argument(
         "--as-of", required=True, type=date.fromisoformat, help="last day of history to use"
     )

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kilocast.operators import reports
+from kilocast.operators.holidays import (
+    PUBLIC_HOLIDAYS,
+    Holidays,
+    adjust_for_holidays,
+    holiday_factors,
+)
 from kilocast.plans.inputs import cleaned_history, issued_forecasts
+from kilocast.schema import PREDICTION, ROW_KEY
+from kilocast.storage.scratch import materialize
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +37,12 @@ def sales_drop_alerts(spark: SparkSession, data_dir: str, *, threshold: float =
     """Series whose last week sold below ``threshold`` times the daily rate of the two before."""
     history = cleaned_history(spark, data_dir)
     return reports.falling_series(history.rows, history.last_date, threshold)
+
+
+def holiday_adjusted_forecast(
+    spark: SparkSession, data_dir: str, *, holidays: Holidays = PUBLIC_HOLIDAYS
+) -> DataFrame:
+    """The latest forecast, scaled on holidays by how each product sold on earlier ones."""
+    run, _ = reports.latest_run(issued_forecasts(spark, data_dir))
+    factors = materialize(holiday_factors(cleaned_history(spark, data_dir).rows, holidays))
+    return adjust_for_holidays(run.select(*ROW_KEY, PREDICTION), factors, holidays)

@@ -51,3 +51,27 @@ totals AS (
 SELECT *, (recent_kg / 7) / (earlier_kg / 14) AS rate_ratio
 FROM totals
 WHERE 4 * recent_kg < earlier_kg"""
+
+_IS_HOLIDAY = """(
+    dayofyear(sale_date) <= 8
+    OR strftime(sale_date, '%m-%d') IN ('02-23', '03-08', '05-01', '05-09', '06-12', '11-04')
+)"""
+
+HOLIDAY_ADJUSTED_FORECAST = f"""
+WITH {CLEANING_STEPS}, {LATEST_RUN},
+expected AS (
+    SELECT holiday.row_id, product, holiday.sales_kg, avg(ordinary.sales_kg) AS expected_kg
+    FROM (FROM cleaned WHERE {_IS_HOLIDAY}) AS holiday
+    JOIN (FROM cleaned WHERE NOT {_IS_HOLIDAY}) AS ordinary USING ({CODES})
+    WHERE abs(holiday.sale_date - ordinary.sale_date) IN (7, 14, 21, 28)
+    GROUP BY ALL
+),
+factors AS (
+    SELECT product, count(*) AS counted, sum(sales_kg) / nullif(sum(expected_kg), 0) AS factor
+    FROM expected
+    GROUP BY ALL
+)
+SELECT sale_date, {CODES}, prediction, {_IS_HOLIDAY} AS is_holiday,
+       coalesce(counted, 0) AS holiday_rows, coalesce(factor, 1) AS holiday_factor,
+       prediction * if(is_holiday, holiday_factor, 1) AS adjusted_prediction
+FROM latest_run LEFT JOIN factors USING (product)"""

@@ -25,9 +25,9 @@ from kilocast.operators.cleaning import usable_sales
 from kilocast.operators.features import with_row_features
 from kilocast.plans import features, files, forecasting, streams, training
 from kilocast.plans.catalog import all_plans
-from kilocast.plans.cleaning_sql import CLEANING_STEPS, FILLED_CODES, IS_USABLE
+from kilocast.plans.cleaning_sql import CLEANING_STEPS, FILLED_CODES, IS_USABLE, LAST_DATE
 from kilocast.plans.features_sql import BUILD_FEATURES, FUTURE_GRID, HORIZON_FEATURES
-from kilocast.plans.incremental_sql import REBUILT_FEATURES
+from kilocast.plans.incremental_sql import FEED_STEPS, REBUILT_FEATURES
 from kilocast.schema import CODES, ROW_KEY, SALES_COLUMNS
 from tests.support import assert_same, history_of, run_sql, sale, values, working_ahead
 
@@ -154,6 +154,30 @@ def test_a_shorter_forecast_is_the_long_one_beside_the_feed(spark, run, sql, pla
     assert reported.mae == pytest.approx(shorter.rows.fillna(0).agg(metrics.mae()).first()[0])
 
 
+def test_a_reforecast_continues_from_what_was_delivered_by_the_cut(run, sql, as_data_dir):
+    again = run(forecasting.reforecast_after_feed)
+    known = sql(
+        f"""WITH {FEED_STEPS}
+            SELECT row_number() OVER (ORDER BY source DESC, source_id) AS row_id, * FROM combined
+            WHERE source = 'history' OR source_id IN (
+                SELECT feed_id FROM sales_feed
+                WHERE sale_date <= {LAST_DATE} + 14 AND received_at < {LAST_DATE} + 15
+            )"""
+    )
+    month = sql(
+        f"""WITH cleaned AS (FROM sales_history), kept AS (FROM cleaned)
+            {HORIZON_FEATURES.partition(CLEANING_STEPS)[2]}""",
+        as_data_dir(known),
+    )
+    fortnight = again.model.predict(month.where(~last_days(month, 16)))
+    matched = fortnight.join(sql(FEED_ACTUALS), list(ROW_KEY), "left")
+    constants = matched.fillna(0).agg(*metrics.error_metrics()).first().asDict()
+    constants["as_of"] = known.agg(F.max("sale_date")).first()[0]
+    assert constants["mape"] and constants["as_of"] > again.model.cleaning.last_date
+    assert_matches(again.rows, matched.withColumns({k: F.lit(v) for k, v in constants.items()}))
+    again.assert_exported("reforecast", again.rows)
+
+
 def test_the_recursive_forecast_covers_the_grid(run, sql):
     grid = sql(FUTURE_GRID)
     assert_same(run(forecasting.recursive_forecast).rows.select(*grid.columns), grid)
