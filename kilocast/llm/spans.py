@@ -87,10 +87,10 @@ def list_spans(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch["text"]):
-                piece = batch[part].sort_by([(name, "ascending") for name in owner])
-                if found := list(sift(piece)):
+                if found := list(sift(batch[part])):
                     row, *spans = ([span[field] for span in found] for field in range(4))
-                    owners = piece.select(owner).take(row).columns
+                    owners = batch[part].select(owner).take(row).columns
                     yield pa.record_batch([*owners, *spans], schema=arrow_schema)
 
-    return rows.mapInArrow(scan, schema)
+    # The order also makes a task that is run again settle the same spans as the first time.
+    return rows.sortWithinPartitions(*map(F.asc_nulls_last, owner)).mapInArrow(scan, schema)
