@@ -75,7 +75,7 @@ def embedding_groups(
     )
     found = stored(_compare_blocks(distinct, threshold, block_values))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = with_component_ids(distinct, found.select("node", "root")).join(degrees, "node", "left")
+    groups = with_component_ids(distinct, found.select("node", "root"))
 
     def verdict(match: Column) -> dict[str, Column]:
         component = F.coalesce(match["component_id"], own_id)
@@ -85,7 +85,7 @@ def embedding_groups(
             "kept": F.coalesce(component == own_id, F.lit(False)),
         }
 
-    return with_lookup(rows, groups, keys, verdict, salt_by=own_id)
+    return with_lookup(rows, groups.join(degrees, "node", "left"), keys, verdict, salt_by=own_id)
 
 
 def quantise(vectors: np.ndarray) -> Quantised:
@@ -112,7 +112,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
-    """Per pair of blocks, each linked ``node`` with its ``links`` there and a ``root`` it reaches."""
+    """Per pair of blocks, each linked ``node``, its ``links`` there and a ``root`` it reaches."""
     tasks = task_count(distinct.sparkSession)
     group = ["label", "dimension"]
     for_memory = F.ceil(F.col("row_count") * F.col("dimension") / block_values)
@@ -133,7 +133,7 @@ def _compare_blocks(distinct: DataFrame, threshold: float, block_values: int) ->
         dealt.select(*pair, "block", "node", "copies", "vector")
         .repartition(tasks, *pair)
         .groupBy(*pair)
-        .applyInArrow(lambda blocks: _compare(blocks, threshold), "node long, root long, links long")
+        .applyInArrow(lambda both: _compare(both, threshold), "node long, root long, links long")
     )
 
 

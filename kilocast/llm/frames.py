@@ -89,7 +89,7 @@ def with_lookup(
 
 
 def keep_one_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """One of ``rows`` for each key in ``table``. Each task drops its own surplus before the join."""
+    """One of ``rows`` for each key in ``table``. Tasks drop their surplus before the shuffle."""
     key, match, place = (spare_name(rows, stem) for stem in ("key", "match", "place"))
     keyed = rows.withColumn(key, F.struct(*named(keys)))
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))

@@ -18,7 +18,7 @@ from math import ceil, comb, isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kilocast.llm.frames import stored, union_all
@@ -54,7 +54,7 @@ def nearest_codes(
     code_column: str = "code",
     task_rows: int = 250_000,
 ) -> DataFrame:
-    """For each query its ``k`` nearest rows: ``query_id``, ``rank`` from 1, the id and ``distance``.
+    """Each query's ``k`` nearest rows: ``query_id``, ``rank`` from 1, the id and ``distance``.
 
     Both tables have an id and a binary code, and their other columns are ignored. Equal distances
     go by id, null last. A query that is among the rows finds itself. A task holds about
@@ -203,7 +203,7 @@ def _search_shards(
         asked = block.select(["query", "id"]).take(query).columns
         return pa.table([*asked, distance.astype(np.int32), shard["id"].take(code)], schema.names)
 
-    def dealt(table: DataFrame, own: str, parts: int, other: str, partners: int):
+    def dealt(table: DataFrame, own: str, parts: int, other: str, partners: int) -> GroupedData:
         return (
             table.withColumn(own, F.pmod(F.xxhash64("id", "code"), F.lit(parts)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(partners - 1))))

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.llm.frames import identity, named, or_empty, spare_name, stored, union_all, with_lookup
+from kilocast.llm.frames import (
+    identity,
+    named,
+    or_empty,
+    spare_name,
+    stored,
+    union_all,
+    with_lookup,
+)
 from kilocast.operators.ordered import running_total
 from kilocast.operators.skew import join_groups, lookup
 

@@ -79,7 +79,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of tokens, and digests of the ids and of their decoding."""
     coded = word_tokenizer(spark, tokenizer_dir).round_trip("text").alias("coded")
     ids = F.col("coded.ids")
@@ -146,3 +148,17 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+ALL = (
+    personal_data,
+    embedding_duplicates,
+    simhash_duplicates,
+    byte_shards,
+    toxicity_scores,
+    token_digests,
+    source_mixture,
+    repeated_sentences,
+    hamming_neighbours,
+    repeated_strings,
+)

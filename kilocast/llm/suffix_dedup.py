@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from kilocast.llm.frames import digest, stored, union_all, utf8, with_lookup
-from kilocast.llm.spans import KeyedSpan, between, list_spans, merged_column
+from kilocast.llm.spans import KeyedSpan, Span, between, list_spans, merged_column
 from kilocast.operators.skew import lookup, task_count
 
+# A phrase up to its closing trigger, and the parse suffix that begins with that trigger.
+_HALVES = ("head", "tail")
 _HASHED_BYTES = 8
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +46,7 @@ class Parse:
 
     @property
     def gap(self) -> int:
-        """Every string of ``length`` bytes has a whole trigger at one of its first ``gap`` bytes."""
+        """In any ``length`` bytes, a whole trigger starts at one of the first ``gap``."""
         return (self.length - _HASHED_BYTES + 1) // 2
 
     @property
@@ -115,9 +117,6 @@ class Parse:
         return _letters(pc.binary_reverse(heads.take(example)), self.gap), trigger[example], phrase
 
 
-_HALVES = ("head", "tail")
-
-
 def remove_repeated_strings(
     docs: DataFrame,
     length: int = 200,
@@ -146,12 +145,13 @@ def remove_repeated_strings(
         "digest", F.lit(0).alias("start"), F.length("text").alias("end")
     )
     spans = union_all([copied, *_repeats(texts, parse, task_rows)])
-    removed = stored(spans.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    listed = F.collect_list(F.struct("start", "end")).alias("spans")
+    removed = stored(spans.groupBy("digest").agg(listed))
 
     @F.arrow_udf("removed array<struct<start: int, end: int>>, kept binary")
     def cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
         runs = [merged_column(found.as_py()) for found in spans]
-        kept = pa.array([_without(text.as_py(), cuts) for text, cuts in zip(texts, runs)], pa.binary())
+        kept = pa.array(map(_without, texts.to_pylist(), runs), pa.binary())
         run_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         return pa.StructArray.from_arrays([pa.array(runs, run_lists), kept], ["removed", "kept"])
 
@@ -234,7 +234,9 @@ def _repeats_by_position(suffixes: DataFrame, length: int) -> DataFrame:
         lambda match: {"repeated": match.isNotNull()},
         salt_by=F.col("context"),
     ).where("repeated")
-    extents = repeated.groupBy("context").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    extents = repeated.groupBy("context").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high")
+    )
     start = F.col("start")
     covered = with_lookup(
         suffixes,
@@ -258,5 +260,5 @@ def _common_prefixes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.minimum(differs.argmax(axis=1), shorter)])
 
 
-def _without(text: bytes, runs: list[tuple[int, int]]) -> bytes:
+def _without(text: bytes, runs: list[Span]) -> bytes:
     return b"".join(text[start:end] for start, end in between(runs, len(text)))

@@ -31,6 +31,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PAIR_DISTANCES = (1, 2, 3)
 _PAIR_VALUE = 0.25
 _MOST_COUNTED = 3
+_STATE = "coordinate int, z float, n float"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class FtrlSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The coordinates whose weight is not 0: a few thousand, and never over the 2**23 + 1 in all."""
+    """The coordinates whose weight is not 0: usually hundreds, out of 2**23 + 1."""
 
     coordinates: np.ndarray
     weights: np.ndarray
@@ -134,21 +135,24 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.append(coordinates, np.int32(_BIAS)), np.append(values, np.float32(1))
 
 
-def _train_round(dealt: DataFrame, shards: int, state: pa.Table, settings: FtrlSettings) -> pa.Table:
+def _train_round(
+    dealt: DataFrame, shards: int, state: pa.Table, settings: FtrlSettings
+) -> pa.Table:
     trained = (
         dealt.repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda rows: _train(rows, state, settings), "coordinate int, z float, n float")
+        .applyInArrow(lambda rows: _train(rows, state, settings), _STATE)
     )
     # Decimals add up to the same in any order, which keeps reruns equal.
-    means = [(F.sum(F.col(c).cast("decimal(20, 6)")) / shards).cast("double").alias(c) for c in "zn"]
+    totals = {name: F.sum(F.col(name).cast("decimal(20, 6)")) for name in ("z", "n")}
+    means = [(total / shards).cast("double").alias(name) for name, total in totals.items()]
     return stored(trained.groupBy("coordinate").agg(*means)).toArrow().sort_by("coordinate")
 
 
 def _train(shard: pa.Table, state: pa.Table, settings: FtrlSettings) -> pa.Table:
     shard = shard.sort_by("order")
     examples = [(*features(text.as_py()), y.as_py()) for text, y in zip(shard["text"], shard["y"])]
-    z, n = (_dense(state["coordinate"].to_numpy(), state[name].to_numpy()) for name in "zn")
+    z, n = (_dense(state["coordinate"].to_numpy(), state[name].to_numpy()) for name in ("z", "n"))
     for at, values, y in examples * settings.passes:
         z_before, n_before = z[at], n[at]
         weights = settings.weights(z_before, n_before)

@@ -28,7 +28,7 @@ def test_many_blocks_and_tiles_give_the_links_of_all_pairs(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(400, 16))
     # One centre has a third of the rows, and the noise puts most of its pairs near the threshold.
-    vectors = centres[np.maximum(rng.integers(-200, 400, 3000), 0)] + rng.normal(0, 0.17, (3000, 16))
+    vectors = rng.normal(centres[rng.integers(-200, 400, 3000).clip(0)], 0.17)
     vectors[:300] = vectors[300]
     labels = (rng.random(3000) < 0.1).astype(int)
     table = spark.createDataFrame(zip(range(3000), vectors.tolist(), labels.tolist()), SCHEMA)

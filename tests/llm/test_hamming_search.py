@@ -25,12 +25,13 @@ def plain_neighbours(queries, rows, k):
 
 
 def neighbours(spark, queries, rows, k, **options):
-    tables = (corpus.with_clashing_columns(spark.createDataFrame(t, SCHEMA)) for t in (queries, rows))
-    return Counter(map(tuple, nearest_codes(*tables, k, **options).collect()))
+    tables = (spark.createDataFrame(table, SCHEMA) for table in (queries, rows))
+    found = nearest_codes(*map(corpus.with_clashing_columns, tables), k, **options)
+    return Counter(map(tuple, found.collect()))
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.integers(0, 10**6), st.integers(0, 300), st.integers(1, 11), st.integers(1, 12), st.data())
+@given(st.integers(0, 999), st.integers(0, 300), st.integers(1, 11), st.integers(1, 12), st.data())
 def test_one_shard_gives_the_nearest_within_the_radius(seed, size, width, k, data):
     rng = np.random.default_rng(seed)
     codes, queries = (np.packbits(rng.random((n, 8 * width)) < 0.2, axis=1) for n in (size, 7))

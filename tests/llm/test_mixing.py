@@ -44,7 +44,7 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
 
 
 def test_weights_repeat_by_code_point_with_null_last(spark, as_if_huge):
-    names = ["", "B", "a", *(f"n{n:03}" for n in range(200)), "￿", "😀", None]
+    names = ["", "B", "a", *(f"n{n:03}" for n in range(200)), "\uffff", "😀", None]
     docs = corpus.documents(spark, [(n, "x", name) for n, name in enumerate(names[::-1] * 2)])
     found = repeating_weights(docs, (5, 2, 1)).collect()
     assert Counter(map(tuple, found)) == Counter(zip(names, [5, 2, 1] * 100))
@@ -53,7 +53,8 @@ def test_weights_repeat_by_code_point_with_null_last(spark, as_if_huge):
 def test_the_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     # Of 1000 words a would get 500 but stops at 30. Then b would get 388 but stops at 300.
     sizes = {"a": 10, "b": 100, "c": 400, "d": 440, "unlisted": 50}
-    docs = corpus.documents(spark, [(n, "w " * 10, s) for s in sizes for n in range(sizes[s] // 10)])
+    rows = [(n, "w " * 10, source) for source, size in sizes.items() for n in range(size // 10)]
+    docs = corpus.documents(spark, rows)
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.0), ("d", 2.0)], WEIGHTS)
     found = mix_sources(docs, weights).collect()
     assert {row.source: row.target for row in found} == pytest.approx(

@@ -51,8 +51,9 @@ def sanitised(spark, texts, **policy):
 
 def test_tangled_matches_equal_those_of_plain_patterns(spark):
     rng = random.Random(0)
-    parts = ["a@b.cd", "x.y", "@", ".", "-", " ", "+", "_", "😀", "é", "\n", "﻿", "0", "1", "255"]
-    parts += ["256", "0001", "1.2.3.4", "4111 1111 1111 1111", "30569309025904", "+1 (555) 010-9999"]
+    parts = ["a@b.cd", "x.y", "@", ".", "-", " ", "+", "_", "😀", "é", "\n", "\ufeff", "0", "1"]
+    parts += ["255", "256", "0001", "1.2.3.4", "+1 (555) 010-9999"]
+    parts += ["4111 1111 1111 1111", "30569309025904"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(2500)]
     found = sanitised(spark, texts, threshold=2)
     assert {span.kind for row in found for span in row.spans} == set(PLAIN_RULES)
@@ -69,7 +70,7 @@ class TestDisclosure:
     """Of 64 documents 4 hold the address, so it carries 4 bits."""
 
     LETTERS = [f"dear Zorblat of Quenton in Marwick, zb@example.com, ref{n}" for n in range(4)]
-    OTHERS = [*(f"Marwick {n}" for n in range(4)), *(f"dear queen of in ref {n}" for n in range(56))]
+    OTHERS = [f"Marwick {n}" if n < 4 else f"dear queen of in ref {n}" for n in range(60)]
 
     def test_terms_are_generalised_or_removed_by_what_they_reveal(self, spark):
         far_below = self.LETTERS[0] + " 😀" * 200 + " ZORBLAT Zorblats"
@@ -112,8 +113,9 @@ def test_odd_rows_have_their_stated_results(spark):
     found = sanitise(docs.withColumn("spans", F.lit("?"))).collect()
     assert corpus.clashing_columns_survive(found)
     assert Counter((row.doc_id, row.text, len(row.spans)) for row in found) == Counter(
-        [(1, None, 0), (2, "", 0), (3, "[IP]", 1), (3, "[IP]", 1), (3, "none", 0), (None, "[IP]", 1)]
-        + [(4, runs[: runs.index("x@")] + "[EMAIL]", 1), (5, " ".join(["é[EMAIL]"] * 30_000), 30_000)]
+        [(1, None, 0), (2, "", 0), (3, "none", 0), *((n, "[IP]", 1) for n in (3, 3, None))]
+        + [(4, runs[: runs.index("x@")] + "[EMAIL]", 1)]
+        + [(5, " ".join(["é[EMAIL]"] * 30_000), 30_000)]
     )
     assert sanitised(spark, []) == []
 

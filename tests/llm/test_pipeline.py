@@ -24,13 +24,14 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, "web") for n, text in (TOXIC | CLEAN).items()]
     rows += [(200, CLEAN[40] + "\n", "web"), (41, CLEAN[41], "web"), (201, WITH_ADDRESS, "books")]
-    rows += [(202, None, None), (203, "", None), (None, "no id", None), (204, "long " * 50_000, "z")]
+    rows += [(202, None, None), (203, "", None), (None, "no id", None)]
+    rows += [(204, "long " * 50_000, "z")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     extra = {name: F.lit("mine") for name in ("spans", "size", "copies", "target", "score")}
     docs = docs.withColumns({"n_chars": F.length("text").cast("long"), **extra})
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in TOXIC | CLEAN]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

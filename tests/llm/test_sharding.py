@@ -50,8 +50,8 @@ def test_copies_stay_together_unless_they_outweigh_the_tolerance(spark):
 
 def test_odd_rows_all_get_a_slot(spark):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "x"), (4, "long " * 200_000)]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows)).withColumn("slot", F.lit("?"))
-    found = shard_documents(docs, 24).collect()
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    found = shard_documents(docs.withColumn("slot", F.lit("?")), 24).collect()
     assert set(by_shard(found)) <= set(range(24)) and corpus.clashing_columns_survive(found)
     assert corpus.bag(found, "doc_id", "text", "size") == Counter(
         (n, text, len((text or "").encode()) + 8) for n, text in rows

@@ -52,7 +52,8 @@ def plain_groups(rows):
 
 
 def test_odd_rows_are_grouped_as_by_comparing_all_pairs(spark):
-    found = simhash_groups(corpus.with_clashing_columns(corpus.documents(spark, ODD_ROWS))).collect()
+    docs = corpus.with_clashing_columns(corpus.documents(spark, ODD_ROWS))
+    found = simhash_groups(docs).collect()
     assert Counter((n, value % 2**64, group) for n, value, group in found) == plain_groups(ODD_ROWS)
 
 
