@@ -2,11 +2,16 @@
 
 Toxic documents go, one of each group of near duplicates stays, personal data is replaced, the
 sources are mixed to their weights, and the result is tokenised. Each stage takes
-``(spark, docs, data_dir)``; all but the last return the columns they were given.
+``(spark, docs, data_dir)``; all but the last return the columns they were given, whatever
+those are called. Texts are processed whole, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py --input DATA_DIR --output NEW_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from kilocast.llm.frames import stored
 from kilocast.llm.mixing import mix_sources, repeat_rows, repeating_weights
 from kilocast.llm.pii import sanitise
 from kilocast.llm.simhash import drop_near_duplicates
+from kilocast.session import build_session
 from kilocast.sources.tables import read_table
 
 
@@ -27,12 +33,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of near duplicates. Null and blank texts form one group."""
+    """One row of each group of near duplicates: that with the smallest id.
+
+    Null and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_BIT_DISTANCE)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, sanitised. Where its text changes, ``n_chars`` follows; nulls stay null."""
+    """Every document, sanitised. Where its text changes, ``n_chars`` follows.
+
+    Null and empty texts stay so, and repeated rows stay repeated.
+    """
     clean = sanitise(_carried(docs, "doc_id", "text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -52,7 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Per row: ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``. A null text has none."""
     ids = plans.word_tokenizer(spark).encode("text")
     encoded = docs.select("doc_id", "source", ids.alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
@@ -78,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _carried(docs: DataFrame, *needed: str) -> DataFrame:
     """An operator's inputs beside the whole ``row``, where the columns it adds replace none."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
