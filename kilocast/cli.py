@@ -183,7 +183,7 @@ def _parser() -> ArgumentParser:
     either.add_argument("--history", help="sales history as a Parquet file or folder")
     either.add_argument("--workbooks", help="sales history as an xlsx file or a folder of them")
     source.add_argument("--input", required=True, help="file or folder to read")
-    fitting.add_argument("--trees", type=_positive, help=f"trees to grow; {FULL_FIT.trees} by default")
+    fitting.add_argument("--trees", type=_positive, help=f"trees to grow, else {FULL_FIT.trees}")
     fitting.add_argument("--settings", help="folder with settings saved by the tune command")
     extras.add_argument(
         "--extra-inputs", nargs="+", default=(), help="further numeric columns to learn from"
