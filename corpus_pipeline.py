@@ -2,7 +2,7 @@
 
 Toxic documents go, one of each group of near duplicates stays, personal data is replaced, the
 sources are mixed to their weights, and the result is tokenised. Each stage takes
-``(spark, docs, data_dir)``; all but the last return the columns they were given, whatever
+``(spark, docs, sf_dir)``; all but the last return the columns they were given, whatever
 those are called. Texts are processed whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py --input DATA_DIR --output NEW_FOLDER
@@ -24,15 +24,15 @@ from kilocast.session import build_session
 from kilocast.sources.tables import read_table
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier fitted on the folder's labels does not call toxic.
 
     Each row is judged by its text alone, a null text as an empty one.
     """
-    return docs.where(plans.toxicity_model(spark, data_dir).score("text") < plans.TOXIC_FROM)
+    return docs.where(plans.toxicity_model(spark, sf_dir).score("text") < plans.TOXIC_FROM)
 
 
-def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest id.
 
     Null and blank texts form one group, and of repeated rows one stays.
@@ -40,7 +40,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_BIT_DISTANCE)
 
 
-def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, sanitised. Where its text changes, ``n_chars`` follows.
 
     Null and empty texts stay so, and repeated rows stay repeated.
@@ -53,7 +53,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return clean.select(row.alias("row")).select("row.*")
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mixture takes it, from never to three times.
 
     Null is a source of its own, and repeated rows are taken or left together.
@@ -63,11 +63,20 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return repeat_rows(mixed).select("row.*")
 
 
-def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``. A null text has none."""
-    ids = plans.word_tokenizer(spark).encode("text")
-    encoded = docs.select("doc_id", "source", ids.alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Per row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    The digest lets a reader of the ids check that it has the right vocabulary. A null or blank
+    text has no tokens, and repeated rows stay repeated.
+    """
+    coded = plans.word_tokenizer(spark).round_trip("text").alias("coded")
+    return docs.select("doc_id", "source", coded).select(
+        "doc_id",
+        "source",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
@@ -75,7 +84,7 @@ STAGES = [
     ("simhash_near_dedup", drop_duplicates),
     ("pii", hide_personal_data),
     ("source_mixing", mix),
-    ("bpe_encoding", tokenise),
+    ("bpe", tokenise),
 ]
 
 
