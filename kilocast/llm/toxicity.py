@@ -39,16 +39,19 @@ class FtrlSettings:
     """How the classifier is fitted.
 
     A coordinate learns at ``alpha / (beta + sqrt(its squared gradients))``, under the penalties
-    ``l1`` and ``l2``. A toxic example counts ``toxic_weight`` times. Each of the ``rounds`` makes
-    ``passes`` over shards of about ``shard_bytes`` of text. Of more than ``max_examples`` labelled
-    documents, that many are drawn by a hash of their ids.
+    ``l1`` and ``l2``. A toxic example counts ``toxic_weight`` times. Each update ignores a share
+    ``dropout`` of the features, so that rare insults are learned even beside common ones.
+
+    Each of the ``rounds`` makes ``passes`` over shards of about ``shard_bytes`` of text. Of more
+    than ``max_examples`` labelled documents, that many are drawn by a hash of their ids.
     """
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 12.0
     l2: float = 0.01
     toxic_weight: float = 3.0
+    dropout: float = 0.15
     rounds: int = 3
     passes: int = 4
     shard_bytes: int = 16 << 20
@@ -153,7 +156,10 @@ def _train(shard: pa.Table, state: pa.Table, settings: FtrlSettings) -> pa.Table
     shard = shard.sort_by("order")
     examples = [(*features(text.as_py()), y.as_py()) for text, y in zip(shard["text"], shard["y"])]
     z, n = (_dense(state["coordinate"].to_numpy(), state[name].to_numpy()) for name in ("z", "n"))
+    rng = np.random.default_rng([shard["order"][0].as_py() % 2**64, len(state)])
     for at, values, y in examples * settings.passes:
+        used = (rng.random(len(at)) >= settings.dropout) | (at == _BIAS)
+        at, values = at[used], values[used]
         z_before, n_before = z[at], n[at]
         weights = settings.weights(z_before, n_before)
         gradient = (_sigmoid(weights @ values) - y) * (settings.toxic_weight if y else 1) * values

@@ -44,7 +44,7 @@ def test_word_order_is_learned_across_gaps_and_shards(spark):
 
 
 def test_the_update_is_that_of_ftrl_proximal(spark):
-    rule = FtrlSettings(alpha=0.5, l1=0.1, l2=0.2, toxic_weight=1, rounds=1, passes=5)
+    rule = FtrlSettings(alpha=0.5, l1=0.1, l2=0.2, toxic_weight=1, dropout=0, rounds=1, passes=5)
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i):
