@@ -2,12 +2,11 @@
 
 Take the last token off an encoding, and what remains is the encoding of the shorter text. So the
 last token of each prefix is all there is to know, and it is the one token ending there that no
-merge would join to the last token before it. A depth-first walk over the trie of a batch's new
+merge would join to the last token before it. A depth-first walk over the trie of the distinct
 words carries those last tokens down, and finds each shared prefix's only once.
 
-Texts are never shuffled. Arrow finds the distinct white-space-free runs of a batch and spreads
-their ids back over the texts. The tokenizer's own normaliser and splitter turn a run into words,
-since their Unicode tables are part of its definition.
+Texts are never shuffled. A task takes about 32 MB of them at a time. Arrow finds their distinct
+runs between white space, then the distinct words in those, and spreads the ids back.
 """
 
 from __future__ import annotations
@@ -15,13 +14,15 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,45 +31,61 @@ from kilocast.llm.frames import or_empty
 from kilocast.llm.spans import pieces
 from kilocast.storage import files
 
-_REMEMBERED = 200_000
-# Added to a word's last symbol, which makes it a symbol of its own; byte symbols lie far below.
+_BYTES_AT_ONCE = 32 << 20
+_RUNS_PER_TRIE = 30_000
+_REMEMBERED = 1 << 17
+
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+# Added to a word's last symbol, which makes it a symbol of its own.
 _WORD_END = 0x400
-_UNSUPPORTED = {
-    "model": ("dropout", "continuing_subword_prefix", "ignore_merges"),
-    "added_tokens": ("single_word", "normalized"),
-}
+
+_NORMALISER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+# Latin and Cyrillic without combining marks, on which all versions of Unicode agree.
+_SETTLED = re.compile(r"[!-~¡-ɏЀ-ҁ]*")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class BpeTokenizer:
-    """A byte-level BPE with word ends that drops white space, as column functions.
+    """A lower-casing byte-level BPE with word ends, as column functions.
 
     Every text is encoded whole and on its own, without truncation, padding or added markers, so
     other columns, ties and repeated rows play no part. A null or blank text has no ids. The
     string of a special token in a text is that token, and invalid UTF-8 is read as U+FFFD.
     """
 
-    definition: str = field(repr=False)
+    merges: Merges
+    tokens: pa.Array
+    special: Mapping[str, int]
+    text_steps: dict
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BpeTokenizer:
         """Read a ``tokenizer.json`` from any file system that Spark can reach."""
         content = files.read_document(spark, path)
-        model = content["model"]
-        options = [model.get(name) for name in _UNSUPPORTED["model"]] + [
-            token[name] for token in content["added_tokens"] for name in _UNSUPPORTED["added_tokens"]
-        ]
-        byte_level = '"ByteLevel"' in json.dumps(content["pre_tokenizer"])
-        if any(options) or content["decoder"] or not (model.get("end_of_word_suffix") and byte_level):
-            raise ValueError(f"{path} is not a plain byte-level BPE with word ends")
-        return cls(json.dumps(content))
+        if not _is_supported(content):
+            raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        texts = {token: text for text, token in (content["model"]["vocab"] | special).items()}
+        tokens = pa.array([texts.get(token) for token in range(max(texts) + 1)], pa.string())
+        text_steps = {
+            "normalizer": content["normalizer"],
+            "pre_tokenizer": content["pre_tokenizer"]["pretokenizers"][0],
+            "model": {"type": "BPE", "vocab": {}, "merges": []},
+        }
+        return cls(Merges(content["model"]), tokens, special, text_steps)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return _encode(self.definition, batches)
+            return self._encode(batches)
 
         return bpe_encode(F.make_valid_utf8(or_empty(text)))
 
@@ -76,9 +93,8 @@ class BpeTokenizer:
         """The tokens of some ids, joined by spaces. Null and unknown ids are skipped."""
 
         @F.arrow_udf("string")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _tokens(self.definition)
-            return (_decode(batch, tokens) for batch in batches)
+        def bpe_decode(batch: pa.Array) -> pa.Array:
+            return self._decode(batch)
 
         return bpe_decode(F.coalesce(ids, F.array()))
 
@@ -87,12 +103,62 @@ class BpeTokenizer:
 
         @F.arrow_udf("ids array<int>, decoded string")
         def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _tokens(self.definition)
-            for ids in _encode(self.definition, batches):
-                yield pa.StructArray.from_arrays([ids, _decode(ids, tokens)], ["ids", "decoded"])
+            for ids in self._encode(batches):
+                yield pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
 
         return bpe_round_trip(F.make_valid_utf8(or_empty(text)))
 
+    def _encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        split = self._splitter()
+        for held in _numbered_runs(batches):
+            runs = pa.chunked_array([piece.values for piece in held]).unify_dictionaries().chunks
+            # In this order runs that begin alike meet in one trie, and a trie stays small.
+            order = pc.sort_indices(pc.utf8_lower(runs[0].dictionary)).to_numpy()
+            portions = np.split(order, range(_RUNS_PER_TRIE, len(order), _RUNS_PER_TRIE))
+            encoded = [self._encode_runs(runs[0].dictionary.take(at), split) for at in portions]
+            ids = pa.concat_arrays(encoded).take(np.argsort(order))
+            for piece, numbered in zip(held, runs):
+                yield _joined(ids.take(numbered.indices), piece.offsets)
+
+    def _encode_runs(self, runs: pa.Array, split: Callable[[str], list[str]]) -> pa.ListArray:
+        # The pattern never keeps the string of a special token in one piece, so it is no word.
+        number_of = {text: number for number, text in enumerate(self.special)}
+        numbers, offsets = array("i"), array("i", [0])
+        for run in runs.to_numpy(zero_copy_only=False):
+            numbers.extend([number_of.setdefault(word, len(number_of)) for word in split(run)])
+            offsets.append(len(numbers))
+        words = [symbols_of(word) for word in number_of if word not in self.special]
+        special = pa.array([[token] for token in self.special.values()], pa.list_(pa.int32()))
+        ids = pa.concat_arrays([special, self.merges.encode(words)])
+        return _joined(ids.take(np.array(numbers)), np.array(offsets))
+
+    def _splitter(self) -> Callable[[str], list[str]]:
+        """From a run to its words. Where Unicode versions matter, the tokenizer's own decides."""
+        steps = tokenizers.Tokenizer.from_str(json.dumps(self.text_steps))
+        normalise, cut = steps.normalizer.normalize_str, steps.pre_tokenizer.pre_tokenize_str
+        pattern = regex.compile(self.text_steps["pre_tokenizer"]["pattern"]["Regex"])
+        longest_first = map(re.escape, sorted(self.special, key=len, reverse=True))
+        special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+        def split(run: str) -> list[str]:
+            if _SETTLED.fullmatch(run) and not special.search(run):
+                return pattern.findall(run.lower())
+            words = []
+            for part in special.split(run):
+                words += [part] if part in self.special else [w for w, _ in cut(normalise(part))]
+            return words
+
+        return split
+
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        texts = self.tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.tokens))))
+        offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        if texts.null_count:
+            skipped = np.flatnonzero(texts.is_null().to_numpy(zero_copy_only=False))
+            offsets, texts = offsets - np.searchsorted(skipped, offsets), texts.drop_null()
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), " ")
+
 
 class Merges:
     """A vocabulary arranged for finding the last token of a prefix."""
@@ -104,66 +170,70 @@ class Merges:
         self._made = {ids[a + b]: (rank, ids[a], ids[b]) for rank, (a, b) in enumerate(pairs)}
         if len(self._made) < len(pairs):
             raise ValueError("Each token must come from one merge only")
-        self._stay_apart = lru_cache(_REMEMBERED)(self._never_merge)
 
         # A token that is not the encoding of its own text is in no encoding.
         possible = set(ids.values()) - set(self._made)
         for token, (rank, left, right) in self._made.items():
-            if left in possible and right in possible and self._never_merge(left, right, rank):
+            if left in possible and right in possible and self._stay_apart(left, right, rank):
                 possible.add(token)
         self._ids = {
-            ended(text.removesuffix(suffix)) if text.endswith(suffix) else text: token
+            _ended(text.removesuffix(suffix)) if text.endswith(suffix) else text: token
             for text, token in ids.items()
             if token in possible
         }
-        self._endings: dict[str, list[tuple[int, int]] | None] = {
-            text[:length]: None for text in self._ids for length in range(len(text) + 1)
-        }
-
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each of the distinct ended words with its ids."""
-        # Per prefix on the way down: the longest suffix that begins a token, and its last token
-        # with that token's length.
+        self._beginnings = {text[:length] for text in self._ids for length in range(len(text) + 1)}
+
+    def encode(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of each of some distinct words, given as ``symbols_of`` them."""
+        order = sorted(range(len(words)), key=words.__getitem__)
+        ids, offsets = array("i"), array("i", [0])
+        for tokens in self._walk(words[at] for at in order):
+            ids.extend(tokens)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids)).take(np.argsort(order))
+
+    def _walk(self, words: Iterable[str]) -> Iterator[list[int]]:
+        advance, stay_apart = self._remembering
+        # Per prefix on the way down: its longest end that begins a token, its last token, and the
+        # length of the prefix before that token.
         path = [("", -1, 0)]
-        waiting = [(0, symbol, child) for symbol, child in _trie(words).items()]
-        while waiting:
-            depth, symbol, child = waiting.pop()
+        for depth, symbols, ends_word in _depth_first(_trie(words)):
             del path[depth + 1 :]
-            if isinstance(child, dict):
-                self._descend(path, symbol)
-                waiting.extend((depth + 1, *branch) for branch in child.items())
-                continue
-            self._descend(path, child[depth:])
-            ids, end = [], len(child)
-            while end:
-                _, token, length = path[end]
-                ids.append(token)
-                end -= length
-            yield child, ids[::-1]
-
-    def _descend(self, path: list[tuple[str, int, int]], symbols: str) -> None:
-        state, endings = path[-1][0], self._endings
-        for symbol in symbols:
-            state += symbol
-            while state not in endings:
-                state = state[1:]
-            for token, length in endings[state] or self._tokens_ending(state):
-                if length == len(path) or self._stay_apart(path[-length][1], token):
-                    path.append((state, token, length))
-                    break
-            else:
-                raise ValueError(f"The vocabulary cannot encode the symbol {symbol!r}")
-
-    def _tokens_ending(self, state: str) -> list[tuple[int, int]]:
-        suffixes = (state[start:] for start in range(len(state)))
-        found = [(self._ids[suffix], len(suffix)) for suffix in suffixes if suffix in self._ids]
-        self._endings[state] = found
-        return found
-
-    def _never_merge(self, left: int, right: int, before: float = np.inf) -> bool:
-        """Whether two tokens form side by side: undo their merges, latest first, and see that no
-        merge across their border would have come sooner. Of equal merges the left one is first."""
-        while self._rank_of_pair.get((left, right), np.inf) >= before:
+            end = path[-1][0]
+            for symbol in symbols:
+                end, candidates = advance(end + symbol)
+                for token, length in candidates:
+                    before = len(path) - length
+                    if not before or stay_apart(path[before][1], token):
+                        path.append((end, token, before))
+                        break
+                else:
+                    raise ValueError(f"The vocabulary cannot encode the symbol {symbol!r}")
+            if ends_word:
+                tokens, before = [], len(path) - 1
+                while before:
+                    _, token, before = path[before]
+                    tokens.append(token)
+                yield tokens[::-1]
+
+    @cached_property
+    def _remembering(self) -> tuple[Callable, Callable]:
+        return lru_cache(_REMEMBERED)(self._advance), lru_cache(_REMEMBERED)(self._stay_apart)
+
+    def _advance(self, end: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """The longest suffix that begins a token, and the suffixes that are one, with lengths."""
+        while end not in self._beginnings:
+            end = end[1:]
+        suffixes = (end[start:] for start in range(len(end)))
+        return end, tuple((self._ids[text], len(text)) for text in suffixes if text in self._ids)
+
+    def _stay_apart(self, left: int, right: int, before: float = inf) -> bool:
+        """Whether two tokens form side by side.
+
+        Their merges are undone, latest first, to see that no merge across the border would have
+        come sooner. Of two equal merges the left one comes first.
+        """
+        while self._rank_of_pair.get((left, right), inf) >= before:
             on_left, on_right = self._made.get(left), self._made.get(right)
             if on_left and (not on_right or on_left[0] > on_right[0]):
                 before, left = on_left[0], on_left[2]
@@ -174,49 +244,13 @@ class Merges:
         return False
 
 
-class _RunEncoder:
-    """Encodes runs of text without white space, and remembers a bounded number of them."""
-
-    def __init__(self, definition: str):
-        content = json.loads(definition)
-        self._merges = Merges(content["model"])
-        self._special = {token["content"]: token["id"] for token in content["added_tokens"]}
-        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
-        self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        content["model"] |= {"vocab": {}, "merges": []}
-        steps = tokenizers.Tokenizer.from_str(json.dumps(content | {"added_tokens": []}))
-        self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._runs: dict[str, bytes] = {}
-        self._words: dict[str | int, bytes] = {}
-
-    def encode(self, runs: Sequence[str]) -> pa.Array:
-        """The ids of each run, packed as 32-bit integers."""
-        if len(self._runs) > _REMEMBERED or len(self._words) > _REMEMBERED:
-            self._runs = {run: self._runs[run] for run in runs if run in self._runs}
-            self._words.clear()
-        self._words |= {token: array("i", [token]).tobytes() for token in self._special.values()}
-        new = {run: self._words_of(run) for run in runs if run not in self._runs}
-        unknown = {word for words in new.values() for word in words if word not in self._words}
-        for word, ids in self._merges.encode(unknown):
-            self._words[word] = array("i", ids).tobytes()
-        for run, words in new.items():
-            self._runs[run] = b"".join([self._words[word] for word in words])
-        return pa.array([self._runs[run] for run in runs], pa.binary())
-
-    def _words_of(self, run: str) -> list[str | int]:
-        words: list[str | int] = []
-        for part in self._around_special(run):
-            if part in self._special:
-                words.append(self._special[part])
-            else:
-                words += [ended(word) for word, _ in self._split(self._normalise(part))]
-        return words
+def symbols_of(word: str) -> str:
+    """A word's bytes as the vocabulary spells them, the last marked so no word begins another."""
+    return _ended(word.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
 
 
-def ended(word: str) -> str:
-    """The word with its last symbol marked as such, so that no word begins another."""
-    return word[:-1] + chr(ord(word[-1]) + _WORD_END)
+def _ended(symbols: str) -> str:
+    return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END)
 
 
 def _trie(words: Iterable[str]) -> dict:
@@ -231,31 +265,54 @@ def _trie(words: Iterable[str]) -> dict:
     return root
 
 
-def _encode(definition: str, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-    encoder = _RunEncoder(definition)
+def _depth_first(trie: dict) -> Iterator[tuple[int, str, bool]]:
+    """Each edge in the order of insertion: its depth, its symbols, and whether it ends a word."""
+    open_nodes = [iter(trie.items())]
+    while open_nodes:
+        depth = len(open_nodes) - 1
+        for symbol, child in open_nodes[-1]:
+            if isinstance(child, dict):
+                yield depth, symbol, False
+                open_nodes.append(iter(child.items()))
+                break
+            yield depth, child[depth:], True
+        else:
+            open_nodes.pop()
+
+
+def _numbered_runs(batches: Iterator[pa.Array]) -> Iterator[list[pa.ListArray]]:
+    """Pieces of texts as lists of dictionary-encoded runs, several pieces at a time."""
+    held, size = [], 0
     for batch in batches:
         for part in pieces(batch):
             runs = pc.ascii_split_whitespace(batch[part])
-            distinct = runs.values.dictionary_encode()
-            encoded = encoder.encode(distinct.dictionary.to_pylist()).take(distinct.indices)
-            _, byte_offsets, packed = encoded.buffers()
-            offsets = np.frombuffer(byte_offsets, np.int32)[runs.offsets.to_numpy()] // 4
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(packed, np.int32, offsets[-1]))
-
-
-def _tokens(definition: str) -> pa.Array:
-    """The text of each id; null for one that is not in use."""
-    content = json.loads(definition)
-    texts = {token: text for text, token in content["model"]["vocab"].items()}
-    texts |= {token["id"]: token["content"] for token in content["added_tokens"]}
-    return pa.array([texts.get(token) for token in range(max(texts) + 1)], pa.string())
-
-
-def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    flat = ids.flatten().fill_null(-1).to_numpy()
-    texts = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-    offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    if texts.null_count:
-        skipped = np.flatnonzero(texts.is_null().to_numpy(zero_copy_only=False))
-        offsets, texts = offsets - np.searchsorted(skipped, offsets), texts.drop_null()
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), " ")
+            held.append(pa.ListArray.from_arrays(runs.offsets, runs.values.dictionary_encode()))
+            if (size := size + batch[part].nbytes) >= _BYTES_AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _joined(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list of all the lists between each two ``offsets``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+def _is_supported(content: dict) -> bool:
+    match content:
+        case {
+            "normalizer": {"normalizers": normaliser},
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"pattern": {"Regex": str()}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+            "model": {"end_of_word_suffix": str(), "dropout": None, **model},
+            "decoder": None,
+        }:
+            options = [model.get("continuing_subword_prefix"), model.get("ignore_merges")]
+            options += [t["single_word"] or t["normalized"] for t in content["added_tokens"]]
+            return normaliser == _NORMALISER and not any(options)
+    return False
