@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilocast.llm.frames import stored
-from kilocast.operators.skew import salted_join
+from kilocast.operators.skew import lookup
 
 _BATCHES_IN_MEMORY = 100
 
@@ -27,14 +27,15 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Nodes are distinct longs, and ``links`` has two columns of them. A component without any
     ``first_id`` gets null.
     """
-    leaves = _stars(links).toDF("node", "root")
-    centres = leaves.select(F.col("root").alias("node"), "root").distinct()
-    linked = stored(leaves.union(centres).join(nodes.select("node", "first_id"), "node"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(linked, smallest, ["root"], "inner").select("node", "component_id")
-    return nodes.join(named, "node", "left").withColumn(
-        "component_id", F.coalesce("component_id", "first_id")
-    )
+    stars = _stars(links)
+    no_hot_keys = stars.limit(0)
+    placed = lookup(nodes, stars.drop("row_count"), ["node"], key_counts=no_hot_keys)
+    linked = placed.where(F.col("parent").isNotNull())
+    smallest = stored(linked.groupBy("parent").agg(F.min("first_id").alias("component_id")))
+    sizes = stars.where(F.col("node") == F.col("parent"))
+    rooted = placed.withColumn("parent", F.coalesce("parent", "node"))
+    named = lookup(rooted, smallest, ["parent"], key_counts=sizes)
+    return named.withColumn("component_id", F.coalesce("component_id", "first_id")).drop("parent")
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -47,21 +48,25 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _stars(links: DataFrame) -> DataFrame:
-    """Each linked node but the smallest of its component (``high``), with that one (``low``)."""
+    """Each linked ``node`` with its component's smallest as ``parent``, and its ``row_count``."""
     edges = _contracted(links, *links.columns)
-    while not _are_stars(edges):
-        parents = stored(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        hooked = salted_join(edges, parents, ["high"], "inner")
-        hooked = salted_join(hooked, parents.toDF("low", "above"), ["low"], "left")
-        source = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-        edges = _contracted(hooked, source, F.coalesce("above", "low"))
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    roles = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return roles.where("is_high = 1 AND links > 1").count() == 0
+    while True:
+        parents = stored(
+            edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+            .groupBy("node")
+            .agg(F.min("low").alias("parent"), F.count("*").alias("row_count"))
+        )
+        # In a star, every node but the smallest has a single link.
+        is_inner = (F.col("parent") < F.col("node")) & (F.col("row_count") > 1)
+        size, inner_nodes = parents.agg(F.count("*"), F.count_if(is_inner)).first()
+        if not inner_nodes:
+            return parents
+        for end in ("high", "low"):
+            above = parents.toDF(end, f"above_{end}", "row_count")
+            edges = lookup(edges, above.drop("row_count"), [end], "inner", size, key_counts=above)
+        to_parent = F.col("low") == F.col("above_high")
+        source = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
+        edges = _contracted(edges, source, "above_low")
 
 
 def _contracted(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
