@@ -2,10 +2,10 @@
 
 A source that is to give 1.4 times its words has each document once, and once more with
 probability 0.4. Independent draws would miss the target by whatever the long documents happen to
-do. The cube method instead moves the probabilities of three documents at a time, at random and
-without bias, along the direction that changes neither the expected documents nor the expected
-words, until one of them is 0 or 1. Tasks do that on small cells of a source and pass on the two
-documents still undecided; the last two of a source are rounded to come nearest its target.
+do. The cube method instead moves the probabilities, at random and without bias, in a direction
+that changes neither the expected documents nor the expected words, until one of them is 0 or 1.
+Tasks repeat that on small cells of a source, longest documents first, and pass on the two that
+stay undecided. The last two of a source, usually short, are rounded to come nearest its target.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def mix_sources(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    cell_rows: int = 2000,
+    cell_rows: int = 1000,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
@@ -105,21 +105,18 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(copy)
 
 
-def fly(chance: np.ndarray, rows: np.ndarray, words: np.ndarray, rng: np.random.Generator) -> None:
-    """Move all but two chances to 0 or 1, keeping their expectations and both weighted sums."""
-    while len(undecided := np.flatnonzero(chance % 1)) > 2:
-        triples = undecided[len(undecided) % 3 :].reshape(-1, 3)
-        direction = np.cross(rows[triples], words[triples])
-        # Among documents of one size the two constraints are the same.
-        alike = ~direction.any(axis=1)
-        direction[alike] = np.cross(rows[triples[alike]], [0, 0, 1])
-        now = chance[triples]
-        with np.errstate(divide="ignore"):
-            forward = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
-            back = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        step = np.where(rng.random(len(triples)) * (forward + back) < back, forward, -back)
-        moved = now + step[:, None] * direction
-        chance[triples] = np.where(np.abs(moved - moved.round()) < _DECIDED, moved.round(), moved)
+def fly(chance: np.ndarray, rows: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> None:
+    """Move all but two chances to 0 or 1, keeping their expectations and the rows and words taken.
+
+    Each chance is for some ``rows`` of one ``size``, and the sizes ascend.
+    """
+    while len(undecided := np.flatnonzero((chance > 0) & (chance < 1))) > 2:
+        now = chance[undecided]
+        direction = _balanced_direction(size[undecided], now * (1 - now)) / rows[undecided]
+        forward = 1 / np.maximum(direction / (1 - now), -direction / now).max()
+        back = 1 / np.maximum(-direction / (1 - now), direction / now).max()
+        moved = now + (forward if rng.random() * (forward + back) < back else -back) * direction
+        chance[undecided] = np.where(abs(moved - moved.round()) < _DECIDED, moved.round(), moved)
 
 
 def land(chance: np.ndarray, words: np.ndarray) -> None:
@@ -131,6 +128,20 @@ def land(chance: np.ndarray, words: np.ndarray) -> None:
     )
 
 
+def _balanced_direction(size: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """One more of the longest document, and the least change to the others that makes up for it.
+
+    Others of a single size cannot make up for a longer one, so then one of them leads.
+    """
+    lead = 0 if size[0] == size[-2] else -1
+    room[lead] = 0
+    centred = size - room @ size / room.sum()
+    slope = centred[lead] / (room @ centred**2) if size[0] < size[-1] else 0
+    direction = -room * (1 / room.sum() + slope * centred)
+    direction[lead] = 1
+    return direction
+
+
 def _targets(units: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     """Per source: ``row_count`` of units, ``source_size`` and ``target``."""
     sizes = units.groupBy("source").agg(
@@ -170,10 +181,9 @@ def _decide(units: DataFrame, cell_rows: int) -> DataFrame:
 
 def _balance(cell: pa.Table) -> pa.Table:
     cell = cell.sort_by([("size", "ascending"), ("draw", "ascending")])
-    chance, rows = (cell[name].to_numpy().astype(float) for name in ("chance", "rows"))
-    words = rows * cell["size"].to_numpy()
+    chance, rows, size = (cell[c].to_numpy().astype(float) for c in ("chance", "rows", "size"))
     seed = [cell["draw"][0].as_py() % 2**64, cell["cells"][0].as_py()]
-    fly(chance, rows, words, np.random.default_rng(seed))
+    fly(chance, rows, size, np.random.default_rng(seed))
     if cell["cells"][0].as_py() == 1:
-        land(chance, words)
+        land(chance, rows * size)
     return cell.set_column(cell.column_names.index("chance"), "chance", pa.array(chance))

@@ -30,13 +30,14 @@ def assert_balanced(rows):
         assert all(abs(doc.copies - target / size) < 1 for doc in docs)
 
 
-def test_the_flight_keeps_both_totals_and_every_expectation():
+@pytest.mark.parametrize("sizes", [[0, 0, 0, 7, 7, 7, 7, 7, 30, 50, 100, 2000], [7] * 12])
+def test_the_flight_keeps_both_totals_and_every_expectation(sizes):
     rng = np.random.default_rng(0)
-    start, rows = rng.random(12), np.array([1.0] * 10 + [2, 5])
-    words = rows * [0, 0, 0, 7, 7, 7, 7, 30, 100, 2000, 7, 50]
+    start, rows = rng.random(12), np.array([1.0, 1, 2, 5] * 3)
+    words = rows * sizes
     outcomes = np.tile(start, (3000, 1))
     for chance in outcomes:
-        fly(chance, rows, words, rng)
+        fly(chance, rows, np.array(sizes), rng)
     assert (np.count_nonzero(outcomes % 1, axis=1) <= 2).all()
     assert outcomes @ rows == pytest.approx(start @ rows)
     assert outcomes @ words == pytest.approx(start @ words)
@@ -102,4 +103,6 @@ def test_the_plan_shares_all_words_of_the_sample_documents(spark, medium_dir):
     assert_balanced(found)
     targets = [docs[0].target for docs in by_source(found).values()]
     assert sum(targets) == pytest.approx(sum(row.size for row in found))
+    taken = [sum(doc.taken for doc in docs) for docs in by_source(found).values()]
+    assert taken == pytest.approx(targets, rel=0.01)
     assert all(row.taken == row.size * row.copies <= 3 * row.size for row in found)
