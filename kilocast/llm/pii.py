@@ -172,7 +172,7 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePoli
     )
     everywhere = corpus.select(forms(F.regexp_extract_all("text", F.lit(f"{_LETTER}++"), 0)))
     counted = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
-    counted = stored(counted.join(together.select("form").distinct(), "form", "left_semi"))
+    counted = stored(counted.join(together.select("form").distinct(), "form"))
 
     information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
     disclosure = 1 + F.try_divide(F.log(F.col("both_docs") / F.col("form_docs")), information)
