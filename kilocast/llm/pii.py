@@ -111,7 +111,9 @@ def _texts_with_mentions(corpus: DataFrame, protected_terms: Sequence[str]) -> D
         .otherwise(True)
     )
     spelling = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(match))
-    mention = F.struct("kind", "start", "end", digest(F.concat(kind, spelling)).alias("entity"))
+    # Spark finds an array's distinct strings by hashing, but its distinct bytes pair by pair.
+    entity = F.hex(digest(F.concat(kind, spelling)))
+    mention = F.struct("kind", "start", "end", entity.alias("entity"))
     found = _matches(texts, patterns).where(valid)
     listed = found.groupBy("key").agg(F.collect_list(mention).alias("mentions"))
     return stored(texts.join(listed, "key"))
