@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilocast.llm import plans
-from kilocast.llm.frames import stored
 from kilocast.llm.mixing import mix_sources, repeat_rows, repeating_weights
 from kilocast.llm.pii import sanitise
 from kilocast.llm.simhash import drop_near_duplicates
 from kilocast.session import build_session
+from kilocast.sources.outputs import Outputs
 from kilocast.sources.tables import read_table
+from kilocast.storage import scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,10 +90,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on a folder's documents. Each reads the Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """All stages on a folder's documents.
+
+    Each reads the Parquet that the one before it wrote, and its working tables go when it ends.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Outputs.at(spark, None)
+    for name, stage in STAGES:
+        with scratch.scope(spark):
+            docs = results.write_table(name, stage(spark, docs, sf_dir))
     return docs
 
 
