@@ -207,9 +207,11 @@ def _repeats(texts: DataFrame, parse: Parse, task_rows: int) -> Iterator[DataFra
         suffixes = sized.where("row_count IS NULL")
 
     tasks = task_count(texts.sparkSession)
-    part = F.pmod("bucket", F.lit(max(ceil(listed.count() / task_rows), tasks)))
+    parts = tasks * max(ceil(listed.count() / task_rows / tasks), 1)
+    part = F.pmod("bucket", F.lit(parts)).cast("int")
     yield (
         suffixes.select("digest", "start", *_HALVES, part.alias("part"))
+        .repartitionById(tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda part: parse.repeats(part), "digest binary, start int, end int")
     )
