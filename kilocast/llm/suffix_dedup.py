@@ -11,14 +11,17 @@ No suffix array of the whole corpus is ever stored:
 1. Parse suffixes are bucketed by their trigger, with about one narrow row per 50 bytes. One that
    is alone in its bucket has no neighbour, and drops out.
 2. Each distinct text with suffixes left is parsed again, for their phrase and continuation.
-3. Tasks take whole buckets, order the dictionary's and the parse's suffixes as deep as a repeat
-   is long, and combine them. A bucket too large for a task is split down to single positions.
+3. A task takes whole buckets and builds the dictionary of their phrases. It sorts the parse
+   suffixes as sequences of phrase ranks, as deep as a repeat is long, ranks the dictionary's
+   suffixes, and combines the two. A bucket too large for a task is split down to single positions.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -32,7 +35,9 @@ from kilocast.llm.frames import digest, stored, union_all, utf8, with_lookup
 from kilocast.llm.spans import KeyedSpan, Span, between, list_spans, merged_column
 from kilocast.operators.skew import lookup, task_count
 
-# A phrase up to its closing trigger, and the parse suffix that begins with that trigger.
+# A phrase up to its closing trigger, and the parse suffix that begins with that trigger: its bytes
+# as far as a repeat can reach, and where its later phrases begin.
+_SUFFIX = "struct<head: binary, tail: binary, cuts: array<int>>"
 _HALVES = ("head", "tail")
 _HASHED_BYTES = 8
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -54,49 +59,50 @@ class Parse:
         """The length of a trigger."""
         return self.gap + _HASHED_BYTES
 
-    def phrases(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Per trigger, the first position it is the next trigger of, and its own position."""
+    def triggers(self, text: bytes) -> list[int]:
+        """Where the triggers of a text begin; a text too short to hold a repeat needs none."""
         if len(text) < self.length:
-            return np.empty(0, int), np.empty(0, int)
+            return []
         rolled = np.ndarray(len(text) - _HASHED_BYTES + 1, "<u8", text, strides=1)
         lowest = hashes = (rolled * _HASH_MULTIPLIER >> 32).astype(np.uint32)
         width = 1
         while step := min(width, self.gap + 1 - width):
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        triggers = np.flatnonzero(np.minimum(hashes[: -self.gap], hashes[self.gap :]) == lowest)
-        starts = np.concatenate([[0], triggers[:-1] + 1])
-        has_room = starts + self.length <= len(text)
-        return starts[has_room], triggers[has_room]
+        at_an_end = np.minimum(hashes[: -self.gap], hashes[self.gap :]) == lowest
+        return np.flatnonzero(at_an_end).tolist()
 
     def buckets(self, text: bytes) -> Iterator[KeyedSpan]:
-        """Each trigger's hash, with the positions that lead to it."""
-        starts, triggers = self.phrases(text)
-        size = self.trigger_bytes
-        for start, at in zip(starts.tolist(), triggers.tolist()):
-            yield xxh3_64_intdigest(text[at : at + size]) >> 1, start, at + 1
+        """Each trigger's hash, with the positions whose next trigger it is."""
+        size, last_start = self.trigger_bytes, len(text) - self.length
+        for before, at in pairwise([-1, *self.triggers(text)]):
+            if before < last_start:
+                yield xxh3_64_intdigest(text[at : at + size]) >> 1, before + 1, at + 1
 
     def suffixes(self, text: bytes, shared: list[dict[str, int]]) -> Iterator[KeyedSpan]:
-        """For the triggers in ``shared``: the phrase up to it and the parse suffix from it on."""
-        starts, triggers = self.phrases(text)
-        wanted = np.searchsorted(np.ravel(merged_column(shared)), triggers, side="right") % 2 == 1
-        for start, at in zip(starts[wanted].tolist(), triggers[wanted].tolist()):
-            end = min(at + self.length, len(text))
-            yield (text[start:at], text[at:end]), start, end
+        """A ``_SUFFIX`` for each trigger within the ``shared`` spans."""
+        triggers, reach = [-1, *self.triggers(text)], self.length - self.trigger_bytes
+        for low, high in merged_column(shared):
+            for number in range(bisect_left(triggers, low), bisect_left(triggers, high)):
+                start, at = triggers[number - 1] + 1, triggers[number]
+                end = min(at + self.length, len(text))
+                if end - start >= self.length:
+                    inside = triggers[number + 1 : bisect_right(triggers, at + reach, number)]
+                    cuts = tuple([later - at for later in inside])
+                    yield (text[start:at], text[at:end], cuts), start, end
 
     def repeats(self, suffixes: pa.Table) -> pa.Table:
         """The bytes that repeats cover around each trigger, for some whole buckets."""
-        suffixes = suffixes.sort_by("tail")
+        dictionary, parses = self._parsed(suffixes)
+        parse_order = sorted(range(len(parses)), key=lambda row: parses[row][1:])
+        suffixes = suffixes.take(parse_order)
+        in_use, phrase = np.unique([parses[row][0] for row in parse_order], return_inverse=True)
         head_length, tail_length = (pc.binary_length(suffixes[c]).to_numpy() for c in _HALVES)
-        common = _common_prefixes(_letters(suffixes["tail"], self.length + 1), tail_length)
-        letters, rank, phrase = self._dictionary(suffixes["head"], common)
+        common = _common_prefixes(suffixes["tail"].to_pylist(), tail_length)
 
         nearest, furthest = np.full(len(common), self.gap), np.full(len(common), -1)
-        for lead in range(head_length.max() + 1):
-            # The phrase ends that begin ``lead`` bytes before their trigger, ranked from the
-            # shorter ones. Rows are in parse order, so a stable sort gives the corpus order.
-            if lead:
-                extended = letters[:, lead - 1].astype(np.int64) << 32 | rank
-                rank = np.unique(extended, return_inverse=True)[1]
+        for lead, rank in enumerate(self._suffix_ranks([dictionary[at] for at in in_use])):
+            # The corpus suffixes that begin ``lead`` bytes before a trigger. The rows are in
+            # parse order, so a stable sort by the rank of the phrase's end gives corpus order.
             rows = np.flatnonzero((head_length >= lead) & (lead + tail_length >= self.length))
             order = rows[np.argsort(rank[phrase[rows]], kind="stable")]
             continuation = np.cumsum(common < self.length - lead)
@@ -109,12 +115,27 @@ class Parse:
         columns = {name: values.astype(np.int32) for name, values in spans.items()}
         return pa.table({"digest": suffixes["digest"], **columns}).filter(furthest >= 0)
 
-    def _dictionary(self, heads: pa.ChunkedArray, common: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Distinct phrases as letters back from the trigger and its rank, and each row's phrase."""
-        trigger = np.cumsum(common < self.trigger_bytes)
-        head = heads.combine_chunks().dictionary_encode().indices.to_numpy()
-        _, example, phrase = np.unique(trigger << 32 | head, return_index=True, return_inverse=True)
-        return _letters(pc.binary_reverse(heads.take(example)), self.gap), trigger[example], phrase
+    def _parsed(self, suffixes: pa.Table) -> tuple[list[bytes], list[list[int]]]:
+        """The sorted dictionary, and each row's phrases as their ranks in it."""
+        size, distinct, parses = self.trigger_bytes, {}, []
+        for head, tail, cuts in zip(*(suffixes[name].to_pylist() for name in (*_HALVES, "cuts"))):
+            following = [tail[a : b + size] for a, b in pairwise([0, *cuts, len(tail)])]
+            parses.append([distinct.setdefault(p, p) for p in (head + tail[:size], *following)])
+        dictionary = sorted(distinct)
+        rank = {phrase: at for at, phrase in enumerate(dictionary)}
+        return dictionary, [[rank[phrase] for phrase in parse] for parse in parses]
+
+    def _suffix_ranks(self, phrases: list[bytes]) -> Iterator[np.ndarray]:
+        """The order of the phrases' closing triggers, then of their ends one byte longer each time.
+
+        Each order is induced from the one before, so every distinct phrase is read only once.
+        """
+        size = self.trigger_bytes
+        _, rank = np.unique([phrase[-size:] for phrase in phrases], return_inverse=True)
+        yield rank
+        for letters in _letters([phrase[:-size][::-1] for phrase in phrases]).T[:-1]:
+            _, rank = np.unique(letters.astype(np.int64) << 32 | rank, return_inverse=True)
+            yield rank
 
 
 def remove_repeated_strings(
@@ -123,7 +144,7 @@ def remove_repeated_strings(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    task_rows: int = 50_000,
+    task_rows: int = 30_000,
 ) -> DataFrame:
     """Add the ``removed`` runs (``start``, ``end``) of each text's UTF-8 and the bytes ``kept``.
 
@@ -192,8 +213,8 @@ def _texts_in_question(texts: DataFrame, parse: Parse) -> DataFrame:
 
 def _repeats(texts: DataFrame, parse: Parse, task_rows: int) -> Iterator[DataFrame]:
     """Tables of ``digest``, ``start`` and ``end`` that together cover all repeats between texts."""
-    inputs, halves = texts.select("digest", "text", "shared"), "struct<head: binary, tail: binary>"
-    listed = list_spans(inputs, ["digest"], parse.suffixes, halves, listed=2)
+    inputs = texts.select("digest", "text", "shared")
+    listed = list_spans(inputs, ["digest"], parse.suffixes, _SUFFIX, listed=2)
     bucket = F.xxhash64(F.substring("key.tail", 1, parse.trigger_bytes)).alias("bucket")
     listed = stored(listed.select("digest", "start", "end", "key.*", bucket))
     yield listed.where(F.col("tail").isNull()).select("digest", "start", "end")
@@ -210,7 +231,7 @@ def _repeats(texts: DataFrame, parse: Parse, task_rows: int) -> Iterator[DataFra
     parts = tasks * max(ceil(listed.count() / task_rows / tasks), 1)
     part = F.pmod("bucket", F.lit(parts)).cast("int")
     yield (
-        suffixes.select("digest", "start", *_HALVES, part.alias("part"))
+        suffixes.select("digest", "start", *_HALVES, "cuts", part.alias("part"))
         .repartitionById(tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda part: parse.repeats(part), "digest binary, start int, end int")
@@ -250,12 +271,15 @@ def _repeats_by_position(suffixes: DataFrame, length: int) -> DataFrame:
     return covered.where(start.isNotNull()).select("digest", "start", "end")
 
 
-def _letters(strings: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.array(strings.to_pylist(), f"S{width}").view(np.uint8).reshape(-1, width)
+def _letters(strings: list[bytes]) -> np.ndarray:
+    """A row of bytes for each string, padded with at least one zero."""
+    width = max(map(len, strings)) + 1
+    return np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
 
 
-def _common_prefixes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How many bytes each string shares with the one before it. The last column is padding."""
+def _common_prefixes(strings: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    """How many bytes each string shares with the one before it."""
+    letters = _letters(strings)
     differs = letters[1:] != letters[:-1]
     differs[:, -1] = True
     shorter = np.minimum(lengths[1:], lengths[:-1])
