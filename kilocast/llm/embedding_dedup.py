@@ -77,7 +77,7 @@ def embedding_groups(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_component_ids(distinct, found.select("node", "root"))
 
-    def verdict(match: Column) -> dict[str, Column]:
+    def outcome(match: Column) -> dict[str, Column]:
         component = F.coalesce(match["component_id"], own_id)
         return {
             "n_links": F.zeroifnull(match["copies"] - 1) + F.zeroifnull(match["links"]),
@@ -85,7 +85,7 @@ def embedding_groups(
             "kept": F.coalesce(component == own_id, F.lit(False)),
         }
 
-    return with_lookup(rows, groups.join(degrees, "node", "left"), keys, verdict, salt_by=own_id)
+    return with_lookup(rows, groups.join(degrees, "node", "left"), keys, outcome, salt_by=own_id)
 
 
 def quantise(vectors: np.ndarray) -> Quantised:
