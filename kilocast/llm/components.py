@@ -1,8 +1,8 @@
 """Connected components of a table of links, however many there are.
 
-Each task first joins what its own links allow. Rounds of joins then hook every node under its
-smallest neighbour and halve the chains, until only stars remain. Each round is written to the
-shared folder, so a lost executor repeats no earlier one.
+In each round, tasks receive the links around some nodes and connect what those allow. A join then
+hooks every node under its smallest neighbour and halves the chains, until only stars remain. Each
+round is written to the shared folder, so a lost executor repeats no earlier one.
 """
 
 from __future__ import annotations
@@ -48,18 +48,21 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _stars(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its component's smallest as ``parent``, and its ``row_count``."""
+    """Each linked ``node`` with its component's smallest as ``parent``, and how hot it is."""
     edges = _contracted(links, *links.columns)
     while True:
         parents = stored(
-            edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+            _at_both_ends(edges)
             .groupBy("node")
-            .agg(F.min("low").alias("parent"), F.count("*").alias("row_count"))
+            .agg(
+                F.min("low").alias("parent"),
+                F.count("*").alias("row_count"),
+                (F.min("low") == F.max("low")).alias("in_star"),
+            )
         )
-        # In a star, every node but the smallest has a single link.
-        is_inner = (F.col("parent") < F.col("node")) & (F.col("row_count") > 1)
-        size, inner_nodes = parents.agg(F.count("*"), F.count_if(is_inner)).first()
-        if not inner_nodes:
+        size, in_stars = parents.agg(F.count("*"), F.count_if("in_star")).first()
+        parents = parents.drop("in_star")
+        if in_stars == size:
             return parents
         for end in ("high", "low"):
             above = parents.toDF(end, f"above_{end}", "row_count")
@@ -71,7 +74,13 @@ def _stars(links: DataFrame) -> DataFrame:
 
 def _contracted(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return stored(edges.where("high > low").distinct().mapInArrow(_contract, "high long, low long"))
+    # Rebalancing splits the links of a hot node. That may cost a round, but never a connection.
+    around = _at_both_ends(edges.where("high > low")).hint("rebalance", "node").drop("node")
+    return stored(around.mapInArrow(_contract, "high long, low long"))
+
+
+def _at_both_ends(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("node", F.explode(F.array("high", "low")))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
