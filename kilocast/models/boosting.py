@@ -18,9 +18,11 @@ from kilocast.schema import PREDICTION, WEIGHT
 from kilocast.session import side_by_side
 from kilocast.storage import scratch
 
-# Every tree level is a pass over all tasks, so they should be neither tiny nor uneven.
+# Every tree level is a pass over all tasks, so they should be neither tiny nor uneven. MLlib keeps
+# four bytes for each input of each row, set or not.
 _MIN_TASK_ROWS = 7_500
-_MAX_TASK_ROWS = 1_000_000
+_TASKS_FOR_LITTLE_DATA = 8
+_MAX_TASK_INPUTS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,10 @@ class SalesModel:
 
 
 def _examples(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Labelled vectors, dealt out evenly by a hash of the row so a fit ignores storage order."""
-    rows, cores = encoder.vocabulary.train_rows, train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(rows / _MAX_TASK_ROWS), min(cores, ceil(rows / _MIN_TASK_ROWS)))
+    """Labelled vectors, dealt out by a hash so that a fit ignores storage order and core count."""
+    rows, width = encoder.vocabulary.train_rows, encoder.vocabulary.width
+    fewest = min(_TASKS_FOR_LITTLE_DATA, ceil(rows / _MIN_TASK_ROWS))
+    tasks = max(ceil(rows * width / _MAX_TASK_INPUTS), fewest)
     hashed = encoder.encode(train).select(F.xxhash64(*train.columns).alias("_hash"), VECTOR, WEIGHT)
     return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
 

@@ -106,7 +106,7 @@ class Vocabulary:
         A column needs a name in the plan, so the caller says how many are acceptable.
         """
         if self.width > max_width:
-            raise SalesDataError(f"A wide table needs {self.width} columns, more than {max_width}")
+            raise SalesDataError(f"{self.width} columns are too many; the limit is {max_width}")
         names = level_names()
         indicators = {
             f"{FILE_HEADERS.get(source, source)}_{level}": (names[source] == level).cast("int")

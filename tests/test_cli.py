@@ -26,12 +26,31 @@ def test_from_one_workbook_to_a_chart(spark, tmp_path, caplog):
     assert values(spark.read.parquet(str(more / "chart_lines")), "point_no") == [1, 2, 3]
 
     assert run("score", "--history", batch / "sales", "--wide", 13, *saved) == 1
-    assert "needs 14 columns" in caplog.text
+    assert "14 columns are too many" in caplog.text
     assert run("score", "--history", batch / "sales", "--wide", *saved) == 0
     exported = spark.read.json(str(more / "history.json")).columns
     assert sum(name.startswith("prod_city_") for name in exported) == 1
 
 
+def test_a_model_with_extra_inputs_is_evaluated_and_reforecasts(spark, small_dir, tmp_path, caplog):
+    history, feed = tmp_path / "history", f"{small_dir}/sales_feed.parquet"
+    sales = spark.read.parquet(f"{small_dir}/sales_history.parquet")
+    sales.withColumn("ordered_kg", sales.sales_kg).write.parquet(str(history))
+    fitting = ("--extra-inputs", "ordered_kg", "--trees", 1, "--output", tmp_path)
+    assert run("retrain", "--history", history, *fitting) == 0
+
+    saved = ("--model", tmp_path / "model", "--output", tmp_path)
+    assert run("evaluate", "--history", history, *saved) == 0
+    assert spark.read.json(str(tmp_path / "test_period_metrics.json")).first().mae < 1
+    assert run("evaluate", "--history", f"{small_dir}/sales_history.parquet", *saved) == 1
+    assert "ordered_kg must be numeric or boolean, but is missing" in caplog.text
+
+    period = ("--cut", "2024-12-20", "--days", 2)
+    assert run("reforecast", "--input", history, "--feed", feed, *period, *saved) == 0
+    exported = spark.read.csv(str(tmp_path / "reforecast.csv"), header=True)
+    assert set(values(exported, "Дата")) == {"2024-12-21", "2024-12-22"}
+
+
 @pytest.mark.parametrize(("option", "trees"), [((), 500), (("--trees", 7), 7)])
 def test_a_plan_grows_500_trees_unless_told_otherwise(spark, tmp_path, monkeypatch, option, trees):
     def count_trees(spark, data_dir, *, settings):
