@@ -50,7 +50,7 @@ class DisclosurePolicy:
     """
 
     threshold: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     context_chars: int = 200
     stem_chars: int = 3
     protected_terms: Sequence[str] = ()
