@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.llm.frames import digest, or_empty, stored, with_lookup
-from kilocast.operators.skew import lookup
 
 # The shapes of personal data. Possessive repeats and look-behinds change no match; they keep the
 # search linear and off the stack on long runs of letters or digits.
@@ -36,6 +35,8 @@ REMOVED = "[REMOVED]"
 _MAY_HOLD_ANY = r"@|\+[0-9]|[0-9](?:\.[0-9]++\.[0-9]|(?:[\x20-]?[0-9]){13})"
 _IP_PART = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})$"
 _LETTER, _NO_LETTER = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]"
+_WORD = f"{_LETTER}++"
+_MOST_ALTERNATIVES = 100
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -43,14 +44,16 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term occurs with an entity in a document if it lies within ``context_chars`` of a mention.
-    That must be so in ``min_texts`` different texts, since any rare word seems to identify what it
-    stood beside once, and its disclosure must reach ``threshold``. A generalised term keeps
-    ``stem_chars`` characters. ``protected_terms`` are entities too, as whole words in any case.
+    A term occurs with an entity in a document if it lies within ``context_chars`` of a mention. It
+    is revealing if its disclosure reaches ``threshold``, as that of a name found nowhere else does.
+    Raising ``min_texts`` spares terms that stand beside the entity in fewer different texts.
+
+    A generalised term keeps ``stem_chars`` characters. ``protected_terms`` are entities too, as
+    whole words in any case.
     """
 
     threshold: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     context_chars: int = 200
     stem_chars: int = 3
     protected_terms: Sequence[str] = ()
@@ -164,22 +167,25 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePoli
         both = _let(terms, lambda terms: F.array_union(terms, F.transform(terms, stem)))
         return F.explode(both).alias("form")
 
-    near = _words_near_entities(texts, policy).select("*", forms(F.array("word")))
+    near = _words_near_entities(texts, policy.context_chars).select("*", forms(F.array("word")))
     together = stored(
         near.drop("word")
         .distinct()
-        .groupBy("entity", "entity_docs", "form")
+        .groupBy("entity", "form")
         .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    everywhere = corpus.select(forms(F.regexp_extract_all("text", F.lit(f"{_LETTER}++"), 0)))
-    counted = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
-    counted = stored(counted.join(together.select("form").distinct(), "form"))
+    everywhere = corpus.select(forms(F.regexp_extract_all("text", F.lit(_WORD), 0)))
+    per_form = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
+    entities = texts.withColumn("entity", F.explode(F.array_distinct("mentions.entity")))
+    per_entity = entities.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
+    counted = stored(_matched(together, per_form, ["form"], salt_by="entity"))
+    counted = _matched(counted, per_entity, ["entity"], salt_by="form")
 
     information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
     disclosure = 1 + F.try_divide(F.log(F.col("both_docs") / F.col("form_docs")), information)
-    risks = lookup(together, counted, ["form"], "inner").where(disclosure >= policy.threshold)
-    risky = lookup(near, stored(risks.select("entity", "form")), ["entity", "form"], "inner")
+    risks = counted.where(disclosure >= policy.threshold).select("entity", "form")
+    risky = _matched(near, risks, ["entity", "form"], salt_by="key")
 
     term, too_telling = F.col("term"), F.col("forms")
     replacement = F.when(F.array_contains(too_telling, stem(term)), REMOVED).otherwise(stem(term))
@@ -191,16 +197,20 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePoli
     )
 
 
-def _words_near_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per text, each ``word`` around each ``entity`` that enough texts mention."""
-    entities = stored(
-        texts.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("row_count"))
-        .where(F.col("row_count") >= policy.min_texts)
-    )
+def _matched(rows: DataFrame, table: DataFrame, keys: list[str], salt_by: str) -> DataFrame:
+    """An inner join that spreads a frequent word or a much-mentioned entity over all tasks."""
+
+    def columns(match: Column) -> dict[str, Column]:
+        return {name: match[name] for name in table.columns}
+
+    found = with_lookup(rows, table, {key: F.col(key) for key in keys}, columns, F.col(salt_by))
+    return found.dropna(subset=keys)
+
+
+def _words_near_entities(texts: DataFrame, context_chars: int) -> DataFrame:
+    """Per text, each distinct ``word`` around each ``entity``."""
     # One character more on each side shows whether the outermost words are whole.
-    reach = policy.context_chars + 1
+    reach = context_chars + 1
     padded = F.concat(F.lit(" " * reach), "text", F.lit(" " * reach))
 
     def contexts(cut: Callable[[Column, Column], Column]) -> Column:
@@ -213,20 +223,17 @@ def _words_near_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFram
         )
 
     around = texts.select("key", "copies", F.inline(_with_cuts(padded, contexts)))
-    words = F.regexp_extract_all("context", F.lit(f"(?<={_NO_LETTER}){_LETTER}++(?!\\z)"), 0)
-    return stored(
-        lookup(around, entities, ["entity"], "inner", key_counts=entities)
-        .select("key", "copies", "entity", "entity_docs", F.explode(words).alias("word"))
-        .distinct()
-    )
+    words = F.regexp_extract_all("context", F.lit(f"(?<={_NO_LETTER}){_WORD}(?!\\z)"), 0)
+    return stored(around.withColumn("word", F.explode(words)).drop("context").distinct())
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    words = terms.groupBy("key").agg(_any_word_of(F.collect_list("word")).alias("pattern"))
-    found = _matches(texts.join(words, "key"), {"term": F.col("pattern")})
-    named = found.withColumn("term", F.lower("match")).join(terms, ["key", "term"], "left")
-    replacement = F.coalesce("replacement", F.lit(REMOVED)).alias("replacement")
-    return named.select("key", "kind", "start", "end", replacement)
+    """Every use of a text's revealing terms. The join picks them; the pattern only saves rows."""
+    few = F.when(F.count("*") <= _MOST_ALTERNATIVES, _any_word_of(F.collect_list("word")))
+    patterns = terms.groupBy("key").agg(few.otherwise(_WORD).alias("pattern"))
+    found = _matches(texts.join(patterns, "key"), {"term": F.col("pattern")})
+    named = found.withColumn("term", F.lower("match")).join(terms, ["key", "term"])
+    return named.select("key", "kind", "start", "end", "replacement")
 
 
 def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:

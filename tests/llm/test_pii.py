@@ -74,7 +74,7 @@ class TestDisclosure:
 
     def test_terms_are_generalised_or_removed_by_what_they_reveal(self, spark):
         far_below = self.LETTERS[0] + " 😀" * 200 + " ZORBLAT Zorblats"
-        found = sanitised(spark, [far_below, *self.LETTERS[1:], *self.OTHERS])
+        found = sanitised(spark, [far_below, *self.LETTERS[1:], *self.OTHERS], min_texts=2)
         assert found[1].text == "dear [REMOVED] of que… in Marwick, [EMAIL], ref1"
         assert [span[:3] for span in found[1].spans] == [
             ("term", 5, 12),
@@ -91,15 +91,20 @@ class TestDisclosure:
             assert ("Marwick" in found[0].text) == stays and found[4].text == "Marwick 0"
 
 
-def test_copies_are_no_evidence_and_distant_words_are_no_context(spark):
+def test_a_name_found_only_beside_an_address_goes_with_it(spark):
+    found = sanitised(spark, ["ask Zorblat at 10.0.0.1", *["ask at once"] * 9])
+    assert found[0].text == "ask [REMOVED] at [IP]"
+
+
+def test_copies_are_one_text_and_distant_words_are_no_context(spark):
     copies = ["Zorblat a@example.com"] * 9
     distant = [f"{n} Quenton and b@example.com" for n in range(3)]
-    found = sanitised(spark, [*copies, *distant, *["and"] * 40], context_chars=11)
+    found = sanitised(spark, [*copies, *distant, *["and"] * 40], context_chars=11, min_texts=2)
     assert (found[0].text, found[9].text) == ("Zorblat [EMAIL]", "0 Quenton and [EMAIL]")
 
 
 def test_named_terms_are_protected_with_what_reveals_them(spark):
-    texts = [f"{n} has Grue-Pox and takes zorbamol" for n in range(3)] + ["has and takes"] * 30
+    texts = [f"{n} has Grue-Pox and takes zorbamol" for n in range(3)] + ["0 has and takes"] * 30
     found = sanitised(spark, [*texts, "a grue-poxy day"], protected_terms=["grue-pox", "(a|b)"])
     assert found[0].text == "0 has [PROTECTED] and takes [REMOVED]"
     assert found[-1].text == "a grue-poxy day"
@@ -108,14 +113,14 @@ def test_named_terms_are_protected_with_what_reveals_them(spark):
 def test_odd_rows_have_their_stated_results(spark):
     runs = "a" * 300_000 + " " + "1 " * 200_000 + "2" * 300_000 + " x@" + "y." * 100_000 + "z"
     rows = [(1, None), (2, ""), (3, "10.0.0.1"), (3, "10.0.0.1"), (3, "none"), (None, "10.0.0.1")]
-    rows += [(4, runs), (5, " ".join(f"é{n}@example.com" for n in range(30_000)))]
+    rows += [(4, runs), (5, " ".join(f"none 😀{n}@example.com name{n}" for n in range(5_000)))]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     found = sanitise(docs.withColumn("spans", F.lit("?"))).collect()
     assert corpus.clashing_columns_survive(found)
     assert Counter((row.doc_id, row.text, len(row.spans)) for row in found) == Counter(
         [(1, None, 0), (2, "", 0), (3, "none", 0), *((n, "[IP]", 1) for n in (3, 3, None))]
         + [(4, runs[: runs.index("x@")] + "[EMAIL]", 1)]
-        + [(5, " ".join(["é[EMAIL]"] * 30_000), 30_000)]
+        + [(5, " ".join(["none 😀[EMAIL] [REMOVED]"] * 5_000), 10_000)]
     )
     assert sanitised(spark, []) == []
 

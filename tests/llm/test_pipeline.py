@@ -24,7 +24,7 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, "web") for n, text in (TOXIC | CLEAN).items()]
     rows += [(200, CLEAN[40] + "\n", "web"), (41, CLEAN[41], "web"), (201, WITH_ADDRESS, "books")]
-    rows += [(202, None, None), (203, "", None), (None, "no id", None)]
+    rows += [(202, None, None), (203, "", None), (None, "write to us soon", None)]
     rows += [(204, "long " * 50_000, "z")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     extra = {name: F.lit("mine") for name in ("spans", "size", "copies", "target", "score")}
