@@ -16,7 +16,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache
 from math import inf
 
 import numpy as np
@@ -27,13 +27,12 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kilocast.llm.batches import pieces, release_memory
 from kilocast.llm.frames import or_empty
-from kilocast.llm.spans import pieces
 from kilocast.storage import files
 
 _BYTES_AT_ONCE = 32 << 20
 _RUNS_PER_TRIE = 30_000
-_REMEMBERED = 1 << 17
 
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -109,16 +108,21 @@ class BpeTokenizer:
         return bpe_round_trip(F.make_valid_utf8(or_empty(text)))
 
     def _encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        split = self._splitter()
-        for held in _numbered_runs(batches):
-            runs = pa.chunked_array([piece.values for piece in held]).unify_dictionaries().chunks
-            # In this order runs that begin alike meet in one trie, and a trie stays small.
-            order = pc.sort_indices(pc.utf8_lower(runs[0].dictionary)).to_numpy()
-            portions = np.split(order, range(_RUNS_PER_TRIE, len(order), _RUNS_PER_TRIE))
-            encoded = [self._encode_runs(runs[0].dictionary.take(at), split) for at in portions]
-            ids = pa.concat_arrays(encoded).take(np.argsort(order))
-            for piece, numbered in zip(held, runs):
-                yield _joined(ids.take(numbered.indices), piece.offsets)
+        for encoded in map(self._encode_pieces, _numbered_runs(batches)):
+            yield from encoded
+        release_memory()
+
+    def _encode_pieces(self, held: list[pa.ListArray]) -> Iterator[pa.ListArray]:
+        runs = pa.chunked_array([piece.values for piece in held]).unify_dictionaries().chunks
+        distinct, split = runs[0].dictionary, self._splitter()
+        # In this order runs that begin alike meet in one trie, and a trie stays small.
+        order = pc.sort_indices(pc.utf8_lower(distinct)).to_numpy()
+        release_memory()
+        portions = np.split(order, range(_RUNS_PER_TRIE, len(order), _RUNS_PER_TRIE))
+        ids = pa.concat_arrays([self._encode_runs(distinct.take(at), split) for at in portions])
+        ids = ids.take(np.argsort(order))
+        for piece, numbered in zip(held, runs):
+            yield _joined(ids.take(numbered.indices), piece.offsets)
 
     def _encode_runs(self, runs: pa.Array, split: Callable[[str], list[str]]) -> pa.ListArray:
         # The pattern never keeps the string of a special token in one piece, so it is no word.
@@ -193,7 +197,7 @@ class Merges:
         return pa.ListArray.from_arrays(np.array(offsets), np.array(ids)).take(np.argsort(order))
 
     def _walk(self, words: Iterable[str]) -> Iterator[list[int]]:
-        advance, stay_apart = self._remembering
+        advance, stay_apart = cache(self._advance), cache(self._stay_apart)
         # Per prefix on the way down: its longest end that begins a token, its last token, and the
         # length of the prefix before that token.
         path = [("", -1, 0)]
@@ -216,10 +220,6 @@ class Merges:
                     tokens.append(token)
                 yield tokens[::-1]
 
-    @cached_property
-    def _remembering(self) -> tuple[Callable, Callable]:
-        return lru_cache(_REMEMBERED)(self._advance), lru_cache(_REMEMBERED)(self._stay_apart)
-
     def _advance(self, end: str) -> tuple[str, tuple[tuple[int, int], ...]]:
         """The longest suffix that begins a token, and the suffixes that are one, with lengths."""
         while end not in self._beginnings:

@@ -4,27 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kilocast.llm.batches import pieces, release_memory
+
 Span = tuple[int, int]
 KeyedSpan = tuple[Hashable, int, int]
 
-_PIECE_BYTES = 4 << 20
-
-
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of about 4 MB of text, which bounds the Python objects made of one."""
-    lengths = pc.binary_length(texts).to_numpy()
-    piece = (np.cumsum(lengths, dtype=np.int64) - lengths) // _PIECE_BYTES
-    starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
-
 
 def merged(spans: Iterable[Span]) -> list[Span]:
     """The maximal runs that half-open spans cover, in order."""
@@ -92,6 +82,7 @@ def list_spans(
                     row, *spans = ([span[field] for span in found] for field in range(4))
                     owners = batch[part].select(owner).take(row).columns
                     yield pa.record_batch([*owners, *spans], schema=arrow_schema)
+        release_memory()
 
     # The order also makes a task that is run again settle the same spans as the first time.
     return rows.sortWithinPartitions(*map(F.asc_nulls_last, owner)).mapInArrow(scan, schema)

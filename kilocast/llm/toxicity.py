@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from kilocast.llm.batches import release_memory
 from kilocast.llm.frames import stored, utf8
 from kilocast.operators.skew import lookup
 
@@ -78,6 +79,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            release_memory()
             weights = _dense(self.coordinates, self.weights)
             for texts in batches:
                 examples = (features(text.as_py()) for text in texts)
@@ -167,7 +169,7 @@ def _train(shard: pa.Table, state: pa.Table, settings: FtrlSettings) -> pa.Table
         slowing = (np.sqrt(n_after) - np.sqrt(n_before)) / settings.alpha
         z[at] = z_before + gradient - slowing * weights
     # The millions of coordinates far below the threshold start the next round afresh.
-    promising = np.flatnonzero(np.abs(z) > settings.l1 / 4).astype(np.int32)
+    promising = np.flatnonzero((z > settings.l1 / 4) | (z < -settings.l1 / 4)).astype(np.int32)
     return pa.table({"coordinate": promising, "z": z[promising], "n": n[promising]})
 
 
