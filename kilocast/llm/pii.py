@@ -171,20 +171,17 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePoli
     together = stored(
         near.drop("word")
         .distinct()
-        .groupBy("entity", "form")
+        .groupBy("entity", "entity_docs", "form")
         .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
     everywhere = corpus.select(forms(F.regexp_extract_all("text", F.lit(_WORD), 0)))
     per_form = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
-    entities = texts.withColumn("entity", F.explode(F.array_distinct("mentions.entity")))
-    per_entity = entities.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
-    counted = stored(_matched(together, per_form, ["form"], salt_by="entity"))
-    counted = _matched(counted, per_entity, ["entity"], salt_by="form")
+    counted = _matched(together, per_form, ["form"], salt_by="entity")
 
     information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
     disclosure = 1 + F.try_divide(F.log(F.col("both_docs") / F.col("form_docs")), information)
-    risks = counted.where(disclosure >= policy.threshold).select("entity", "form")
+    risks = stored(counted.where(disclosure >= policy.threshold).select("entity", "form"))
     risky = _matched(near, risks, ["entity", "form"], salt_by="key")
 
     term, too_telling = F.col("term"), F.col("forms")
@@ -208,7 +205,9 @@ def _matched(rows: DataFrame, table: DataFrame, keys: list[str], salt_by: str) -
 
 
 def _words_near_entities(texts: DataFrame, context_chars: int) -> DataFrame:
-    """Per text, each distinct ``word`` around each ``entity``."""
+    """Per text, each distinct ``word`` around each ``entity``, with its ``entity_docs`` in all."""
+    entities = texts.withColumn("entity", F.explode(F.array_distinct("mentions.entity")))
+    per_entity = entities.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
     # One character more on each side shows whether the outermost words are whole.
     reach = context_chars + 1
     padded = F.concat(F.lit(" " * reach), "text", F.lit(" " * reach))
@@ -223,6 +222,7 @@ def _words_near_entities(texts: DataFrame, context_chars: int) -> DataFrame:
         )
 
     around = texts.select("key", "copies", F.inline(_with_cuts(padded, contexts)))
+    around = _matched(around, per_entity, ["entity"], salt_by="key")
     words = F.regexp_extract_all("context", F.lit(f"(?<={_NO_LETTER}){_WORD}(?!\\z)"), 0)
     return stored(around.withColumn("word", F.explode(words)).drop("context").distinct())
 
