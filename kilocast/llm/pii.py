@@ -1,8 +1,8 @@
 """Sanitising personal data and the terms that give it away, in DataFrame functions alone.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers, and any
-terms the caller names. Hiding them is not enough if the name or street beside one occurs hardly
-anywhere else. So the corpus is asked how much each nearby term ``t`` reveals of an entity ``e``:
+terms the caller names. Hiding them is not enough if a name or street in the same text occurs hardly
+anywhere else. So the corpus is asked how much each term ``t`` there reveals of an entity ``e``:
 
     disclosure = PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.llm.frames import digest, or_empty, stored, with_lookup
+from kilocast.operators.skew import spread
 
 # The shapes of personal data. Possessive repeats and look-behinds change no match; they keep the
 # search linear and off the stack on long runs of letters or digits.
@@ -37,6 +38,7 @@ _IP_PART = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})$"
 _LETTER, _NO_LETTER = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]"
 _WORD = f"{_LETTER}++"
 _MOST_ALTERNATIVES = 100
+_ROUNDING_ROOM = 1 + 1e-9
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -44,9 +46,9 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term occurs with an entity in a document if it lies within ``context_chars`` of a mention. It
-    is revealing if its disclosure reaches ``threshold``, as that of a name found nowhere else does.
-    Raising ``min_texts`` spares terms that stand beside the entity in fewer different texts.
+    A term occurs with an entity in every document that holds both, however far apart. It is
+    revealing if its disclosure reaches ``threshold``, as that of a name found nowhere else does.
+    Raising ``min_texts`` spares terms that occur with the entity in fewer different texts.
 
     A generalised term keeps ``stem_chars`` characters. ``protected_terms`` are entities too, as
     whole words in any case.
@@ -54,7 +56,6 @@ class DisclosurePolicy:
 
     threshold: float = 0.9
     min_texts: int = 1
-    context_chars: int = 200
     stem_chars: int = 3
     protected_terms: Sequence[str] = ()
 
@@ -71,7 +72,7 @@ def sanitise(
     A span has a ``kind`` from ``KINDS``, a ``start`` and exclusive ``end`` in code points of the
     original, and a ``replacement``. They are ordered by start, then kind, and may overlap. Each
     pattern's leftmost matches are taken, and those that fail its check are dropped. A revealing
-    term is replaced throughout the documents where it stands near the entity, so a document
+    term is replaced throughout the documents that also hold the entity, so a document
     without entities never changes.
 
     Null and empty texts stay so and have no spans. Copies and repeated rows count as documents,
@@ -156,7 +157,12 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per text, each revealing ``term`` with a ``word`` that spells it and its ``replacement``."""
+    """Per text, each revealing ``term`` with a ``word`` that spells it and its ``replacement``.
+
+    A form shares at most ``entity_docs`` documents with an entity. So among N documents it cannot
+    reach the threshold if it is in more than ``entity_docs * (N / entity_docs) ** (1 - threshold)``
+    of them, and such pairs need no counting.
+    """
 
     def stem(term: Column) -> Column:
         shortened = F.concat(F.substring(term, 1, policy.stem_chars), F.lit("…"))
@@ -167,22 +173,33 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: DisclosurePoli
         both = _let(terms, lambda terms: F.array_union(terms, F.transform(terms, stem)))
         return F.explode(both).alias("form")
 
-    near = _words_near_entities(texts, policy.context_chars).select("*", forms(F.array("word")))
-    together = stored(
-        near.drop("word")
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    per_form = corpus.select(forms(words)).groupBy("form").agg(F.count("*").alias("form_docs"))
+
+    rarity = F.lit(corpus.count()) / F.col("entity_docs")
+    most_docs = F.col("entity_docs") * F.pow(rarity, 1.0 - policy.threshold) * _ROUNDING_ROOM
+    entities = _distinct_entities(texts)
+    # A text's loosest bound drops its common forms before they are paired with each entity.
+    loosest = entities.groupBy("key").agg(F.max(most_docs).alias("most_docs"))
+    in_texts = (
+        spread(texts.join(loosest, "key"), "key")
+        .select("key", "most_docs", F.explode(F.array_distinct(words)).alias("word"))
+        .select("*", forms(F.array("word")))
+    )
+    rare = _matched(in_texts, per_form, ["form"], salt_by="key").where("form_docs <= most_docs")
+    pairs = rare.drop("most_docs").join(entities, "key")
+    pairs = stored(pairs.where(F.col("form_docs") <= most_docs))
+    counted = (
+        pairs.drop("word")
         .distinct()
-        .groupBy("entity", "entity_docs", "form")
+        .groupBy("entity", "entity_docs", "form", "form_docs")
         .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    everywhere = corpus.select(forms(F.regexp_extract_all("text", F.lit(_WORD), 0)))
-    per_form = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
-    counted = _matched(together, per_form, ["form"], salt_by="entity")
 
-    information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
-    disclosure = 1 + F.try_divide(F.log(F.col("both_docs") / F.col("form_docs")), information)
+    disclosure = 1 + F.try_divide(F.log(F.col("both_docs") / F.col("form_docs")), F.log(rarity))
     risks = stored(counted.where(disclosure >= policy.threshold).select("entity", "form"))
-    risky = _matched(near, risks, ["entity", "form"], salt_by="key")
+    risky = _matched(pairs, risks, ["entity", "form"], salt_by="key")
 
     term, too_telling = F.col("term"), F.col("forms")
     replacement = F.when(F.array_contains(too_telling, stem(term)), REMOVED).otherwise(stem(term))
@@ -204,27 +221,23 @@ def _matched(rows: DataFrame, table: DataFrame, keys: list[str], salt_by: str) -
     return found.dropna(subset=keys)
 
 
-def _words_near_entities(texts: DataFrame, context_chars: int) -> DataFrame:
-    """Per text, each distinct ``word`` around each ``entity``, with its ``entity_docs`` in all."""
-    entities = texts.withColumn("entity", F.explode(F.array_distinct("mentions.entity")))
-    per_entity = entities.groupBy("entity").agg(F.sum("copies").alias("entity_docs"))
-    # One character more on each side shows whether the outermost words are whole.
-    reach = context_chars + 1
-    padded = F.concat(F.lit(" " * reach), "text", F.lit(" " * reach))
-
-    def contexts(cut: Callable[[Column, Column], Column]) -> Column:
-        return F.transform(
-            "mentions",
-            lambda mention: F.struct(
-                mention["entity"].alias("entity"),
-                cut(mention["start"], mention["end"] + 2 * reach).alias("context"),
-            ),
-        )
+def _distinct_entities(texts: DataFrame) -> DataFrame:
+    """Per text, its ``key`` and ``copies`` with each ``entity`` and its ``entity_docs`` in all.
 
-    around = texts.select("key", "copies", F.inline(_with_cuts(padded, contexts)))
-    around = _matched(around, per_entity, ["entity"], salt_by="key")
-    words = F.regexp_extract_all("context", F.lit(f"(?<={_NO_LETTER}){_WORD}(?!\\z)"), 0)
-    return stored(around.withColumn("word", F.explode(words)).drop("context").distinct())
+    Entities found in just the same texts are revealed by the same terms, so one stands for all.
+    The keys are digests, so their sum names a set of texts without gathering it in one row.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = texts.select("key", "copies", entity)
+    halves = [F.conv(F.hex(F.substring("key", at, 8)), 16, 10) for at in (1, 9)]
+    text_set = F.array(*(F.sum(half.cast("decimal(28, 0)")) for half in halves))
+    firsts = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), text_set.alias("text_set"))
+        .groupBy("text_set", "entity_docs")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return stored(_matched(held, firsts.drop("text_set"), ["entity"], salt_by="key"))
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from math import log
 
 from pyspark.sql import functions as F
 
@@ -96,11 +97,55 @@ def test_a_name_found_only_beside_an_address_goes_with_it(spark):
     assert found[0].text == "ask [REMOVED] at [IP]"
 
 
-def test_copies_are_one_text_and_distant_words_are_no_context(spark):
+def test_a_name_goes_however_far_it_is_from_the_address(spark):
+    body = "and so on " * 500
+    found = sanitised(spark, [f"Zorblat {body}zb@example.com", *[body] * 9])
+    assert found[0].text == f"[REMOVED] {body}[EMAIL]"
+
+
+def test_a_distant_use_counts_for_the_link_and_not_against_it(spark):
+    body = "and so on " * 50
+    letters = ["Zorblat zb@example.com", *(f"Zorblat {body * n}zb@example.com" for n in (1, 2, 3))]
+    assert sanitised(spark, [*letters, *[body] * 60])[0].text == "[REMOVED] [EMAIL]"
+
+
+def test_random_texts_lose_what_a_count_of_all_pairs_finds(spark):
+    rng, threshold = random.Random(0), 0.7
+    pool = ["".join(rng.choices("abcde", k=rng.randrange(3, 6))) for _ in range(200)]
+    hosts = [f"10.0.0.{n}" for n in range(25)] + ["10.0.1.1 10.0.1.2", *["10.0.2.1"] * 5]
+    texts = [
+        " ".join(rng.choices(pool, k=5) + ["so"] * 80 + rng.choices(hosts, k=rng.randrange(3)))
+        for _ in range(90)
+    ]
+    texts += texts[:11]
+
+    def stem(word):
+        return word[:3] + "…" * (len(word) > 3)
+
+    entities = [{text[start:end] for _, start, end in plain_spans(text)} for text in texts]
+    forms = [{form for word in text.split() for form in (word, stem(word))} for text in texts]
+
+    def reveals(form, entity):
+        holders = [entity in held for held, own in zip(entities, forms) if form in own]
+        share = sum(entity in held for held in entities) / len(texts)
+        return log(sum(holders) / len(holders) / share) / -log(share) >= threshold
+
+    def replaced(word, held):
+        if word in held:
+            return "[IP]"
+        safe = (form for form in (word, stem(word)) if not any(reveals(form, e) for e in held))
+        return next(safe, "[REMOVED]")
+
+    expected = [" ".join(replaced(w, held) for w in t.split()) for t, held in zip(texts, entities)]
+    assert all(any(mark in text for text in expected) for mark in ("…", "[REMOVED]"))
+    assert [row.text for row in sanitised(spark, texts, threshold=threshold)] == expected
+
+
+def test_copies_are_one_text_and_different_texts_add_up(spark):
     copies = ["Zorblat a@example.com"] * 9
-    distant = [f"{n} Quenton and b@example.com" for n in range(3)]
-    found = sanitised(spark, [*copies, *distant, *["and"] * 40], context_chars=11, min_texts=2)
-    assert (found[0].text, found[9].text) == ("Zorblat [EMAIL]", "0 Quenton and [EMAIL]")
+    different = [f"{n} Quenton and b@example.com" for n in range(3)]
+    found = sanitised(spark, [*copies, *different, *["and"] * 40], min_texts=2)
+    assert (found[0].text, found[9].text) == ("Zorblat [EMAIL]", "0 [REMOVED] and [EMAIL]")
 
 
 def test_named_terms_are_protected_with_what_reveals_them(spark):
@@ -119,7 +164,7 @@ def test_odd_rows_have_their_stated_results(spark):
     assert corpus.clashing_columns_survive(found)
     assert Counter((row.doc_id, row.text, len(row.spans)) for row in found) == Counter(
         [(1, None, 0), (2, "", 0), (3, "none", 0), *((n, "[IP]", 1) for n in (3, 3, None))]
-        + [(4, runs[: runs.index("x@")] + "[EMAIL]", 1)]
+        + [(4, "[REMOVED] " + "1 " * 200_000 + "222… [EMAIL]", 3)]
         + [(5, " ".join(["none 😀[EMAIL] [REMOVED]"] * 5_000), 10_000)]
     )
     assert sanitised(spark, []) == []
