@@ -24,6 +24,16 @@ from kilocast.llm.spans import KeyedSpan, Span, between, list_spans, merged_colu
 # A sentence ends with its closing marks and the white space after them, or with its line.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？\n]\s*""")
 
+# Scripts without spaces between words. In Han, kana, Bopomofo and Yi a character is a syllable.
+_SYLLABLES = (
+    "\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\ua48f\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff"
+)
+# In Thai, Lao, Tibetan, Burmese, Khmer, the Tai scripts, Balinese and Javanese it is a letter.
+_LETTERS = "\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff"
+_UNSPACED = re.compile(f"[{_SYLLABLES}{_LETTERS}]")
+_WORD = re.compile(rf"(?:[{_SYLLABLES}]|[{_LETTERS}]{{1,4}})[^\w\s]*|[^\s{_SYLLABLES}{_LETTERS}]+")
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -31,6 +41,9 @@ class PassageRule:
 
     It needs ``sentences`` sentences with ``words`` words among them. Fewer sentences are enough if
     they have ``words_alone`` words.
+
+    Scripts without spaces are measured in characters: each one of Chinese or Japanese counts as a
+    word, and so do four letters of a script such as Thai.
     """
 
     sentences: int = 3
@@ -114,6 +127,8 @@ def split_sentences(text: str) -> list[str]:
 def _passages(text: str, rule: PassageRule) -> Iterator[KeyedSpan]:
     sentences = [sentence.casefold().split() for sentence in split_sentences(text)]
     plain = [" ".join(words).encode() for words in sentences]
+    if _UNSPACED.search(text):
+        sentences = [_WORD.findall(" ".join(words)) for words in sentences]
     for start, end in rule.shortest_runs([len(words) for words in sentences]):
         yield xxh3_128_digest(b"\n".join(plain[start:end])), start, end
 

@@ -57,6 +57,21 @@ def test_a_shared_passage_stays_once_and_stock_phrases_stay_everywhere(spark):
     assert found == {0: (texts[0], 0), **{n: ("".join(own[n]), 4) for n in range(1, 90)}}
 
 
+def test_passages_without_spaces_are_measured_in_characters(spark):
+    # These passages are made up for the test.
+    passages = [
+        ("今天早上市场里的苹果很便宜。我们买了三公斤带回家！晚上大家一起做了果酱。", 3),
+        ("けさはりんごが安かった。三キロ買って帰った。夜にジャムを作った。", 3),
+        ("因为山下那条通往港口的旧路被大雨冲断了，所以商人们只好绕过整片森林去送货。", 1),
+        ("เช้านี้แอปเปิลที่ตลาดราคาถูกมาก\nเราซื้อกลับบ้านมาสามกิโลกรัม\nตอนเย็นทุกคนช่วยกันทำแยมผลไม้\n", 3),
+    ]
+    texts = [f"Own {n}.\n{passages[n // 2][0]}End {n}." for n in range(8)]
+    texts += ["是。不是。好的，谢谢！"] * 2
+    found = results(remove_repeated_sentences(corpus.documents(spark, texts)))
+    cut = {n: (f"Own {n}.\nEnd {n}.", passages[n // 2][1]) for n in (1, 3, 5, 7)}
+    assert found == {n: (text, 0) for n, text in enumerate(texts)} | cut
+
+
 def test_odd_rows_have_their_stated_results(spark):
     text, long = corpus.prose(0, 40), " ".join(corpus.prose(n, 9) + "." for n in range(1, 20_001))
     rows = [(1, None), (2, ""), (3, " \n"), (4, text), (4, text), (5, text.title()), (None, text)]
