@@ -16,7 +16,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilocast.operators.skew import lookup, spread
+from kilocast.operators.skew import lookup, spread, task_count
 from kilocast.session import configured
 from kilocast.storage import files
 from kilocast.storage.scratch import literal_table, materialize, new_folder
@@ -65,6 +65,7 @@ def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Files of zero bytes. Spark's readers give no row for them, which would hide failed uploads.
 
     Tasks look for them when the result is used: one lists the folder, and all share its subfolders.
+    Very many files should therefore lie in subfolders.
     """
     top = files.qualified(spark, folder)
     start = literal_table(spark, [("", True)], "path string, is_folder boolean")
@@ -118,10 +119,15 @@ def read_lines(
 
 
 def unpack(archive: DataFrame, id_column: str, extension: str) -> str:
-    """Write each ``content`` of an archive as a file in a new scratch folder, and return that."""
+    """Write each ``content`` of an archive as a file in a new scratch folder, and return that.
+
+    A hash of the id deals the files into one subfolder per task, so that no task lists them all.
+    """
     spark = archive.sparkSession
     folder = files.qualified(spark, new_folder(spark, "files"))
+    subfolder = F.pmod(F.xxhash64(id_column), F.lit(task_count(spark)))
     named = spread(archive, id_column).select(
+        subfolder.alias("subfolder"),
         F.format_string(f"id-%d.{extension}", id_column).alias("name"),
         F.col("content").cast("binary"),
     )
@@ -178,9 +184,12 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Files are written under a hidden name first, so a lost task leaves no partial one."""
     system, root = _open(folder)
     for batch in batches:
-        for name, content in zip(batch["name"], batch["content"]):
-            draft = f"{root}/.{uuid4().hex}"
+        parents = [f"{root}/{subfolder}" for subfolder in batch["subfolder"].to_pylist()]
+        for parent in set(parents):
+            system.create_dir(parent)
+        for parent, name, content in zip(parents, batch["name"], batch["content"]):
+            draft = f"{parent}/.{uuid4().hex}"
             with system.open_output_stream(draft) as stream:
                 stream.write(content.as_py())
-            system.move(draft, f"{root}/{name}")
+            system.move(draft, f"{parent}/{name}")
         yield batch.select(["name"])

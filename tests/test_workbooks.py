@@ -1,6 +1,7 @@
 """Decoding and checking workbooks. The damaged files are made up for these tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from kilocast.jobs.ingest import ingest_workbooks
 from kilocast.plans import files
 from kilocast.plans.inputs import uploads
 from kilocast.schema import CODES, SALES_COLUMNS
+from kilocast.sources.folders import read_files, unpack
 from kilocast.sources.workbooks import Workbooks
 from kilocast.storage.scratch import literal_table
 from tests.support import assert_same, day, stored_rows, values
@@ -111,6 +113,16 @@ def test_a_single_empty_file_is_reported(spark, tmp_path):
     assert values(rejected, "workbook_id", "reason") == [(7, "unreadable")]
 
 
+def test_unpacked_files_are_dealt_into_subfolders_and_all_read_back(spark):
+    rows = [(n, b"made up" * (n % 3)) for n in range(-20, 180)]
+    folder = unpack(literal_table(spark, rows, "id bigint, content binary"), "id", "xlsx")
+    entries = list(Path(folder.removeprefix("file:")).iterdir())
+    assert all(entry.is_dir() for entry in entries)
+    assert max(len(list(entry.iterdir())) for entry in entries) < len(rows) / 4
+    found = read_files(spark, folder, "xlsx").collect()
+    assert sorted((row.file_id, bytes(row.content)) for row in found) == rows
+
+
 @pytest.fixture(scope="module")
 def archived(spark, medium_dir):
     return Workbooks.decode(uploads(spark, medium_dir)).sales
