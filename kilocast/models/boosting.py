@@ -4,26 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import StorageLevel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kilocast.models.binning import binned
 from kilocast.models.encoding import VECTOR, FeatureEncoder
+from kilocast.models.ensembles import as_ensemble, node_table
+from kilocast.models.growing import grow
 from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.operators.cleaning import CleaningStats
 from kilocast.operators.vocabulary import Vocabulary
-from kilocast.schema import PREDICTION, WEIGHT
 from kilocast.session import side_by_side
 from kilocast.storage import scratch
 
-# Every tree level is a pass over all tasks, so they should be neither tiny nor uneven. MLlib keeps
-# four bytes for each input of each row, set or not.
-_MIN_TASK_ROWS = 7_500
-_TASKS_FOR_LITTLE_DATA = 8
-_MAX_TASK_INPUTS = 1 << 26
-
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -55,11 +50,11 @@ class SalesModel:
         encoder: FeatureEncoder,
     ) -> list[SalesModel]:
         """One model for each of several settings, fitted side by side."""
-        spark = train.sparkSession
-        scratch.enable_checkpoints(spark)
-        examples = _examples(train, encoder)
-        fitted = side_by_side(spark, lambda each: _regressor(each).fit(examples), candidates)
-        return [cls(trees, encoder, cleaning, each) for trees, each in zip(fitted, candidates)]
+        fitted = {}
+        for max_bins in {each.max_bins for each in candidates}:
+            alike = [each for each in candidates if each.max_bins == max_bins]
+            fitted.update(zip(alike, _ensembles(train, encoder, alike, max_bins)))
+        return [cls(fitted[each], encoder, cleaning, each) for each in candidates]
 
     @property
     def vocabulary(self) -> Vocabulary:
@@ -71,28 +66,22 @@ class SalesModel:
         return self.ensemble.transform(self.encoder.encode(rows)).drop(VECTOR)
 
 
-def _examples(train: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Labelled vectors, dealt out by a hash so that a fit ignores storage order and core count."""
-    rows, width = encoder.vocabulary.train_rows, encoder.vocabulary.width
-    fewest = min(_TASKS_FOR_LITTLE_DATA, ceil(rows / _MIN_TASK_ROWS))
-    tasks = max(ceil(rows * width / _MAX_TASK_INPUTS), fewest)
-    hashed = encoder.encode(train).select(F.xxhash64(*train.columns).alias("_hash"), VECTOR, WEIGHT)
-    return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
-
-
-def _regressor(settings: BoostingSettings) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=WEIGHT,
-        predictionCol=PREDICTION,
-        lossType="squared",
-        maxIter=settings.trees,
-        # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        seed=settings.seed,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-    )
+def _ensembles(
+    train: DataFrame, encoder: FeatureEncoder, candidates: Sequence[BoostingSettings], max_bins: int
+) -> list[GBTRegressionModel]:
+    """The trees of each candidate, from rows that are binned once for all of them."""
+    spark, total_kg = train.sparkSession, encoder.vocabulary.train_rows * encoder.vocabulary.mean_kg
+    scratch.enable_checkpoints(spark)
+
+    def fit(settings: BoostingSettings) -> GBTRegressionModel:
+        nodes = node_table(grow(blocks, encoder.width, total_kg, settings), bins)
+        return as_ensemble(spark.createDataFrame(nodes), encoder.width, settings)
+
+    with scratch.scope(spark):
+        bins, blocks = binned(train, encoder, max_bins)
+        if len(candidates) > 1:
+            blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
+        try:
+            return side_by_side(spark, fit, candidates)
+        finally:
+            blocks.unpersist()

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kilocast.functions.sales import LEVEL_SOURCES
 from kilocast.operators.extra_inputs import input_columns
 from kilocast.operators.features import NUMERIC_FEATURES
-from kilocast.operators.vocabulary import SLOTS, Vocabulary
+from kilocast.operators.vocabulary import SLOTS, Vocabulary, sparse_features
 from kilocast.schema import SalesDataError
 
-INDICATORS = [f"_{source}_indicators" for source in LEVEL_SOURCES]
+INDICATORS = [*SLOTS.values()]
 VECTOR = "_vector"
 
 
@@ -49,34 +49,33 @@ class FeatureEncoder:
             *((name, 1) for name in self.extra_inputs),
         ]
 
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return self.vocabulary.width + len(self.extra_inputs)
+
+    @property
+    def numeric_inputs(self) -> dict[str, int]:
+        """The columns that enter the vector as they are, with their positions."""
+        extras = enumerate(input_columns(self.extra_inputs), self.vocabulary.width)
+        return {name: at for at, name in (*enumerate(NUMERIC_FEATURES), *extras)}
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR`` to rows that have the five codes and the numeric features."""
         return self.assemble(self.with_indicators(rows)).drop(*INDICATORS)
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
-        """Add ``INDICATORS``: the parts of the vector that depend on the codes alone."""
-        slotted = self.vocabulary.with_slots(rows)
-        placed = slotted.select(*rows.columns, *map(self._place, LEVEL_SOURCES))
-        one_hot = OneHotEncoder(inputCols=[*SLOTS.values()], outputCols=INDICATORS, dropLast=True)
-        return one_hot.fit(placed).transform(placed).drop(*SLOTS.values())
+        """Add ``INDICATORS``: the slots to set, which depend on the codes alone."""
+        return self.vocabulary.with_slots(rows)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR`` to rows ``with_indicators``. An extra input that they lack counts as 0."""
-        absent = [name for name in input_columns(self.extra_inputs) if name not in rows.columns]
-        if not absent:
-            return self._assembler.transform(rows)
-        return self.assemble(rows.withColumns(dict.fromkeys(absent, F.lit(0.0)))).drop(*absent)
-
-    def _place(self, source: str) -> Column:
-        """A row's index among a column's levels, labelled with their number to save a pass.
-
-        The place after the last level stands for an unseen one, and gets no indicator.
-        """
-        size, slot = self.vocabulary.sizes[source], SLOTS[source]
-        place = F.coalesce(F.col(slot) - self.vocabulary.first_slots[source], F.lit(size))
-        return place.alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
-
-    @cached_property
-    def _assembler(self) -> VectorAssembler:
-        inputs = [*NUMERIC_FEATURES, *INDICATORS, *input_columns(self.extra_inputs)]
-        return VectorAssembler(inputCols=inputs, outputCol=VECTOR)
+        extras = [
+            F.col(name) if name in rows.columns else F.lit(0.0)
+            for name in input_columns(self.extra_inputs)
+        ]
+        parts = F.struct(sparse_features(self.vocabulary.width, extras).alias(VECTOR))
+        # A struct cannot be cast to a vector, and VectorAssembler would put a name for every level
+        # into the schema, which travels with each task. JSON keeps every digit.
+        parsed = F.from_json(F.to_json(parts), StructType().add(VECTOR, VectorUDT()))
+        return rows.withColumn(VECTOR, parsed[VECTOR])

@@ -5,7 +5,7 @@ The vocabulary grows with the assortment, so it is a table that is joined, never
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -156,16 +156,21 @@ class Vocabulary:
         return placed.select(*self.levels.columns, slot.alias("slot"))
 
 
-def sparse_features(width: int) -> Column:
-    """Numeric features and indicators of a ``with_slots`` row, laid out as an ML sparse vector."""
+def sparse_features(width: int, extras: Sequence[Column] = ()) -> Column:
+    """Numeric features and indicators of a ``with_slots`` row, laid out as an ML sparse vector.
+
+    Any ``extras`` follow those ``width`` inputs.
+    """
     slots = F.array_compact(F.array(*SLOTS.values()))
     numeric = F.array(*NUMERIC_FEATURES).cast("array<double>")
     numeric_slots = F.sequence(F.lit(0), F.lit(len(NUMERIC_FEATURES) - 1))
+    extra_slots = F.lit([*range(width, width + len(extras))]).cast("array<int>")
+    ones = F.array_repeat(F.lit(1.0), F.size(slots))
     return F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(width).alias("size"),
-        F.concat(numeric_slots, slots.cast("array<int>")).alias("indices"),
-        F.concat(numeric, F.array_repeat(F.lit(1.0), F.size(slots))).alias("values"),
+        F.lit(width + len(extras)).alias("size"),
+        F.concat(numeric_slots, slots.cast("array<int>"), extra_slots).alias("indices"),
+        F.concat(numeric, ones, F.array(*extras).cast("array<double>")).alias("values"),
     )
 
 

@@ -68,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Give MLlib somewhere to cut the lineage of a long fit, unless it has a place already."""
+    """Give Spark somewhere to cut the lineage of a long fit, unless it has a place already."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(_make_folder(spark, "lineage", remove_at_exit=True))
 
