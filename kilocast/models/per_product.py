@@ -1,8 +1,8 @@
 """A separate model for every product.
 
-Each is the same MLlib model as the one over all series, so every product is a run of Spark jobs of
-its own. Rows are first stored by product, so that a run reads only its share. Models and results
-go straight to storage, and only a few products are in hand at any time.
+Each is the same model as the one over all series. Products whose rows fit in a task's memory are
+fitted and scored together, as ``SmallModels``. A larger one is a run of Spark jobs of its own, on
+rows first stored by product so that it reads only its share. Both ways give the same trees.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilocast.limits import MEMORY_ROWS
 from kilocast.models import store
 from kilocast.models.boosting import SalesModel
 from kilocast.models.settings import FULL_FIT, BoostingSettings
+from kilocast.models.small_models import SmallModels
 from kilocast.operators.cleaning import CleaningStats
 from kilocast.operators.skew import lookup
 from kilocast.schema import PREDICTION, WEIGHT, SalesDataError
@@ -33,11 +35,13 @@ class ProductModels:
     """One saved ``version`` of the models, and the mean sale of all their training rows.
 
     ``products`` has each product's ``train_rows`` and ``mean_kg``, and its ``model_no`` if any.
+    The models of products with up to ``small_rows`` rows are ``SmallModels``.
     """
 
     version: str
     products: DataFrame
     mean_kg: float
+    small_rows: int = 0
 
     @classmethod
     def fit(
@@ -63,9 +67,16 @@ class ProductModels:
         def fit_one(number: int, rows: DataFrame) -> None:
             store.save_model(SalesModel.fit(rows, cleaning, settings), f"{version}/models/{number}")
 
-        numbers = spark.read.parquet(f"{version}/products").select("product", "model_no")
-        _RowsByModel.write(lookup(train, numbers, ["product"])).for_each(fit_one)
-        manifest = {"settings": asdict(settings), "mean_kg": mean_kg}
+        products = spark.read.parquet(f"{version}/products").dropna(subset="model_no")
+
+        def rows_of(chosen: DataFrame) -> DataFrame:
+            return lookup(train, chosen.select("product", "model_no"), ["product"], "inner")
+
+        small_rows = MEMORY_ROWS.of(spark)
+        small, large = products.where(size <= small_rows), products.where(size > small_rows)
+        SmallModels(spark, f"{version}/small").fit(rows_of(small), cleaning, settings)
+        _RowsByModel.write(rows_of(large)).for_each(fit_one)
+        manifest = {"settings": asdict(settings), "mean_kg": mean_kg, "small_rows": small_rows}
         files.create_document(spark, f"{version}/{store.MANIFEST}", manifest)
         return cls.load(spark, folder)
 
@@ -74,11 +85,14 @@ class ProductModels:
         """The models saved last in ``folder``. Their trees are read only when needed."""
         version = store.current_version(spark, folder)
         manifest = files.read_document(spark, f"{version}/{store.MANIFEST}")
-        return cls(version, spark.read.parquet(f"{version}/products"), manifest["mean_kg"])
+        products = spark.read.parquet(f"{version}/products")
+        return cls(version, products, manifest["mean_kg"], manifest.get("small_rows", 0))
 
     def model_of(self, product: float) -> SalesModel | None:
         """One product's model, if it has one."""
         found = self.products.where(F.col("product") == product).dropna(subset="model_no").first()
+        if found and found.train_rows <= self.small_rows:
+            return self._small.model(found.model_no)
         return self._model(found.model_no) if found else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -94,18 +108,26 @@ class ProductModels:
         )
         unseen = {"train_rows": 0, "mean_kg": self.mean_kg}
         known = lookup(rows, self.products, ["product"]).fillna(unseen)
-        by_model = _RowsByModel.write(known.withColumn("method", method))
+        known = scratch.materialize(known.withColumn("method", method))
+        modelled, is_small = known.dropna(subset="model_no"), F.col("train_rows") <= self.small_rows
         results = scratch.new_folder(spark, "predictions")
 
         def score(number: int, own: DataFrame) -> None:
             self._model(number).predict(own.drop("mean_kg")).write.parquet(f"{results}/{number}")
 
-        by_model.for_each(score)
-        by_mean = by_model.rows.where(F.col("model_no").isNull()).drop("model_no")
+        _RowsByModel.write(modelled.where(~is_small)).for_each(score)
+        by_mean = known.where(F.col("model_no").isNull()).drop("model_no")
         by_mean = by_mean.withColumnRenamed("mean_kg", PREDICTION)
         scored = spark.read.schema(by_mean.schema).parquet(results, recursiveFileLookup=True)
+        if self.small_rows:
+            small = self._small.predict(modelled.where(is_small).drop("mean_kg"))
+            scored = scored.unionByName(small.drop("model_no"))
         return scored.unionByName(by_mean)
 
+    @property
+    def _small(self) -> SmallModels:
+        return SmallModels(self.products.sparkSession, f"{self.version}/small")
+
     def _model(self, number: int) -> SalesModel:
         return store.load_model(self.products.sparkSession, f"{self.version}/models/{number}")
 

@@ -45,10 +45,9 @@ def save_model(model: SalesModel, folder: str) -> None:
     version = next_version(spark, folder)
     model.ensemble.save(f"{version}/trees")
     vocabulary.levels.write.parquet(f"{version}/levels")
-    last_date = model.cleaning.last_date
     manifest = {
         "settings": asdict(model.settings),
-        "cleaning": {**asdict(model.cleaning), "last_date": last_date and last_date.isoformat()},
+        "cleaning": cleaning_to_json(model.cleaning),
         "vocabulary": {
             "sizes": vocabulary.sizes,
             "train_rows": vocabulary.train_rows,
@@ -64,12 +63,10 @@ def load_model(spark: SparkSession, folder: str) -> SalesModel:
     version = current_version(spark, folder)
     manifest = files.read_document(spark, f"{version}/{MANIFEST}")
     vocabulary = Vocabulary(spark.read.parquet(f"{version}/levels"), **manifest["vocabulary"])
-    cleaning = manifest["cleaning"]
-    last_date = cleaning.pop("last_date")
     return SalesModel(
         GBTRegressionModel.load(f"{version}/trees"),
         FeatureEncoder(vocabulary, manifest["extra_inputs"]),
-        CleaningStats(**cleaning, last_date=last_date and date.fromisoformat(last_date)),
+        cleaning_from_json(manifest["cleaning"]),
         BoostingSettings(**manifest["settings"]),
     )
 
@@ -86,6 +83,17 @@ def load_settings(spark: SparkSession, folder: str) -> BoostingSettings:
     return BoostingSettings(**manifest["settings"])
 
 
+def cleaning_to_json(cleaning: CleaningStats) -> dict:
+    """Cleaning figures as a manifest holds them."""
+    return {**asdict(cleaning), "last_date": cleaning.last_date and cleaning.last_date.isoformat()}
+
+
+def cleaning_from_json(saved: dict) -> CleaningStats:
+    """The reverse of ``cleaning_to_json``."""
+    last_date = saved["last_date"] and date.fromisoformat(saved["last_date"])
+    return CleaningStats(**{**saved, "last_date": last_date})
+
+
 def _version_path(folder: str, number: int) -> str:
     return f"{folder}/v{number:06d}"
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilocast.functions.logic import any_of
@@ -27,19 +27,19 @@ SLOTS = {source: f"{source}_slot" for source in LEVEL_SOURCES}
 SHEET_COLUMNS = 16_384
 
 
-def count_levels(sales: DataFrame) -> DataFrame:
+def count_levels(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows, kilograms and first date of every level that occurs. A missing code is no level."""
     # Totalling by combination first spells each level a few times instead of once per sale.
-    combinations = sales.groupBy(*CODES).agg(
+    combinations = sales.groupBy(*scope, *CODES).agg(
         F.count("*").alias("row_count"),
         F.sum(WEIGHT).alias("total_kg"),
         F.min(DATE).alias("first_date"),
     )
     return (
         combinations.withColumns(level_names())
-        .unpivot(["row_count", "total_kg", "first_date"], list(LEVEL_SOURCES), *LEVEL_KEY)
+        .unpivot([*scope, "row_count", "total_kg", "first_date"], list(LEVEL_SOURCES), *LEVEL_KEY)
         .where(F.col("level").isNotNull())
-        .groupBy(*LEVEL_KEY)
+        .groupBy(*scope, *LEVEL_KEY)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("total_kg").alias("total_kg"),
@@ -60,7 +60,12 @@ class Vocabulary:
     @classmethod
     def fit(cls, train: DataFrame) -> Vocabulary:
         """List and number the levels of cleaned training rows."""
-        levels = materialize(count_levels(train))
+        return cls.of_levels(count_levels(train))
+
+    @classmethod
+    def of_levels(cls, counts: DataFrame) -> Vocabulary:
+        """Number the levels that ``count_levels`` found."""
+        levels = materialize(counts)
         totals = levels.groupBy("source_column").agg(
             F.count("*").alias("size"), F.sum("row_count"), F.sum("total_kg")
         )
@@ -85,10 +90,11 @@ class Vocabulary:
         """Every level with its ``slot`` and ``row_count``."""
         return self.levels.select(*LEVEL_KEY, "slot", "row_count")
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
+    def with_slots(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Add ``SLOTS``: the one indicator that each source column sets, or null if it is unseen.
 
         The training counts tell which levels are hot, so ``rows`` are not read to find out.
+        ``scope`` is for levels that come from ``levels_by_group``.
         """
         codes = F.split("level", "_").cast("array<double>")
         for source, slot in SLOTS.items():
@@ -96,6 +102,7 @@ class Vocabulary:
             of_source = self.levels.where(F.col("source_column") == source).withColumns(
                 {key: codes[at] for at, key in enumerate(keys)}
             )
+            keys = [*scope, *keys]
             added = of_source.select(*keys, F.col("slot").alias(slot))
             rows = lookup(rows, added, keys, table_rows=self.sizes[source], key_counts=of_source)
         return rows
@@ -141,10 +148,8 @@ class Vocabulary:
 
     def _numbered(self) -> DataFrame:
         """Slots follow the numeric features: codes by value, and ``prod_city`` as text."""
-        is_code = F.col("source_column").isin(*CODES)
-        number = F.when(is_code, F.col("level").cast("double")).otherwise(0.0)
         placed = running_total(
-            self.levels.withColumn("_number", number),
+            self.levels.withColumn("_number", _code_value()),
             ["source_column"],
             ["_number", "level"],
             F.lit(1),
@@ -156,6 +161,13 @@ class Vocabulary:
         return placed.select(*self.levels.columns, slot.alias("slot"))
 
 
+def levels_by_group(sales: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The levels of many small groups, each with the slots of its own ``Vocabulary``."""
+    source = _by_source({source: at for at, source in enumerate(LEVEL_SOURCES)})
+    place = F.row_number().over(Window.partitionBy(*scope).orderBy(source, _code_value(), "level"))
+    return count_levels(sales, scope).withColumn("slot", place + len(NUMERIC_FEATURES) - 1)
+
+
 def sparse_features(width: int, extras: Sequence[Column] = ()) -> Column:
     """Numeric features and indicators of a ``with_slots`` row, laid out as an ML sparse vector.
 
@@ -174,6 +186,11 @@ def sparse_features(width: int, extras: Sequence[Column] = ()) -> Column:
     )
 
 
+def _code_value() -> Column:
+    is_code = F.col("source_column").isin(*CODES)
+    return F.when(is_code, F.col("level").cast("double")).otherwise(0.0)
+
+
 def _by_source(values: Mapping[str, int]) -> Column:
     pairs = (F.lit(part) for pair in values.items() for part in pair)
     return F.create_map(*pairs)[F.col("source_column")]

@@ -10,7 +10,7 @@ from kilocast import BoostingSettings, SalesDataError, SalesHistory, load_model,
 from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs import training
-from kilocast.limits import BROADCAST_ROWS, SLICE_ROWS
+from kilocast.limits import BROADCAST_ROWS, MEMORY_ROWS, SLICE_ROWS
 from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import against_mean, importance_by_feature
 from kilocast.models.encoding import VECTOR, FeatureEncoder
@@ -209,3 +209,20 @@ def test_each_product_has_the_model_of_its_own_rows_or_a_mean(spark, history, ho
     assert_same(scored.where("product = 1").select(*alone.columns), alone)
     assert_same(models.model_of(1).predict(own), alone)
     assert models.model_of(3) is None
+
+
+def test_small_products_are_fitted_together_and_get_the_same_trees(spark, history, tmp_path):
+    train = history.train_and_holdout()[0].where("product = 1 OR (product = 2 AND month > 1)")
+    rows = history.features().withColumn("city", F.expr("if(dayofweek = 2, 9, city)"))
+    settings = replace(FEW_TREES, max_leaves=4, max_bins=8, row_fraction=0.8)
+
+    def fit_and_score(memory_rows):
+        with setting(spark, MEMORY_ROWS.key, memory_rows):
+            models = ProductModels.fit(train, history.stats, str(tmp_path), settings)
+            return files.list_names(spark, f"{models.version}/models"), models.predict(rows)
+
+    fitted_alone, together = fit_and_score(1000)
+    assert fitted_alone == []
+    fitted_alone, apart = fit_and_score(400)
+    assert len(fitted_alone) == 1
+    assert_same(together, apart)
