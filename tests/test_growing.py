@@ -12,10 +12,10 @@ from kilocast.functions.lags import LAG_FEATURES
 from kilocast.models import binning, growing
 from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import importance_by_feature
-from kilocast.models.encoding import VECTOR
+from kilocast.models.encoding import VECTOR, FeatureEncoder
 from kilocast.operators.features import with_row_features
 from kilocast.storage.scratch import materialize
-from tests.support import assert_same, day, values
+from tests.support import assert_same, day, physical_plan, values
 
 
 def feature_rows(spark, count, products, weight):
@@ -82,3 +82,11 @@ def test_one_level_among_a_hundred_thousand_is_found(spark):
     assert model.ensemble.numFeatures > 99_900
     assert len(model.encoder.encode(rows).schema.json()) < 10_000
     assert np.array_equal(predictions(model, rows), values(rows, "sales_kg", by="row_id"))
+
+
+def test_vectors_for_scoring_are_built_without_text_and_keep_every_digit(rows):
+    encoder = FeatureEncoder.fit(rows)
+    encoded, assembled = encoder.encode(rows), encoder.assemble(encoder.with_indicators(rows))
+    assert "from_json" not in physical_plan(encoded)
+    assert not encoded.schema[VECTOR].metadata
+    assert values(encoded, VECTOR, by="row_id") == values(assembled, VECTOR, by="row_id")
