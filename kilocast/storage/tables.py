@@ -76,7 +76,9 @@ class StoredTable:
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet; nothing stored is rewritten."""
-        self.append(rows.join(self.read_for_update(touched_by=rows), list(key), "left_anti"))
+        # Broadcasting would take the stored keys through the driver with every insert.
+        stored = self.read_for_update(touched_by=rows).hint("merge")
+        self.append(rows.join(stored, list(key), "left_anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same ``key``, in which null equals null."""

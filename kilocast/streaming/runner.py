@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -26,10 +29,31 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip one with a week-old timestamp."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+def file_stream(
+    spark: SparkSession,
+    schema: str,
+    files_per_batch: int,
+    load: Callable[[DataStreamReader], DataFrame],
+) -> DataFrame:
+    """The arriving files that ``load`` reads, even those with a timestamp more than a week old.
+
+    By default Spark looks up the size of every new file by a task of its own, which reports to the
+    driver. At each batch a source takes that limit from the session that defined it, so it is
+    defined in a copy of ``spark`` that keeps a lower one, and handed over as a view.
+    """
+    own = spark.newSession()
+    for key, value in {_LISTING_TASKS: task_count(spark), **spark.conf.getAll}.items():
+        if own.conf.get(key, None) != value:
+            # Settings of the whole application cannot be changed, and need no copy.
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
+    reader, view = own.readStream.schema(schema), f"arriving_{uuid4().hex}"
+    stream = load(reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch))
+    stream.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
 
 
 def arriving_parquet(
@@ -41,7 +65,7 @@ def arriving_parquet(
         # A file stream accepts a folder or a pattern, so a file is given as a pattern for itself.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return file_stream(spark, schema, files_per_batch).parquet(path)
+    return file_stream(spark, schema, files_per_batch, lambda reader: reader.parquet(path))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -64,13 +88,11 @@ def start(
     """Start a stream that looks for input ``every`` interval, or stops once it has caught up.
 
     Unless the caller has chosen otherwise, its state is kept in RocksDB, because every id seen must
-    be remembered, and the sizes of new files are not looked up by one task each. A stream copies
-    the settings as it starts, so the caller's session stays as it was.
+    be remembered. A stream copies the settings as it starts, so the caller's stay as they were.
     """
     spark = outputs.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    preferred = {STATE_STORE: _ROCKS_DB, _LISTING_TASKS: task_count(spark)}
-    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    unset = {STATE_STORE: _ROCKS_DB} if spark.conf.get(STATE_STORE, None) is None else {}
     with configured(spark, unset):
         return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(outputs, name))
 

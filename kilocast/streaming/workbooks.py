@@ -44,15 +44,20 @@ class WorkbookInbox:
         A file with the id of an earlier one is listed as ``repeated_id`` and adds nothing.
         """
         spark = self._outputs.spark
-        reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-        arriving = identified_files(reader.load(folder, "binaryFile", **folder_options("xlsx")))
+        arriving = file_stream(
+            spark,
+            _BINARY_FILE_SCHEMA,
+            files_per_batch,
+            lambda new: identified_files(new.load(folder, "binaryFile", **folder_options("xlsx"))),
+        )
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
             filled = settle(batch, spark)
             listed = files_of_batch(self._outputs, self._NAME, batch_id)
             empty = without_content(listed.join(filled, "file_path", "left_anti"))
             uploads = filled.unionByName(empty).withColumnRenamed("file_id", "workbook_id")
-            taken = self.workbooks.read().where(F.col("batch_id") < batch_id)
+            # Broadcasting would take all earlier workbooks through the driver in every batch.
+            taken = self.workbooks.read().where(F.col("batch_id") < batch_id).hint("merge")
             decoded = Workbooks.decode(uploads.join(taken, "workbook_id", "left_anti"))
             self._outputs.write_table(f"inbox_sales/batch={batch_id}", decoded.sales)
             too_late = uploads.join(taken, "workbook_id", "left_semi").select(

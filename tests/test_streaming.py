@@ -158,6 +158,19 @@ def test_namesakes_in_one_batch_or_later_are_listed_but_not_added(spark, inbox,
     assert statuses == ["repeated_id", "ok", "repeated_id", "repeated_id"]
 
 
+def test_arriving_files_do_not_get_a_task_each(spark, inbox, outputs):
+    for number in range(100):
+        (inbox / f"id-{number}.xlsx").write_bytes(simple_workbook(1))
+    job, tracker = WorkbookInbox(outputs), spark.sparkContext.statusTracker()
+    stream = job.follow(str(inbox))
+    assert stream.id in [active.id for active in spark.streams.active]
+    stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 100
+    assert values(job.summary(), "row_count") == [1] * 100
+
+
 def test_the_sample_workbooks_arrive_as_in_a_batch(spark, medium_dir):
     summary = streams.workbook_ingest_stream(spark, medium_dir)
     statuses = files.validate_workbooks(spark, medium_dir).select("workbook_id", "status")
