@@ -9,13 +9,13 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 from math import ceil
 from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +101,10 @@ def is_drawn_for_edges(row_count: Column, max_bins: int) -> Column:
 
 
 def binned(train: DataFrame, encoder: FeatureEncoder, max_bins: int) -> tuple[Bins, RDD[Block]]:
-    """Bin all feature rows. A series' rows lie together, so that a task meets few levels."""
+    """Bin all feature rows where they are read, and deal the blocks out in turn.
+
+    Features are computed series by series, so a block of neighbouring rows meets few levels.
+    """
     row_count, numeric = encoder.vocabulary.train_rows, encoder.numeric_inputs
     slotted = encoder.vocabulary.with_slots(train)
     examples = materialize(slotted.select(example_columns(train, numeric)))
@@ -110,12 +113,13 @@ def binned(train: DataFrame, encoder: FeatureEncoder, max_bins: int) -> tuple[Bi
     bins = Bins.fit(counted, counted["count"].to_numpy(), numeric, max_bins)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = count(TaskContext.get().partitionId())
         while some := list(islice(batches, _BATCHES_PER_BLOCK)):
-            block = bins.block(pa.Table.from_batches(some))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            block = pickle.dumps(bins.block(pa.Table.from_batches(some)))
+            yield pa.record_batch({"turn": pa.array([next(turns)], pa.int32()), "block": [block]})
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     waves = ceil(row_count / _MAX_TASK_ROWS / cores)
     tasks = min(waves * cores, ceil(row_count / _MIN_TASK_ROWS))
-    by_series = examples.repartitionByRange(tasks, SLOTS["prod_city"], "_hash")
-    return bins, by_series.mapInArrow(pack, "block binary").rdd.map(lambda r: pickle.loads(r.block))
+    dealt = examples.mapInArrow(pack, "turn int, block binary").repartitionById(tasks, "turn")
+    return bins, dealt.rdd.map(lambda row: pickle.loads(row.block))

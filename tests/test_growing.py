@@ -90,3 +90,14 @@ def test_vectors_for_scoring_are_built_without_text_and_keep_every_digit(rows):
     assert "from_json" not in physical_plan(encoded)
     assert not encoded.schema[VECTOR].metadata
     assert values(encoded, VECTOR, by="row_id") == values(assembled, VECTOR, by="row_id")
+
+
+def test_rows_are_binned_where_they_lie_and_only_blocks_are_moved(spark, monkeypatch):
+    monkeypatch.setattr(binning, "_MIN_TASK_ROWS", 20_000)
+    monkeypatch.setattr(binning, "_MAX_TASK_ROWS", 20_000)
+    monkeypatch.setattr(binning, "_BATCHES_PER_BLOCK", 1)
+    numbered = feature_rows(spark, 40_000, 20, "row_id").coalesce(1)
+    _, blocks = binning.binned(numbered, FeatureEncoder.fit(numbered), 255)
+    by_task = blocks.map(lambda block: block["errors"].tolist()).glom().collect()
+    first, second, third, fourth = np.arange(40_000).reshape(4, -1).tolist()
+    assert by_task == [[first, third], [second, fourth]]
