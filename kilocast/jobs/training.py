@@ -36,7 +36,8 @@ def fit_before_holdout(history: SalesHistory, settings: BoostingSettings = FULL_
 def fit_on_everything(history: SalesHistory, settings: BoostingSettings = FULL_FIT) -> SalesModel:
     """A model fitted on the whole history."""
     encoder = FeatureEncoder.fit(history.rows, history.extra_inputs)
-    return SalesModel.fit(history.features(), history.stats, settings, encoder)
+    is_stored = history.stored_features is not None
+    return SalesModel.fit(history.features(), history.stats, settings, encoder, is_stored)
 
 
 def export_training_rows(
@@ -180,4 +181,5 @@ def _fit_before(
 ) -> list[SalesModel]:
     encoder = FeatureEncoder.fit(split_at(history.rows, cutoff)[0], history.extra_inputs)
     earlier, _ = split_at(history.features(), cutoff)
-    return SalesModel.fit_each(earlier, history.stats, candidates, encoder)
+    is_stored = history.stored_features is not None
+    return SalesModel.fit_each(earlier, history.stats, candidates, encoder, is_stored)

@@ -91,7 +91,7 @@ def example_columns(train: DataFrame, numeric: Iterable[str]) -> list[Column]:
     return [
         *(F.col(name).cast("double") for name in (*numeric, WEIGHT)),
         *map(F.col, SLOTS.values()),
-        F.hash(*train.columns).alias("_hash"),
+        _row_hash(train).alias("_hash"),
     ]
 
 
@@ -100,15 +100,22 @@ def is_drawn_for_edges(row_count: Column, max_bins: int) -> Column:
     return (F.col("_hash") / 2**32 + 0.5) * row_count < max(max_bins**2, _MIN_EDGE_ROWS)
 
 
-def binned(train: DataFrame, encoder: FeatureEncoder, max_bins: int) -> tuple[Bins, RDD[Block]]:
+def binned(
+    train: DataFrame, encoder: FeatureEncoder, max_bins: int, is_stored: bool = False
+) -> tuple[Bins, RDD[Block]]:
     """Bin all feature rows where they are read, and deal the blocks out in turn.
 
-    Features are computed series by series, so a block of neighbouring rows meets few levels.
+    Features are computed series by series, so a block of neighbouring rows meets few levels. The
+    rows are read twice, and are therefore written out first unless ``train`` already ``is_stored``.
     """
     row_count, numeric = encoder.vocabulary.train_rows, encoder.numeric_inputs
-    slotted = encoder.vocabulary.with_slots(train)
-    examples = materialize(slotted.select(example_columns(train, numeric)))
-    drawn = examples.where(is_drawn_for_edges(F.lit(row_count), max_bins))
+    examples = encoder.vocabulary.with_slots(train).select(example_columns(train, numeric))
+    hashed = train.withColumn("_hash", _row_hash(train))
+    if not is_stored:
+        examples = hashed = materialize(examples)
+    drawn = hashed.where(is_drawn_for_edges(F.lit(row_count), max_bins)).select(
+        *(F.col(name).cast("double") for name in numeric)
+    )
     counted = drawn.groupBy(*numeric).count().toArrow()
     bins = Bins.fit(counted, counted["count"].to_numpy(), numeric, max_bins)
 
@@ -123,3 +130,7 @@ def binned(train: DataFrame, encoder: FeatureEncoder, max_bins: int) -> tuple[Bi
     tasks = min(waves * cores, ceil(row_count / _MIN_TASK_ROWS))
     dealt = examples.mapInArrow(pack, "turn int, block binary").repartitionById(tasks, "turn")
     return bins, dealt.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _row_hash(train: DataFrame) -> Column:
+    return F.hash(*train.columns)

@@ -36,10 +36,14 @@ class SalesModel:
         cleaning: CleaningStats,
         settings: BoostingSettings = FULL_FIT,
         encoder: FeatureEncoder | None = None,
+        is_stored: bool = False,
     ) -> SalesModel:
-        """Fit on feature rows. Given their ``encoder``, the rows are computed only once."""
+        """Fit on feature rows. Given their ``encoder``, the rows are computed only once.
+
+        If ``train`` ``is_stored``, and thus cheap to read again, no copy of it is written.
+        """
         encoder = encoder or FeatureEncoder.fit(train)
-        return cls.fit_each(train, cleaning, [settings], encoder)[0]
+        return cls.fit_each(train, cleaning, [settings], encoder, is_stored)[0]
 
     @classmethod
     def fit_each(
@@ -48,12 +52,13 @@ class SalesModel:
         cleaning: CleaningStats,
         candidates: Sequence[BoostingSettings],
         encoder: FeatureEncoder,
+        is_stored: bool = False,
     ) -> list[SalesModel]:
         """One model for each of several settings, fitted side by side."""
         fitted = {}
         for max_bins in {each.max_bins for each in candidates}:
             alike = [each for each in candidates if each.max_bins == max_bins]
-            fitted.update(zip(alike, _ensembles(train, encoder, alike, max_bins)))
+            fitted.update(zip(alike, _ensembles(train, encoder, alike, max_bins, is_stored)))
         return [cls(fitted[each], encoder, cleaning, each) for each in candidates]
 
     @property
@@ -67,7 +72,11 @@ class SalesModel:
 
 
 def _ensembles(
-    train: DataFrame, encoder: FeatureEncoder, candidates: Sequence[BoostingSettings], max_bins: int
+    train: DataFrame,
+    encoder: FeatureEncoder,
+    candidates: Sequence[BoostingSettings],
+    max_bins: int,
+    is_stored: bool,
 ) -> list[GBTRegressionModel]:
     """The trees of each candidate, from rows that are binned once for all of them."""
     spark, total_kg = train.sparkSession, encoder.vocabulary.train_rows * encoder.vocabulary.mean_kg
@@ -78,7 +87,7 @@ def _ensembles(
         return as_ensemble(spark.createDataFrame(nodes), encoder.width, settings)
 
     with scratch.scope(spark):
-        bins, blocks = binned(train, encoder, max_bins)
+        bins, blocks = binned(train, encoder, max_bins, is_stored)
         if len(candidates) > 1:
             blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
         try:

@@ -11,6 +11,7 @@ from kilocast.functions import metrics
 from kilocast.functions.lags import LAG_FEATURES
 from kilocast.jobs import training
 from kilocast.limits import BROADCAST_ROWS, MEMORY_ROWS, SLICE_ROWS
+from kilocast.models import binning
 from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import against_mean, importance_by_feature
 from kilocast.models.encoding import VECTOR, FeatureEncoder
@@ -76,6 +77,13 @@ def test_the_fit_does_not_depend_on_storage_order(history, holdout, model):
     assert_same(again.predict(holdout), model.predict(holdout))
 
 
+@pytest.mark.parametrize("fit", [training.fit_before_holdout, training.fit_on_everything])
+def test_stored_features_are_not_copied_for_a_fit(history, holdout, fit, monkeypatch):
+    from_a_copy = fit(replace(history, stored_features=None), FEW_TREES)
+    monkeypatch.setattr(binning, "materialize", stop)
+    assert_same(fit(history, FEW_TREES).predict(holdout), from_a_copy.predict(holdout))
+
+
 def test_each_known_level_sets_one_indicator_and_an_unseen_one_none(spark, model):
     sales = [sale(product=4, city=3), sale(product=1, city=1), sale(product=1, city=9)]
     encoded = model.encoder.encode(with_features(history_of(spark, sales)))
