@@ -179,6 +179,15 @@ def test_a_better_candidate_is_promoted(spark, history, model, tmp_path):
     assert load_model(spark, str(tmp_path)).vocabulary.train_rows == candidate.train_rows
 
 
+def test_a_candidate_is_fitted_on_a_stored_table_in_place(history, model, tmp_path, monkeypatch):
+    save_model(model, str(tmp_path))
+    monkeypatch.setattr(binning, "materialize", stop)
+    features = history.features().withColumn("source", F.lit("feed"))
+    _, candidate = training.promote_if_better(features, str(tmp_path), is_stored=True).collect()
+    assert candidate.train_rows + candidate.test_rows == history.stats.kept_rows
+    assert candidate.rmse < candidate.baseline_rmse / 4
+
+
 def test_a_recursive_forecast_feeds_on_its_own_predictions(history, model):
     forecast = forecast_recursively(model, history, 16)
     sequences = {}
