@@ -101,3 +101,16 @@ def test_rows_are_binned_where_they_lie_and_only_blocks_are_moved(spark, monkeyp
     by_task = blocks.map(lambda block: block["errors"].tolist()).glom().collect()
     first, second, third, fourth = np.arange(40_000).reshape(4, -1).tolist()
     assert by_task == [[first, third], [second, fourth]]
+
+
+def test_features_with_few_combinations_are_totalled_together(rows, monkeypatch):
+    def passes_and_predictions():
+        _, blocks = binning.binned(rows.coalesce(1), encoder, settings.max_bins)
+        model = SalesModel.fit(rows.coalesce(1), None, settings, encoder)
+        return len(blocks.first()["codes"]), predictions(model, rows)
+
+    encoder, settings = FeatureEncoder.fit(rows), BoostingSettings(trees=2)
+    passes, together = passes_and_predictions()
+    assert passes <= 9
+    monkeypatch.setattr(binning, "_MAX_BUNDLE_CODES", 0)
+    assert passes_and_predictions() == (14, together)
