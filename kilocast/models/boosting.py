@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kilocast.models.binning import binned
-from kilocast.models.encoding import VECTOR, FeatureEncoder
-from kilocast.models.ensembles import as_ensemble, node_table
+from kilocast.models.encoding import INDICATORS, FeatureEncoder
+from kilocast.models.ensembles import as_ensemble, node_table, nodes_of
+from kilocast.models.forest import Forest, as_features
 from kilocast.models.growing import grow
 from kilocast.models.settings import FULL_FIT, BoostingSettings
 from kilocast.operators.cleaning import CleaningStats
 from kilocast.operators.vocabulary import Vocabulary
+from kilocast.schema import PREDICTION
 from kilocast.session import side_by_side
 from kilocast.storage import scratch
 
@@ -66,9 +71,22 @@ class SalesModel:
         """The levels of the training rows, with their number and mean weight."""
         return self.encoder.vocabulary
 
+    @cached_property
+    def forest(self) -> Forest:
+        """The trees in the form that tasks score with."""
+        nodes = nodes_of(self.vocabulary.levels.sparkSession, self.ensemble)
+        return Forest.of(nodes, self.ensemble.treeWeights, self.encoder.input_counts)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to feature rows. It is not clamped, so it can be negative."""
-        return self.ensemble.transform(self.encoder.encode(rows)).drop(VECTOR)
+        forest = self.forest
+
+        def score(*columns: pa.Array) -> pa.Array:
+            return pa.array(forest.predict(as_features(columns)))
+
+        prediction = F.arrow_udf(score, "double")(*self.encoder.features(rows))
+        slotted = self.encoder.with_indicators(rows)
+        return slotted.withColumn(PREDICTION, prediction).drop(*INDICATORS)
 
 
 def _ensembles(

@@ -80,16 +80,24 @@ class FeatureEncoder:
         parsed = F.from_json(text, StructType().add(VECTOR, VectorUDT()))
         return rows.withColumn(VECTOR, parsed[VECTOR])
 
+    def features(self, rows: DataFrame) -> list[Column]:
+        """A column of rows ``with_indicators`` for each of the ``input_counts``."""
+        numeric = (F.col(name).cast("double") for name in NUMERIC_FEATURES)
+        return [*numeric, *map(F.col, INDICATORS), *self._extras(rows)]
+
     def _parts(self, rows: DataFrame) -> Column:
-        """The vector as a struct. An extra input that ``rows`` lack counts as 0.
+        """The vector as a struct.
 
         VectorAssembler would put a name for every level into the schema, and so into each task.
         """
-        extras = [
-            F.col(name) if name in rows.columns else F.lit(0.0)
+        return sparse_features(self.vocabulary.width, self._extras(rows))
+
+    def _extras(self, rows: DataFrame) -> list[Column]:
+        """An extra input that ``rows`` lack counts as 0."""
+        return [
+            F.col(name).cast("double") if name in rows.columns else F.lit(0.0)
             for name in input_columns(self.extra_inputs)
         ]
-        return sparse_features(self.vocabulary.width, extras)
 
 
 def _retyped(parts: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Grown trees as a table of nodes, and as the MLlib model that scores, saves and inspects them."""
+"""Grown trees as a table of nodes, and as the MLlib model that saves and inspects them."""
 
 from __future__ import annotations
 
@@ -109,6 +109,23 @@ def as_ensemble(nodes: DataFrame, width: int, settings: BoostingSettings) -> GBT
         return GBTRegressionModel.load(folder)
 
 
+def nodes_of(spark: SparkSession, ensemble: GBTRegressionModel) -> pa.Table:
+    """The part of a model's ``NODES`` that scoring needs. MLlib gives them out only as files."""
+    with scratch.scope(spark):
+        folder = f"{scratch.new_folder(spark, 'trees')}/model"
+        ensemble.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.id").alias("node"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("input"),
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("nodeData.prediction").alias("value"),
+        )
+        return nodes.toArrow()
+
+
 def _node_rows(tree: Tree, bins: Bins) -> Iterator[tuple]:
     scale = _GRADIENT if tree.number else 1
     ids = {node: at for at, node in enumerate(sorted(tree.totals))}

@@ -114,3 +114,20 @@ def test_features_with_few_combinations_are_totalled_together(rows, monkeypatch)
     assert passes <= 9
     monkeypatch.setattr(binning, "_MAX_BUNDLE_CODES", 0)
     assert passes_and_predictions() == (14, together)
+
+
+@pytest.mark.parametrize("min_leaf_rows", [20, 4000])
+def test_scoring_builds_no_vectors_and_agrees_with_mllib(rows, min_leaf_rows):
+    model = SalesModel.fit(rows, None, BoostingSettings(trees=4, min_leaf_rows=min_leaf_rows))
+    odd = rows.withColumns(
+        {
+            "product": F.expr("if(row_id % 7 = 0, 99, product)"),
+            "city": F.expr("if(row_id % 11 = 0, NULL, city)"),
+            "lag_1": F.expr("if(row_id % 13 = 0, double('NaN'), lag_1)"),
+        }
+    )
+    by_vector = model.ensemble.transform(model.encoder.encode(odd))
+    expected = values(by_vector, "prediction", by="row_id")
+    assert predictions(model, odd) == pytest.approx(expected, rel=1e-12)
+    assert "_retyped" in physical_plan(by_vector)
+    assert "_retyped" not in physical_plan(model.predict(odd))
