@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from kilocast.schema import WEIGHT
 
+Weights = TypeVar("Weights", Column, np.ndarray)
+
 # How many rows back the model looks, for single weights and for means.
 LAGS = (1, 7, 14)
 MEAN_SPANS = (7, 14)
@@ -31,9 +35,17 @@ def lags_after(recent: Column | str) -> dict[str, Column]:
     return _from_earlier([F.get(recent, index) for index in range(DEPTH)])
 
 
+def lags_of_batch(earlier: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """``LAG_FEATURES`` of many rows from their earlier weights, newest first and NaN if missing."""
+    return [np.where(np.isnan(values), 0.0, values) for values in _lags_and_means(earlier)]
+
+
 def _from_earlier(earlier: Sequence[Column]) -> dict[str, Column]:
     """A missing weight is null and makes its sum null, so incomplete means become 0 as well."""
+    values, zero = _lags_and_means(earlier), F.lit(0.0)
+    return {name: F.coalesce(value, zero) for name, value in zip(LAG_FEATURES, values)}
+
+
+def _lags_and_means(earlier: Sequence[Weights]) -> list[Weights]:
     lags = [earlier[lag - 1] for lag in LAGS]
-    means = [reduce(add, reversed(earlier[:span])) / span for span in MEAN_SPANS]
-    zero = F.lit(0.0)
-    return {name: F.coalesce(value, zero) for name, value in zip(LAG_FEATURES, lags + means)}
+    return lags + [reduce(add, reversed(earlier[:span])) / span for span in MEAN_SPANS]

@@ -2,53 +2,52 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilocast.functions.lags import DEPTH, LAG_FEATURES, lags_after
+from kilocast.functions.lags import DEPTH, LAG_FEATURES, lags_after, lags_of_batch
 from kilocast.functions.sales import calendar_features
 from kilocast.history import SalesHistory
 from kilocast.models.boosting import SalesModel
 from kilocast.models.encoding import INDICATORS
+from kilocast.models.forest import as_features
 from kilocast.operators.features import recent_sales
 from kilocast.operators.horizon import check_horizon, each_future_day
 from kilocast.operators.skew import spread
 from kilocast.schema import CODES, DATE, PREDICTION, ROW_KEY, WEIGHT
-from kilocast.storage.scratch import materialize
-
-_DAYS_PER_PLAN = 15
-
-# Spark fuses successive days into one generated method, which the JVM only compiles while it is
-# short. Coalescing to more partitions than there are ends the fusion and moves no data.
-_DAYS_PER_METHOD = 2
-_ANY_NUMBER = 2**31 - 1
 
 
 def forecast_recursively(model: SalesModel, history: SalesHistory, days: int) -> DataFrame:
     """Forecast every combination with a model fitted on lags within combinations.
 
     Each combination is one row that carries its latest values, newest first, and each day puts a
-    prediction in front of them. No day needs a shuffle. The rows are written out now and then to
-    keep the plan short.
+    prediction in front of them. A task takes its rows through all days, so none needs a shuffle.
     """
     check_horizon(days)
+    dates = each_future_day(history.spark.range(1), history.last_date, days).orderBy(DATE)
+    calendar = [*map(tuple, dates.select(*calendar_features().values()).collect())]
+    forest, extra_count = model.forest, len(model.encoder.extra_inputs)
+
+    def roll_forward(*columns: pa.Array) -> pa.Array:
+        earlier = [column.to_numpy(zero_copy_only=False) for column in columns[:DEPTH]]
+        count = len(earlier[0])
+        constant = [*as_features(columns[DEPTH:]), *np.zeros((extra_count, count))]
+        for fields in calendar:
+            of_day = [np.full(count, field) for field in fields]
+            earlier.insert(0, forest.predict([*lags_of_batch(earlier), *of_day, *constant]))
+        predicted = np.column_stack(earlier[:days]).ravel()
+        return pa.ListArray.from_arrays(np.arange(count + 1) * days, predicted)
+
     tails = recent_sales(history.rows, CODES, history.order).select(
-        *CODES, F.date_add(history.last_date, 1).alias(DATE), F.col("recent")[WEIGHT].alias("_kg")
+        *CODES, F.col("recent")[WEIGHT].cast("array<double>").alias("_kg")
+    )
+    recent = (F.get("_kg", back) for back in range(DEPTH))
+    ahead = F.arrow_udf(roll_forward, "array<double>")(*recent, *INDICATORS)
+    state = spread(model.encoder.with_indicators(tails), *CODES).select(
+        *CODES, F.concat(ahead, "_kg").alias("_kg")
     )
-    state = spread(model.encoder.with_indicators(tails), *CODES)
-    inputs = {**lags_after("_kg"), **calendar_features()}
-    next_state = [
-        *map(F.col, [*CODES, *INDICATORS]),
-        F.date_add(DATE, 1).alias(DATE),
-        F.concat(F.array(PREDICTION), "_kg").alias("_kg"),
-    ]
-    for lead_day in range(1, days + 1):
-        today = model.encoder.assemble(state.withColumns(inputs))
-        state = model.ensemble.transform(today).select(next_state)
-        if lead_day % _DAYS_PER_PLAN == 0 or lead_day == days:
-            state = materialize(state)
-        elif lead_day % _DAYS_PER_METHOD == 0:
-            state = state.coalesce(_ANY_NUMBER)
 
     own_place = days - F.col("lead_day") + 1
     return (

@@ -19,7 +19,7 @@ from kilocast.models.per_product import ProductModels
 from kilocast.models.recursive import forecast_recursively
 from kilocast.operators.features import with_features, with_row_features
 from kilocast.operators.refresh import combined_features, from_source
-from kilocast.storage import files
+from kilocast.storage import files, scratch
 from tests.support import Stopped, assert_same, history_of, sale, setting, stop, values
 
 FEW_TREES = BoostingSettings(trees=2)
@@ -204,6 +204,16 @@ def test_a_recursive_forecast_feeds_on_its_own_predictions(history, model):
     assert_same(forecast, rescored.select(*forecast.columns))
 
 
+def test_a_long_recursive_forecast_stores_nothing_between_days(spark, model, monkeypatch):
+    short = SalesHistory.clean(history_of(spark, panel(range(1, 4))))
+    assert len(model.forest.roots) == FEW_TREES.trees
+    monkeypatch.setattr(scratch, "new_folder", stop)
+    forecast = forecast_recursively(model, short, 100)
+    rescored = model.predict(with_row_features(forecast.drop("prediction")))
+    assert forecast.count() == 100 * 12
+    assert_same(forecast, rescored.select(*forecast.columns))
+
+
 def test_each_product_has_the_model_of_its_own_rows_or_a_mean(spark, history, holdout, tmp_path):
     train = history.train_and_holdout()[0].where(
         "product = 2 OR (product = 1 AND month > 1) OR (product = 3 AND month = 1)"
