@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from kilocast.jobs.ingest import ingest_workbooks
+from kilocast.operators.skew import task_count
 from kilocast.plans import files
 from kilocast.plans.inputs import uploads
 from kilocast.schema import CODES, SALES_COLUMNS
 from kilocast.sources.folders import read_files, unpack
 from kilocast.sources.workbooks import Workbooks
 from kilocast.storage.scratch import literal_table
-from tests.support import assert_same, day, stored_rows, values
+from tests.support import assert_same, day, setting, stored_rows, values
 from tests.workbook_builder import HEADERS, NEW_YEAR, Xml, simple_workbook, workbook
 
 ROW = [NEW_YEAR, 1, 11, 3, 2, 4, 12.5]
@@ -157,3 +158,13 @@ def test_cleaning_uploads_equals_cleaning_each_in_pandas(spark, medium_dir, arch
         kept = rows.loc[rows.sales_kg.between(*rows.sales_kg.quantile([0.01, 0.99])), columns]
         expected += kept.fillna(kept.median()).dropna().itertuples(index=False, name=None)
     assert values(files.clean_uploads(spark, medium_dir), *columns) == sorted(expected)
+
+
+def test_more_files_in_a_folder_need_no_more_tasks(spark, tmp_path):
+    numbers = [*range(5 * task_count(spark))]
+    for number in numbers:
+        (tmp_path / f"id-{number}.xlsx").write_bytes(simple_workbook(1))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        found = read_files(spark, str(tmp_path), "xlsx")
+        assert found.rdd.getNumPartitions() <= 2 * task_count(spark)
+        assert values(found, "file_id") == numbers
