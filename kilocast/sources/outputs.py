@@ -37,9 +37,9 @@ class Outputs:
         """Where the result ``name`` is kept."""
         return f"{self.folder}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Save rows as Parquet and return a scan of what was saved."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.options(**options).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -122,13 +122,13 @@ def each_batch(stream: DataFrame, job: Callable[[DataFrame, int], None]) -> Data
     return stream.writeStream.foreachBatch(run)
 
 
-def settle(batch: DataFrame, spark: SparkSession) -> DataFrame:
+def settle(batch: DataFrame, spark: SparkSession, **options: str) -> DataFrame:
     """Store a micro-batch and read it in ``spark``, the session that started the stream.
 
     Its stateful steps then run only once, and what follows can use adaptive execution, which a
     stateful stream's own session has turned off.
     """
-    return Outputs.at(spark, None).write_table("batch", batch)
+    return Outputs.at(spark, None).write_table("batch", batch, **options)
 
 
 def not_yet_in(stored: DataFrame, added: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:

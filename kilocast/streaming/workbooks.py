@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kilocast.operators.skew import task_count
 from kilocast.schema import DATE, WEIGHT, sales_schema
 from kilocast.sources.folders import folder_options, identified_files, without_content
 from kilocast.sources.outputs import Outputs
@@ -22,6 +23,9 @@ from kilocast.streaming.runner import (
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Parquet would otherwise buffer a hundred workbooks, however large, before it checks their size.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 
 class WorkbookInbox:
     """The ``sales`` of all workbooks that have arrived, and the list of those ``workbooks``."""
@@ -52,7 +56,8 @@ class WorkbookInbox:
         )
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            filled = settle(batch, spark)
+            # A task for every few files would each report to the driver, here and in later reads.
+            filled = settle(batch.coalesce(task_count(spark)), spark, **_LARGE_ROWS)
             listed = files_of_batch(self._outputs, self._NAME, batch_id)
             empty = without_content(listed.join(filled, "file_path", "left_anti"))
             uploads = filled.unionByName(empty).withColumnRenamed("file_id", "workbook_id")

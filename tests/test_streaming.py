@@ -11,6 +11,7 @@ import pytest
 from kilocast import BoostingSettings
 from kilocast.jobs.scoring import answer_requests
 from kilocast.jobs.training import fit_on_everything
+from kilocast.operators.skew import task_count
 from kilocast.plans import files, inputs, streams, streams_sql
 from kilocast.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA, read_table
 from kilocast.storage.scratch import literal_table
@@ -171,6 +172,20 @@ def test_arriving_files_do_not_get_a_task_each(spark, inbox, outputs):
     assert values(job.summary(), "row_count") == [1] * 100
 
 
+def test_more_files_in_a_batch_need_no_more_tasks(spark, inbox, outputs):
+    count = 5 * task_count(spark)
+    for number in range(count):
+        (inbox / f"id-{number}.xlsx").write_bytes(simple_workbook(1))
+    job, tracker = WorkbookInbox(outputs), spark.sparkContext.statusTracker()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        stream = job.follow(str(inbox))
+        stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * task_count(spark)
+    assert values(job.summary(), "row_count") == [1] * count
+
+
 def test_the_sample_workbooks_arrive_as_in_a_batch(spark, medium_dir):
     summary = streams.workbook_ingest_stream(spark, medium_dir)
     statuses = files.validate_workbooks(spark, medium_dir).select("workbook_id", "status")
