@@ -131,3 +131,24 @@ def test_scoring_builds_no_vectors_and_agrees_with_mllib(rows, min_leaf_rows):
     assert predictions(model, odd) == pytest.approx(expected, rel=1e-12)
     assert "_retyped" in physical_plan(by_vector)
     assert "_retyped" not in physical_plan(model.predict(odd))
+
+
+@pytest.mark.parametrize("max_leaves", [2, 64, 512])
+def test_rows_find_their_leaves_with_one_lookup_per_bundle(rows, max_leaves):
+    settings = BoostingSettings(trees=1, max_leaves=max_leaves, min_leaf_rows=2)
+    encoder = FeatureEncoder.fit(rows)
+    block = binning.binned(rows.coalesce(1), encoder, settings.max_bins, True)[1].first()
+    (tree,) = growing.grow_in_task([block], encoder.width, block["errors"].sum(), settings)
+    leaves, lookups = tree.totals.keys() - tree.splits.keys(), []
+
+    class Codes:
+        def __getitem__(self, bundle):
+            lookups.append(bundle)
+            return block["codes"][bundle]
+
+    nodes = growing._nodes(tree, block | {"codes": Codes()})
+    assert set(nodes) == leaves and len(leaves) > max_leaves / 4
+    assert max(np.bincount(lookups)) <= np.ceil(len(leaves) / 64)
+    for leaf in leaves:
+        errors = block["errors"][nodes == leaf]
+        assert tree.totals[leaf] == pytest.approx([len(errors), errors.sum()])
