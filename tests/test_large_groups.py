@@ -10,11 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kilocast import read_history
-from kilocast.limits import MEMORY_ROWS
+from kilocast.limits import MEMORY_ROWS, SLICE_ROWS
 from kilocast.operators.ordered import look_back, running_total
 from kilocast.operators.percentiles import exact_percentiles
 from kilocast.operators.skew import join_groups, lookup, salted_join, spread, task_count
-from kilocast.storage.scratch import literal_table
+from kilocast.storage.scratch import literal_table, materialize
 from tests.support import assert_same, history_of, physical_plan, sale, setting, values
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -41,6 +41,18 @@ def test_looking_back_across_slices_equals_one_window(rows):
     assert_same(look_back(rows, ["grp"], ["step", "id"], 40, columns), whole)
 
 
+@pytest.mark.parametrize("slice_rows", [40, 300])
+def test_looking_back_reads_the_rows_once(spark, rows, slice_rows):
+    def columns(window):
+        return {f"back_{steps}": F.lag("id", steps).over(window) for steps in (1, 14)}
+
+    with setting(spark, SLICE_ROWS.key, slice_rows):
+        lagged = look_back(materialize(rows), ["grp"], ["step", "id"], 14, columns)
+    assert "_slice" in physical_plan(lagged)
+    assert physical_plan(lagged).count("FileScan") == 1
+    assert_same(lagged, rows.withColumns(columns(Window.partitionBy("grp").orderBy("step", "id"))))
+
+
 def test_no_window_partition_holds_much_of_a_hot_group(rows):
     def size(window):
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
