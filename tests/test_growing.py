@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from kilocast import BoostingSettings
 from kilocast.functions.lags import LAG_FEATURES
+from kilocast.limits import BROADCAST_ROWS
 from kilocast.models import binning, growing
 from kilocast.models.boosting import SalesModel
 from kilocast.models.diagnostics import importance_by_feature
 from kilocast.models.encoding import VECTOR, FeatureEncoder
 from kilocast.operators.features import with_row_features
 from kilocast.storage.scratch import materialize
-from tests.support import assert_same, day, physical_plan, values
+from tests.support import assert_same, day, physical_plan, setting, values
 
 
 def feature_rows(spark, count, products, weight):
@@ -152,3 +153,21 @@ def test_rows_find_their_leaves_with_one_lookup_per_bundle(rows, max_leaves):
     for leaf in leaves:
         errors = block["errors"][nodes == leaf]
         assert tree.totals[leaf] == pytest.approx([len(errors), errors.sum()])
+
+
+def test_scoring_joins_nothing_and_agrees_with_a_shuffled_vocabulary(spark, rows):
+    train = rows.withColumn("product", F.expr("if(product = 7, double('NaN'), product)"))
+    model = SalesModel.fit(train, None, BoostingSettings(trees=3))
+    odd = train.withColumns(
+        {
+            "product": F.expr("CASE row_id % 7 WHEN 0 THEN 99 WHEN 1 THEN NULL ELSE product END"),
+            "city": F.expr("CASE row_id % 11 WHEN 0 THEN -city WHEN 1 THEN NULL ELSE city END"),
+            "category": F.col("category").cast("bigint"),
+        }
+    )
+    with setting(spark, BROADCAST_ROWS.key, 10):
+        plan = physical_plan(model.predict(odd))
+        by_vector = model.ensemble.transform(model.encoder.encode(odd))
+    assert "Join" not in plan and "Exchange" not in plan
+    expected = values(by_vector, "prediction", by="row_id")
+    assert predictions(model, odd) == pytest.approx(expected, rel=1e-12)
