@@ -169,6 +169,13 @@ def test_a_stopped_save_leaves_the_earlier_model(spark, model, holdout, tmp_path
     assert load_model(spark, folder).settings == newer.settings
 
 
+def test_a_loaded_model_is_not_written_again_to_score(spark, model, holdout, tmp_path, monkeypatch):
+    save_model(model, str(tmp_path))
+    by_a_copy = replace(model, ensemble=model.ensemble.copy()).predict(holdout)
+    monkeypatch.setattr(scratch, "new_folder", stop)
+    assert_same(load_model(spark, str(tmp_path)).predict(holdout), by_a_copy)
+
+
 def test_a_better_candidate_is_promoted(spark, history, model, tmp_path):
     save_model(model, str(tmp_path))
     new_products = history_of(spark, panel(range(181, 230), products=9))
