@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -171,3 +172,35 @@ def test_scoring_joins_nothing_and_agrees_with_a_shuffled_vocabulary(spark, rows
     assert "Join" not in plan and "Exchange" not in plan
     expected = values(by_vector, "prediction", by="row_id")
     assert predictions(model, odd) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_tree_takes_one_job_per_level_and_is_the_same_as_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(binning, "_MIN_TASK_ROWS", 2000)
+    monkeypatch.setattr(binning, "_MAX_TASK_ROWS", 2000)
+    monkeypatch.setattr(growing, "_NODE_RANGES_PER_TASK", 1)
+    wide = feature_rows(spark, 8000, 3000, "lag_1 + 900 * int(product = 2999)").coalesce(3)
+    encoder = FeatureEncoder.fit(wide)
+    _, blocks = binning.binned(wide, encoder, 255)
+    held, settings = blocks.collect(), BoostingSettings(trees=2, max_leaves=8, min_leaf_rows=2)
+    fit = encoder.width, sum(block["errors"].sum() for block in held), settings
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(rdd) or collect(rdd))
+    shared = growing.grow(blocks, *fit)
+    assert len(jobs) == settings.trees * settings.depth
+    for tree, alone in zip(shared, growing.grow_in_task(held, *fit), strict=True):
+        assert tree.splits == alone.splits and tree.totals[1][0] == 8000
+        np.testing.assert_equal(tree.totals, alone.totals)
+
+
+def test_a_fit_stores_whole_batches_and_bins_them_like_stored_rows(spark, monkeypatch):
+    def counted(rows, **options):
+        counts.append((stored := materialize(rows, **options)).count())
+        return stored
+
+    counts, train = [], materialize(feature_rows(spark, 30_000, 20, "noise")).coalesce(1)
+    monkeypatch.setattr(binning, "materialize", counted)
+    encoder = FeatureEncoder.fit(train)
+    copied, in_place = (binning.binned(train, encoder, 32, stored) for stored in (False, True))
+    assert counts == [3]
+    np.testing.assert_equal(copied[0].edges, in_place[0].edges)
+    np.testing.assert_equal(copied[1].collect(), in_place[1].collect())
